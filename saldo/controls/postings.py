@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo import tables
-from saldo.functions.money import money_sum, or_zero, times_count, to_money
+from saldo.functions.money import (
+    as_whole_numbers,
+    money_sum,
+    or_zero,
+    times_count,
+    to_money,
+    whole_number_sum,
+)
 from saldo.operators.rows import repeat_rows
 from saldo.plans.legs import postings_in_rubles, split_legs, with_exact_amounts
 from saldo.plans.turnovers import daily_turnovers, posted_amounts
@@ -44,8 +51,9 @@ def rate_fallbacks(ledger: Ledger) -> DataFrame:
     """Per day and foreign currency without a usable rate: the legs that were converted at 1."""
     account_days = (
         split_legs(ledger.postings)
+        .withColumn("amount", as_whole_numbers(F.abs("amount")))
         .groupBy("oper_date", "account_rk")
-        .agg(F.count("*").alias("legs"), money_sum(F.abs("amount")).alias("amount"))
+        .agg(F.count("*").alias("legs"), whole_number_sum("amount").alias("amount"))
     )
     foreign = (
         ledger.accounts.attach(

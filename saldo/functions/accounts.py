@@ -37,10 +37,14 @@ def is_known_side(side: ColumnOrName) -> Column:
     return as_column(side).isin(ASSET, LIABILITY)
 
 
-def signed_movement(side: ColumnOrName, debit: ColumnOrName, credit: ColumnOrName) -> Column:
-    """By how much a balance grows: debits raise an asset, credits raise a liability.
+def signed(side: ColumnOrName, net_debit: Column) -> Column:
+    """By how much a balance grows: debits raise an asset and lower a liability.
 
     Null for an unknown side.
     """
-    side, debit, credit = as_column(side), as_column(debit), as_column(credit)
-    return F.when(side == ASSET, debit - credit).when(side == LIABILITY, credit - debit)
+    side = as_column(side)
+    return F.when(side == ASSET, net_debit).when(side == LIABILITY, -net_debit)
+
+
+def signed_movement(side: ColumnOrName, debit: ColumnOrName, credit: ColumnOrName) -> Column:
+    return signed(side, as_column(debit) - as_column(credit))

@@ -6,6 +6,8 @@ arithmetic, so no result depends on the order in which partitions are added up.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,33 @@ def money_sum(value: ColumnOrName, where: Column | None = None) -> Column:
     return to_money(or_zero(F.sum(counted)))
 
 
+def as_whole_numbers(amount: ColumnOrName) -> Column:
+    """A delivered amount split without loss into `kopecks` and a `rest` of 1e-8 units.
+
+    Adding up longs is several times faster than adding up wide decimals, and an amount in whole
+    kopecks, as nearly all are, never has to become a decimal on the way.
+    """
+    value, exact = as_column(amount), to_money(amount)
+    kopecks = F.rint(value * 100)
+    # Below 15 digits, only one decimal can stand behind a double.
+    is_whole = (kopecks / 100 == value) & (F.abs(kopecks) < 1e15)
+    rest = (exact % Decimal("0.01") * 10**8).cast("bigint")
+    return F.struct(
+        F.when(is_whole, kopecks.cast("bigint")).otherwise((exact * 100).cast("bigint")).alias("kopecks"),
+        F.when(is_whole, 0).otherwise(rest).alias("rest"),
+    )
+
+
+def whole_number_sum(parts: str, where: Column | None = None) -> Column:
+    """`money_sum` for a column made by `as_whole_numbers`."""
+
+    def total(part: str) -> Column:
+        value = F.col(parts)[part]
+        return or_zero(F.sum(value if where is None else F.when(where, value)))
+
+    return to_money(total("kopecks") * Decimal("0.01") + total("rest") * Decimal("0.00000001"))
+
+
 def exact_product(amount: ColumnOrName, rate: ColumnOrName) -> Column:
     """Money times a rate, with all sixteen decimals.
 

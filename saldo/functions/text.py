@@ -83,25 +83,22 @@ def parse_double(text: Column) -> Column:
 
 def parse_integer(text: Column, integer_type: str = "bigint") -> Column:
     """A whole number that fits the type, however it is written: `12`, `12.0` or `1.2e1`."""
-    # Wholeness is read off the digits, since any numeric type would round a tiny fraction away.
-    mantissa = F.regexp_extract(text, "[0-9.]+", 0)
-    decimals = F.length(F.regexp_extract(mantissa, r"\.([0-9]*)", 1))
-    trailing_zeros = F.length(F.regexp_extract(F.reverse(F.translate(mantissa, ".", "")), "0*", 0))
-    exponent = F.coalesce(F.regexp_extract(text, r"[eE](\S+)", 1).try_cast("double"), F.lit(0))
-    is_whole = exponent + trailing_zeros >= decimals
-    is_moderate = F.abs(text.try_cast("double")) < 1e20
+    # A cast rounds a fraction away, however tiny. So the number is whole if no digit got lost.
+    digits = F.btrim(F.regexp_replace(text, "[eE].*|[^0-9]", ""), F.lit("0"))
+    rounded = text.try_cast("decimal(19,0)")
+    is_whole = F.btrim(rounded.cast("string"), F.lit("-0")) == digits
     return (
         F.when(text.rlike(_PLAIN_INTEGER), text.try_cast(integer_type))
         .when(~text.rlike(_NUMBER), None)
         .when(text.rlike(_ZERO), 0)
-        .when(is_whole & is_moderate, text.try_cast("decimal(38,0)").try_cast(integer_type))
+        .when(~_size(text).between(1, 1e19), None)
+        .when(is_whole, rounded.try_cast(integer_type))
     )
 
 
 def parse_money(text: Column) -> Column:
     """A number read digit by digit and rounded to eight places, if it has at most 15 whole digits."""
-    # Looking at the size first keeps an absurd exponent away from decimal arithmetic.
-    size = F.abs(text.try_cast("double"))
+    size = _size(text)
     return (
         F.when(~text.rlike(_NUMBER), None)
         .when(size < 1e-9, F.lit(0).cast(MONEY))
@@ -122,3 +119,8 @@ def parse_value(text: Column, data_type: str, date_layout: str = ISO_DATE) -> Co
     if data_type == MONEY:
         return parse_money(text)
     raise ValueError(f"columns of type {data_type} cannot be read from text")
+
+
+def _size(number: Column) -> Column:
+    """Looking at the size first keeps an absurd exponent away from decimal arithmetic."""
+    return F.abs(number.try_cast("double"))

@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS_SETTING = "spark.saldo.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 500_000
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+# A task whose share of a shuffled dimension is this small hashes it, which spares sorting the facts.
+HASHED_ROWS_PER_TASK = 1_000_000
 
 HOT_KEY_SAMPLE = 0.01
 
@@ -19,6 +22,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def find_hot_keys(facts: DataFrame, key: str) -> DataFrame | None:
     """The keys that would fill over half a shuffle partition, and into how many parts to cut each.
 
@@ -27,7 +34,7 @@ def find_hot_keys(facts: DataFrame, key: str) -> DataFrame | None:
     It comes from a sample and steers only how the work is spread, never the result.
     """
     spark = facts.sparkSession
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = 2 * _shuffle_partitions(spark)
     counts = facts.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     hot = (
@@ -90,12 +97,16 @@ def lookup_join(
     if condition is not None:
         matches &= condition
 
-    if dimension_rows <= broadcast_limit(facts.sparkSession):
-        dimension = F.broadcast(dimension)
-    elif skewed and (hot_keys := find_hot_keys(facts, key)) is not None:
+    spark = facts.sparkSession
+    if dimension_rows <= broadcast_limit(spark):
+        return facts.join(F.broadcast(dimension), matches, how).drop("_key")
+
+    if skewed and (hot_keys := find_hot_keys(facts, key)) is not None:
         facts = salt_facts(facts, key, hot_keys)
         dimension = salt_dimension(dimension, "_key", hot_keys).withColumnRenamed("_salt", "_part")
         matches &= F.col("_salt") == F.col("_part")
+    if dimension_rows / _shuffle_partitions(spark) <= HASHED_ROWS_PER_TASK:
+        dimension = dimension.hint("shuffle_hash")
     return facts.join(dimension, matches, how).drop("_key", "_salt", "_part")
 
 

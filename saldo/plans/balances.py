@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo import tables
-from saldo.functions.accounts import is_known_side, signed_movement
+from saldo.functions.accounts import is_known_side, signed
 from saldo.functions.dates import each_day
 from saldo.functions.money import in_rubles, or_zero, to_money
 from saldo.operators.history import History
@@ -81,10 +81,15 @@ def roll_forward(
     def events(rows: DataFrame, kind: int, *columns: str | Column) -> DataFrame:
         return rows.select("account_rk", F.lit(kind).alias("kind"), *columns)
 
+    brought_in = [F.col(f"balance_out{suffix}").alias(f"amount{suffix}") for suffix in suffixes]
+    net_debits = [
+        (or_zero(f"debet_amount{suffix}") - or_zero(f"credit_amount{suffix}")).alias(f"amount{suffix}")
+        for suffix in suffixes
+    ]
     all_events = union_all(
         [
-            events(opening, _OPENING, "on_date", *balances),
-            events(turnovers, _TURNOVER, "on_date", *amounts),
+            events(opening, _OPENING, "on_date", *brought_in),
+            events(turnovers, _TURNOVER, "on_date", *net_debits, *amounts),
             events(
                 balance_spans(accounts, period, attributes),
                 _NEW_SPAN,
@@ -105,11 +110,9 @@ def roll_forward(
     )
 
     def balance(suffix: str) -> Column:
-        brought_in = F.col(f"balance_out{suffix}")
-        movement = signed_movement(
-            "span.char_type", or_zero(f"debet_amount{suffix}"), or_zero(f"credit_amount{suffix}")
-        )
-        total = F.sum(F.coalesce(movement, brought_in)).over(so_far.partitionBy("account_rk", "since"))
+        amount = F.col(f"amount{suffix}")
+        change = F.when(kind == _OPENING, amount).otherwise(signed("span.char_type", or_zero(amount)))
+        total = F.sum(change).over(so_far.partitionBy("account_rk", "since"))
         return F.when((kind == _OPENING) | is_known_side("span.char_type"), total)
 
     next_event = F.lead("on_date").over(in_order.partitionBy("account_rk", "since"))

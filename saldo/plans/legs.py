@@ -34,7 +34,10 @@ def with_exact_amounts(postings: DataFrame) -> DataFrame:
 
 
 def split_legs(postings: DataFrame, sides: Sequence[str] = BOTH_SIDES) -> DataFrame:
-    """One row per leg: `oper_date`, `side`, `account_rk`, `other_account_rk` and `amount`."""
+    """One row per leg: `oper_date`, `side`, `account_rk`, `other_account_rk` and `amount`.
+
+    The amount is still the delivered double, which is cheaper to move around than a decimal.
+    """
     is_credit = on_side(CREDIT)
 
     def by_side(for_credit: str, for_debit: str) -> Column:
@@ -45,7 +48,7 @@ def split_legs(postings: DataFrame, sides: Sequence[str] = BOTH_SIDES) -> DataFr
         "side",
         by_side("credit_account_rk", "debet_account_rk").alias("account_rk"),
         by_side("debet_account_rk", "credit_account_rk").alias("other_account_rk"),
-        to_money(by_side("credit_amount", "debet_amount")).alias("amount"),
+        by_side("credit_amount", "debet_amount").alias("amount"),
     )
 
 
@@ -65,7 +68,7 @@ def legs_in_rubles(
         ["ledger_account", "currency_rk"],
         how="inner",
         period=period,
-    )
+    ).withColumn("amount", to_money("amount"))
     return with_rate(legs, ledger.rates, "oper_date", period=period).select(
         "oper_date",
         "side",
@@ -84,11 +87,12 @@ def postings_in_rubles(ledger: Ledger) -> DataFrame:
 
     The new columns start with `credit_` or `debet_`, and are null for a leg that does not count.
     """
-    postings = with_exact_amounts(ledger.postings)
+    postings = ledger.postings
     for prefix in LEG_PREFIXES:
         postings = ledger.accounts.attach(
             postings, "oper_date", ["ledger_account", "currency_rk"], prefix=prefix
         )
+    postings = with_exact_amounts(postings)
     for prefix in LEG_PREFIXES:
         counts = F.isnotnull(f"{prefix}currency_rk")
         postings = with_rate(postings, ledger.rates, "oper_date", prefix=prefix).withColumn(

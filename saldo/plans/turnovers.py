@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo import tables
-from saldo.functions.money import in_rubles, money_sum
+from saldo.functions.money import as_whole_numbers, in_rubles, whole_number_sum
 from saldo.period import Period
 from saldo.plans.legs import CREDIT, DEBIT, on_side, split_legs
 from saldo.plans.rates import with_rate
@@ -22,11 +22,12 @@ def posted_amounts(postings: DataFrame) -> DataFrame:
     """Per `on_date` and account, open or not: its `legs` and both sums in account currency."""
     return (
         split_legs(postings)
+        .withColumn("amount", as_whole_numbers("amount"))
         .groupBy(F.col("oper_date").alias("on_date"), "account_rk")
         .agg(
             F.count("*").alias("legs"),
-            money_sum("amount", on_side(CREDIT)).alias("credit_amount"),
-            money_sum("amount", on_side(DEBIT)).alias("debet_amount"),
+            whole_number_sum("amount", on_side(CREDIT)).alias("credit_amount"),
+            whole_number_sum("amount", on_side(DEBIT)).alias("debet_amount"),
         )
     )
 

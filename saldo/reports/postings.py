@@ -88,7 +88,8 @@ def account_statements(ledger: Ledger, period: Period) -> DataFrame:
         dimension_rows=ledger.accounts.span_bound,
         condition=F.col("oper_date").between(F.col("valid_from"), F.col("valid_to")),
         how="inner",
-    ).drop("valid_from", "valid_to")
+    )
+    legs = legs.drop("valid_from", "valid_to").withColumn("amount", to_money("amount"))
 
     debit, credit = (or_zero(F.when(on_side(side), F.col("amount"))) for side in (DEBIT, CREDIT))
     order = ["account_rk", "since", "oper_date", "side", "other_account_rk", "amount"]

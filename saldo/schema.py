@@ -32,13 +32,18 @@ class Partition:
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a layer. Parquet enforces no constraint, so jobs check them before writing."""
+    """A table of a layer. Parquet enforces no constraint, so jobs check them before writing.
+
+    Rows are regrouped by partition before they are written, to get few and large files. A `dense`
+    table skips that shuffle, because every task has plenty of rows for each partition anyway.
+    """
 
     layer: str
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     partitions: tuple[Partition, ...] = ()
+    dense: bool = False
 
     @property
     def columns(self) -> list[str]:

@@ -11,6 +11,7 @@ import string
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -79,23 +80,9 @@ class CsvFormat:
         Adds `line_fault` ('encoding', 'shape' or null) and, for each column of the table, its
         value and its `<column>_text`.
         """
-        found, expected = F.size("_fields"), F.col("header.width")
-        misfits = found > expected if self.short_lines else found != expected
-        line_fault = F.when(F.isnull("_text"), "encoding").when(F.isnull("_fields") | misfits, "shape")
-        texts = {
-            f"{name}_text": text.unquote(F.get("_fields", self._place(name)))
-            for name in self.table.columns
-        }
-        values = {
-            field.name: text.parse_value(F.col(f"{field.name}_text"), field.type, self.date_layout)
-            for field in self.table.fields
-        }
-        return (
-            lines.withColumn("_text", text.decode(F.col("line"), self.encoding))
-            .withColumn("_fields", text.split_fields(F.col("_text"), self.separator))
-            .withColumns({"line_fault": line_fault, **texts})
-            .withColumns(values)
-        )
+        split = lines.withColumn("_text", self._text).withColumn("_fields", self._fields)
+        texts = _fenced(split.withColumns(self._texts).drop("_text", "_fields"))
+        return texts.withColumns(self._values)
 
     def parse(self, lines: DataFrame, clip: bool = True) -> DataFrame:
         """Add the table's columns, each line's first `fault` and the `column_name` that has it.
@@ -103,28 +90,55 @@ class CsvFormat:
         Beyond a line's own faults, a column can be 'required', of the wrong 'type' or over its
         'length'. Good lines have a null fault.
         """
+        parsed = _fenced(
+            self.read_fields(lines)
+            .withColumn("_found", self._first_fault)
+            .selectExpr(*lines.columns, *self.table.columns, "_found.*")
+        )
+        for name in self.clipped if clip else ():
+            clipped = text.clip(F.col(name), self.table.field(name).length)
+            parsed = parsed.withColumn(name, F.when(self.is_named(name), clipped))
+        return parsed
+
+    # Building these expressions takes longer than parsing a small file, so it is done once.
+
+    @cached_property
+    def _text(self) -> Column:
+        return text.decode(F.col("line"), self.encoding)
+
+    @cached_property
+    def _fields(self) -> Column:
+        return text.split_fields(F.col("_text"), self.separator)
+
+    @cached_property
+    def _texts(self) -> dict[str, Column]:
+        found, expected = F.size("_fields"), F.col("header.width")
+        misshapen = F.isnull("_fields") | (found > expected if self.short_lines else found != expected)
+        return {
+            "line_fault": F.when(F.isnull("_text"), "encoding").when(misshapen, "shape"),
+            **{
+                f"{name}_text": text.unquote(F.get("_fields", self._place(name)))
+                for name in self.table.columns
+            },
+        }
+
+    @cached_property
+    def _values(self) -> dict[str, Column]:
+        return {
+            field.name: text.parse_value(F.col(f"{field.name}_text"), field.type, self.date_layout)
+            for field in self.table.fields
+        }
 
+    @cached_property
+    def _first_fault(self) -> Column:
         def finding(fault: Column, column: str | None) -> Column:
             return F.struct(fault.alias("fault"), F.lit(column).cast("string").alias("column_name"))
 
         first_fault = F.when(F.isnotnull("line_fault"), finding(F.col("line_fault"), None))
-        values = []
         for field in self.table.fields:
             for fault, applies in self._faults(field).items():
                 first_fault = first_fault.when(applies, finding(F.lit(fault), field.name))
-            value = F.col(field.name)
-            if clip and field.name in self.clipped:
-                value = F.when(self.is_named(field.name), text.clip(value, field.length))
-            values.append(value.alias(field.name))
-
-        # Emitting the record from a generator keeps a later filter from being pushed down into
-        # the parsing, where it would repeat the splitting for every field it looks at.
-        record = F.struct(*values, "_found.fault", "_found.column_name")
-        return (
-            self.read_fields(lines)
-            .withColumn("_found", first_fault)
-            .select(*lines.columns, F.inline(F.array(record)))
-        )
+        return first_fault
 
     def _place(self, column: str) -> Column:
         return F.col("header.places")[self.table.columns.index(column)]
@@ -140,6 +154,15 @@ class CsvFormat:
         return faults
 
 
+def _fenced(rows: DataFrame) -> DataFrame:
+    """The same rows, passed through a generator so that Spark treats them as finished.
+
+    Otherwise a later filter is pushed down into the parsing and repeats it for every field it looks
+    at, and the whole parse is compiled into one method, too long for the JVM to optimise.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def is_empty(field: Field) -> Column:
     return F.isnull(f"{field.name}_text")
 

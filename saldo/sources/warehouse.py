@@ -153,7 +153,7 @@ class Warehouse:
         hidden = [f"{p.expression} AS {p.name}" for p in table.partitions if p.expression]
         rows = rows.selectExpr(*table.columns, *hidden)
         names = [partition.name for partition in table.partitions]
-        return rows.hint("rebalance", *names) if names else rows
+        return rows.hint("rebalance", *names) if names and not table.dense else rows
 
     def _insert(self, table: Table, target: str, rows: DataFrame) -> None:
         self.create(table)

@@ -124,6 +124,7 @@ BALANCES = Table(
     ),
     key=("on_date", "account_rk"),
     partitions=by_day("on_date"),
+    dense=True,
 )
 
 # Form 101 gives each of its four figures for ruble accounts, foreign-currency accounts and both.
