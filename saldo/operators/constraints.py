@@ -7,8 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saldo.operators.rows import union_all
 from saldo.schema import Table
 
+RULES = ("required", "length", "key")
+
 
 class ConstraintError(Exception):
     """Rows were refused by a table. `violations` counts the offenders per rule and columns."""
@@ -25,37 +28,31 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
-def count_violations(rows: DataFrame, table: Table) -> DataFrame:
-    """One row per rule of the table: `rule`, `column_names` and the number of `violations`.
+def count_violations(rows: DataFrame, table: Table, rules: Sequence[str] = RULES) -> DataFrame:
+    """One row per constraint of the table: `rule`, `column_names` and the number of `violations`.
 
-    The rules are 'required', 'length' and 'key'. The first two share one pass over the rows.
+    Required values and lengths share one pass over the rows.
     """
+    of_values = [
+        *(("required", f.name, F.isnull(f.name)) for f in table.fields if f.required),
+        *(("length", f.name, F.length(f.name) > f.length) for f in table.fields if f.length),
+    ]
+    passes = [(rows, [check for check in of_values if check[0] in rules])]
+    if table.key and "key" in rules:
+        passes.append((repeated_keys(rows, table.key), [("key", ",".join(table.key), F.lit(True))]))
 
-    def finding(rule: str, columns: str, violations: Column) -> Column:
+    def finding(rule: str, columns: str, is_violated: Column) -> Column:
         return F.struct(
             F.lit(rule).alias("rule"),
             F.lit(columns).alias("column_names"),
-            violations.alias("violations"),
+            F.count_if(is_violated).alias("violations"),
         )
 
-    def tally(checked: DataFrame, findings: list[Column]) -> DataFrame:
-        return checked.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
-
-    missing = [
-        finding("required", field.name, F.count_if(F.isnull(field.name)))
-        for field in table.fields
-        if field.required
-    ]
-    overlong = [
-        finding("length", field.name, F.count_if(F.length(field.name) > field.length))
-        for field in table.fields
-        if field.length
-    ]
-    counts = tally(rows, missing + overlong)
-    if not table.key:
-        return counts
-    clashes = finding("key", ",".join(table.key), F.count("*"))
-    return counts.unionByName(tally(repeated_keys(rows, table.key), [clashes]))
+    return union_all(
+        checked.select(F.inline(F.array(*(finding(*check) for check in checks))))
+        for checked, checks in passes
+        if checks
+    )
 
 
 def enforce(rows: DataFrame, table: Table) -> None:

@@ -250,15 +250,18 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def as_text(rows: DataFrame) -> DataFrame:
+    """All columns as text: dates in ISO form, and decimals in full instead of as `0E-8`."""
+    return rows.selectExpr(*(f"TRY_CAST({name} AS STRING) AS {name}" for name in rows.columns))
+
+
 def write_csv(rows: DataFrame, path: str, separator: str = ",") -> int:
     """Write UTF-8 parts with a header each in place of an earlier export; return the row count.
 
     Null and empty text are empty fields. Text is never trimmed and is quoted only where needed.
     """
-    # try_cast spells decimals out in full, where the writer would print zero as 0E-8.
-    as_text = rows.selectExpr(*(f"TRY_CAST({name} AS STRING) AS {name}" for name in rows.columns))
     written = Observation()
-    writer = as_text.observe(written, F.count("*").alias("rows")).write
+    writer = as_text(rows).observe(written, F.count("*").alias("rows")).write
     writer.option("maxRecordsPerFile", RECORDS_PER_FILE).csv(
         path,
         mode="overwrite",
