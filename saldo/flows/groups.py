@@ -35,17 +35,14 @@ def _labels(postings: DataFrame, scratch: Scratch) -> DataFrame:
     while True:
         merges, node_count = scratch.keep_and_count(_merges(links, seed=len(passes)))
         passes.append((merges, node_count))
-        for end in ("low", "high"):
-            links = _follow(links, end, merges, node_count)
-        links, link_count = scratch.keep_and_count(
-            _distinct_links(links.where("low <> high"), "low", "high")
-        )
+        merged = _follow(links, ["low", "high"], merges, node_count).where("low <> high")
+        links, link_count = scratch.keep_and_count(_distinct_links(merged, "low", "high"))
         if not link_count:
             break
 
     labels, label_count = passes.pop()
     for merges, node_count in reversed(passes):
-        labels, label_count = _follow(merges, "target", labels, label_count), node_count
+        labels, label_count = _follow(merges, ["target"], labels, label_count), node_count
     return labels
 
 
@@ -69,11 +66,14 @@ def _merges(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _follow(rows: DataFrame, column: str, merges: DataFrame, merge_count: int) -> DataFrame:
-    """Replace the nodes in `column` by their targets, where `merges` has one."""
-    moves = merges.select(F.col("node").alias(column), F.col("target").alias("moved_to"))
-    return (
-        lookup_join(rows, moves, column, dimension_rows=merge_count)
-        .withColumn(column, F.coalesce("moved_to", column))
-        .drop("moved_to")
-    )
+def _follow(rows: DataFrame, columns: list[str], merges: DataFrame, merge_count: int) -> DataFrame:
+    """Replace the nodes in `columns` by their targets, where `merges` has one."""
+    moved = rows
+    for column in columns:
+        moves = merges.select(F.col("node").alias(column), F.col("target").alias("moved_to"))
+        moved = (
+            lookup_join(moved, moves, column, dimension_rows=merge_count, unjoined=rows)
+            .withColumn(column, F.coalesce("moved_to", column))
+            .drop("moved_to")
+        )
+    return moved

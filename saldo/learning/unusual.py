@@ -62,7 +62,7 @@ def score_postings(ledger: Ledger) -> DataFrame:
         paired.groupBy("pair").agg((F.count("*") - 1).alias("repeats")).where("repeats > 0")
     )
     profiled = lookup_join(paired, accounts, "debet_account_rk", dimension_rows=account_count)
-    profiled = lookup_join(profiled, regular_pairs, "pair", dimension_rows=pair_count)
+    profiled = lookup_join(profiled, regular_pairs, "pair", dimension_rows=pair_count, unjoined=paired)
 
     def blended(own_total: Column, own_count: str, bank_mean: Column | float) -> Column:
         return (own_total + PRIOR_POSTINGS * bank_mean) / (F.col(own_count) - 1 + PRIOR_POSTINGS)

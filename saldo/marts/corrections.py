@@ -11,7 +11,7 @@ from saldo import tables
 from saldo.functions.columns import any_of, differs
 from saldo.functions.money import in_rubles, to_money
 from saldo.marts.fill import fill_balances, fill_turnovers
-from saldo.operators.rows import union_all
+from saldo.operators.rows import distinct_values, union_all
 from saldo.period import Period
 from saldo.plans.legs import split_legs, with_exact_amounts
 from saldo.plans.rates import with_rate
@@ -42,7 +42,7 @@ def posting_differences(old: Ledger, new: Ledger, period: Period) -> DataFrame:
 
 def refresh_turnovers(new: Ledger, warehouse: Warehouse, differences: DataFrame) -> list[date]:
     """Recompute the days that have `posting_differences`, and return them in order."""
-    days = sorted(day for (day,) in differences.select("oper_date").distinct().collect())
+    days = distinct_values(differences, "oper_date")
     fill_turnovers(new, warehouse, days)
     return days
 

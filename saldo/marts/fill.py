@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo import tables
@@ -20,7 +21,7 @@ from saldo.plans import balances, form101, turnovers
 from saldo.schema import Field, Table, by_day
 from saldo.sources.ledger import Ledger
 from saldo.sources.logs import BALANCE_PROCESS, FORM101_PROCESS, TURNOVER_PROCESS, logged_step
-from saldo.sources.scratch import materialize
+from saldo.sources.scratch import temporary_scratch
 from saldo.sources.warehouse import Warehouse
 
 VERSION_OVERLAPS = Table(
@@ -76,18 +77,24 @@ def replace_balances(ledger: Ledger, warehouse: Warehouse, period: Period) -> No
     warehouse.replace_days(tables.BALANCES, balances.daily_balances(runs, period), period.days)
 
 
+def form101_rows(ledger: Ledger, warehouse: Warehouse, periods: Sequence[Period]) -> DataFrame:
+    """Form 101 for the periods, computed from the stored turnovers and balances."""
+    marts = warehouse.read(tables.BALANCES), warehouse.read(tables.TURNOVERS)
+    return form101.report(ledger, form101.mart_entries(*marts, periods), periods)
+
+
 def fill_form101(ledger: Ledger, warehouse: Warehouse, report_dates: Sequence[date]) -> None:
     """Build Form 101 from the stored marts and replace the period of each report date.
 
     Rows that do not fit the report table, such as a chapter of several characters, raise
-    `ConstraintError`, which carries them. Nothing is stored then.
+    `ConstraintError`, and nothing is stored.
     """
     periods = [Period.reported_on(day) for day in report_dates]
-    with logged_step(warehouse, FORM101_PROCESS, report_dates):
-        entries = form101.mart_entries(
-            warehouse.read(tables.BALANCES), warehouse.read(tables.TURNOVERS), periods
-        )
-        rows = materialize(form101.report(ledger, entries, periods))
+    with (
+        logged_step(warehouse, FORM101_PROCESS, report_dates),
+        temporary_scratch(warehouse.spark) as scratch,
+    ):
+        rows = scratch.keep(form101_rows(ledger, warehouse, periods))
         enforce(rows, tables.FORM101)
         warehouse.replace_periods(tables.FORM101, rows, periods)
 
@@ -100,9 +107,10 @@ def fill_account_marts(
     With `carry_forward` the period opens with the balances already in the mart, as every period
     but the first should, instead of the reported ones.
     """
+    inputs = [partial(fill_turnovers, ledger, warehouse, period.days)]
     if not carry_forward:
-        fill_opening_balances(ledger, warehouse, period.eve)
-    fill_turnovers(ledger, warehouse, period.days)
+        inputs.append(partial(fill_opening_balances, ledger, warehouse, period.eve))
+    side_by_side(warehouse.spark, inputs)
     fill_balances(ledger, warehouse, period)
 
 

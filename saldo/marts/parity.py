@@ -34,12 +34,11 @@ LEGACY_FORM101 = replace(
 AMBIGUOUS_POSTINGS = replace(tables.POSTINGS, layer="quarantine", name="ambiguous_postings")
 
 
-def fill_legacy_opening(ledger: Ledger, warehouse: Warehouse, day: date) -> DataFrame:
-    """Store and return the legacy opening balances; a key clash raises `ConstraintError`."""
+def fill_legacy_opening(ledger: Ledger, warehouse: Warehouse, day: date) -> None:
+    """Store the legacy opening balances; a key clash raises `ConstraintError`."""
     rows = legacy.opening_balances(ledger, day)
     enforce(rows, LEGACY_BALANCES)
     warehouse.replace_days(LEGACY_BALANCES, rows, [day])
-    return rows
 
 
 def fill_legacy_turnovers(ledger: Ledger, warehouse: Warehouse, period: Period) -> None:

@@ -29,6 +29,8 @@ from saldo.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+NOT_STORED = "%s; they are returned, but not stored"
+
 
 def create_ledger_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Set up a warehouse from the extracts, twice to show that this is safe, and list its tables."""
@@ -80,12 +82,13 @@ def form101_several_periods(
 ) -> DataFrame:
     """Form 101 for several report dates from one set of marts. Their periods may overlap."""
     ledger, warehouse = _trial(spark, folder)
-    days = [day for report_date in report_dates for day in Period.reported_on(report_date).days]
-    fill.fill_account_marts(ledger, warehouse, Period.spanning(days))
+    periods = [Period.reported_on(day) for day in report_dates]
+    fill.fill_account_marts(ledger, warehouse, Period(min(periods).first, max(periods).last))
     try:
         fill.fill_form101(ledger, warehouse, report_dates)
     except ConstraintError as refusal:
-        return _refused_rows(refusal)
+        logger.warning(NOT_STORED, refusal)
+        return fill.form101_rows(ledger, warehouse, periods)
     return warehouse.read(tables.FORM101)
 
 
@@ -139,10 +142,12 @@ def rate_correction_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def opening_balance_as_written(spark: SparkSession, folder: str, day: date = MONTH.eve) -> DataFrame:
     """Opening balances by the legacy rules, marking the accounts that break the mart's key."""
+    ledger, warehouse = _trial(spark, folder)
     try:
-        return parity.fill_legacy_opening(*_trial(spark, folder), day)
+        parity.fill_legacy_opening(ledger, warehouse, day)
     except ConstraintError as refusal:
-        return _refused_rows(refusal)
+        logger.warning(NOT_STORED, refusal)
+    return legacy.opening_balances(ledger, day)
 
 
 def turnover_as_written(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
@@ -176,8 +181,3 @@ def _before_and_after(spark: SparkSession, folder: str, feed: CsvFormat) -> tupl
     ledger = Ledger.from_extracts(spark, folder)
     loaded = Landing.from_extracts(spark, folder).after_loading(feed, ledger.read(feed.table))
     return ledger, ledger.with_table(feed.table, loaded)
-
-
-def _refused_rows(refusal: ConstraintError) -> DataFrame:
-    logger.warning("%s; they are returned, but not stored", refusal)
-    return refusal.rows

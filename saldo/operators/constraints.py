@@ -16,10 +16,9 @@ RULES = ("required", "length", "key")
 class ConstraintError(Exception):
     """Rows were refused by a table. `violations` counts the offenders per rule and columns."""
 
-    def __init__(self, table: Table, rows: DataFrame, violations: Mapping[tuple[str, str], int]):
+    def __init__(self, table: Table, violations: Mapping[tuple[str, str], int]):
         found = ", ".join(f"{rule}({columns}): {n}" for (rule, columns), n in violations.items())
         super().__init__(f"{table} refuses the rows: {found}")
-        self.rows = rows
         self.violations = violations
 
 
@@ -59,4 +58,4 @@ def enforce(rows: DataFrame, table: Table) -> None:
     """Raise `ConstraintError` unless the rows obey every rule of the table."""
     broken = count_violations(rows, table).where("violations > 0").collect()
     if broken:
-        raise ConstraintError(table, rows, {(rule, columns): n for rule, columns, n in broken})
+        raise ConstraintError(table, {(rule, columns): n for rule, columns, n in broken})

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -124,14 +125,13 @@ class History:
         columns: Sequence[str],
         *,
         prefix: str = "",
-        how: str = "left",
         period: Period | None = None,
-        skewed: bool = True,
+        **join_options: Any,
     ) -> DataFrame:
         """Add `columns` of the version in force on each fact's `day`. No fact is multiplied.
 
         The facts' key column and the added columns carry `prefix`. Passing the `period` in which
-        the facts lie leaves all other versions unread.
+        the facts lie leaves all other versions unread. Further options go to `lookup_join`.
         """
         spans = self.timeline(columns, period)
         span_bound = self.span_bound
@@ -151,8 +151,7 @@ class History:
             prefix + self.key,
             dimension_rows=span_bound,
             condition=in_force,
-            how=how,
-            skewed=skewed,
+            **join_options,
         ).drop("valid_from", "valid_to", "_day_no")
 
     def attach_on(self, facts: DataFrame, day: date, columns: Sequence[str]) -> DataFrame:

@@ -84,13 +84,15 @@ def lookup_join(
     condition: Column | None = None,
     how: str = "left",
     skewed: bool = True,
+    unjoined: DataFrame | None = None,
 ) -> DataFrame:
     """Join `dimension` to `facts` on the column `key` and an optional further `condition`.
 
     `dimension_rows` is a counted upper bound. A dimension within the broadcast limit is sent to
     the facts, which then stay where they are. A larger one is shuffled along with them, and hot
     keys are salted. Facts that hold only a few rows per key, such as daily totals, pass
-    `skewed=False` to skip the search for hot keys.
+    `skewed=False` to skip the search for hot keys. In a chain of lookups, `unjoined` gives the
+    facts as they were at its start, so that the search does not run the earlier joins again.
     """
     dimension = dimension.withColumnRenamed(key, "_key")
     matches = F.col(key) == F.col("_key")
@@ -101,7 +103,7 @@ def lookup_join(
     if dimension_rows <= broadcast_limit(spark):
         return facts.join(F.broadcast(dimension), matches, how).drop("_key")
 
-    if skewed and (hot_keys := find_hot_keys(facts, key)) is not None:
+    if skewed and (hot_keys := find_hot_keys(unjoined or facts, key)) is not None:
         facts = salt_facts(facts, key, hot_keys)
         dimension = salt_dimension(dimension, "_key", hot_keys).withColumnRenamed("_salt", "_part")
         matches &= F.col("_salt") == F.col("_part")

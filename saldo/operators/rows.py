@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from saldo.functions.columns import ColumnOrName
+
 COPIES_PER_CHUNK = 100_000
 
 
@@ -25,6 +27,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def distinct_values(rows: DataFrame, value: ColumnOrName) -> list:
+    """The values of a column that the calendar bounds, such as days or months, in order."""
+    return sorted(found for (found,) in rows.select(value).distinct().collect())
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the highest `order`.
 

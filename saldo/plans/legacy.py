@@ -61,11 +61,14 @@ def with_accounts_by_key(postings: DataFrame, accounts: History) -> DataFrame:
         F.when(only, F.max(accounts.start)).alias("start"),
         F.when(only, F.max(accounts.end)).alias("end"),
     )
+    looked_up = postings
     for prefix in LEG_PREFIXES:
         of_leg = by_key.toDF(*(prefix + name for name in by_key.columns))
-        postings = lookup_join(postings, of_leg, f"{prefix}account_rk", dimension_rows=accounts.size)
+        looked_up = lookup_join(
+            looked_up, of_leg, f"{prefix}account_rk", dimension_rows=accounts.size, unjoined=postings
+        )
     ambiguous = F.greatest("credit_versions", "debet_versions", F.lit(1)) > 1
-    return postings.withColumn("ambiguous", ambiguous)
+    return looked_up.withColumn("ambiguous", ambiguous)
 
 
 def one_rate_per_day(rates: History, period: Period) -> DataFrame:

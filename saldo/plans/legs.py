@@ -82,17 +82,22 @@ def legs_in_rubles(
     )
 
 
+def with_both_accounts(ledger: Ledger, columns: Sequence[str]) -> DataFrame:
+    """Every posting with `columns` of both accounts' versions in force, under the LEG_PREFIXES."""
+    postings = ledger.postings
+    for prefix in LEG_PREFIXES:
+        postings = ledger.accounts.attach(
+            postings, "oper_date", columns, prefix=prefix, unjoined=ledger.postings
+        )
+    return postings
+
+
 def postings_in_rubles(ledger: Ledger) -> DataFrame:
     """Every posting with the `ledger_account`, `currency_rk` and ruble value (`rub`) of both legs.
 
     The new columns start with `credit_` or `debet_`, and are null for a leg that does not count.
     """
-    postings = ledger.postings
-    for prefix in LEG_PREFIXES:
-        postings = ledger.accounts.attach(
-            postings, "oper_date", ["ledger_account", "currency_rk"], prefix=prefix
-        )
-    postings = with_exact_amounts(postings)
+    postings = with_exact_amounts(with_both_accounts(ledger, ["ledger_account", "currency_rk"]))
     for prefix in LEG_PREFIXES:
         counts = F.isnotnull(f"{prefix}currency_rk")
         postings = with_rate(postings, ledger.rates, "oper_date", prefix=prefix).withColumn(

@@ -13,7 +13,7 @@ from saldo.operators.running import Running, in_ordered_blocks, running_sums
 from saldo.period import Period
 from saldo.plans.balances import balance_spans, reported_on
 from saldo.plans.legacy import with_accounts_by_key
-from saldo.plans.legs import CREDIT, DEBIT, LEG_PREFIXES, on_side, split_legs
+from saldo.plans.legs import CREDIT, DEBIT, on_side, split_legs, with_both_accounts
 from saldo.sources.ledger import Ledger
 
 
@@ -48,9 +48,10 @@ def by_either_leg(ledger: Ledger) -> DataFrame:
         "account_rk", F.when(leg == DEBIT, debit).otherwise(credit)
     )
     versions = accounts.versions.select("account_rk", "data_actual_date", "currency_code")
+    all_legs = split_legs(ledger.postings)
     matched = F.isnotnull("data_actual_date")
     return (
-        lookup_join(legs, versions, "account_rk", dimension_rows=accounts.size)
+        lookup_join(legs, versions, "account_rk", dimension_rows=accounts.size, unjoined=all_legs)
         .where(matched | F.isnull("debit_is_known"))
         .select(
             *tables.POSTINGS.columns,
@@ -64,9 +65,7 @@ def by_either_leg(ledger: Ledger) -> DataFrame:
 
 def with_active_leg(ledger: Ledger) -> DataFrame:
     """The postings that touch at least one account open on the posting day, each kept once."""
-    postings = ledger.postings
-    for prefix in LEG_PREFIXES:
-        postings = ledger.accounts.attach(postings, "oper_date", ["currency_rk"], prefix=prefix)
+    postings = with_both_accounts(ledger, ["currency_rk"])
     has_open_account = F.isnotnull(F.coalesce("credit_currency_rk", "debet_currency_rk"))
     return postings.where(has_open_account).select(*tables.POSTINGS.columns)
 

@@ -34,8 +34,9 @@ class Partition:
 class Table:
     """A table of a layer. Parquet enforces no constraint, so jobs check them before writing.
 
-    Rows are regrouped by partition before they are written, to get few and large files. A `dense`
-    table skips that shuffle, because every task has plenty of rows for each partition anyway.
+    Rows are regrouped by partition before they are written, to get few and large files, and
+    `sorted_by` lets a filter skip most of each file. A `dense` table is written as it comes,
+    because every task has plenty of rows for each partition anyway.
     """
 
     layer: str
@@ -43,8 +44,13 @@ class Table:
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     partitions: tuple[Partition, ...] = ()
+    sorted_by: tuple[str, ...] = ()
     dense: bool = False
 
+    def __post_init__(self) -> None:
+        if not (self.layer.isidentifier() and self.name.isidentifier()):
+            raise ValueError(f"{self} is not a valid table name")
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

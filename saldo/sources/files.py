@@ -19,6 +19,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in its one absolute spelling, with its scheme."""
+    filesystem, hadoop_path = resolve(spark, path)
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
+def names_at(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, the name of a file, or none if nothing is at the path."""
+    filesystem, hadoop_path = resolve(spark, path)
+    entries = filesystem.listStatus(hadoop_path) if filesystem.exists(hadoop_path) else ()
+    return [entry.getPath().getName() for entry in entries]
+
+
 def read_extract(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read `<folder>/<table>.parquet`, a file or a folder of files, with the declared schema."""
     return spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}.parquet").select(table.columns)

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from saldo.operators.rows import distinct_values
 from saldo.operators.upsert import upsert
 from saldo.period import Period
 from saldo.schema import Table
@@ -26,9 +27,8 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, location: str, prefix: str | None = None):
-        filesystem, path = files.resolve(spark, location)
         self.spark = spark
-        self.location = filesystem.makeQualified(path).toString()
+        self.location = files.qualified(spark, location)
         digest = hashlib.sha256(self.location.encode()).hexdigest()[:12]
         self.prefix = f"saldo_{digest}_" if prefix is None else prefix
         self._registered: set[Table] = set()
@@ -48,7 +48,11 @@ class Warehouse:
     def create(self, table: Table) -> None:
         """Make the table known to the catalog. Rows already stored at its path stay as they are."""
         with self._registering:
-            if table not in self._registered and not self.spark.catalog.tableExists(self.name(table)):
+            if table in self._registered:
+                return
+            if all(other.layer != table.layer for other in self._registered):
+                self._register_layer(table.layer)
+            if not self.spark.catalog.tableExists(self.name(table)):
                 self._register(table)
             self._registered.add(table)
 
@@ -63,20 +67,15 @@ class Warehouse:
         """The table's current rows, with the columns in their declared order."""
         return self._scan(table).selectExpr(*table.columns)
 
-    def read_partitions(self, table: Table, partitions: Collection[tuple]) -> DataFrame:
-        """The rows in some partitions of a table that is partitioned by one column."""
-        (partition,) = table.partitions
-        is_wanted = F.col(partition.name).isin([value for (value,) in partitions])
+    def read_partitions(self, table: Table, values: Iterable) -> DataFrame:
+        """The rows that have one of `values` in the table's first partition column."""
+        is_wanted = F.col(table.partitions[0].name).isin(list(values))
         return self._scan(table).where(is_wanted).selectExpr(*table.columns)
 
     def read_touched(self, table: Table, incoming: DataFrame) -> DataFrame:
-        return self.read_partitions(table, self.touched_partitions(table, incoming))
-
-    @staticmethod
-    def touched_partitions(table: Table, incoming: DataFrame) -> list[tuple]:
-        """The partitions into which `incoming` rows fall: some days, months or years."""
-        values = incoming.selectExpr(*(partition.value for partition in table.partitions))
-        return [tuple(row) for row in values.distinct().collect()]
+        """The rows of just those partitions into which `incoming` rows fall."""
+        touched = distinct_values(incoming, F.expr(table.partitions[0].value))
+        return self.read_partitions(table, touched)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows by column name. Equal rows all stay."""
@@ -121,6 +120,13 @@ class Warehouse:
     def replace_periods(self, table: Table, rows: DataFrame, periods: Iterable[Period]) -> None:
         self.replace(table, rows, [(period.first, period.last) for period in periods])
 
+    def _register_layer(self, layer: str) -> None:
+        database, folder = self.prefix + layer, f"{self.location}/{layer}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :folder", {"folder": folder})
+        registered = self.spark.catalog.getDatabase(database).locationUri
+        if files.qualified(self.spark, registered) != folder:
+            raise ValueError(f"the database {database} belongs to another location: {registered}")
+
     def _register(self, table: Table) -> None:
         columns = [
             f"{field.name} {field.type}" + (f" DEFAULT {field.default}" if field.default else "")
@@ -129,10 +135,6 @@ class Warehouse:
         columns += [f"{part.name} {part.type}" for part in table.partitions if part.expression]
         partition_names = ", ".join(partition.name for partition in table.partitions)
         partitioning = f"PARTITIONED BY ({partition_names})" if table.partitions else ""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.prefix}{table.layer} LOCATION :folder",
-            {"folder": f"{self.location}/{table.layer}"},
-        )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({', '.join(columns)}) "
             f"USING parquet {partitioning} LOCATION :folder",
@@ -153,7 +155,10 @@ class Warehouse:
         hidden = [f"{p.expression} AS {p.name}" for p in table.partitions if p.expression]
         rows = rows.selectExpr(*table.columns, *hidden)
         names = [partition.name for partition in table.partitions]
-        return rows.hint("rebalance", *names) if names and not table.dense else rows
+        if not names or table.dense:
+            return rows
+        rows = rows.hint("rebalance", *names)
+        return rows.sortWithinPartitions(*names, *table.sorted_by) if table.sorted_by else rows
 
     def _insert(self, table: Table, target: str, rows: DataFrame) -> None:
         self.create(table)

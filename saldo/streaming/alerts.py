@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from saldo import tables
-from saldo.operators.rows import union_all
+from saldo.operators.rows import distinct_values, union_all
 from saldo.schema import Field, Partition, Table
 from saldo.sources.logs import LOAD_FAILED, LOAD_STARTED, LOAD_SUCCEEDED, RUN, run_seconds
 from saldo.sources.warehouse import Warehouse
 from saldo.streaming.batches import for_each_batch
 
 _TIMES = tuple(map(tables.LOAD_LOG.field, (*RUN, "end_time")))
-_BY_MONTH = (Partition("start_month", "date", "trunc(CAST(start_time AS DATE), 'month')"),)
+_MONTH = Partition("start_month", "date", "trunc(CAST(start_time AS DATE), 'month')")
 
 # Settled loads are remembered too: otherwise a repeated start row would raise their alert again.
 KNOWN_LOADS = Table(
-    "journal", "known_loads", (*_TIMES, Field("has_started", "boolean")), tuple(RUN), _BY_MONTH
+    "journal", "known_loads", (*_TIMES, Field("has_started", "boolean")), tuple(RUN), (_MONTH,)
 )
-LOAD_ALERTS = Table("logs", "load_alerts", (*_TIMES, Field("state", "string")), tuple(RUN), _BY_MONTH)
+LOAD_ALERTS = Table("logs", "load_alerts", (*_TIMES, Field("state", "string")), tuple(RUN), (_MONTH,))
 
 
 def load_alert_job(
@@ -43,7 +43,7 @@ def load_alert_job(
     state = F.when(F.isnull("end_time"), "unfinished").when(run_seconds() > slow_after_seconds, "slow")
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        months = warehouse.touched_partitions(KNOWN_LOADS, batch)
+        months = distinct_values(batch, F.expr(_MONTH.value))
         merged = (
             union_all([warehouse.read_partitions(KNOWN_LOADS, months), batch])
             .groupBy(*RUN)
@@ -55,6 +55,6 @@ def load_alert_job(
             .withColumn("state", state)
             .where("has_started AND state IS NOT NULL")
         )
-        warehouse.replace(LOAD_ALERTS, alerts, months)
+        warehouse.replace(LOAD_ALERTS, alerts, [(month,) for month in months])
 
     return for_each_batch(facts, warehouse, "load_alerts", handle)

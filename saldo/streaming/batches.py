@@ -38,13 +38,24 @@ def drain(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
-def batch_table(layer: str, name: str, fields: Iterable[Field]) -> Table:
-    """A table that grows by one partition per batch."""
-    batch_id = Field("batch_id", "bigint", required=True)
-    return Table(layer, name, (*fields, batch_id), partitions=(Partition("batch_id", "bigint"),))
+def batch_table(layer: str, name: str, fields: Iterable[Field], day: str | None = None) -> Table:
+    """A table to which each batch adds its own partitions.
+
+    With a `day` column, it is also divided by month and sorted by day, so that looking up a few
+    days does not get slower as the stream gets older.
+    """
+    months = (Partition("of_month", "date", f"trunc({day}, 'month')"),) if day else ()
+    return Table(
+        layer,
+        name,
+        (*fields, Field("batch_id", "bigint", required=True)),
+        partitions=(*months, Partition("batch_id", "bigint")),
+        sorted_by=(day,) if day else (),
+    )
 
 
-def add_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Append a batch's rows, in place of those of an earlier attempt; return all batches so far."""
-    warehouse.replace(table, rows.withColumn("batch_id", F.lit(batch_id)), [(batch_id,)])
-    return warehouse.read(table).where(F.col("batch_id") <= batch_id)
+def add_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch's rows to a `batch_table`, in place of those of an earlier attempt."""
+    if batch_id == 0 and not warehouse.read(table).where("batch_id > 0").isEmpty():
+        raise RuntimeError(f"{table} holds batches that the stream's checkpoint does not know")
+    warehouse.overwrite_touched(table, rows.withColumn("batch_id", F.lit(batch_id)))

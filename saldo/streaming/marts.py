@@ -16,6 +16,7 @@ from saldo import tables
 from saldo.functions.dates import month_of
 from saldo.functions.money import MONEY, money_sum
 from saldo.marts.fill import fill_opening_balances, replace_balances
+from saldo.operators.rows import distinct_values
 from saldo.period import Period
 from saldo.plans.form101 import latest_in_each, split_by_currency
 from saldo.plans.legs import CREDIT, DEBIT, legs_in_rubles, on_side
@@ -26,9 +27,6 @@ from saldo.sources.warehouse import Warehouse
 from saldo.streaming.batches import add_batch, batch_table, for_each_batch
 
 _POSTED = ("credit_amount", "debet_amount")
-POSTED_JOURNAL = batch_table(
-    "journal", "posted_amounts", map(tables.TURNOVERS.field, (*tables.TURNOVERS.key, *_POSTED))
-)
 
 LEDGER_TURNOVERS = Table(
     "dm",
@@ -42,16 +40,17 @@ LEDGER_TURNOVERS = Table(
     key=("month", "ledger_account", "characteristic"),
     partitions=by_day("month"),
 )
-LEDGER_TURNOVER_JOURNAL = batch_table("journal", "ledger_turnovers", LEDGER_TURNOVERS.fields)
+LEDGER_TURNOVER_JOURNAL = batch_table("journal", "ledger_turnovers", LEDGER_TURNOVERS.fields, "month")
 
 
 def turnover_mart_job(postings: DataFrame, ledger: Ledger, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the turnover mart current. A back-dated posting corrects the day it belongs to."""
+    job = "turnover_mart"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _update_turnovers(batch, batch_id, ledger, warehouse)
+        _update_turnovers(job, batch, batch_id, ledger, warehouse)
 
-    return for_each_batch(postings, warehouse, "turnover_mart", handle)
+    return for_each_batch(postings, warehouse, job, handle)
 
 
 def balance_mart_job(
@@ -61,17 +60,18 @@ def balance_mart_job(
 
     Balances are rolled forward again from the earliest day that a batch touches.
     """
+    job = f"balance_mart_{period.first:%Y%m%d}_{period.last:%Y%m%d}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         in_period = batch.where(period.contains("oper_date"))
-        stale_days = _update_turnovers(in_period, batch_id, ledger, warehouse)
+        stale_days = _update_turnovers(job, in_period, batch_id, ledger, warehouse)
         if batch_id == 0:
             fill_opening_balances(ledger, warehouse, period.eve)
             stale_days = period.days
         if stale_days:
             replace_balances(ledger, warehouse, Period(min(stale_days), period.last))
 
-    return for_each_batch(postings, warehouse, f"balance_mart_{period.first}_{period.last}", handle)
+    return for_each_batch(postings, warehouse, job, handle)
 
 
 def ledger_turnover_job(
@@ -80,13 +80,13 @@ def ledger_turnover_job(
     """Publish the turnover columns of Form 101, month to date, in LEDGER_TURNOVERS."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        months = [month for (month,) in batch.select(month_of("oper_date")).distinct().collect()]
+        months = distinct_values(batch, month_of("oper_date"))
         if not months:
             return
         added = _ledger_turnovers(ledger.with_table(tables.POSTINGS, batch), months)
+        add_batch(warehouse, LEDGER_TURNOVER_JOURNAL, added, batch_id)
         totals = (
-            add_batch(warehouse, LEDGER_TURNOVER_JOURNAL, added, batch_id)
-            .where(F.col("month").isin(months))
+            warehouse.read_partitions(LEDGER_TURNOVER_JOURNAL, months)
             .groupBy(*LEDGER_TURNOVERS.key)
             .agg(*(money_sum(name).alias(name) for name in LEDGER_TURNOVERS.value_columns))
         )
@@ -96,15 +96,17 @@ def ledger_turnover_job(
 
 
 def _update_turnovers(
-    postings: DataFrame, batch_id: int, ledger: Ledger, warehouse: Warehouse
+    job: str, postings: DataFrame, batch_id: int, ledger: Ledger, warehouse: Warehouse
 ) -> list[date]:
-    """Add a batch to the journal and to the turnover mart; return the days it touches."""
-    journal = add_batch(warehouse, POSTED_JOURNAL, posted_amounts(postings), batch_id)
-    touched = journal.where(F.col("batch_id") == batch_id).select("on_date").distinct()
-    days = [day for (day,) in touched.collect()]
+    """Add a batch to the job's journal and to the turnover mart; return the days it touches."""
+    fields = map(tables.TURNOVERS.field, (*tables.TURNOVERS.key, *_POSTED))
+    journal = batch_table("journal", job, fields, "on_date")
+    add_batch(warehouse, journal, posted_amounts(postings), batch_id)
+    days = distinct_values(postings, "oper_date")
     if days:
         posted = (
-            journal.where(F.col("on_date").isin(days))
+            warehouse.read_partitions(journal, {day.replace(day=1) for day in days})
+            .where(F.col("on_date").isin(days))
             .groupBy(*tables.TURNOVERS.key)
             .agg(*(money_sum(name).alias(name) for name in _POSTED))
         )

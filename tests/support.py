@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from saldo import Warehouse
+from saldo.schema import Table
 from saldo.session import build_session
 
 
@@ -21,6 +27,7 @@ def start_session(work_folder: Path) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.checkpoint.dir": str(work_folder / "shared"),
             "spark.sql.warehouse.dir": str(work_folder / "catalog"),
         },
@@ -49,6 +56,17 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def started_side_by_side(request: pytest.FixtureRequest, check: Callable) -> Iterator[dict[str, Future]]:
+    """Start `check` for each selected test of a module. One at a time would leave most cores idle."""
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {test.name: pool.submit(check, **test.callspec.params) for test in selected}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement in DuckDB, with each Parquet extract of the folder as a view."""
     with duckdb.connect() as connection:
@@ -58,17 +76,42 @@ def run_sql(statement: str, folder: str) -> pa.Table:
 
 
 def bag(rows: DataFrame | pa.Table) -> Counter:
-    """Rows as a multiset of tuples."""
+    """Rows as a multiset of tuples. All NaNs become one object, so that they compare as equal."""
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
-    return Counter(zip(*(column.to_pylist() for column in table.columns)))
+    columns = (
+        [math.nan if isinstance(v, float) and math.isnan(v) else v for v in column.to_pylist()]
+        for column in table.columns
+    )
+    return Counter(zip(*columns))
+
+
+def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+    assert_same(bag(actual), Counter(expected))
+
+
+def assert_same(actual: Counter, expected: Counter) -> None:
+    surplus, missing = list(actual - expected), list(expected - actual)
+    assert not (surplus or missing), (
+        f"{len(surplus)} surplus rows such as {surplus[:3]}, "
+        f"{len(missing)} missing rows such as {missing[:3]}"
+    )
+
+
+def data_files(warehouse: Warehouse, table: Table, partition: str = "") -> set[Path]:
+    """The files of a table or of one partition. Every write gives its files new names."""
+    folder = Path(warehouse.path(table).removeprefix("file:")) / partition
+    return set(folder.rglob("*.parquet"))
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue()
 
 
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     """The same columns, types and rows, without any tolerance."""
     actual, expected = result.toArrow(), run_sql(statement, folder)
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    actual_rows, expected_rows = bag(actual), bag(expected)
-    surplus, missing = list(actual_rows - expected_rows), list(expected_rows - actual_rows)
-    assert not (surplus or missing), (
-        f"{len(surplus)} surplus rows such as {surplus[:3]}, {len(missing)} missing such as {missing[:3]}"
-    )
+    columns = [[(field.name, field.type) for field in rows.schema] for rows in (actual, expected)]
+    assert columns[0] == columns[1], columns
+    assert_same(bag(actual), bag(expected))
