@@ -6,6 +6,7 @@ import hashlib
 import threading
 from collections.abc import Collection, Iterable
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -123,7 +124,7 @@ class Warehouse:
     def _register_layer(self, layer: str) -> None:
         database, folder = self.prefix + layer, f"{self.location}/{layer}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :folder", {"folder": folder})
-        registered = self.spark.catalog.getDatabase(database).locationUri
+        registered = unquote(self.spark.catalog.getDatabase(database).locationUri)
         if files.qualified(self.spark, registered) != folder:
             raise ValueError(f"the database {database} belongs to another location: {registered}")
 
