@@ -4,20 +4,25 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldo.functions.accounts import signed_movement
+from saldo.functions.accounts import ASSET, LIABILITY, is_known_side, signed_movement
 from saldo.functions.columns import differs
 from saldo.functions.dates import day_count
-from saldo.functions.money import to_money
+from saldo.functions.money import ONE_KOPECK, money_sum, to_money
 from saldo.period import Period
-from saldo.plans.balances import balance_runs, covers, reported_on, unconverted_balance_runs
-from saldo.plans.form101 import account_sheet
+from saldo.plans.balances import (
+    balance_runs,
+    covers,
+    reported_on,
+    summed_per_day,
+    unconverted_balance_runs,
+    without_opening,
+)
+from saldo.plans.form101 import LINE, account_sheet, report
 from saldo.sources.ledger import Ledger
 
-ONE_KOPECK = Decimal("0.01")
-
 
 def reconciliation(ledger: Ledger, period: Period, tolerance: Decimal = ONE_KOPECK) -> DataFrame:
     """The computed closing balances of a period beside the reported ones, in account currency."""
@@ -76,3 +81,63 @@ def identity_breaks(ledger: Ledger, period: Period) -> DataFrame:
             cause.alias("cause"),
         )
     )
+
+
+def unposted_changes(ledger: Ledger, period: Period) -> DataFrame:
+    """The balances that leave their line of the report overnight, with no posting to show for it.
+
+    `on_date` is the first day without the balance. It is 'dropped' if the account is closed or has
+    an unknown side on that day, and 'reclassified' if it stands under another line.
+    """
+    in_order = Window.partitionBy("account_rk").orderBy("from_date")
+    line = F.struct("ledger_account", "char_type")
+    carries_on = F.lead("from_date").over(in_order) == F.date_add("to_date", 1)
+    next_line = F.when(carries_on, F.lead(F.when(is_known_side("char_type"), line)).over(in_order))
+    change = F.when(F.isnull("next_line"), "dropped").when(
+        F.isnotnull("char_type") & (F.col("next_line") != line), "reclassified"
+    )
+    return (
+        balance_runs(ledger, period, ["ledger_account"])
+        .withColumn("next_line", next_line)
+        .where((F.col("to_date") < period.last) & (F.col("balance_out_rub") != 0))
+        .select(
+            F.date_add("to_date", 1).alias("on_date"),
+            "account_rk",
+            change.alias("change"),
+            "balance_out_rub",
+            F.col("ledger_account").alias("old_ledger_account"),
+            F.col("next_line.ledger_account").alias("new_ledger_account"),
+        )
+        .where(F.isnotnull("change"))
+    )
+
+
+def continuity_breaks(ledger: Ledger, months: Period) -> DataFrame:
+    """The lines of Form 101 that open a month with another total than closed the month before."""
+    periods = sorted({Period.of_month(day) for day in months.days})
+    # Each line is evidence on two month starts: its own, and the one that follows it.
+    month_starts = """stack(2, from_date, NULL, balance_in_total, to_date + 1, balance_out_total, NULL)
+        AS (month, closed_with, opened_with)"""
+    return (
+        report(ledger, balance_runs(ledger, months), periods)
+        .selectExpr(*LINE, month_starts)
+        .where(F.col("month").isin([period.first for period in periods[1:]]))
+        .groupBy("month", *LINE)
+        .agg(money_sum("closed_with").alias("closed_with"), money_sum("opened_with").alias("opened_with"))
+        .where("closed_with <> opened_with")
+    )
+
+
+def accounting_equation(ledger: Ledger, period: Period) -> DataFrame:
+    """Per day: all assets and all liabilities in rubles, and the gap that double entry should close."""
+    side = F.col("char_type")
+    runs = without_opening(balance_runs(ledger, period), period)
+    return (
+        summed_per_day(runs, ["char_type"], ["balance_out_rub"])
+        .groupBy("on_date")
+        .agg(
+            money_sum("balance_out_rub", side == ASSET).alias("assets_rub"),
+            money_sum("balance_out_rub", side == LIABILITY).alias("liabilities_rub"),
+        )
+        .withColumn("gap_rub", to_money(F.col("assets_rub") - F.col("liabilities_rub")))
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,10 +16,18 @@ from saldo.functions.money import (
     to_money,
     whole_number_sum,
 )
+from saldo.operators.lookup import lookup_join
 from saldo.operators.rows import repeat_rows
-from saldo.plans.legs import postings_in_rubles, split_legs, with_exact_amounts
+from saldo.plans.legs import (
+    AMOUNTS,
+    postings_in_rubles,
+    split_legs,
+    with_comparable_amounts,
+    with_exact_amounts,
+)
 from saldo.plans.turnovers import daily_turnovers, posted_amounts
 from saldo.sources.ledger import Ledger
+from saldo.sources.scratch import Scratch
 
 
 def orphan_legs(ledger: Ledger) -> DataFrame:
@@ -105,15 +115,6 @@ def unbalanced_postings(ledger: Ledger, tolerance_rub: int = 1) -> DataFrame:
     )
 
 
-def distinct_postings(postings: DataFrame) -> DataFrame:
-    """Each distinct posting with its number of `copies`, however many there are."""
-    return (
-        with_exact_amounts(postings)
-        .groupBy(*tables.POSTINGS.columns)
-        .agg(F.count("*").alias("copies"))
-    )
-
-
 def repeated_postings(postings: DataFrame) -> DataFrame:
     """The postings that occur more than once, and the amounts that the extra copies add."""
     extra_copies = F.col("copies") - 1
@@ -121,47 +122,57 @@ def repeated_postings(postings: DataFrame) -> DataFrame:
         f"excess_{side}": to_money(times_count(f"{side}_amount", extra_copies))
         for side in ("credit", "debet")
     }
-    return distinct_postings(postings).where("copies > 1").withColumns(excess)
+    repeated = _with_copies(with_comparable_amounts(postings)).where("copies > 1")
+    return with_exact_amounts(repeated).withColumns(excess)
 
 
 def reversed_postings(postings: DataFrame, within_days: int = 7) -> DataFrame:
     """The postings followed, on the same day or within `within_days`, by one with swapped legs.
 
-    Ordering a posting's legs by account gives it and its mirrors one key. With equal postings
-    counted first, that key has at most two rows per day, and a window over them finds the mirrors
-    without pairing any postings.
+    Ordering a posting's legs by account gives it and its mirrors one key. A first pass over hashes
+    of that key discards the many that occur in one direction only. With equal postings counted, a
+    key has at most two rows per day, and a window finds the mirrors without pairing any postings.
     """
     credit, debit = F.col("credit_account_rk"), F.col("debet_account_rk")
     upward = credit > debit
 
-    def of_leg(if_upward: str, otherwise: str) -> Column:
-        return F.when(upward, F.col(if_upward)).otherwise(F.col(otherwise))
-
-    soon_after = (
-        Window.partitionBy(
-            F.least(credit, debit),
-            F.greatest(credit, debit),
-            of_leg("debet_amount", "credit_amount"),
-            of_leg("credit_amount", "debet_amount"),
-        )
-        .orderBy(F.unix_date("oper_date"))
-        .rangeBetween(0, within_days)
+    def by_direction(if_upward: Column, if_downward: Column) -> Column:
+        return F.when(upward, if_upward).otherwise(if_downward)
+
+    credited, debited = map(F.col, AMOUNTS)
+    key = [
+        F.least(credit, debit),
+        F.greatest(credit, debit),
+        by_direction(debited, credited),
+        by_direction(credited, debited),
+    ]
+    eligible = (
+        with_comparable_amounts(postings)
+        .where((credit != debit) & (credited > 0) & (debited > 0))
+        .withColumn("key_hash", F.xxhash64(*key))
+    )
+    two_way, two_way_count = Scratch(postings.sparkSession).keep_and_count(
+        eligible.groupBy("key_hash")
+        .agg((F.bool_or(upward) & F.bool_or(~upward)).alias("goes_both_ways"))
+        .where("goes_both_ways")
     )
+    candidates = lookup_join(eligible, two_way, "key_hash", dimension_rows=two_way_count, how="semi")
 
-    def of_mirrors(aggregate, column: str) -> Column:
-        downward_rows = aggregate(F.when(~upward, F.col(column))).over(soon_after)
-        upward_rows = aggregate(F.when(upward, F.col(column))).over(soon_after)
-        return F.when(upward, downward_rows).otherwise(upward_rows)
+    soon_after = Window.partitionBy(*key).orderBy(F.unix_date("oper_date")).rangeBetween(0, within_days)
 
-    reversed_rows = (
-        distinct_postings(postings.where(credit != debit))
-        .where("credit_amount > 0 AND debet_amount > 0")
-        .withColumns(
-            {"reversal_date": of_mirrors(F.min, "oper_date"), "mirrors": of_mirrors(F.sum, "copies")}
+    def of_mirrors(aggregate: Callable[[Column], Column], column: str) -> Column:
+        return by_direction(
+            aggregate(F.when(~upward, F.col(column))).over(soon_after),
+            aggregate(F.when(upward, F.col(column))).over(soon_after),
         )
-        .where("mirrors > 0")
-    )
-    return repeat_rows(reversed_rows, "copies").drop("copies", "copy_no")
+
+    mirrors = {"reversal_date": of_mirrors(F.min, "oper_date"), "mirrors": of_mirrors(F.sum, "copies")}
+    reversed_rows = _with_copies(candidates).withColumns(mirrors).where("mirrors > 0")
+    return repeat_rows(with_exact_amounts(reversed_rows), "copies").drop("copies", "copy_no")
+
+
+def _with_copies(postings: DataFrame) -> DataFrame:
+    return postings.groupBy(*tables.POSTINGS.columns).agg(F.count("*").alias("copies"))
 
 
 def turnover_spikes(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldo import tables
 from saldo.controls import balances, loads, master_data, postings
-from saldo.defaults import MONTH
+from saldo.defaults import MONTH, QUARTER
 from saldo.period import Period
 from saldo.sources.files import read_extract
 from saldo.sources.ledger import Ledger
@@ -62,6 +62,21 @@ def form101_identity_breaks(spark: SparkSession, folder: str, period: Period = M
     return balances.identity_breaks(Ledger.from_extracts(spark, folder), period)
 
 
+def form101_continuity_breaks(spark: SparkSession, folder: str, months: Period = QUARTER) -> DataFrame:
+    """The lines of Form 101 whose opening balance is not the last report's closing balance."""
+    return balances.continuity_breaks(Ledger.from_extracts(spark, folder), months)
+
+
+def unposted_balance_changes(spark: SparkSession, folder: str, period: Period = QUARTER) -> DataFrame:
+    """Balances that vanish or move to another report line only because the master data changed."""
+    return balances.unposted_changes(Ledger.from_extracts(spark, folder), period)
+
+
+def accounting_equation(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
+    """Assets against liabilities for each day, to see on which day the books drift apart."""
+    return balances.accounting_equation(Ledger.from_extracts(spark, folder), period)
+
+
 def load_run_history(spark: SparkSession, folder: str) -> DataFrame:
     """The load log as one row per run, to see which loads are slow or keep failing."""
     return loads.run_history(read_extract(spark, folder, tables.LOAD_LOG))

@@ -32,7 +32,8 @@ def audit_sample(ledger: Ledger, seed: int, certain_from_rub: int = 1_000_000) -
         bits = F.xxhash64(F.lit(seed), *legs.columns, copy_no.cast("bigint"))
         return F.shiftrightunsigned(bits, 11) / 2**53 < chance
 
-    candidates = legs.groupBy(*legs.columns).count().where((F.col("count") > 1) | is_drawn(F.lit(1)))
+    may_be_drawn = F.when(F.col("count") > 1, chance > 0).otherwise(is_drawn(F.lit(1)))
+    candidates = legs.groupBy(*legs.columns).count().where(may_be_drawn)
     return (
         repeat_rows(candidates, "count")
         .where(is_drawn(F.col("copy_no")))

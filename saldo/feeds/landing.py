@@ -15,7 +15,7 @@ from saldo.operators.upsert import successive_upserts
 from saldo.schema import Field, Table
 from saldo.sources.csv import CsvFormat
 from saldo.sources.files import read_extract
-from saldo.sources.scratch import Scratch
+from saldo.sources.scratch import Scratch, materialize
 
 _FILE = (Field("feed", "string", required=True), Field("delivery_no", "bigint", required=True))
 _LINE_NO = Field("line_no", "bigint", required=True)
@@ -98,7 +98,8 @@ class Landing:
         """What a table would hold once all accepted files were loaded, without loading them."""
         table = feed.table
         if table.key:
-            rows = latest_per_key(self.upsert_states(feed, stored), table.key, ["delivery_no"])
+            states = self.upsert_states(feed, stored)
+            rows = materialize(latest_per_key(states, table.key, ["delivery_no"]))
         else:
             numbers, lines = self.accepted(feed)
             rows = lines.where(F.col("delivery_no") == numbers[-1]) if numbers else stored

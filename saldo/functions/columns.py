@@ -1,21 +1,34 @@
-"""Small helpers for expressions that accept a column or its name."""
+"""Small helpers for building column expressions."""
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Hashable, Iterable
+from functools import lru_cache, reduce, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Built = TypeVar("Built")
 
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Remember expressions that are slow to build. They live in the JVM, hence per Spark context."""
+
+    @lru_cache
+    def build_in(_context: SparkContext, *arguments: Hashable) -> Built:
+        return build(*arguments)
+
+    return wraps(build)(lambda *arguments: build_in(SparkContext.getOrCreate(), *arguments))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 

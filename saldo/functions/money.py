@@ -15,6 +15,10 @@ from saldo.functions.columns import ColumnOrName, as_column
 
 MONEY = "decimal(23,8)"
 WIDE_MONEY = "decimal(38,8)"
+ONE_KOPECK = Decimal("0.01")
+
+# The fields of an amount that `as_whole_numbers` has split.
+WHOLE_NUMBERS = ("kopecks", "rest")
 
 
 def to_money(value: ColumnOrName) -> Column:
@@ -35,6 +39,15 @@ def money_sum(value: ColumnOrName, where: Column | None = None) -> Column:
     return to_money(or_zero(F.sum(counted)))
 
 
+def as_rounded_double(amount: ColumnOrName) -> Column:
+    """The one double that stands for a delivered amount's decimal.
+
+    Such doubles are equal and ordered just as the decimals are, and far cheaper to group and sort.
+    """
+    value = as_column(amount)
+    return F.when(_is_whole_kopecks(value), value).otherwise(to_money(value).cast("double"))
+
+
 def as_whole_numbers(amount: ColumnOrName) -> Column:
     """A delivered amount split without loss into `kopecks` and a `rest` of 1e-8 units.
 
@@ -42,14 +55,14 @@ def as_whole_numbers(amount: ColumnOrName) -> Column:
     kopecks, as nearly all are, never has to become a decimal on the way.
     """
     value, exact = as_column(amount), to_money(amount)
-    kopecks = F.rint(value * 100)
-    # Below 15 digits, only one decimal can stand behind a double.
-    is_whole = (kopecks / 100 == value) & (F.abs(kopecks) < 1e15)
-    rest = (exact % Decimal("0.01") * 10**8).cast("bigint")
-    return F.struct(
-        F.when(is_whole, kopecks.cast("bigint")).otherwise((exact * 100).cast("bigint")).alias("kopecks"),
-        F.when(is_whole, 0).otherwise(rest).alias("rest"),
-    )
+    is_whole = _is_whole_kopecks(value)
+    kopecks = F.when(is_whole, F.rint(value * 100).cast("bigint")).otherwise((exact * 100).cast("bigint"))
+    rest = F.when(is_whole, 0).otherwise((exact % ONE_KOPECK * 10**8).cast("bigint"))
+    return F.struct(kopecks.alias("kopecks"), rest.alias("rest"))
+
+
+def from_whole_numbers(kopecks: Column, rest: Column) -> Column:
+    return to_money(kopecks * ONE_KOPECK + rest * Decimal("0.00000001"))
 
 
 def whole_number_sum(parts: str, where: Column | None = None) -> Column:
@@ -59,7 +72,12 @@ def whole_number_sum(parts: str, where: Column | None = None) -> Column:
         value = F.col(parts)[part]
         return or_zero(F.sum(value if where is None else F.when(where, value)))
 
-    return to_money(total("kopecks") * Decimal("0.01") + total("rest") * Decimal("0.00000001"))
+    return from_whole_numbers(*map(total, WHOLE_NUMBERS))
+
+
+def _is_whole_kopecks(value: Column) -> Column:
+    # Up to 15 digits, only one decimal can stand behind a double.
+    return (F.rint(value * 100) / 100 == value) & (F.abs(value) < 1e13)
 
 
 def exact_product(amount: ColumnOrName, rate: ColumnOrName) -> Column:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from saldo import tables
 from saldo.functions.columns import any_of, differs
-from saldo.functions.money import in_rubles, to_money
+from saldo.functions.money import in_rubles, money_sum, to_money
 from saldo.marts.fill import fill_balances, fill_turnovers
 from saldo.operators.rows import distinct_values, union_all
 from saldo.period import Period
-from saldo.plans.legs import split_legs, with_exact_amounts
+from saldo.plans.form101 import LINE, figure_totals, report_from_detail
+from saldo.plans.legs import split_legs, with_comparable_amounts, with_exact_amounts
 from saldo.plans.rates import with_rate
 from saldo.plans.turnovers import posted_amounts, with_account_rate
 from saldo.sources.ledger import Ledger
@@ -32,8 +33,8 @@ def posting_differences(old: Ledger, new: Ledger, period: Period) -> DataFrame:
         ledger.postings.where(period.contains("oper_date")).withColumn("is_new", F.lit(flag))
         for ledger, flag in ((old, False), (new, True))
     )
-    return (
-        with_exact_amounts(both)
+    return with_exact_amounts(
+        with_comparable_amounts(both)
         .groupBy(*tables.POSTINGS.columns)
         .agg(F.count_if(~is_new).alias("old_copies"), F.count_if(is_new).alias("new_copies"))
         .where("old_copies <> new_copies")
@@ -89,3 +90,16 @@ def rate_impact(old: Ledger, new: Ledger) -> DataFrame:
         .select("on_date", "account_rk", "currency_rk", "old_rate", "new_rate", *changes)
         .where("credit_change_rub <> 0 OR debet_change_rub <> 0")
     )
+
+
+def report_impact(old: Ledger, new: Ledger, period: Period) -> DataFrame:
+    """The totals of Form 101 that differ between two ledgers; a line that one lacks counts as 0."""
+    figures = union_all(
+        figure_totals(report_from_detail(ledger, period), name)
+        for ledger, name in ((old, "old_total"), (new, "new_total"))
+    )
+    return (
+        figures.groupBy(*LINE, "measure")
+        .agg(money_sum("old_total").alias("old_total"), money_sum("new_total").alias("new_total"))
+        .where("old_total <> new_total")
+    )

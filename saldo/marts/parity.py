@@ -16,9 +16,11 @@ from saldo.operators.constraints import enforce
 from saldo.operators.rows import union_all
 from saldo.period import Period
 from saldo.plans import legacy
+from saldo.plans.form101 import LINE, figure_totals
 from saldo.schema import Field
 from saldo.sources.ledger import Ledger
 from saldo.sources.logs import FORM101_PROCESS, TURNOVER_PROCESS, logged_step
+from saldo.sources.scratch import temporary_scratch
 from saldo.sources.warehouse import Warehouse
 
 LEGACY_BALANCES = replace(tables.BALANCES, layer="legacy")
@@ -43,9 +45,12 @@ def fill_legacy_opening(ledger: Ledger, warehouse: Warehouse, day: date) -> None
 
 def fill_legacy_turnovers(ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
     """Store the legacy turnovers, and quarantine the postings on which those rules would fail."""
-    with logged_step(warehouse, f"legacy_{TURNOVER_PROCESS}", period.days):
+    with (
+        logged_step(warehouse, f"legacy_{TURNOVER_PROCESS}", period.days),
+        temporary_scratch(warehouse.spark) as scratch,
+    ):
         postings = ledger.postings.where(period.contains("oper_date"))
-        looked_up = legacy.with_accounts_by_key(postings, ledger.accounts)
+        looked_up = scratch.keep(legacy.with_accounts_by_key(postings, ledger.accounts))
         results = {
             AMBIGUOUS_POSTINGS: looked_up.where("ambiguous"),
             LEGACY_TURNOVERS: legacy.turnovers(looked_up, ledger.rates, period),
@@ -65,18 +70,12 @@ def fill_legacy_form101(ledger: Ledger, warehouse: Warehouse, report_date: date)
 
 def form101_gap(corrected: DataFrame, legacy_report: DataFrame) -> DataFrame:
     """Per ledger account, side and figure: both reports' totals, and by how much legacy is higher."""
-    line = ["ledger_account", "characteristic"]
-
-    def figures(report: DataFrame, name: str) -> DataFrame:
-        totals = [F.col(f"{figure}_total").alias(figure) for figure in tables.FORM101_FIGURES]
-        return report.unpivot(line, totals, "measure", name)
-
     # A sum keeps all eight decimals of wide money, which a subtraction would not.
     signed = F.coalesce("legacy", -F.col("corrected"))
-    legacy_figures = figures(legacy_report, "legacy").withColumn("is_legacy", F.lit(True))
+    legacy_figures = figure_totals(legacy_report, "legacy").withColumn("is_legacy", F.lit(True))
     return (
-        union_all([figures(corrected, "corrected"), legacy_figures])
-        .groupBy(*line, "measure")
+        union_all([figure_totals(corrected, "corrected"), legacy_figures])
+        .groupBy(*LINE, "measure")
         .agg(
             F.sum("corrected").cast(WIDE_MONEY).alias("corrected"),
             F.sum("legacy").alias("legacy"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from saldo import tables
 from saldo.defaults import MONTH, REPORT_DATES
-from saldo.feeds.formats import POSTING_FEED, RATE_FEED
+from saldo.feeds.formats import ACCOUNT_FEED, POSTING_FEED, RATE_FEED
 from saldo.feeds.landing import Landing
 from saldo.marts import closing, corrections, fill, parity, report_files, setup
 from saldo.operators.constraints import ConstraintError
@@ -97,7 +97,10 @@ def month_close(spark: SparkSession, folder: str, month: Period = MONTH) -> Data
     ledger, warehouse = _trial(spark, folder)
     setup.take_over(warehouse, folder, [tables.PROCESS_LOG])
     for _ in range(2):
-        closing.close_month(ledger, warehouse, month)
+        try:
+            closing.close_month(ledger, warehouse, month)
+        except ConstraintError as refusal:
+            logger.warning("%s", refusal)
     return closing.close_status(warehouse, month)
 
 
@@ -140,6 +143,11 @@ def rate_correction_impact(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.rate_impact(*_before_and_after(spark, folder, RATE_FEED))
 
 
+def account_correction_impact(spark: SparkSession, folder: str, month: Period = MONTH) -> DataFrame:
+    """The figures of a filed Form 101 that loading the delivered account versions would change."""
+    return corrections.report_impact(*_before_and_after(spark, folder, ACCOUNT_FEED), month)
+
+
 def opening_balance_as_written(spark: SparkSession, folder: str, day: date = MONTH.eve) -> DataFrame:
     """Opening balances by the legacy rules, marking the accounts that break the mart's key."""
     ledger, warehouse = _trial(spark, folder)

@@ -22,6 +22,21 @@ from saldo.period import Period
 
 FOREVER = date.max
 
+# Start with a version's own span, and let each older version that reaches further add the next.
+_SPANS_UNTIL_NEXT_START = """
+    aggregate(
+        reverse(_older),
+        array(struct(_start AS valid_from, least(_version._end, _until) AS valid_to, _version)),
+        (spans, older) -> IF(
+            least(older._end, _until) > spans[0].valid_to,
+            array_prepend(spans, struct(
+                spans[0].valid_to + 1 AS valid_from, least(older._end, _until) AS valid_to, older AS _version
+            )),
+            spans
+        )
+    )
+"""
+
 
 @dataclass(frozen=True)
 class History:
@@ -76,47 +91,29 @@ class History:
         version that outlasts its successor can come back like that, so only those are carried.
         """
         versions = self.versions if period is None else self.overlapping(period)
-        start, until, version = F.col("_start"), F.col("_until"), F.col("_version")
-        by_start = Window.partitionBy(self.key).orderBy(start)
-        older = by_start.rowsBetween(Window.unboundedPreceding, -1)
-
-        def span(first_day: Column, of_version: Column) -> Column:
-            return F.struct(
-                first_day.alias("valid_from"),
-                F.least(of_version["_end"], until).alias("valid_to"),
-                of_version.alias("_version"),
-            )
-
-        def extend(spans: Column, candidate: Column) -> Column:
-            covered = F.element_at(spans, -1)["valid_to"]
-            resumes = covered < F.least(candidate["_end"], until)
-            extended = F.array_append(spans, span(F.date_add(covered, 1), candidate))
-            return F.when(resumes, extended).otherwise(spans)
-
-        end = F.coalesce(self.end, F.lit(FOREVER)).alias("_end")
+        by_start = f"PARTITION BY {self.key} ORDER BY _start"
+        version = ", ".join([f"coalesce({self.end}, DATE '{FOREVER}') AS _end", *columns])
         spans = (
-            versions.select(
-                self.key, F.col(self.start).alias("_start"), F.struct(end, *columns).alias("_version")
-            )
-            .where(version["_end"] >= start)
-            .withColumns(
-                {
-                    "_until": F.lead(F.date_sub(start, 1)).over(by_start),
-                    "_outlasts": version["_end"] > F.lead(version["_end"]).over(by_start),
-                }
+            versions.selectExpr(self.key, f"{self.start} AS _start", f"struct({version}) AS _version")
+            .where("_version._end >= _start")
+            .selectExpr(
+                "*",
+                f"lead(_start - 1) OVER ({by_start}) AS _until",
+                f"_version._end > lead(_version._end) OVER ({by_start}) AS _outlasts",
             )
-            .withColumn("_older", F.collect_list(F.when(F.col("_outlasts"), version)).over(older))
-            .select(
-                self.key,
-                F.inline(F.aggregate(F.reverse("_older"), F.array(span(start, version)), extend)),
+            .selectExpr(
+                "*",
+                f"collect_list(IF(_outlasts, _version, NULL)) "
+                f"OVER ({by_start} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _older",
             )
+            .selectExpr(self.key, f"inline({_SPANS_UNTIL_NEXT_START})")
         )
-        valid_from, valid_to = F.col("valid_from"), F.col("valid_to")
+        bounds = ["valid_from", "valid_to"]
         if period is not None:
-            spans = spans.where((valid_from <= period.last) & (valid_to >= period.first))
-            valid_from = F.greatest(valid_from, F.lit(period.first)).alias("valid_from")
-            valid_to = F.least(valid_to, F.lit(period.last)).alias("valid_to")
-        return spans.select(self.key, valid_from, valid_to, *(f"_version.{c}" for c in columns))
+            first, last = f"DATE '{period.first}'", f"DATE '{period.last}'"
+            spans = spans.where(f"valid_from <= {last} AND valid_to >= {first}")
+            bounds = [f"greatest(valid_from, {first}) AS valid_from", f"least(valid_to, {last}) AS valid_to"]
+        return spans.selectExpr(self.key, *bounds, *(f"_version.{name}" for name in columns))
 
     def attach(
         self,

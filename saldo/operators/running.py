@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from saldo.operators.rows import union_all
 from saldo.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -38,37 +39,29 @@ def in_ordered_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def running_sums(blocks: DataFrame, order: Sequence[str], **sums: Running) -> DataFrame:
-    """Add the named sums, each up to and including the current row. Values must not be null."""
+    """Add the named sums of whole numbers, each up to and including the current row."""
     group = list(max((running.within for running in sums.values()), key=len))
     piece = [*group, BLOCK]
+    rows = blocks.withColumns({name: running.value for name, running in sums.items()})
 
-    def carried_in(name: str, running: Running) -> Column:
-        earlier_pieces = (
-            Window.partitionBy(*running.within)
-            .orderBy(*piece[len(running.within) :])
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        return F.coalesce(F.sum(name).over(earlier_pieces), F.lit(0))
+    def carried_in(name: str, within: Sequence[str]) -> Column:
+        in_order = Window.partitionBy(*within).orderBy(*piece[len(within) :])
+        return F.zeroifnull(F.sum(name).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
 
-    totals = blocks.groupBy(*piece).agg(
-        *(F.sum(running.value).alias(name) for name, running in sums.items())
+    # Each piece of a group gets one extra row in front, which holds the sums of the pieces before.
+    carried = (
+        rows.groupBy(*piece)
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .withColumns({name: carried_in(name, running.within) for name, running in sums.items()})
     )
-    # Summing sums widens a decimal to the limit, where adding to it would drop a decimal place.
-    carried = totals.select(
-        *piece,
-        *(
-            carried_in(name, running).cast(totals.schema[name].dataType).alias(name)
-            for name, running in sums.items()
-        ),
-    )
-    within_piece = (
+    so_far = (
         Window.partitionBy(*piece)
-        .orderBy(*order[len(group) :])
+        .orderBy("_is_row", *order[len(group) :])
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return blocks.join(carried, piece).withColumns(
-        {
-            name: F.col(name) + F.sum(running.value).over(within_piece)
-            for name, running in sums.items()
-        }
+    return (
+        union_all([rows.withColumn("_is_row", F.lit(True)), carried])
+        .withColumns({name: F.sum(name).over(so_far) for name in sums})
+        .where("_is_row")
+        .drop("_is_row")
     )

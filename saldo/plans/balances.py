@@ -89,7 +89,7 @@ def roll_forward(
     all_events = union_all(
         [
             events(opening, _OPENING, "on_date", *brought_in),
-            events(turnovers, _TURNOVER, "on_date", *net_debits, *amounts),
+            events(turnovers, _TURNOVER, "on_date", *net_debits, F.struct(*amounts).alias("turnover")),
             events(
                 balance_spans(accounts, period, attributes),
                 _NEW_SPAN,
@@ -124,7 +124,7 @@ def roll_forward(
             last_day.alias("to_date"),
             *(balance(suffix).alias(f"balance_out{suffix}") for suffix in suffixes),
             (kind == _TURNOVER).cast("int").alias("turnover_days"),
-            *amounts,
+            "turnover.*",
             *(f"span.{name}" for name in described_by),
         )
         .where("to_date >= from_date")
@@ -160,3 +160,16 @@ def daily_balances(runs: DataFrame, period: Period) -> DataFrame:
         .withColumn("on_date", each_day("from_date", "to_date"))
         .selectExpr(*tables.BALANCES.columns)
     )
+
+
+def summed_per_day(runs: DataFrame, group: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Partial sums of `amounts`, with their number of `accounts`, to be added up by `on_date`.
+
+    A group's runs that cover the same days are summed before they are spread over those days, so
+    the number of rows depends on the calendar and not on the accounts.
+    """
+    return (
+        runs.groupBy(*group, "from_date", "to_date")
+        .agg(F.count("*").alias("accounts"), *(F.sum(name).alias(name) for name in amounts))
+        .withColumn("on_date", each_day("from_date", "to_date"))
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo import tables
@@ -24,6 +24,7 @@ from saldo.plans.balances import balance_runs, covers
 from saldo.sources.ledger import Ledger
 
 PERIOD = ["period_first", "period_last"]
+LINE = ["ledger_account", "characteristic"]
 
 
 def mart_entries(balances: DataFrame, turnovers: DataFrame, periods: Sequence[Period]) -> DataFrame:
@@ -78,7 +79,9 @@ def account_sheet(accounts: History, entries: DataFrame, periods: Sequence[Perio
     )
 
 
-def split_by_currency(rows: DataFrame, key: Sequence[ColumnOrName], figures: Mapping[str, ColumnOrName]) -> DataFrame:
+def split_by_currency(
+    rows: DataFrame, key: Sequence[ColumnOrName], figures: Mapping[str, ColumnOrName]
+) -> DataFrame:
     """Sum each figure by `key` into `_rub`, `_val` and `_total`, going by the rows' `is_ruble`."""
     is_ruble = F.col("is_ruble")
     parts = rows.groupBy(*key).agg(
@@ -126,9 +129,10 @@ def report_from_detail(ledger: Ledger, period: Period) -> DataFrame:
     return report(ledger, balance_runs(ledger, period), [period])
 
 
-def _once_per_period(rows: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    bounds = [F.struct(F.lit(period.first), F.lit(period.last)) for period in sorted(set(periods))]
-    return rows.select("*", F.inline(F.array(*bounds)).alias(*PERIOD))
+def figure_totals(report_rows: DataFrame, name: str) -> DataFrame:
+    """A one-period report as a row per LINE and `measure`, whose total stands in the column `name`."""
+    totals = [F.col(f"{figure}_total").alias(figure) for figure in tables.FORM101_FIGURES]
+    return report_rows.unpivot(LINE, totals, "measure", name)
 
 
 def latest_in_each(history: History, periods: Sequence[Period]) -> DataFrame:
@@ -137,3 +141,8 @@ def latest_in_each(history: History, periods: Sequence[Period]) -> DataFrame:
         history.overlaps(*map(F.col, PERIOD))
     )
     return latest_per_key(overlapping, [history.key, *PERIOD], [history.start])
+
+
+def _once_per_period(rows: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    bounds = [F.struct(F.lit(period.first), F.lit(period.last)) for period in sorted(set(periods))]
+    return rows.select("*", F.inline(F.array(*bounds)).alias(*PERIOD))

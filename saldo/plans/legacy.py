@@ -21,15 +21,26 @@ from pyspark.sql import functions as F
 
 from saldo import tables
 from saldo.functions.accounts import leading_character
+from saldo.functions.columns import any_of
 from saldo.functions.dates import each_day
-from saldo.functions.money import WIDE_MONEY, exact_product, in_rubles, or_zero, times_count, to_money
+from saldo.functions.money import (
+    WHOLE_NUMBERS,
+    WIDE_MONEY,
+    as_whole_numbers,
+    exact_product,
+    from_whole_numbers,
+    in_rubles,
+    or_zero,
+    times_count,
+    to_money,
+)
 from saldo.operators.history import History
 from saldo.operators.lookup import lookup_join
 from saldo.operators.rows import latest_per_key
 from saldo.period import Period
 from saldo.plans.balances import covers, reported_on, roll_forward
 from saldo.plans.form101 import account_totals, mart_entries
-from saldo.plans.legs import LEG_PREFIXES, with_exact_amounts
+from saldo.plans.legs import AMOUNTS, LEG_PREFIXES
 from saldo.plans.rates import applied_rate, with_rate
 from saldo.sources.ledger import Ledger
 from saldo.sources.scratch import materialize
@@ -51,8 +62,9 @@ def opening_balances(ledger: Ledger, day: date) -> DataFrame:
 def with_accounts_by_key(postings: DataFrame, accounts: History) -> DataFrame:
     """Look up both legs' accounts by key alone, ignoring validity.
 
-    Each leg gets its account's `currency_code`, `start` and `end`, which are null unless the account
-    has exactly one version. `ambiguous` marks the postings on which a lookup has several answers.
+    Each leg gets its account's `currency_code`, which is null unless the account has exactly one
+    version. `ambiguous` marks the postings on which a lookup has several answers, and
+    `has_open_account` those with an unambiguous account that is valid on the day.
     """
     only = F.count("*") == 1
     by_key = accounts.versions.groupBy("account_rk").agg(
@@ -68,7 +80,13 @@ def with_accounts_by_key(postings: DataFrame, accounts: History) -> DataFrame:
             looked_up, of_leg, f"{prefix}account_rk", dimension_rows=accounts.size, unjoined=postings
         )
     ambiguous = F.greatest("credit_versions", "debet_versions", F.lit(1)) > 1
-    return looked_up.withColumn("ambiguous", ambiguous)
+    is_open = (F.col("oper_date").between(F.col(f"{leg}start"), F.col(f"{leg}end")) for leg in LEG_PREFIXES)
+    return looked_up.select(
+        *postings.columns,
+        *(f"{leg}currency_code" for leg in LEG_PREFIXES),
+        ambiguous.alias("ambiguous"),
+        any_of(is_open).alias("has_open_account"),
+    )
 
 
 def one_rate_per_day(rates: History, period: Period) -> DataFrame:
@@ -87,9 +105,9 @@ def turnovers(looked_up: DataFrame, rates: History, period: Period) -> DataFrame
 
     Ambiguous postings are left out. The others count if either account is open.
     """
-    day = F.col("oper_date")
-    is_open = [day.between(F.col(f"{leg}start"), F.col(f"{leg}end")) for leg in LEG_PREFIXES]
-    postings = with_exact_amounts(looked_up.where(~F.col("ambiguous") & (is_open[0] | is_open[1])))
+    postings = looked_up.where("has_open_account AND NOT ambiguous").withColumns(
+        {name: as_whole_numbers(name) for name in AMOUNTS}
+    )
 
     # A posting repeats once per known account. In a repeat, a leg converts only if its own account
     # has the currency code of the account that caused the repeat.
@@ -98,12 +116,13 @@ def turnovers(looked_up: DataFrame, rates: History, period: Period) -> DataFrame
     repeats = F.when(two_accounts & same_code.isNotNull(), 2).otherwise(1)
 
     def converted_repeats(leg: str) -> Column:
-        return F.when(two_accounts & same_code, 2).otherwise(or_zero(f"{leg}versions"))
+        return F.when(two_accounts & same_code, 2).otherwise(F.isnotnull(f"{leg}currency_code").cast("int"))
 
     def weighted_sum(leg: str, weight: Column) -> Column:
-        return to_money(F.sum(times_count(f"{leg}amount", weight)))
+        return from_whole_numbers(*(F.sum(F.col(f"{leg}amount.{part}") * weight) for part in WHOLE_NUMBERS))
 
-    sums = postings.groupBy(day.alias("on_date"), F.col("credit_account_rk").alias("account_rk")).agg(
+    key = [F.col("oper_date").alias("on_date"), F.col("credit_account_rk").alias("account_rk")]
+    sums = postings.groupBy(*key).agg(
         *(weighted_sum(leg, repeats).alias(f"{leg}amount") for leg in LEG_PREFIXES),
         *(weighted_sum(leg, converted_repeats(leg)).alias(f"{leg}converted") for leg in LEG_PREFIXES),
     )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions.money import in_rubles, to_money
+from saldo.functions.money import as_rounded_double, in_rubles, to_money
 from saldo.period import Period
 from saldo.plans.rates import with_rate
 from saldo.sources.ledger import Ledger
@@ -20,6 +20,7 @@ BOTH_SIDES = (CREDIT, DEBIT)
 
 # How the columns of a posting's two legs begin.
 LEG_PREFIXES = ("credit_", "debet_")
+AMOUNTS = ("credit_amount", "debet_amount")
 
 
 def on_side(side: str) -> Column:
@@ -27,10 +28,13 @@ def on_side(side: str) -> Column:
 
 
 def with_exact_amounts(postings: DataFrame) -> DataFrame:
-    """The postings with both amounts as decimals, which is how postings are compared."""
-    return postings.withColumns(
-        {f"{prefix}amount": to_money(f"{prefix}amount") for prefix in LEG_PREFIXES}
-    )
+    """The postings with both amounts as decimals."""
+    return postings.withColumns({name: to_money(name) for name in AMOUNTS})
+
+
+def with_comparable_amounts(postings: DataFrame) -> DataFrame:
+    """The postings with amounts that are equal where their decimals are."""
+    return postings.withColumns({name: as_rounded_double(name) for name in AMOUNTS})
 
 
 def split_legs(postings: DataFrame, sides: Sequence[str] = BOTH_SIDES) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from saldo import tables
 from saldo.functions.money import as_whole_numbers, in_rubles, whole_number_sum
 from saldo.period import Period
-from saldo.plans.legs import CREDIT, DEBIT, on_side, split_legs
+from saldo.plans.legs import AMOUNTS, CREDIT, DEBIT, on_side, split_legs
 from saldo.plans.rates import with_rate
 from saldo.sources.ledger import Ledger
 
@@ -44,7 +44,7 @@ def turnovers_of(posted: DataFrame, ledger: Ledger, period: Period | None = None
     """Rows of the turnover mart from posted amounts, which lie within `period` if one is given."""
     return (
         with_account_rate(posted, ledger, period)
-        .withColumns({f"{name}_rub": in_rubles(name) for name in ("credit_amount", "debet_amount")})
+        .withColumns({f"{name}_rub": in_rubles(name) for name in AMOUNTS})
         .selectExpr(*tables.TURNOVERS.columns)
     )
 

@@ -10,7 +10,7 @@ from saldo.functions.dates import each_day
 from saldo.functions.money import in_rubles, money_sum, to_money
 from saldo.operators.rows import union_all
 from saldo.period import Period
-from saldo.plans.balances import balance_runs, covers
+from saldo.plans.balances import balance_runs, covers, summed_per_day
 from saldo.plans.rates import applied_rate, with_rate
 from saldo.sources.ledger import Ledger
 
@@ -39,16 +39,12 @@ def _foreign_runs(ledger: Ledger, period: Period) -> DataFrame:
 def open_positions(ledger: Ledger, period: Period) -> DataFrame:
     """Per day and foreign currency: assets less liabilities, and what that is worth in rubles."""
     side = F.col("char_type")
-    # Runs that cover the same days are added up before they are spread over those days.
     positions = (
-        _foreign_runs(ledger, period)
-        .groupBy("currency_rk", "char_type", "from_date", "to_date")
-        .agg(F.sum("balance_out").alias("held"))
-        .withColumn("on_date", each_day("from_date", "to_date"))
+        summed_per_day(_foreign_runs(ledger, period), ["currency_rk", "char_type"], ["balance_out"])
         .groupBy("on_date", "currency_rk")
         .agg(
-            money_sum("held", side == ASSET).alias("assets"),
-            money_sum("held", side == LIABILITY).alias("liabilities"),
+            money_sum("balance_out", side == ASSET).alias("assets"),
+            money_sum("balance_out", side == LIABILITY).alias("liabilities"),
         )
         .withColumn("net_position", to_money(F.col("assets") - F.col("liabilities")))
     )

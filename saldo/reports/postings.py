@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo import tables
-from saldo.functions.accounts import is_known_side, signed_movement
-from saldo.functions.money import or_zero, to_money
+from saldo.functions.accounts import signed
+from saldo.functions.money import (
+    WHOLE_NUMBERS,
+    as_rounded_double,
+    as_whole_numbers,
+    from_whole_numbers,
+    or_zero,
+    to_money,
+)
 from saldo.operators.lookup import lookup_join
 from saldo.operators.running import Running, in_ordered_blocks, running_sums
 from saldo.period import Period
-from saldo.plans.balances import balance_spans, reported_on
+from saldo.plans.balances import balance_spans
 from saldo.plans.legacy import with_accounts_by_key
 from saldo.plans.legs import CREDIT, DEBIT, on_side, split_legs, with_both_accounts
 from saldo.sources.ledger import Ledger
@@ -19,9 +26,7 @@ from saldo.sources.ledger import Ledger
 
 def currency_lookup(ledger: Ledger) -> DataFrame:
     """Every posting with both accounts' currency codes, where the key alone gives one answer."""
-    return with_accounts_by_key(ledger.postings, ledger.accounts).select(
-        *tables.POSTINGS.columns, "credit_currency_code", "debet_currency_code", "ambiguous"
-    )
+    return with_accounts_by_key(ledger.postings, ledger.accounts).drop("has_open_account")
 
 
 def by_either_leg(ledger: Ledger) -> DataFrame:
@@ -76,7 +81,7 @@ def account_statements(ledger: Ledger, period: Period) -> DataFrame:
     The bank's own accounts carry a large share of all legs, so the numbering and the running
     balance are taken block by block and no account has to fit into one task.
     """
-    opening = reported_on(ledger, period.eve).select(
+    opening = ledger.reported_balances.where(F.col("on_date") == period.eve).select(
         "account_rk", F.lit(period.first).alias("since"), F.col("balance_out").alias("brought_in")
     )
     spans = balance_spans(ledger.accounts, period).join(opening, ["account_rk", "since"], "left")
@@ -88,25 +93,25 @@ def account_statements(ledger: Ledger, period: Period) -> DataFrame:
         condition=F.col("oper_date").between(F.col("valid_from"), F.col("valid_to")),
         how="inner",
     )
-    legs = legs.drop("valid_from", "valid_to").withColumn("amount", to_money("amount"))
+    direction = signed("char_type", F.when(on_side(DEBIT), 1).otherwise(-1))
+    legs = legs.withColumns({"amount": as_rounded_double("amount"), "direction": direction})
 
-    debit, credit = (or_zero(F.when(on_side(side), F.col("amount"))) for side in (DEBIT, CREDIT))
     order = ["account_rk", "since", "oper_date", "side", "other_account_rk", "amount"]
+    movement = as_whole_numbers(F.col("direction") * F.col("amount"))
     entries = running_sums(
-        in_ordered_blocks(legs, order),
+        in_ordered_blocks(legs.select(*order, "direction", "brought_in"), order),
         order,
         entry_no=Running(F.lit(1), within=["account_rk"]),
-        moved=Running(
-            or_zero(signed_movement("char_type", debit, credit)), within=["account_rk", "since"]
-        ),
+        **{part: Running(movement[part], within=["account_rk", "since"]) for part in WHOLE_NUMBERS},
     )
-    balance = to_money(or_zero("brought_in") + F.col("moved"))
+    brought_in = as_whole_numbers("brought_in")
+    balance = from_whole_numbers(*(or_zero(brought_in[part]) + F.col(part) for part in WHOLE_NUMBERS))
     return entries.select(
         "account_rk",
         "entry_no",
         "oper_date",
         "side",
         "other_account_rk",
-        "amount",
-        F.when(is_known_side("char_type"), balance).alias("balance_after"),
+        to_money("amount").alias("amount"),
+        F.when(F.isnotnull("direction"), balance).alias("balance_after"),
     )

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo import tables
-from saldo.functions.dates import each_day
 from saldo.functions.money import WIDE_MONEY, money_sum
 from saldo.period import Period
-from saldo.plans.balances import balance_runs, without_opening
+from saldo.plans.balances import balance_runs, summed_per_day, without_opening
 from saldo.plans.form101 import account_sheet, charted_lines
 from saldo.sources.ledger import Ledger
 
@@ -49,7 +48,6 @@ def daily_trial_balance(ledger: Ledger, period: Period) -> DataFrame:
     """A trial balance in rubles for each day, with accounts classed as they stand on that day.
 
     Only the first day of a run has turnovers or opens with another balance than it closes with.
-    So runs that cover the same days are added up first, and only those sums are spread over days.
     """
     in_order = Window.partitionBy("account_rk").orderBy("from_date")
     follows_on = F.lag("to_date").over(in_order) == F.date_sub("from_date", 1)
@@ -60,10 +58,7 @@ def daily_trial_balance(ledger: Ledger, period: Period) -> DataFrame:
     is_first_day = F.col("on_date") == F.col("from_date")
     opening = F.when(is_first_day, F.col("previous_rub")).otherwise(F.col("balance_out_rub"))
     return (
-        without_opening(runs, period)
-        .groupBy("ledger_account", "char_type", "from_date", "to_date")
-        .agg(F.count("*").alias("accounts"), *(F.sum(name).alias(name) for name in amounts))
-        .withColumn("on_date", each_day("from_date", "to_date"))
+        summed_per_day(without_opening(runs, period), ["ledger_account", "char_type"], amounts)
         .groupBy("on_date", "ledger_account", F.col("char_type").alias("characteristic"))
         .agg(
             F.sum("accounts").alias("accounts"),

@@ -23,6 +23,10 @@ def build_session(
             "spark.ui.showConsoleProgress": "false",
             # Recording the Python call site of every column expression slows plan building.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # A close runs more distinct stages than the default cache of compiled code holds.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            # Decimal arithmetic costs much per byte, so even small shuffles are worth all cores.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
             **(settings or {}),
         }
     )

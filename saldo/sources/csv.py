@@ -11,12 +11,12 @@ import string
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.functions import text
+from saldo.functions.columns import built_once
 from saldo.schema import Field, Table
 from saldo.sources import files
 from saldo.sources.scratch import temporary_scratch
@@ -80,9 +80,9 @@ class CsvFormat:
         Adds `line_fault` ('encoding', 'shape' or null) and, for each column of the table, its
         value and its `<column>_text`.
         """
-        split = lines.withColumn("_text", self._text).withColumn("_fields", self._fields)
-        texts = _fenced(split.withColumns(self._texts).drop("_text", "_fields"))
-        return texts.withColumns(self._values)
+        split = lines.withColumn("_text", self._text()).withColumn("_fields", self._fields())
+        texts = _fenced(split.withColumns(self._texts()).drop("_text", "_fields"))
+        return texts.withColumns(self._values())
 
     def parse(self, lines: DataFrame, clip: bool = True) -> DataFrame:
         """Add the table's columns, each line's first `fault` and the `column_name` that has it.
@@ -92,7 +92,7 @@ class CsvFormat:
         """
         parsed = _fenced(
             self.read_fields(lines)
-            .withColumn("_found", self._first_fault)
+            .withColumn("_found", self._first_fault())
             .selectExpr(*lines.columns, *self.table.columns, "_found.*")
         )
         for name in self.clipped if clip else ():
@@ -100,17 +100,15 @@ class CsvFormat:
             parsed = parsed.withColumn(name, F.when(self.is_named(name), clipped))
         return parsed
 
-    # Building these expressions takes longer than parsing a small file, so it is done once.
-
-    @cached_property
+    @built_once
     def _text(self) -> Column:
         return text.decode(F.col("line"), self.encoding)
 
-    @cached_property
+    @built_once
     def _fields(self) -> Column:
         return text.split_fields(F.col("_text"), self.separator)
 
-    @cached_property
+    @built_once
     def _texts(self) -> dict[str, Column]:
         found, expected = F.size("_fields"), F.col("header.width")
         misshapen = F.isnull("_fields") | (found > expected if self.short_lines else found != expected)
@@ -122,14 +120,14 @@ class CsvFormat:
             },
         }
 
-    @cached_property
+    @built_once
     def _values(self) -> dict[str, Column]:
         return {
             field.name: text.parse_value(F.col(f"{field.name}_text"), field.type, self.date_layout)
             for field in self.table.fields
         }
 
-    @cached_property
+    @built_once
     def _first_fault(self) -> Column:
         def finding(fault: Column, column: str | None) -> Column:
             return F.struct(fault.alias("fault"), F.lit(column).cast("string").alias("column_name"))

@@ -21,6 +21,7 @@ from saldo.feeds.inspection import QUARANTINE
 from saldo.feeds.landing import FEED_LINES, Landing
 from saldo.functions.money import money_sum, to_money
 from saldo.operators.rows import latest_per_key, union_all
+from saldo.plans.legs import AMOUNTS
 from saldo.schema import Field, Table
 from saldo.sources.csv import CsvFormat
 from saldo.sources.scratch import temporary_scratch
@@ -71,7 +72,7 @@ def intake_totals(warehouse: Warehouse) -> DataFrame:
     A delivery's quarantined lines stand in a row without day and amounts.
     """
     line_count = F.count("*").alias("line_count")
-    amounts = [money_sum(to_money(name)).alias(name) for name in ("credit_amount", "debet_amount")]
+    amounts = [money_sum(to_money(name)).alias(name) for name in AMOUNTS]
     return union_all(
         [
             warehouse.read(POSTING_INTAKE).groupBy("delivery_no", "oper_date").agg(line_count, *amounts),

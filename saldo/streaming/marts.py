@@ -19,15 +19,13 @@ from saldo.marts.fill import fill_opening_balances, replace_balances
 from saldo.operators.rows import distinct_values
 from saldo.period import Period
 from saldo.plans.form101 import latest_in_each, split_by_currency
-from saldo.plans.legs import CREDIT, DEBIT, legs_in_rubles, on_side
+from saldo.plans.legs import AMOUNTS, CREDIT, DEBIT, legs_in_rubles, on_side
 from saldo.plans.turnovers import posted_amounts, turnovers_of
 from saldo.schema import Field, Table, by_day
 from saldo.sources.ledger import Ledger
 from saldo.sources.warehouse import Warehouse
 from saldo.streaming.batches import add_batch, batch_table, for_each_batch
 
-_POSTED = ("credit_amount", "debet_amount")
-
 LEDGER_TURNOVERS = Table(
     "dm",
     "dm_ledger_turnover_f",
@@ -99,7 +97,7 @@ def _update_turnovers(
     job: str, postings: DataFrame, batch_id: int, ledger: Ledger, warehouse: Warehouse
 ) -> list[date]:
     """Add a batch to the job's journal and to the turnover mart; return the days it touches."""
-    fields = map(tables.TURNOVERS.field, (*tables.TURNOVERS.key, *_POSTED))
+    fields = map(tables.TURNOVERS.field, (*tables.TURNOVERS.key, *AMOUNTS))
     journal = batch_table("journal", job, fields, "on_date")
     add_batch(warehouse, journal, posted_amounts(postings), batch_id)
     days = distinct_values(postings, "oper_date")
@@ -108,7 +106,7 @@ def _update_turnovers(
             warehouse.read_partitions(journal, {day.replace(day=1) for day in days})
             .where(F.col("on_date").isin(days))
             .groupBy(*tables.TURNOVERS.key)
-            .agg(*(money_sum(name).alias(name) for name in _POSTED))
+            .agg(*(money_sum(name).alias(name) for name in AMOUNTS))
         )
         rows = turnovers_of(posted, ledger, Period.spanning(days))
         warehouse.overwrite_touched(tables.TURNOVERS, rows)

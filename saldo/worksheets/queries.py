@@ -26,15 +26,13 @@ from saldo.operators.rows import latest_per_key, union_all
 from saldo.period import Period
 from saldo.plans import balances, legacy, turnovers
 from saldo.plans.form101 import split_by_currency
-from saldo.plans.legs import with_exact_amounts
+from saldo.plans.legs import AMOUNTS, with_exact_amounts
 from saldo.plans.rates import applied_rate, with_rate
 from saldo.schema import Table
 from saldo.sources.csv import as_text
 from saldo.sources.files import read_extract
 from saldo.sources.ledger import Ledger
 
-AMOUNTS = ("credit_amount", "debet_amount")
-
 
 # The stored tables
 

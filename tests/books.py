@@ -40,7 +40,8 @@ def posting(day: date, *, debit: int, credit: int, amount: float = 1.0) -> tuple
 
 
 def chart_line(ledger_account: int, chapter: str = "А") -> tuple:
-    return (chapter, None, 1, None, None, ledger_account // 100, None, ledger_account, None, None, LONG_AGO, None)
+    filled = {"chapter": chapter, "ledger_account": ledger_account, "start_date": LONG_AGO}
+    return tuple(map(filled.get, tables.CHART.columns))
 
 
 def ledger_of(

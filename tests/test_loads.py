@@ -35,7 +35,8 @@ def logged(warehouse) -> list[tuple]:
 
 def test_upsert_binds_by_header_and_lets_the_last_line_win(warehouse, load):
     load(BALANCE_FEED, "ON_DATE;ACCOUNT_RK;CURRENCY_RK;BALANCE_OUT\n1.1.2018;1;7;10\n1.1.2018;2;7;20\n")
-    load(BALANCE_FEED, '﻿Balance_Out;account_rk;on_date\r\n5;1;1.1.2018\r\n\r\n;1.0;01.01.2018\r\n"3";3;2.1.2018')
+    lines = ["Balance_Out;account_rk;on_date", "5;1;1.1.2018", "", ";1.0;01.01.2018", '"3";3;2.1.2018']
+    load(BALANCE_FEED, "\r\n".join(lines).encode("utf-8-sig"))
     expected = [(jan(1), 1, 7, None), (jan(1), 2, 7, 20.0), (jan(2), 3, None, 3.0)]
     assert_rows(warehouse.read(tables.REPORTED_BALANCES), expected)
     assert logged(warehouse) == [("start", 0), ("success", 2), ("start", 0), ("success", 3)]

@@ -55,7 +55,8 @@ def test_timeline_holds_the_version_in_force_on_each_day(spark):
     history = history_of(spark, versions)
     spans = history.timeline(["name"], period)
     expected = [(k, day, in_force(versions, k, day)) for k in range(150) for day in period.days]
-    assert_rows(spans.select("key", each_day("valid_from", "valid_to"), "name"), [r for r in expected if r[2]])
+    by_day = spans.select("key", each_day("valid_from", "valid_to"), "name")
+    assert_rows(by_day, [row for row in expected if row[2]])
     assert history.timeline([]).count() <= history.span_bound
 
 
@@ -131,8 +132,8 @@ def test_repeat_rows_numbers_every_copy_once(spark):
 def test_only_touching_intervals_with_equal_values_merge(spark):
     spans = [(1, 2, None), (3, 4, None), (5, 5, "a"), (6, 9, "a"), (11, 12, "a")]
     rows = local_rows(spark, [(1, jan(a), jan(b), v) for a, b, v in spans], "k int, a date, b date, v string")
-    merged = [(1, 4, None), (5, 9, "a"), (11, 12, "a")]
-    assert_rows(merge_adjacent(rows, "k", "a", "b", same=["v"]), [(1, jan(a), jan(b), v) for a, b, v in merged])
+    merged = [(1, jan(1), jan(4), None), (1, jan(5), jan(9), "a"), (1, jan(11), jan(12), "a")]
+    assert_rows(merge_adjacent(rows, "k", "a", "b", same=["v"]), merged)
 
 
 def test_upsert_overwrites_sent_columns_even_with_null(spark):

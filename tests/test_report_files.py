@@ -66,7 +66,8 @@ def test_empty_report_survives_the_round_trip(warehouse, tmp_path):
 
 def test_import_is_all_or_nothing(warehouse, tmp_path):
     file = tmp_path / "report.csv"
-    sound = "Characteristic,TO_DATE,from_date,balance_in_rub,balance_in_val\nА,2018-1-31,2018-01-01,,1.000000005\n"
+    header = "Characteristic,TO_DATE,from_date,balance_in_rub,balance_in_val\n"
+    sound = header + "А,2018-1-31,2018-01-01,,1.000000005\n"
     file.write_text(sound, encoding="utf-8")
     import_report(warehouse, str(file))
     for broken in ("А,2018-1-31,2018-1-1,1", "АП,2018-1-31,2018-1-1,1,1", "А,2018-1-31,2018-1-1,1e15,1"):

@@ -8,7 +8,6 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from saldo import Period, tables
 from saldo.feeds.formats import ACCOUNT_FEED, POSTING_FEED
@@ -59,7 +58,8 @@ def test_turnover_is_rounded_once_over_all_batches(spark, warehouse, stream):
 
 def test_late_posting_corrects_its_day_and_all_later_ones(spark, warehouse, stream):
     days = Period(jan(1), jan(4))
-    deliver = stream(tables.POSTINGS, lambda rows: marts.balance_mart_job(rows, small_bank(spark), warehouse, days))
+    ledger = small_bank(spark)
+    deliver = stream(tables.POSTINGS, lambda rows: marts.balance_mart_job(rows, ledger, warehouse, days))
 
     def deposit() -> list:
         stored = warehouse.read(tables.BALANCES).where(days.contains("on_date")).where("account_rk = 2")
@@ -74,7 +74,8 @@ def test_late_posting_corrects_its_day_and_all_later_ones(spark, warehouse, stre
 
 
 def test_ledger_turnovers_grow_with_each_batch(spark, warehouse, stream):
-    deliver = stream(tables.POSTINGS, lambda rows: marts.ledger_turnover_job(rows, small_bank(spark), warehouse))
+    ledger = small_bank(spark)
+    deliver = stream(tables.POSTINGS, lambda rows: marts.ledger_turnover_job(rows, ledger, warehouse))
     deliver([posting(jan(10), debit=99, credit=2, amount=5)])
     assert_rows(warehouse.read(marts.LEDGER_TURNOVERS), [(jan(1), "40702", "П", 0, 0, 0, 5, 0, 5)])
     deliver([posting(jan(2), debit=99, credit=3, amount=2)], crash=True)
@@ -112,7 +113,7 @@ def test_every_posting_line_is_counted_exactly_once(spark, warehouse, stream):
     totals = [(1, jan(9), 2, 3, 0), (1, None, 1, None, None), (2, None, 1, None, None)]
     assert_rows(feeds.intake_totals(warehouse), totals)
     set_aside = warehouse.read(feeds.quarantine_of(POSTING_FEED))
-    assert_rows(set_aside.select(F.col("line").cast("string"), "fault"), [(good, "header"), (damaged, "shape")])
+    assert_rows(set_aside.selectExpr("string(line)", "fault"), [(good, "header"), (damaged, "shape")])
 
 
 def test_outcome_withdraws_an_alert_for_good(warehouse, stream):
