@@ -29,15 +29,20 @@ FEEDS_BY_NAME = {feed.table.name: feed for feed in FEEDS}
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if a file or a write was refused."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if getattr(options, "last", None) and options.last < options.first:
+        parser.error("the last day is before the first")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
+    exit_code = 0
     try:
         options.run(options)
-    except (FileRefused, ConstraintError) as refusal:
-        logger.error("%s", refusal)
-        return 1
-    return 0
+    except* (FileRefused, ConstraintError, FileExistsError) as refused:
+        for refusal in refused.exceptions:
+            logger.error("%s", refusal)
+        exit_code = 1
+    return exit_code
 
 
 def _create(options: argparse.Namespace) -> None:
@@ -94,7 +99,7 @@ def _close_from_feeds(options: argparse.Namespace) -> None:
         _warehouse(options), options.deliveries, options.month, options.to, options.carry_forward
     )
     if refusals:
-        raise refusals[0]
+        raise ExceptionGroup("the month was closed without some files", refusals)
 
 
 def _export(options: argparse.Namespace) -> None:
@@ -138,7 +143,10 @@ def _period(options: argparse.Namespace) -> Period:
 
 
 def _month(text: str) -> Period:
-    return Period.of_month(date.fromisoformat(f"{text}-01"))
+    try:
+        return Period.of_month(date.fromisoformat(f"{text}-01"))
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text} is not a month in the form yyyy-mm") from None
 
 
 def _report_table(name: str) -> Table:

@@ -6,7 +6,6 @@ leaves the table as it was. Loading a file again changes nothing but the log.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -23,8 +22,6 @@ from saldo.sources.csv import FILE_ORDER, CsvFormat, FileRefused, accepted_file
 from saldo.sources.logs import LOAD_FAILED, LOAD_STARTED, LOAD_SUCCEEDED, LoadLog, next_log_id
 from saldo.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 LOAD_JOB = "load_feeds"
 
 POSTING_ARCHIVE = Table(
@@ -107,7 +104,6 @@ def load_delivery(
         try:
             load_feed(warehouse, feed, feed_path(folder, feed), log)
         except FileRefused as refusal:
-            logger.warning("%s", refusal)
             return DeliveryOutcome(tuple(feeds[:done]), refusal)
     return DeliveryOutcome(tuple(feeds))
 

@@ -24,6 +24,7 @@ from saldo.functions.money import in_rubles, or_zero, to_money
 from saldo.operators.history import History
 from saldo.operators.rows import union_all
 from saldo.period import Period
+from saldo.plans.legs import AMOUNTS
 from saldo.plans.rates import with_rate
 from saldo.plans.turnovers import daily_turnovers, posted_amounts
 from saldo.sources.ledger import Ledger
@@ -74,37 +75,15 @@ def roll_forward(
     columns are rolled only if `opening` has them.
     """
     suffixes = [suffix for suffix in ("", "_rub") if f"balance_out{suffix}" in opening.columns]
-    balances = [f"balance_out{suffix}" for suffix in suffixes]
-    amounts = [f"{side}_amount{suffix}" for suffix in suffixes for side in ("debet", "credit")]
     described_by = ["char_type", *attributes]
-
-    def events(rows: DataFrame, kind: int, *columns: str | Column) -> DataFrame:
-        return rows.select("account_rk", F.lit(kind).alias("kind"), *columns)
-
-    brought_in = [F.col(f"balance_out{suffix}").alias(f"amount{suffix}") for suffix in suffixes]
-    net_debits = [
-        (or_zero(f"debet_amount{suffix}") - or_zero(f"credit_amount{suffix}")).alias(f"amount{suffix}")
-        for suffix in suffixes
-    ]
-    all_events = union_all(
-        [
-            events(opening, _OPENING, "on_date", *brought_in),
-            events(turnovers, _TURNOVER, "on_date", *net_debits, F.struct(*amounts).alias("turnover")),
-            events(
-                balance_spans(accounts, period, attributes),
-                _NEW_SPAN,
-                F.col("valid_from").alias("on_date"),
-                F.struct("valid_to", "since", *described_by).alias("span"),
-            ),
-        ]
-    )
+    events = _events(opening, balance_spans(accounts, period, attributes), turnovers, suffixes)
 
     kind = F.col("kind")
     in_order = Window.orderBy("on_date", "kind")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     current_span = F.last("span", ignorenulls=True).over(so_far.partitionBy("account_rk"))
     placed = (
-        all_events.withColumn("span", current_span)
+        events.withColumn("span", current_span)
         .where((kind == _OPENING) | (F.col("on_date") <= F.col("span.valid_to")))
         .withColumn("since", F.coalesce("span.since", F.lit(period.first)))
     )
@@ -117,18 +96,41 @@ def roll_forward(
 
     next_event = F.lead("on_date").over(in_order.partitionBy("account_rk", "since"))
     last_day = F.least(F.date_sub(next_event, 1), F.coalesce("span.valid_to", "on_date"))
-    return (
-        placed.select(
-            "account_rk",
-            F.col("on_date").alias("from_date"),
-            last_day.alias("to_date"),
-            *(balance(suffix).alias(f"balance_out{suffix}") for suffix in suffixes),
-            (kind == _TURNOVER).cast("int").alias("turnover_days"),
-            "turnover.*",
-            *(f"span.{name}" for name in described_by),
-        )
-        .where("to_date >= from_date")
-        .withColumns({name: to_money(name) for name in balances})
+    after_each_event = placed.select(
+        "account_rk",
+        F.col("on_date").alias("from_date"),
+        last_day.alias("to_date"),
+        *(to_money(balance(suffix)).alias(f"balance_out{suffix}") for suffix in suffixes),
+        (kind == _TURNOVER).cast("int").alias("turnover_days"),
+        "turnover.*",
+        *(f"span.{name}" for name in described_by),
+    )
+    # Of several events on one day, only the last leaves a balance that lasts until the evening.
+    return after_each_event.where("to_date >= from_date")
+
+
+def _events(opening: DataFrame, spans: DataFrame, turnovers: DataFrame, suffixes: Sequence[str]) -> DataFrame:
+    """All three inputs as rows of one table, so that a single shuffle brings an account's together.
+
+    `amount` is an opening's balance or a turnover's debits less credits.
+    """
+
+    def as_events(rows: DataFrame, kind: int, day: str, *columns: Column) -> DataFrame:
+        return rows.select("account_rk", F.col(day).alias("on_date"), F.lit(kind).alias("kind"), *columns)
+
+    def net_debit(suffix: str) -> Column:
+        return or_zero(f"debet_amount{suffix}") - or_zero(f"credit_amount{suffix}")
+
+    brought_in = [F.col(f"balance_out{suffix}").alias(f"amount{suffix}") for suffix in suffixes]
+    net_debits = [net_debit(suffix).alias(f"amount{suffix}") for suffix in suffixes]
+    turnover = F.struct(*(name + suffix for suffix in suffixes for name in AMOUNTS))
+    span = F.struct(*spans.drop("account_rk", "valid_from").columns)
+    return union_all(
+        [
+            as_events(opening, _OPENING, "on_date", *brought_in),
+            as_events(spans, _NEW_SPAN, "valid_from", span.alias("span")),
+            as_events(turnovers, _TURNOVER, "on_date", *net_debits, turnover.alias("turnover")),
+        ]
     )
 
 

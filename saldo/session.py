@@ -26,7 +26,7 @@ def build_session(
             # A close runs more distinct stages than the default cache of compiled code holds.
             "spark.sql.codegen.cache.maxEntries": "2000",
             # Decimal arithmetic costs much per byte, so even small shuffles are worth all cores.
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
             **(settings or {}),
         }
     )

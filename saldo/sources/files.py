@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,11 +27,21 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(hadoop_path).toString()
 
 
-def names_at(spark: SparkSession, path: str) -> list[str]:
+def make_folder(spark: SparkSession, path: str) -> None:
+    filesystem, hadoop_path = resolve(spark, path)
+    filesystem.mkdirs(hadoop_path)
+
+
+def count_entries(spark: SparkSession, folder: str) -> int:
+    filesystem, hadoop_path = resolve(spark, folder)
+    return len(filesystem.listStatus(hadoop_path))
+
+
+def names_at(spark: SparkSession, path: str) -> Iterator[str]:
     """The names in a folder, the name of a file, or none if nothing is at the path."""
     filesystem, hadoop_path = resolve(spark, path)
     entries = filesystem.listStatus(hadoop_path) if filesystem.exists(hadoop_path) else ()
-    return [entry.getPath().getName() for entry in entries]
+    return (entry.getPath().getName() for entry in entries)
 
 
 def read_extract(spark: SparkSession, folder: str, table: Table) -> DataFrame:

@@ -18,6 +18,9 @@ from saldo.schema import Table
 from saldo.sources import files
 from saldo.sources.scratch import new_path
 
+_ALL_PARTITIONS = "WITH (partitionOverwriteMode = 'static')"
+_TOUCHED_PARTITIONS = "WITH (partitionOverwriteMode = 'dynamic')"
+
 
 class Warehouse:
     """Tables stored at `<location>/<layer>/<table>` and created when they are first used.
@@ -32,7 +35,7 @@ class Warehouse:
         self.location = files.qualified(spark, location)
         digest = hashlib.sha256(self.location.encode()).hexdigest()[:12]
         self.prefix = f"saldo_{digest}_" if prefix is None else prefix
-        self._registered: set[Table] = set()
+        self._entries_seen: dict[Table, int] = {}
         self._registering = threading.Lock()
 
     @classmethod
@@ -49,20 +52,17 @@ class Warehouse:
     def create(self, table: Table) -> None:
         """Make the table known to the catalog. Rows already stored at its path stay as they are."""
         with self._registering:
-            if table in self._registered:
-                return
-            if all(other.layer != table.layer for other in self._registered):
-                self._register_layer(table.layer)
-            if not self.spark.catalog.tableExists(self.name(table)):
+            if table not in self._entries_seen:
                 self._register(table)
-            self._registered.add(table)
+                self._entries_seen[table] = 0
+        # Without a shared metastore, only the folder tells of partitions that another process added.
+        if table.partitions and self._folder_changed(table):
+            self.spark.catalog.recoverPartitions(self.name(table))
 
     def was_written(self, table: Table) -> bool:
         """Whether a write to the table has ever completed, even one that left it empty."""
-        path = self.path(table)
-        if not files.exists(self.spark, path):
-            return False
-        return files.exists(self.spark, f"{path}/_SUCCESS") or not self.read(table).isEmpty()
+        names = files.names_at(self.spark, self.path(table))
+        return any(name == "_SUCCESS" or not name.startswith(("_", ".")) for name in names)
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, with the columns in their declared order."""
@@ -80,12 +80,11 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows by column name. Equal rows all stay."""
-        self._insert(table, "INTO {table}", self._arranged(table, rows))
+        self._insert("INTO", table, self._arranged(table, rows))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows. `rows` must not be read from the table itself."""
-        target = "OVERWRITE {table} WITH (partitionOverwriteMode = 'static')"
-        self._insert(table, target, self._arranged(table, rows))
+        self._insert("OVERWRITE", table, self._arranged(table, rows), _ALL_PARTITIONS)
 
     def overwrite_touched(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions into which `rows` fall.
@@ -93,7 +92,7 @@ class Warehouse:
         Spark swaps them in only when every task has succeeded. So a failed job leaves the table
         intact, and `rows` may be read from the table itself.
         """
-        self._swap_partitions(table, self._arranged(table, rows))
+        self._insert("OVERWRITE", table, self._arranged(table, rows), _TOUCHED_PARTITIONS)
 
     def upsert(self, table: Table, incoming: DataFrame) -> None:
         """Insert or overwrite one row per key, rewriting only the partitions concerned."""
@@ -108,10 +107,8 @@ class Warehouse:
             return
         filled = Observation()
         partition = F.struct(*(partition.name for partition in table.partitions))
-        self._swap_partitions(
-            table,
-            self._arranged(table, rows).observe(filled, F.collect_set(partition).alias("values")),
-        )
+        observed = self._arranged(table, rows).observe(filled, F.collect_set(partition).alias("values"))
+        self._insert("OVERWRITE", table, observed, _TOUCHED_PARTITIONS)
         for emptied in at_risk - {tuple(values) for values in filled.get["values"]}:
             self._clear(table, emptied)
 
@@ -129,6 +126,9 @@ class Warehouse:
             raise ValueError(f"the database {database} belongs to another location: {registered}")
 
     def _register(self, table: Table) -> None:
+        if all(other.layer != table.layer for other in self._entries_seen):
+            self._register_layer(table.layer)
+        files.make_folder(self.spark, self.path(table))
         columns = [
             f"{field.name} {field.type}" + (f" DEFAULT {field.default}" if field.default else "")
             for field in table.fields
@@ -141,8 +141,11 @@ class Warehouse:
             f"USING parquet {partitioning} LOCATION :folder",
             {"folder": self.path(table)},
         )
-        if table.partitions and files.exists(self.spark, self.path(table)):
-            self.spark.catalog.recoverPartitions(self.name(table))
+
+    def _folder_changed(self, table: Table) -> bool:
+        before = self._entries_seen[table]
+        self._entries_seen[table] = files.count_entries(self.spark, self.path(table))
+        return self._entries_seen[table] != before
 
     def _scan(self, table: Table) -> DataFrame:
         self.create(table)
@@ -161,13 +164,12 @@ class Warehouse:
         rows = rows.hint("rebalance", *names)
         return rows.sortWithinPartitions(*names, *table.sorted_by) if table.sorted_by else rows
 
-    def _insert(self, table: Table, target: str, rows: DataFrame) -> None:
+    def _insert(self, mode: str, table: Table, rows: DataFrame, scope: str = "") -> None:
         self.create(table)
-        statement = f"INSERT {target.format(table=self.name(table))} BY NAME SELECT * FROM {{rows}}"
+        statement = f"INSERT {mode} {self.name(table)} {scope} BY NAME SELECT * FROM {{rows}}"
+        rows.sparkSession.catalog.refreshTable(self.name(table))
         rows.sparkSession.sql(statement, rows=rows)
-
-    def _swap_partitions(self, table: Table, arranged: DataFrame) -> None:
-        self._insert(table, "OVERWRITE {table} WITH (partitionOverwriteMode = 'dynamic')", arranged)
+        self._entries_seen[table] = files.count_entries(self.spark, self.path(table))
 
     def _stored_among(self, table: Table, partitions: Collection[tuple]) -> set[tuple]:
         self.create(table)
@@ -184,4 +186,4 @@ class Warehouse:
         nothing = self.spark.range(0).selectExpr(
             *(f"CAST(NULL AS {f.type}) AS {f.name}" for f in table.fields if f.name not in names)
         )
-        self._insert(table, f"OVERWRITE {{table}} PARTITION ({which})", nothing)
+        self._insert("OVERWRITE", table, nothing, f"PARTITION ({which})")

@@ -23,7 +23,8 @@ from saldo.session import build_session
 
 def start_session(work_folder: Path) -> SparkSession:
     spark = build_session(
-        "local[*]",
+        # A failed task gets a second attempt, as on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

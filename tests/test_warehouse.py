@@ -80,6 +80,17 @@ def test_a_new_catalog_finds_the_stored_tables(spark, warehouse):
     assert_rows(spark.sql("SELECT oper_date FROM reopened_ds.ft_posting_f"), [(jan(1),)])
 
 
+def test_upsert_keeps_rows_that_another_catalog_stored_meanwhile(spark, warehouse):
+    def load(target: Warehouse, row: tuple) -> None:
+        target.upsert(tables.ACCOUNTS, local_rows(spark, [row], tables.ACCOUNTS.ddl))
+
+    rows = [account(1), account(2, start=jan(1)), account(3, start=jan(1))]
+    load(warehouse, rows[0])
+    load(Warehouse(spark, warehouse.location, prefix="elsewhere_"), rows[1])
+    load(warehouse, rows[2])
+    assert_rows(warehouse.read(tables.ACCOUNTS), rows)
+
+
 def test_a_prefix_cannot_serve_two_locations(spark, tmp_path):
     Warehouse(spark, str(tmp_path / "one place"), prefix="taken_").create(TABLE)
     Warehouse(spark, str(tmp_path / "one place"), prefix="taken_").create(TABLE)
