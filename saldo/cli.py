@@ -21,6 +21,8 @@ from saldo.session import build_session
 from saldo.sources.csv import FileRefused
 from saldo.sources.ledger import Ledger
 from saldo.sources.warehouse import Warehouse
+from saldo.streaming.batches import drain, watch_folder
+from saldo.streaming.marts import balance_mart_job, ledger_turnover_job, turnover_mart_job
 
 logger = logging.getLogger("saldo")
 
@@ -114,6 +116,22 @@ def _import(options: argparse.Namespace) -> None:
     logger.info("imported %d rows", rows)
 
 
+def _stream(options: argparse.Namespace) -> None:
+    """keep a mart current from the Parquet files of postings that arrive in a folder"""
+    ledger, warehouse = _books(options)
+    postings = watch_folder(warehouse.spark, options.inbox, tables.POSTINGS)
+    if options.balances:
+        job = balance_mart_job(postings, ledger, warehouse, options.balances)
+    elif options.by_ledger_account:
+        job = ledger_turnover_job(postings, ledger, warehouse)
+    else:
+        job = turnover_mart_job(postings, ledger, warehouse)
+    if options.every:
+        job.trigger(processingTime=options.every).start().awaitTermination()
+    else:
+        drain(job)
+
+
 def _query(options: argparse.Namespace) -> None:
     """run a ready-made query on a folder of Parquet extracts"""
     result = ready_made_queries()[options.name](build_session(), options.extracts)
@@ -204,6 +222,13 @@ def _parser() -> argparse.ArgumentParser:
     for transfer in (exporter, importer):
         transfer.add_argument("--table", type=_report_table, default=tables.FORM101)
 
+    stream = job("stream", _stream)
+    stream.add_argument("inbox")
+    stream.add_argument("--every", metavar="INTERVAL", help='keep running, for example "5 minutes"')
+    target = stream.add_mutually_exclusive_group()
+    target.add_argument("--balances", type=_month, metavar="MONTH", help="keep a month's balances too")
+    target.add_argument("--by-ledger-account", action="store_true", help="keep monthly totals instead")
+
     query = command("query", _query)
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("extracts")

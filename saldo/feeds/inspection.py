@@ -6,7 +6,7 @@ most of the lines is as parallel as any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.feeds.formats import FEEDS
@@ -73,45 +73,37 @@ def column_violations(landing: Landing) -> DataFrame:
     checks = {"nulls": is_empty, "unreadable": is_unreadable, "too_long": is_too_long}
 
     def named_columns(feed: CsvFormat) -> DataFrame:
-        columns = [
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.lit(field.required).alias("required"),
-                feed.is_named(field.name).alias("is_named"),
-            )
-            for field in feed.table.fields
-        ]
+        columns = F.arrays_zip(
+            F.lit(feed.table.columns).alias("column_name"),
+            F.lit([field.required for field in feed.table.fields]).alias("required"),
+            F.col("header.places").alias("place"),
+        )
         sound_files = landing.files(feed).where(F.isnull("header.fault"))
-        return sound_files.select(*FILE, F.inline(F.array(*columns)))
+        numbered = sound_files.select(*FILE, F.posexplode(columns).alias("bit", "column"))
+        return numbered.where("column.place >= 0").select(*FILE, "bit", "column.*")
 
     def findings(feed: CsvFormat) -> DataFrame:
-        # Few combinations of findings occur, so lines are counted by combination, and only those
-        # counts are spread over the columns.
-        flags = [
-            F.array(*(check(field) for field in feed.table.fields)).alias(name)
+        """Per well-formed line and check: a mask with one bit for each column that fails it."""
+        masks = [
+            sum(check(field).cast("int") * 2**bit for bit, field in enumerate(feed.table.fields)).alias(name)
             for name, check in checks.items()
         ]
-        lines = feed.read_fields(landing.sound_lines(feed))
-        return lines.select(*FILE, F.lit(feed.table.columns).alias("column_name"), "line_fault", *flags)
+        return feed.read_fields(landing.sound_lines(feed)).where("line_fault IS NULL").select(*FILE, *masks)
 
-    lines = F.when(F.isnull("line_fault"), F.col("count"))
-    counts = (
-        union_all(map(findings, FEEDS))
-        .groupBy(*FILE, "column_name", "line_fault", *checks)
-        .count()
-        .select(*FILE, lines.alias("lines"), F.inline(F.arrays_zip("column_name", *checks)))
-        .groupBy(*FILE, "column_name")
-        .agg(
-            F.sum("lines").alias("checked"),
-            *(F.sum(F.when(F.col(name), F.col("lines"))).alias(name) for name in checks),
-        )
-    )
+    def lines_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    # Few combinations of findings occur, so lines are counted by combination, and only those counts
+    # are spread over the columns.
+    combinations = union_all(map(findings, FEEDS)).groupBy(*FILE, *checks).count()
     return (
         union_all(map(named_columns, FEEDS))
-        .where("is_named")
-        .join(counts, [*FILE, "column_name"], "left")
-        .fillna(0, ["checked", *checks])
-        .drop("is_named")
+        .join(combinations, FILE, "left")
+        .groupBy(*FILE, "column_name", "required")
+        .agg(
+            lines_where(F.lit(True)).alias("checked"),
+            *(lines_where(F.bit_get(name, "bit") == 1).alias(name) for name in checks),
+        )
     )
 
 

@@ -53,7 +53,7 @@ class Landing:
     def files(self, feed: CsvFormat) -> DataFrame:
         """A feed's files: `feed`, `delivery_no` and the bound `header`."""
         files = self.read(FEED_FILES).where(F.col("feed") == feed.table.name)
-        return files.withColumn("header", feed.bind_header(F.col("header")))
+        return files.withColumn("header", feed.bind_header("header"))
 
     def lines(self, feed: CsvFormat) -> DataFrame:
         """The non-empty lines of all the feed's files, each with its file's bound `header`."""
@@ -71,36 +71,39 @@ class Landing:
         """The sound lines with their typed values, `fault` and `column_name`."""
         return feed.parse(self.sound_lines(feed))
 
-    def accepted(self, feed: CsvFormat) -> tuple[list[int], DataFrame]:
-        """The numbers of the feed's accepted deliveries, ascending, and their parsed lines."""
-        files = self.files(feed).where(F.isnull("header.fault"))
-        parsed, found = Scratch(files.sparkSession).keep_and_measure(
-            self.parsed(feed).drop("line"),
-            refused=F.collect_set(F.when(F.isnotnull("fault"), F.col("delivery_no"))),
-        )
-        sound = {number for (number,) in files.select("delivery_no").collect()}
-        numbers = sorted(sound - set(found["refused"]))
-        return numbers, parsed.where(F.col("delivery_no").isin(numbers))
+    def sound_deliveries(self, feed: CsvFormat) -> list[int]:
+        """The deliveries in which the feed's file has a sound header, oldest first."""
+        sound_files = self.files(feed).where(F.isnull("header.fault"))
+        return sorted(number for (number,) in sound_files.select("delivery_no").collect())
 
     def upsert_states(self, feed: CsvFormat, stored: DataFrame) -> DataFrame:
         """The stored rows (null `delivery_no`) and each key's row after every file that sends it."""
         table = feed.table
-        _, lines = self.accepted(feed)
-        return successive_upserts(
-            stored,
-            latest_per_key(lines, [*table.key, "delivery_no"], ["line_no"]),
-            table.key,
-            "delivery_no",
-            {name: feed.is_named(name) for name in table.value_columns},
+        is_sent = {name: f"{name}_is_sent" for name in table.value_columns}
+        flags = [feed.is_named(name).alias(flag) for name, flag in is_sent.items()]
+        lines, found = Scratch(stored.sparkSession).keep_and_measure(
+            self.parsed(feed).select("delivery_no", "line_no", "fault", *table.columns, *flags),
+            refused=F.collect_set(F.when(F.isnotnull("fault"), F.col("delivery_no"))),
         )
+        accepted = lines.where(~F.col("delivery_no").isin(found["refused"]))
+        winners = latest_per_key(accepted, [*table.key, "delivery_no"], ["line_no"])
+        return successive_upserts(stored, winners, table.key, "delivery_no", is_sent)
 
     def after_loading(self, feed: CsvFormat, stored: DataFrame) -> DataFrame:
         """What a table would hold once all accepted files were loaded, without loading them."""
         table = feed.table
         if table.key:
-            states = self.upsert_states(feed, stored)
-            rows = materialize(latest_per_key(states, table.key, ["delivery_no"]))
-        else:
-            numbers, lines = self.accepted(feed)
-            rows = lines.where(F.col("delivery_no") == numbers[-1]) if numbers else stored
-        return rows.selectExpr(*table.columns)
+            final = latest_per_key(self.upsert_states(feed, stored), table.key, ["delivery_no"])
+            return materialize(final.selectExpr(*table.columns))
+
+        # Each file replaces everything, so none before the newest accepted one needs to be read.
+        for number in reversed(self.sound_deliveries(feed)):
+            scratch = Scratch(stored.sparkSession)
+            parsed = feed.parse(self.lines(feed).where(F.col("delivery_no") == number))
+            rows, found = scratch.keep_and_measure(
+                parsed.selectExpr(*table.columns, "fault"), bad=F.count("fault")
+            )
+            if not found["bad"]:
+                return rows.drop("fault")
+            scratch.remove()
+        return stored

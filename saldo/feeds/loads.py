@@ -57,7 +57,7 @@ def load_feed(warehouse: Warehouse, feed: CsvFormat, path: str, log: LoadLog | N
         with accepted_file(warehouse.spark, path, feed) as file:
             if table.key:
                 winners = latest_per_key(file.rows, table.key, FILE_ORDER)
-                warehouse.upsert(table, winners.drop(*FILE_ORDER))
+                warehouse.upsert(table, winners.drop(*FILE_ORDER), file.partitions)
             else:
                 warehouse.overwrite(table, file.as_rows_of(table))
             return file.line_count

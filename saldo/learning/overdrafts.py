@@ -6,10 +6,8 @@ the month just ended. All features are ratios or logarithms, so one model fits a
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from saldo.functions.money import or_zero
 from saldo.operators.rows import local_rows
 from saldo.period import Period
 from saldo.plans.balances import covers
+from saldo.sources.scratch import temporary_scratch
 
 FEATURES = (
     "size",
@@ -109,16 +108,16 @@ def train(labelled: DataFrame, model_path: str) -> None:
         [[0.0] * len(FEATURES) + [label] for label in (0.0, 1.0)],
         examples.schema.toDDL(),
     )
-    stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4),
-    ]
-    Pipeline(stages=stages).fit(examples.unionByName(prior)).save(model_path)
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    with temporary_scratch(labelled.sparkSession) as scratch:
+        training_set = assembler.transform(scratch.keep(examples.unionByName(prior).hint("rebalance")))
+        LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training_set).save(model_path)
 
 
 def score(accounts: DataFrame, model_path: str) -> DataFrame:
     """Replace the features of `candidates` by the stored model's `risk`, a probability."""
-    scored = PipelineModel.load(model_path).transform(accounts)
+    model = LogisticRegressionModel.load(model_path)
     # Further digits would only show the order in which partial gradients were added up.
-    risk = F.round(vector_to_array(F.col("probability"))[1], 6)
-    return scored.select(*accounts.drop(*FEATURES).columns, risk.alias("risk"))
+    intercept, *weights = (round(float(value), 5) for value in (model.intercept, *model.coefficients))
+    log_odds = intercept + sum(weight * F.col(name) for weight, name in zip(weights, FEATURES))
+    return accounts.withColumn("risk", 1 / (1 + F.exp(-log_odds))).drop(*FEATURES)

@@ -7,6 +7,7 @@ rows. A later job reads what the earlier ones stored.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -86,8 +87,8 @@ def form101_rows(ledger: Ledger, warehouse: Warehouse, periods: Sequence[Period]
 def fill_form101(ledger: Ledger, warehouse: Warehouse, report_dates: Sequence[date]) -> None:
     """Build Form 101 from the stored marts and replace the period of each report date.
 
-    Rows that do not fit the report table, such as a chapter of several characters, raise
-    `ConstraintError`, and nothing is stored.
+    The chapter is the one column that is narrower in the report than at its source. One that does
+    not fit raises `ConstraintError`, and nothing is stored.
     """
     periods = [Period.reported_on(day) for day in report_dates]
     with (
@@ -95,7 +96,7 @@ def fill_form101(ledger: Ledger, warehouse: Warehouse, report_dates: Sequence[da
         temporary_scratch(warehouse.spark) as scratch,
     ):
         rows = scratch.keep(form101_rows(ledger, warehouse, periods))
-        enforce(rows, tables.FORM101)
+        enforce(rows, replace(tables.FORM101, fields=(tables.FORM101.field("chapter"),)))
         warehouse.replace_periods(tables.FORM101, rows, periods)
 
 

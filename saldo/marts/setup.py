@@ -28,13 +28,14 @@ def create_tables(warehouse: Warehouse) -> None:
 def take_over(warehouse: Warehouse, folder: str, taken: Sequence[Table] = EXTRACTED_TABLES) -> None:
     """Fill the tables that were never written from the Parquet extracts in `folder`.
 
-    An extract that breaks its table's rules raises `ConstraintError` and is not stored.
+    An extract with a missing required value or a repeated key raises `ConstraintError` and is not
+    stored. Lengths are enforced only on new deliveries, so that no old row is lost.
     """
 
     def fill(table: Table) -> None:
         if not warehouse.was_written(table):
             rows = read_extract(warehouse.spark, folder, table)
-            enforce(rows, table)
+            enforce(rows, table, ["required", "key"])
             warehouse.append(table, rows)
 
     side_by_side(warehouse.spark, [partial(fill, table) for table in taken])

@@ -54,8 +54,8 @@ def count_violations(rows: DataFrame, table: Table, rules: Sequence[str] = RULES
     )
 
 
-def enforce(rows: DataFrame, table: Table) -> None:
-    """Raise `ConstraintError` unless the rows obey every rule of the table."""
-    broken = count_violations(rows, table).where("violations > 0").collect()
+def enforce(rows: DataFrame, table: Table, rules: Sequence[str] = RULES) -> None:
+    """Raise `ConstraintError` unless the rows obey the table's constraints under those rules."""
+    broken = count_violations(rows, table, rules).where("violations > 0").collect()
     if broken:
         raise ConstraintError(table, {(rule, columns): n for rule, columns, n in broken})

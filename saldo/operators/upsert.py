@@ -31,26 +31,22 @@ def successive_upserts(
     incoming: DataFrame,
     key: Sequence[str],
     step: str,
-    is_sent: Mapping[str, Column],
+    is_sent: Mapping[str, str],
 ) -> DataFrame:
     """Every state that a key passes through in a series of upserts, in one shuffle.
 
-    `incoming` has one row per key and `step`, and `is_sent` tells for each value column whether a
-    row sets it. The result has the stored rows, with a null `step`, and the row after each step.
+    `incoming` has one row per key and `step`, and `is_sent` names for each value column the flag
+    that tells whether a row sets it. The result has the stored rows, with a null `step`, and the row
+    after each step.
     """
 
     def boxed(name: str) -> Column:
         # The box tells a null that was sent from a column that was not.
         return F.struct(F.col(name).alias("value"))
 
-    states = union_all(
-        [
-            stored.select(*key, *(boxed(name).alias(name) for name in is_sent)),
-            incoming.select(
-                *key, step, *(F.when(sent, boxed(name)).alias(name) for name, sent in is_sent.items())
-            ),
-        ]
-    )
+    stored_values = [boxed(name).alias(name) for name in is_sent]
+    sent_values = [F.when(F.col(flag), boxed(name)).alias(name) for name, flag in is_sent.items()]
+    states = union_all([stored.select(*key, *stored_values), incoming.select(*key, step, *sent_values)])
     so_far = (
         Window.partitionBy(*key)
         .orderBy(step)

@@ -24,11 +24,6 @@ class Partition:
     type: str
     expression: str | None = None
 
-    @property
-    def value(self) -> str:
-        """The SQL expression that gives a row's partition."""
-        return self.expression or self.name
-
 
 @dataclass(frozen=True)
 class Table:
@@ -64,6 +59,11 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    @property
+    def leading_partition(self) -> str:
+        """The SQL expression that gives a row's value in the first partition column."""
+        return self.partitions[0].expression or self.partitions[0].name
+
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 

@@ -50,13 +50,16 @@ class CsvFormat:
     clipped: tuple[str, ...] = ()
     short_lines: bool = True
 
-    def bind_header(self, header: Column) -> Column:
-        """What a header line says, as a struct.
+    @built_once
+    def bind_header(self, column: str) -> Column:
+        """What the header line in `column` says, as a struct.
 
         `places` gives each table column's field number (from 0; -1 if omitted) and `width` the
         number of fields. `fault` is null if the header names only columns of the table, in any
         order or case, none twice, and all required ones.
         """
+        # Column names are ASCII, which all supported encodings share.
+        header = F.make_valid_utf8(F.col(column).cast("string"))
         lower_case = F.translate(header, string.ascii_uppercase, string.ascii_lowercase)
         names = F.split(lower_case, self.separator)
         columns = F.lit(self.table.columns)
@@ -170,16 +173,20 @@ def is_unreadable(field: Field) -> Column:
 
 
 def is_too_long(field: Field) -> Column:
-    return F.length(field.name) > field.length if field.length else F.lit(False)
+    return F.isnotnull(field.name) & (F.length(field.name) > field.length) if field.length else F.lit(False)
 
 
 @dataclass(frozen=True)
 class AcceptedFile:
-    """The typed `rows` of a file, with the `columns` its header names and the FILE_ORDER columns."""
+    """The typed `rows` of a file, with the `columns` its header names and the FILE_ORDER columns.
+
+    `partitions` holds the values that the rows have in the table's first partition column.
+    """
 
     rows: DataFrame
     columns: list[str]
     line_count: int
+    partitions: list
 
     def as_rows_of(self, table: Table) -> DataFrame:
         """The rows with all columns of the table; an omitted one takes its default, or null."""
@@ -203,9 +210,7 @@ def accepted_file(spark: SparkSession, path: str, layout: CsvFormat) -> Iterator
     if not files.exists(spark, path):
         raise FileRefused(path, "there is no such file")
     lines = _read_lines(spark, path)
-    header_text = F.coalesce(text.decode(F.col("line"), layout.encoding), F.lit("?"))
-    tops = lines.where("_split = 0")
-    first = tops.select("line", layout.bind_header(header_text).alias("header")).first()
+    first = lines.where("_split = 0").select("line", layout.bind_header("line").alias("header")).first()
     if first is None or first.header.fault:
         raise FileRefused(path, first.header.fault if first else "there is no header")
 
@@ -225,6 +230,7 @@ def accepted_file(spark: SparkSession, path: str, layout: CsvFormat) -> Iterator
             headers=F.count_if(is_header),
             bad=F.count_if(is_bad),
             faults=F.collect_set(F.when(is_bad, F.concat_ws(" of ", "fault", "column_name"))),
+            partitions=F.collect_set(F.expr(layout.table.leading_partition)),
         )
         if found["bad"]:
             raise FileRefused(path, f"{found['bad']} bad lines: {', '.join(sorted(found['faults']))}")
@@ -232,7 +238,7 @@ def accepted_file(spark: SparkSession, path: str, layout: CsvFormat) -> Iterator
             raise FileRefused(path, "the header must stand once at the top of each part")
         named = [name for name, place in zip(layout.table.columns, places) if place >= 0]
         rows = staged.where(~is_header).selectExpr(*named, *FILE_ORDER)
-        yield AcceptedFile(rows, named, found["records"])
+        yield AcceptedFile(rows, named, found["records"], found["partitions"])
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -22,6 +22,11 @@ _ALL_PARTITIONS = "WITH (partitionOverwriteMode = 'static')"
 _TOUCHED_PARTITIONS = "WITH (partitionOverwriteMode = 'dynamic')"
 
 
+def touched_partitions(table: Table, rows: DataFrame) -> list:
+    """The values that the rows have in the table's first partition column."""
+    return distinct_values(rows, F.expr(table.leading_partition))
+
+
 class Warehouse:
     """Tables stored at `<location>/<layer>/<table>` and created when they are first used.
 
@@ -73,11 +78,6 @@ class Warehouse:
         is_wanted = F.col(table.partitions[0].name).isin(list(values))
         return self._scan(table).where(is_wanted).selectExpr(*table.columns)
 
-    def read_touched(self, table: Table, incoming: DataFrame) -> DataFrame:
-        """The rows of just those partitions into which `incoming` rows fall."""
-        touched = distinct_values(incoming, F.expr(table.partitions[0].value))
-        return self.read_partitions(table, touched)
-
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows by column name. Equal rows all stay."""
         self._insert("INTO", table, self._arranged(table, rows))
@@ -94,9 +94,12 @@ class Warehouse:
         """
         self._insert("OVERWRITE", table, self._arranged(table, rows), _TOUCHED_PARTITIONS)
 
-    def upsert(self, table: Table, incoming: DataFrame) -> None:
-        """Insert or overwrite one row per key, rewriting only the partitions concerned."""
-        stored = self.read_touched(table, incoming)
+    def upsert(self, table: Table, incoming: DataFrame, touched: Collection | None = None) -> None:
+        """Insert or overwrite one row per key, rewriting only the partitions concerned.
+
+        A caller that already knows the `touched_partitions` saves a pass over the rows.
+        """
+        stored = self.read_partitions(table, touched or touched_partitions(table, incoming))
         self.overwrite_touched(table, upsert(stored, incoming, table.key))
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[tuple]) -> None:

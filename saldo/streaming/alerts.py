@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from saldo import tables
-from saldo.operators.rows import distinct_values, union_all
+from saldo.operators.rows import union_all
 from saldo.schema import Field, Partition, Table
 from saldo.sources.logs import LOAD_FAILED, LOAD_STARTED, LOAD_SUCCEEDED, RUN, run_seconds
-from saldo.sources.warehouse import Warehouse
+from saldo.sources.warehouse import Warehouse, touched_partitions
 from saldo.streaming.batches import for_each_batch
 
 _TIMES = tuple(map(tables.LOAD_LOG.field, (*RUN, "end_time")))
@@ -43,7 +43,7 @@ def load_alert_job(
     state = F.when(F.isnull("end_time"), "unfinished").when(run_seconds() > slow_after_seconds, "slow")
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        months = distinct_values(batch, F.expr(_MONTH.value))
+        months = touched_partitions(KNOWN_LOADS, batch)
         merged = (
             union_all([warehouse.read_partitions(KNOWN_LOADS, months), batch])
             .groupBy(*RUN)

@@ -25,7 +25,7 @@ from saldo.plans.legs import AMOUNTS
 from saldo.schema import Field, Table
 from saldo.sources.csv import CsvFormat
 from saldo.sources.scratch import temporary_scratch
-from saldo.sources.warehouse import Warehouse
+from saldo.sources.warehouse import Warehouse, touched_partitions
 from saldo.streaming.batches import add_batch, batch_table, for_each_batch
 
 _ORIGIN = (Field("delivery_no", "bigint"), Field("line_no", "bigint"))
@@ -54,8 +54,9 @@ def account_upsert_job(
 
     def keep(good_lines: DataFrame, _batch_id: int) -> None:
         incoming = good_lines.select(*LIVE_ACCOUNTS.columns)
-        candidates = union_all([warehouse.read_touched(LIVE_ACCOUNTS, incoming), incoming])
-        warehouse.overwrite_touched(LIVE_ACCOUNTS, latest_per_key(candidates, LIVE_ACCOUNTS.key, origin))
+        current = warehouse.read_partitions(LIVE_ACCOUNTS, touched_partitions(LIVE_ACCOUNTS, incoming))
+        winners = latest_per_key(union_all([current, incoming]), LIVE_ACCOUNTS.key, origin)
+        warehouse.overwrite_touched(LIVE_ACCOUNTS, winners)
 
     return _line_job(lines, landing, warehouse, ACCOUNT_FEED, keep)
 

@@ -1,7 +1,8 @@
 """Marts that follow a stream of postings. Accounts, rates and opening balances are fixed.
 
 Each batch is reduced to exact, unconverted sums, which go into a journal. The days that the batch
-touches are then rebuilt from the journal, so an amount is rounded once however it was split.
+touches are then rebuilt from the journal, so an amount is rounded once however it was split. A
+stream must therefore carry all postings of its days: it does not add to days filled by a batch job.
 """
 
 from __future__ import annotations

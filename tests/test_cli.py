@@ -3,7 +3,7 @@ from datetime import date
 from saldo import tables
 from saldo.cli import main
 from saldo.feeds.formats import POSTING_FEED
-from tests.books import jan, write_delivery
+from tests.books import jan, small_bank, write_delivery
 from tests.support import assert_rows, sample_folder
 
 
@@ -42,6 +42,14 @@ def test_single_steps_and_exit_codes(warehouse, tmp_path):
     assert warehouse.read(tables.BALANCES).count() == 6
 
 
+def test_stream_takes_in_what_has_arrived(spark, warehouse, tmp_path):
+    bank, inbox = small_bank(spark), str(tmp_path / "inbox")
+    warehouse.append(tables.ACCOUNTS, bank.read(tables.ACCOUNTS))
+    bank.postings.write.parquet(inbox)
+    assert main(["stream", warehouse.location, inbox]) == 0
+    assert warehouse.read(tables.TURNOVERS).count() == 7
+
+
 def test_queries_can_be_listed_and_run(spark, capsys):
     assert main(["list"]) == 0
     assert "dormant_accounts: Open accounts" in capsys.readouterr().out

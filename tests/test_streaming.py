@@ -15,7 +15,7 @@ from saldo.feeds.landing import FEED_FILES, FEED_LINES, Landing
 from saldo.operators.rows import local_rows
 from saldo.schema import Table
 from saldo.streaming import alerts, feeds, marts
-from saldo.streaming.batches import drain, watch_folder
+from saldo.streaming.batches import add_batch, batch_table, drain, watch_folder
 from tests.books import DOLLAR, LONG_AGO, account, jan, posting, small_bank
 from tests.support import assert_rows
 
@@ -56,6 +56,14 @@ def test_turnover_is_rounded_once_over_all_batches(spark, warehouse, stream):
     assert_rows(warehouse.read(tables.TURNOVERS), expected)
 
 
+def test_lost_checkpoint_stops_the_job_instead_of_counting_twice(spark, warehouse):
+    journal, rows = batch_table("journal", "postings", tables.POSTINGS.fields), small_bank(spark).postings
+    for batch_id in (0, 0, 1):
+        add_batch(warehouse, journal, rows, batch_id)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        add_batch(warehouse, journal, rows, 0)
+
+
 def test_late_posting_corrects_its_day_and_all_later_ones(spark, warehouse, stream):
     days = Period(jan(1), jan(4))
     ledger = small_bank(spark)

@@ -115,6 +115,12 @@ def test_takeover_never_refills_a_table(spark, warehouse, tmp_path):
     assert warehouse.read(TABLE).isEmpty()
 
 
+def test_takeover_keeps_old_rows_that_a_load_would_find_too_long(warehouse, tmp_path):
+    rows = [account(1, side="АП")]
+    setup.take_over(warehouse, write_extracts(tmp_path, {tables.ACCOUNTS: rows}), [tables.ACCOUNTS])
+    assert_rows(warehouse.read(tables.ACCOUNTS), rows)
+
+
 def test_takeover_refuses_a_broken_key(warehouse, tmp_path):
     extracts = write_extracts(tmp_path, {tables.ACCOUNTS: [account(1), account(1)]})
     with pytest.raises(ConstraintError):
