@@ -1,4 +1,4 @@
-"""Running independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
+"""Keeping the cluster busy: independent jobs side by side, and enough tasks within a job."""
 
 from __future__ import annotations
 
@@ -23,3 +23,12 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession) -> int:
+    """Into how many tasks to cut work that Spark must not merge again: several for every core."""
+    return max(4 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))

@@ -42,13 +42,11 @@ def active_accounts(ledger: Ledger) -> DataFrame:
     The legs are read once, into daily sketches; the coarser grains merge those.
     """
     counted = {"accounts": "account_rk", "counterparties": "other_account_rk"}
-    daily = (
-        ledger.accounts.attach(split_legs(ledger.postings), "oper_date", ["ledger_account"], how="inner")
-        .groupBy("ledger_account", "oper_date")
-        .agg(
-            F.count("*").alias("legs"),
-            *(F.hll_sketch_agg(of, HLL_REGISTER_BITS).alias(name) for name, of in counted.items()),
-        )
+    legs, period = split_legs(ledger.postings), ledger.posting_period
+    legs = ledger.accounts.attach(legs, "oper_date", ["ledger_account"], period=period, how="inner")
+    daily = legs.groupBy("ledger_account", "oper_date").agg(
+        F.count("*").alias("legs"),
+        *(F.hll_sketch_agg(column, HLL_REGISTER_BITS).alias(name) for name, column in counted.items()),
     )
     grains = F.create_map(
         *(F.lit("day"), F.col("oper_date")),

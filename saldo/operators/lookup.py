@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saldo.concurrency import shuffle_partitions
+
 BROADCAST_ROWS_SETTING = "spark.saldo.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -22,19 +24,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def find_hot_keys(facts: DataFrame, key: str) -> DataFrame | None:
-    """The keys that would fill over half a shuffle partition, and into how many parts to cut each.
+    """The keys that would fill a quarter of a shuffle partition, and into how many parts to cut each.
 
-    There can be at most two such keys per shuffle partition, however large the facts are, so the
+    There can be at most four such keys per shuffle partition, however large the facts are, so the
     answer is small enough to be fixed as literal rows; both sides of a join must see the same one.
     It comes from a sample and steers only how the work is spread, never the result.
     """
     spark = facts.sparkSession
-    parts = 2 * _shuffle_partitions(spark)
+    parts = 4 * shuffle_partitions(spark)
     counts = facts.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     hot = (
@@ -107,7 +105,7 @@ def lookup_join(
         facts = salt_facts(facts, key, hot_keys)
         dimension = salt_dimension(dimension, "_key", hot_keys).withColumnRenamed("_salt", "_part")
         matches &= F.col("_salt") == F.col("_part")
-    if dimension_rows / _shuffle_partitions(spark) <= HASHED_ROWS_PER_TASK:
+    if dimension_rows / shuffle_partitions(spark) <= HASHED_ROWS_PER_TASK:
         dimension = dimension.hint("shuffle_hash")
     return facts.join(dimension, matches, how).drop("_key", "_salt", "_part")
 

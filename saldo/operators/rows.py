@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from saldo.concurrency import task_count
 from saldo.functions.columns import ColumnOrName
 
-COPIES_PER_CHUNK = 100_000
-
 
 def local_rows(spark: SparkSession, rows: Sequence[Sequence[object]], ddl: str) -> DataFrame:
     """A few literal rows. Going through Arrow keeps them in the plan and starts no Python worker."""
@@ -48,13 +47,12 @@ def repeat_rows(rows: DataFrame, copies: str, number: str = "copy_no") -> DataFr
     This undoes a grouping of equal rows. The copies are dealt out in chunks first, so a row that
     stands for a large share of a table is not expanded by a single task.
     """
-    chunks = rows.withColumn(
-        "_first", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_CHUNK)))
-    )
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    last = F.least(F.col("_first") + (COPIES_PER_CHUNK - 1), copies)
+    # About as many chunks as copies per chunk keeps both generated arrays short.
+    chunk_size = F.ceil(F.sqrt(copies))
+    chunks = rows.withColumn("_first", F.explode(F.sequence(F.lit(1), copies, chunk_size)))
+    last = F.least(F.col("_first") + chunk_size - 1, copies)
     return (
-        chunks.repartition(tasks, *chunks.columns)
+        chunks.repartition(task_count(rows.sparkSession), *chunks.columns)
         .withColumn(number, F.explode(F.sequence("_first", last)))
         .drop("_first")
     )

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from saldo.concurrency import task_count
 from saldo.operators.rows import union_all
 from saldo.sources.scratch import materialize
 
@@ -33,7 +34,7 @@ def in_ordered_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     return materialize(
         rows.withColumn(BLOCK, F.spark_partition_id())
-        .repartitionByRange(*order, BLOCK)
+        .repartitionByRange(task_count(rows.sparkSession), *order, BLOCK)
         .withColumn(BLOCK, F.spark_partition_id())
     )
 

@@ -64,7 +64,9 @@ def legs_in_rubles(
     A leg counts if its account has a valid version on the posting day, whatever the other leg has.
     """
     postings = ledger.postings
-    if period is not None:
+    if period is None:
+        period = ledger.posting_period
+    else:
         postings = postings.where(period.contains("oper_date"))
     legs = ledger.accounts.attach(
         split_legs(postings, sides),
@@ -88,10 +90,10 @@ def legs_in_rubles(
 
 def with_both_accounts(ledger: Ledger, columns: Sequence[str]) -> DataFrame:
     """Every posting with `columns` of both accounts' versions in force, under the LEG_PREFIXES."""
-    postings = ledger.postings
+    postings, period = ledger.postings, ledger.posting_period
     for prefix in LEG_PREFIXES:
         postings = ledger.accounts.attach(
-            postings, "oper_date", columns, prefix=prefix, unjoined=ledger.postings
+            postings, "oper_date", columns, prefix=prefix, period=period, unjoined=ledger.postings
         )
     return postings
 
@@ -104,7 +106,8 @@ def postings_in_rubles(ledger: Ledger) -> DataFrame:
     postings = with_exact_amounts(with_both_accounts(ledger, ["ledger_account", "currency_rk"]))
     for prefix in LEG_PREFIXES:
         counts = F.isnotnull(f"{prefix}currency_rk")
-        postings = with_rate(postings, ledger.rates, "oper_date", prefix=prefix).withColumn(
+        postings = with_rate(postings, ledger.rates, "oper_date", prefix=prefix, period=ledger.posting_period)
+        postings = postings.withColumn(
             f"{prefix}rub", F.when(counts, in_rubles(f"{prefix}amount", f"{prefix}rate"))
         )
     return postings

@@ -12,6 +12,7 @@ from saldo import tables
 from saldo.functions.accounts import is_ruble, ledger_account_of
 from saldo.functions.money import to_money
 from saldo.operators.history import History
+from saldo.period import Period
 from saldo.schema import Table
 from saldo.sources.files import read_extract
 from saldo.sources.warehouse import Warehouse
@@ -46,6 +47,12 @@ class Ledger:
     def postings(self) -> DataFrame:
         return self.read(tables.POSTINGS)
 
+    @cached_property
+    def posting_period(self) -> Period | None:
+        """The days that the postings span. Lookups per posting skip all history outside it."""
+        first, last = self.postings.agg(F.min("oper_date"), F.max("oper_date")).first()
+        return Period(first, last) if first else None
+
     @cached_property
     def reported_balances(self) -> DataFrame:
         return self.read(tables.REPORTED_BALANCES)

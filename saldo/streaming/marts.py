@@ -117,9 +117,10 @@ def _update_turnovers(
 def _ledger_turnovers(ledger: Ledger, months: list[date]) -> DataFrame:
     """Like Form 101, this classes an account by its latest version that overlaps the month."""
     figures = {"turn_deb": DEBIT, "turn_cre": CREDIT}
-    classes = latest_in_each(ledger.accounts, [Period.of_month(month) for month in months])
+    periods = [Period.of_month(month) for month in months]
+    classes = latest_in_each(ledger.accounts, periods)
     per_account = (
-        legs_in_rubles(ledger)
+        legs_in_rubles(ledger, Period(min(periods).first, max(periods).last))
         .groupBy("account_rk", month_of("oper_date").alias("month"))
         .agg(*(money_sum("amount_rub", on_side(side)).alias(name) for name, side in figures.items()))
         .join(classes.withColumnRenamed("period_first", "month"), ["account_rk", "month"])

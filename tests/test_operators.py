@@ -109,8 +109,7 @@ def test_running_sums_split_a_hot_group_of_equal_rows(spark):
         "IF(id % 3 > 0, 0, id % 50) AS team", "IF(id % 3 > 0, 5, id % 11) AS value"
     )
     order = ["team", "value"]
-    with settings(spark, UNCOALESCED):
-        blocks = in_ordered_blocks(rows, order)
+    blocks = in_ordered_blocks(rows, order)
     assert largest_share(blocks, BLOCK) < 0.25
 
     summed = running_sums(blocks, order, total=Running(F.col("value"), within=["team"]))
@@ -125,8 +124,7 @@ def test_repeat_rows_numbers_every_copy_once(spark):
     repeated = repeat_rows(local_rows(spark, [(1,), (3,), (2_000_001,)], "copies bigint"), "copies")
     totals = repeated.groupBy("copies").agg(F.count("*"), F.sum("copy_no"))
     assert_rows(totals, [(n, n, n * (n + 1) // 2) for n in (1, 3, 2_000_001)])
-    if spark.sparkContext.defaultParallelism > 1:
-        assert largest_share(repeated) < 0.8
+    assert largest_share(repeated) < 0.3
 
 
 def test_only_touching_intervals_with_equal_values_merge(spark):
