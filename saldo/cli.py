@@ -92,13 +92,13 @@ def _form101(options: argparse.Namespace) -> None:
 
 def _close(options: argparse.Namespace) -> None:
     """fill all three marts for a month"""
-    closing.close_month(*_books(options), options.month, options.carry_forward)
+    closing.close_month(*_books(options), options.month)
 
 
 def _close_from_feeds(options: argparse.Namespace) -> None:
     """load every acceptable file of the deliveries, close a month and export Form 101"""
     refusals = closing.close_month_from_feeds(
-        _warehouse(options), options.deliveries, options.month, options.to, options.carry_forward
+        _warehouse(options), options.deliveries, options.month, options.to
     )
     if refusals:
         raise ExceptionGroup("the month was closed without some files", refusals)
@@ -210,9 +210,6 @@ def _parser() -> argparse.ArgumentParser:
     close, from_feeds = job("close", _close), job("close-from-feeds", _close_from_feeds)
     for closer in (close, from_feeds):
         closer.add_argument("month", type=_month, help="as yyyy-mm")
-        closer.add_argument(
-            "--carry-forward", action="store_true", help="open with the balances already in the mart"
-        )
     from_feeds.add_argument("deliveries", nargs="+", help="delivery folders, oldest first")
     from_feeds.add_argument("--to", required=True, help="the folder to export to")
 

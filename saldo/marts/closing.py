@@ -28,13 +28,11 @@ from saldo.sources.logs import (
 from saldo.sources.warehouse import Warehouse
 
 
-def close_month(
-    ledger: Ledger, warehouse: Warehouse, month: Period, carry_forward: bool = False
-) -> None:
-    """Fill all three marts for a month. See `fill_account_marts` for `carry_forward`."""
+def close_month(ledger: Ledger, warehouse: Warehouse, month: Period) -> None:
+    """Fill all three marts for a month, carrying on from the month before if that was closed."""
     if Period.reported_on(month.day_after) != month:
         raise ValueError(f"{month.first} to {month.last} is not a reporting month")
-    fill_account_marts(ledger, warehouse, month, carry_forward)
+    fill_account_marts(ledger, warehouse, month)
     fill_form101(ledger, warehouse, [month.day_after])
 
 
@@ -43,12 +41,11 @@ def close_month_from_feeds(
     delivery_folders: Sequence[str],
     month: Period,
     report_folder: str,
-    carry_forward: bool = False,
 ) -> list[FileRefused]:
     """Load the deliveries, close the month and export Form 101. Returns the refused files."""
     create_tables(warehouse)
     refusals = load_accepted(warehouse, delivery_folders)
-    close_month(Ledger.from_warehouse(warehouse), warehouse, month, carry_forward)
+    close_month(Ledger.from_warehouse(warehouse), warehouse, month)
     export_report(warehouse, report_folder)
     return refusals
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from saldo import tables
 from saldo.concurrency import side_by_side
 from saldo.operators.constraints import enforce
-from saldo.period import Period
+from saldo.period import ONE_DAY, Period
 from saldo.plans import balances, form101, turnovers
 from saldo.schema import Field, Table, by_day
 from saldo.sources.ledger import Ledger
@@ -100,18 +100,26 @@ def fill_form101(ledger: Ledger, warehouse: Warehouse, report_dates: Sequence[da
         warehouse.replace_periods(tables.FORM101, rows, periods)
 
 
-def fill_account_marts(
-    ledger: Ledger, warehouse: Warehouse, period: Period, carry_forward: bool = False
-) -> None:
-    """Fill the opening balances, turnovers and balances of a period.
+def open_period(ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
+    """Give a period its opening balances.
 
-    With `carry_forward` the period opens with the balances already in the mart, as every period
-    but the first should, instead of the reported ones.
+    If the mart has been rolled forward to the eve, they are there already. Otherwise the period is
+    the first, and opens with the reported balances.
     """
-    inputs = [partial(fill_turnovers, ledger, warehouse, period.days)]
-    if not carry_forward:
-        inputs.append(partial(fill_opening_balances, ledger, warehouse, period.eve))
-    side_by_side(warehouse.spark, inputs)
+    lead_up = {(period.eve - ONE_DAY,), (period.eve,)}
+    if warehouse.stored_among(tables.BALANCES, lead_up) != lead_up:
+        fill_opening_balances(ledger, warehouse, period.eve)
+
+
+def fill_account_marts(ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
+    """Open a period and fill its turnovers and balances."""
+    side_by_side(
+        warehouse.spark,
+        [
+            partial(open_period, ledger, warehouse, period),
+            partial(fill_turnovers, ledger, warehouse, period.days),
+        ],
+    )
     fill_balances(ledger, warehouse, period)
 
 

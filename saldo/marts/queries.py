@@ -83,7 +83,7 @@ def form101_several_periods(
     """Form 101 for several report dates from one set of marts. Their periods may overlap."""
     ledger, warehouse = _trial(spark, folder)
     periods = [Period.reported_on(day) for day in report_dates]
-    fill.fill_account_marts(ledger, warehouse, Period(min(periods).first, max(periods).last))
+    fill.fill_account_marts(ledger, warehouse, Period.covering(periods))
     try:
         fill.fill_form101(ledger, warehouse, report_dates)
     except ConstraintError as refusal:

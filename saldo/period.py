@@ -50,6 +50,10 @@ class Period:
         ordered = sorted(days)
         return cls(ordered[0], ordered[-1])
 
+    @classmethod
+    def covering(cls, periods: Iterable[Period]) -> Period:
+        return cls.spanning(day for period in periods for day in (period.first, period.last))
+
     @property
     def eve(self) -> date:
         """The day before the period, whose closing balances open it."""

@@ -69,6 +69,16 @@ class Warehouse:
         names = files.names_at(self.spark, self.path(table))
         return any(name == "_SUCCESS" or not name.startswith(("_", ".")) for name in names)
 
+    def stored_among(self, table: Table, partitions: Collection[tuple]) -> set[tuple]:
+        """Those of the given partitions that the table has."""
+        self.create(table)
+        listed = {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()}
+        return {
+            values
+            for values in partitions
+            if "/".join(f"{p.name}={value}" for p, value in zip(table.partitions, values)) in listed
+        }
+
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, with the columns in their declared order."""
         return self._scan(table).selectExpr(*table.columns)
@@ -104,7 +114,7 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[tuple]) -> None:
         """Make `rows` the content of the given partitions; one that gets no row is cleared."""
-        at_risk = self._stored_among(table, partitions)
+        at_risk = self.stored_among(table, partitions)
         if not at_risk:
             self.overwrite_touched(table, rows)
             return
@@ -174,15 +184,6 @@ class Warehouse:
         rows.sparkSession.sql(statement, rows=rows)
         self._entries_seen[table] = files.count_entries(self.spark, self.path(table))
 
-    def _stored_among(self, table: Table, partitions: Collection[tuple]) -> set[tuple]:
-        self.create(table)
-        listed = {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()}
-        return {
-            values
-            for values in partitions
-            if "/".join(f"{p.name}={value}" for p, value in zip(table.partitions, values)) in listed
-        }
-
     def _clear(self, table: Table, values: tuple) -> None:
         names = [partition.name for partition in table.partitions]
         which = ", ".join(f"{name} = '{value}'" for name, value in zip(names, values))

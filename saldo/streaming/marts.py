@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from saldo import tables
 from saldo.functions.dates import month_of
 from saldo.functions.money import MONEY, money_sum
-from saldo.marts.fill import fill_opening_balances, replace_balances
+from saldo.marts.fill import open_period, replace_balances
 from saldo.operators.rows import distinct_values
 from saldo.period import Period
 from saldo.plans.form101 import latest_in_each, split_by_currency
@@ -65,7 +65,7 @@ def balance_mart_job(
         in_period = batch.where(period.contains("oper_date"))
         stale_days = _update_turnovers(job, in_period, batch_id, ledger, warehouse)
         if batch_id == 0:
-            fill_opening_balances(ledger, warehouse, period.eve)
+            open_period(ledger, warehouse, period)
             stale_days = period.days
         if stale_days:
             replace_balances(ledger, warehouse, Period(min(stale_days), period.last))
@@ -120,7 +120,7 @@ def _ledger_turnovers(ledger: Ledger, months: list[date]) -> DataFrame:
     periods = [Period.of_month(month) for month in months]
     classes = latest_in_each(ledger.accounts, periods)
     per_account = (
-        legs_in_rubles(ledger, Period(min(periods).first, max(periods).last))
+        legs_in_rubles(ledger, Period.covering(periods))
         .groupBy("account_rk", month_of("oper_date").alias("month"))
         .agg(*(money_sum("amount_rub", on_side(side)).alias(name) for name, side in figures.items()))
         .join(classes.withColumnRenamed("period_first", "month"), ["account_rk", "month"])

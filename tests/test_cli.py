@@ -11,7 +11,7 @@ def test_two_months_from_feeds_to_report_file_and_back(spark, warehouse, tmp_pat
     delivery, outbox = write_delivery(tmp_path / "delivery"), str(tmp_path / "outbox")
     for command, *arguments in (
         ["close-from-feeds", "2018-01", delivery, "--to", outbox],
-        ["close", "2018-02", "--carry-forward"],
+        ["close", "2018-02"],
         ["export", outbox],
         ["import", f"{outbox}/dm_f101_round_f.csv", "--table", "filed"],
     ):
