@@ -23,6 +23,7 @@ QUARANTINE = Table(
     "quarantine",
     "feed_lines",
     (*LOOKUP_FEED_LINES.fields, Field("fault", "string"), Field("column_name", "string")),
+    scattered=True,
 )
 
 

@@ -36,6 +36,7 @@ VERSION_OVERLAPS = Table(
         Field("to_date", "date", required=True),
     ),
     partitions=by_day("period_first", "period_last"),
+    scattered=True,
 )
 
 

@@ -29,9 +29,8 @@ class Partition:
 class Table:
     """A table of a layer. Parquet enforces no constraint, so jobs check them before writing.
 
-    Rows are regrouped by partition before they are written, to get few and large files, and
-    `sorted_by` lets a filter skip most of each file. A `dense` table is written as it comes,
-    because every task has plenty of rows for each partition anyway.
+    In a `scattered` table, a task has only a few rows for each partition. They are regrouped before
+    they are written, to get few and large files. `sorted_by` lets a filter skip most of each file.
     """
 
     layer: str
@@ -39,8 +38,8 @@ class Table:
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     partitions: tuple[Partition, ...] = ()
+    scattered: bool = False
     sorted_by: tuple[str, ...] = ()
-    dense: bool = False
 
     def __post_init__(self) -> None:
         if not (self.layer.isidentifier() and self.name.isidentifier()):

@@ -168,13 +168,12 @@ class Warehouse:
 
     @staticmethod
     def _arranged(table: Table, rows: DataFrame) -> DataFrame:
-        """Rows grouped for writing: small partitions get one file and large ones are split."""
         hidden = [f"{p.expression} AS {p.name}" for p in table.partitions if p.expression]
         rows = rows.selectExpr(*table.columns, *hidden)
         names = [partition.name for partition in table.partitions]
-        if not names or table.dense:
-            return rows
-        rows = rows.hint("rebalance", *names)
+        if table.scattered:
+            # Unlike a repartition, this splits a partition that is too large for one task.
+            rows = rows.hint("rebalance", *names)
         return rows.sortWithinPartitions(*names, *table.sorted_by) if table.sorted_by else rows
 
     def _insert(self, mode: str, table: Table, rows: DataFrame, scope: str = "") -> None:

@@ -18,9 +18,20 @@ _MONTH = Partition("start_month", "date", "trunc(CAST(start_time AS DATE), 'mont
 
 # Settled loads are remembered too: otherwise a repeated start row would raise their alert again.
 KNOWN_LOADS = Table(
-    "journal", "known_loads", (*_TIMES, Field("has_started", "boolean")), tuple(RUN), (_MONTH,)
+    "journal",
+    "known_loads",
+    (*_TIMES, Field("has_started", "boolean")),
+    key=tuple(RUN),
+    partitions=(_MONTH,),
+)
+LOAD_ALERTS = Table(
+    "logs",
+    "load_alerts",
+    (*_TIMES, Field("state", "string")),
+    key=tuple(RUN),
+    partitions=(_MONTH,),
+    scattered=True,
 )
-LOAD_ALERTS = Table("logs", "load_alerts", (*_TIMES, Field("state", "string")), tuple(RUN), (_MONTH,))
 
 
 def load_alert_job(

@@ -37,7 +37,7 @@ POSTING_INTAKE = batch_table("ds", "ft_posting_intake", (*_ORIGIN, *tables.POSTI
 
 
 def quarantine_of(feed: CsvFormat) -> Table:
-    return batch_table("quarantine", f"{feed.table.name}_lines", QUARANTINE.fields)
+    return replace(batch_table("quarantine", f"{feed.table.name}_lines", QUARANTINE.fields), scattered=True)
 
 
 def account_upsert_job(

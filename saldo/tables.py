@@ -31,6 +31,7 @@ POSTINGS = Table(
         Field("debet_amount", "double"),
     ),
     partitions=by_day("oper_date"),
+    scattered=True,
 )
 
 ACCOUNTS = Table(
@@ -111,6 +112,7 @@ TURNOVERS = Table(
     ),
     key=("on_date", "account_rk"),
     partitions=by_day("on_date"),
+    scattered=True,
 )
 
 BALANCES = Table(
@@ -124,7 +126,6 @@ BALANCES = Table(
     ),
     key=("on_date", "account_rk"),
     partitions=by_day("on_date"),
-    dense=True,
 )
 
 # Form 101 gives each of its four figures for ruble accounts, foreign-currency accounts and both.

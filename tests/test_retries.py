@@ -34,10 +34,10 @@ def test_kept_rows_are_stored_and_counted_once(spark):
 def test_replaced_days_hold_each_row_once(spark, warehouse):
     rows = [posting(jan(day), debit=1, credit=2) for day in (1, 2, 2)]
     postings = small_bank(spark, postings=rows).postings.coalesce(2)
-    dense = replace(tables.POSTINGS, dense=True)
+    unshuffled = replace(tables.POSTINGS, scattered=False)
     for _ in range(2):
-        warehouse.replace_days(dense, failing_once(postings), JANUARY.days)
-    assert_rows(warehouse.read(dense), rows)
+        warehouse.replace_days(unshuffled, failing_once(postings), JANUARY.days)
+    assert_rows(warehouse.read(unshuffled), rows)
 
 
 def test_turnovers_count_each_posting_once(spark, warehouse):
