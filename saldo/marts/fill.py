@@ -107,8 +107,8 @@ def open_period(ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
     If the mart has been rolled forward to the eve, they are there already. Otherwise the period is
     the first, and opens with the reported balances.
     """
-    lead_up = {(period.eve - ONE_DAY,), (period.eve,)}
-    if warehouse.stored_among(tables.BALANCES, lead_up) != lead_up:
+    lead_up = (period.eve - ONE_DAY, period.eve)
+    if not all(warehouse.has_partition(tables.BALANCES, (day,)) for day in lead_up):
         fill_opening_balances(ledger, warehouse, period.eve)
 
 

@@ -264,7 +264,8 @@ def write_csv(rows: DataFrame, path: str, separator: str = ",") -> int:
 
     Null and empty text are empty fields. Text is never trimmed and is quoted only where needed.
     """
-    if not all(name.startswith(("part-", "_", ".")) for name in files.names_at(rows.sparkSession, path)):
+    found = files.names_at(rows.sparkSession, path)
+    if not all(name.startswith("part-") or files.is_hidden(name) for name in found):
         raise FileExistsError(f"{path} is not an earlier export and is left as it is")
     written = Observation()
     writer = as_text(rows).observe(written, F.count("*").alias("rows")).write

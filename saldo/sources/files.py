@@ -44,6 +44,11 @@ def names_at(spark: SparkSession, path: str) -> Iterator[str]:
     return (entry.getPath().getName() for entry in entries)
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark ignores a file or folder of this name, as it does its markers and staging."""
+    return name.startswith(("_", "."))
+
+
 def read_extract(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read `<folder>/<table>.parquet`, a file or a folder of files, with the declared schema."""
     return spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}.parquet").select(table.columns)

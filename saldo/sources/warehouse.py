@@ -8,7 +8,7 @@ from collections.abc import Collection, Iterable
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.operators.rows import distinct_values
@@ -67,17 +67,10 @@ class Warehouse:
     def was_written(self, table: Table) -> bool:
         """Whether a write to the table has ever completed, even one that left it empty."""
         names = files.names_at(self.spark, self.path(table))
-        return any(name == "_SUCCESS" or not name.startswith(("_", ".")) for name in names)
+        return any(name == "_SUCCESS" or not files.is_hidden(name) for name in names)
 
-    def stored_among(self, table: Table, partitions: Collection[tuple]) -> set[tuple]:
-        """Those of the given partitions that the table has."""
-        self.create(table)
-        listed = {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()}
-        return {
-            values
-            for values in partitions
-            if "/".join(f"{p.name}={value}" for p, value in zip(table.partitions, values)) in listed
-        }
+    def has_partition(self, table: Table, values: tuple) -> bool:
+        return self._file_in(table, values) is not None
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, with the columns in their declared order."""
@@ -114,16 +107,12 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[tuple]) -> None:
         """Make `rows` the content of the given partitions; one that gets no row is cleared."""
-        at_risk = self.stored_among(table, partitions)
-        if not at_risk:
-            self.overwrite_touched(table, rows)
-            return
-        filled = Observation()
-        partition = F.struct(*(partition.name for partition in table.partitions))
-        observed = self._arranged(table, rows).observe(filled, F.collect_set(partition).alias("values"))
-        self._insert("OVERWRITE", table, observed, _TOUCHED_PARTITIONS)
-        for emptied in at_risk - {tuple(values) for values in filled.get["values"]}:
-            self._clear(table, emptied)
+        old_files = {values: self._file_in(table, values) for values in partitions}
+        self.overwrite_touched(table, rows)
+        for values, old_file in old_files.items():
+            # Every write names its files anew, so an old one survives only where no row was written.
+            if old_file and files.exists(self.spark, old_file):
+                self._clear(table, values)
 
     def replace_days(self, table: Table, rows: DataFrame, days: Iterable[date]) -> None:
         self.replace(table, rows, [(day,) for day in days])
@@ -183,6 +172,12 @@ class Warehouse:
         rows.sparkSession.sql(statement, rows=rows)
         self._entries_seen[table] = files.count_entries(self.spark, self.path(table))
 
+    def _file_in(self, table: Table, values: tuple) -> str | None:
+        """Any one data file of a partition."""
+        folder = "/".join([self.path(table), *(f"{p.name}={v}" for p, v in zip(table.partitions, values))])
+        names = files.names_at(self.spark, folder)
+        return next((f"{folder}/{name}" for name in names if not files.is_hidden(name)), None)
+
     def _clear(self, table: Table, values: tuple) -> None:
         names = [partition.name for partition in table.partitions]
         which = ", ".join(f"{name} = '{value}'" for name, value in zip(names, values))

@@ -16,7 +16,7 @@ from saldo.operators.rows import local_rows
 from saldo.sources.scratch import shared_folder, temporary_scratch
 from tests.books import account, jan, posting
 from tests.odd_books import write_extracts
-from tests.support import assert_rows, data_files
+from tests.support import assert_rows, data_files, settings
 
 TABLE = tables.POSTINGS
 
@@ -52,6 +52,17 @@ def test_overwrite_replaces_all_days(spark, warehouse):
     assert_rows(warehouse.read(TABLE), on_days(3))
 
 
+def test_a_busy_day_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, warehouse):
+    rows = spark.range(0, 40_000, numPartitions=8).selectExpr(
+        "DATE '2018-01-01' + INT(id % 100 = 0)", "id", "-id", "DOUBLE(id)", "0D"
+    )
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        for _ in range(2):
+            warehouse.replace_days(TABLE, rows.toDF(*TABLE.columns), [jan(1), jan(2)])
+            assert len(data_files(warehouse, TABLE, "oper_date=2018-01-01")) >= 4
+            assert len(data_files(warehouse, TABLE, "oper_date=2018-01-02")) == 1
+
+
 def test_failed_write_leaves_the_table_intact(spark, warehouse):
     warehouse.append(TABLE, frame(spark, on_days(1, 2)))
     amount = F.when(F.col("oper_date") == jan(1), 7.0).otherwise(F.raise_error("broken on purpose"))
