@@ -1,3 +1,5 @@
+"""Makes `python -m saldo` run the command line."""
+
 import sys
 
 from saldo.cli import main

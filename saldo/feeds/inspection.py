@@ -27,7 +27,7 @@ QUARANTINE = Table(
 )
 
 
-def _judged_lines(landing: Landing) -> DataFrame:
+def _checked_lines(landing: Landing) -> DataFrame:
     raw_line = F.col("line").cast("binary")
     return union_all(
         landing.parsed(feed).select(*FILE, "line_no", raw_line, "fault", "column_name")
@@ -37,7 +37,7 @@ def _judged_lines(landing: Landing) -> DataFrame:
 
 def quarantine_bad_lines(landing: Landing, warehouse: Warehouse) -> DataFrame:
     """Store every line that would fail a load, with its raw bytes and first fault; return them."""
-    warehouse.overwrite(QUARANTINE, _judged_lines(landing).where(F.isnotnull("fault")))
+    warehouse.overwrite(QUARANTINE, _checked_lines(landing).where(F.isnotnull("fault")))
     return warehouse.read(QUARANTINE)
 
 

@@ -64,7 +64,7 @@ class Landing:
         return lookup_join(lines, headers, "delivery_no", dimension_rows=self.file_count, how="inner")
 
     def sound_lines(self, feed: CsvFormat) -> DataFrame:
-        """The lines that can be judged, because their file's header is sound."""
+        """The lines that can be parsed, because their file's header is sound."""
         return self.lines(feed).where(F.isnull("header.fault"))
 
     def parsed(self, feed: CsvFormat) -> DataFrame:

@@ -1,6 +1,6 @@
 """How unusual each posting is, so that auditors can start with the strangest.
 
-A posting is judged against the habits of the account it debits. Each of three scores is a
+A posting is compared with the habits of the account it debits. Each of three scores is a
 surprise, the negative logarithm of a learned likelihood, so they add up:
 
 - *amount*: how far the logarithm of its ruble value lies from the account's usual one;
@@ -8,7 +8,7 @@ surprise, the negative logarithm of a learned likelihood, so they add up:
 - *pair*: how rarely the account pays that counterparty.
 
 Habits are learned from the account's other postings, so an outlier cannot vouch for itself. They
-are blended with those of the whole bank, so an account with little history is judged like a
+are blended with those of the whole bank, so an account with little history is treated like a
 typical one.
 """
 

@@ -21,6 +21,7 @@ def build_session(
             "spark.sql.session.timeZone": "UTC",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
             # Recording the Python call site of every column expression slows plan building.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A close runs more distinct stages than the default cache of compiled code holds.

@@ -1,7 +1,7 @@
 """Delimited text, read strictly and bound to a table by header name.
 
 Spark's CSV reader repairs broken quoting and replaces unreadable bytes without a trace. A ledger
-must refuse such a file and say which line is at fault, so lines are read as they are and judged
+must refuse such a file and say which line is at fault, so lines are read as they are and checked
 by column expressions. A record never spans lines, which keeps large files splittable.
 """
 

@@ -1,6 +1,6 @@
 """Taking in feed lines as they arrive.
 
-A stream never sees the end of a file, so lines are judged one by one: good ones apply at once and
+A stream never sees the end of a file, so lines are checked one by one: good ones apply at once and
 bad ones are quarantined. Lines of other feeds, or of no known file, are ignored.
 """
 
@@ -100,10 +100,10 @@ def _line_job(
         is_bad = F.isnotnull("fault")
         raw_if_bad = F.when(is_bad, F.col("line").cast("binary"))
         with temporary_scratch(warehouse.spark) as scratch:
-            judged = scratch.keep(parsed.withColumn("line", raw_if_bad).drop("header"))
+            checked = scratch.keep(parsed.withColumn("line", raw_if_bad).drop("header"))
             steps = [
-                partial(keep, judged.where(~is_bad), batch_id),
-                partial(add_batch, warehouse, quarantine_of(feed), judged.where(is_bad), batch_id),
+                partial(keep, checked.where(~is_bad), batch_id),
+                partial(add_batch, warehouse, quarantine_of(feed), checked.where(is_bad), batch_id),
             ]
             side_by_side(warehouse.spark, steps)
 
