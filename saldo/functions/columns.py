@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Hashable, Iterable
+from datetime import date
 from functools import lru_cache, reduce, wraps
 from typing import TypeVar
 
@@ -19,6 +20,15 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def literal(value: date | int) -> Column:
+    """`F.lit` for values read from data. Plain `lit` fails on a date with a mistyped year such as 0218."""
+    return F.expr(f"DATE '{value}'") if isinstance(value, date) else F.lit(value)
+
+
+def is_one_of(column: str, values: Iterable[date | int]) -> Column:
+    return F.col(column).isin([literal(value) for value in values])
+
+
 def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
     """Remember expressions that are slow to build. They live in the JVM, hence per Spark context."""
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from saldo import tables
 from saldo.concurrency import side_by_side
+from saldo.functions.columns import is_one_of
 from saldo.operators.constraints import enforce
 from saldo.period import ONE_DAY, Period
 from saldo.plans import balances, form101, turnovers
@@ -55,7 +56,7 @@ def fill_turnovers(ledger: Ledger, warehouse: Warehouse, days: Sequence[date]) -
 
 def replace_turnovers(ledger: Ledger, warehouse: Warehouse, days: Sequence[date]) -> None:
     """The write of `fill_turnovers` on its own, without a log entry."""
-    posted = turnovers.posted_amounts(ledger.postings.where(F.col("oper_date").isin(*days)))
+    posted = turnovers.posted_amounts(ledger.postings.where(is_one_of("oper_date", days)))
     rows = turnovers.turnovers_of(posted, ledger, Period.spanning(days))
     warehouse.replace_days(tables.TURNOVERS, rows, days)
 

@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from saldo.functions.columns import literal
 from saldo.operators.lookup import broadcast_limit, lookup_join
 from saldo.operators.rows import latest_per_key
 from saldo.period import Period
@@ -71,7 +72,7 @@ class History:
         return (F.col(self.start) <= last) & (F.isnull(self.end) | (F.col(self.end) >= first))
 
     def overlapping(self, period: Period) -> DataFrame:
-        return self.versions.where(self.overlaps(period.first, period.last))
+        return self.versions.where(self.overlaps(literal(period.first), literal(period.last)))
 
     def valid_on(self, day: date) -> DataFrame:
         return self.overlapping(Period.of_day(day))

@@ -10,6 +10,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from saldo.functions.columns import literal
+
 ONE_DAY = timedelta(days=1)
 
 
@@ -69,4 +71,4 @@ class Period:
 
     def contains(self, column: str) -> Column:
         """A predicate on a date column that reaches the scan and prunes its partitions."""
-        return F.col(column).between(self.first, self.last)
+        return F.col(column).between(literal(self.first), literal(self.last))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo import tables
-from saldo.functions.columns import ColumnOrName, any_of
+from saldo.functions.columns import ColumnOrName, any_of, is_one_of, literal
 from saldo.functions.money import money_sum, or_zero, to_money
 from saldo.operators.history import History
 from saldo.operators.rows import latest_per_key, union_all
@@ -33,7 +33,7 @@ def mart_entries(balances: DataFrame, turnovers: DataFrame, periods: Sequence[Pe
     turnovers = turnovers.where(any_of(period.contains("on_date") for period in periods))
     return union_all(
         [
-            balances.where(F.col("on_date").isin(balance_days)),
+            balances.where(is_one_of("on_date", balance_days)),
             turnovers.withColumn("turnover_days", F.lit(1)),
         ]
     ).withColumns({"from_date": F.col("on_date"), "to_date": F.col("on_date")})
@@ -144,5 +144,5 @@ def latest_in_each(history: History, periods: Sequence[Period]) -> DataFrame:
 
 
 def _once_per_period(rows: DataFrame, periods: Sequence[Period]) -> DataFrame:
-    bounds = [F.struct(F.lit(period.first), F.lit(period.last)) for period in sorted(set(periods))]
+    bounds = [F.struct(literal(period.first), literal(period.last)) for period in sorted(set(periods))]
     return rows.select("*", F.inline(F.array(*bounds)).alias(*PERIOD))

@@ -11,6 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saldo.functions.columns import is_one_of
 from saldo.operators.rows import distinct_values
 from saldo.operators.upsert import upsert
 from saldo.period import Period
@@ -78,7 +79,7 @@ class Warehouse:
 
     def read_partitions(self, table: Table, values: Iterable) -> DataFrame:
         """The rows that have one of `values` in the table's first partition column."""
-        is_wanted = F.col(table.partitions[0].name).isin(list(values))
+        is_wanted = is_one_of(table.partitions[0].name, values)
         return self._scan(table).where(is_wanted).selectExpr(*table.columns)
 
     def append(self, table: Table, rows: DataFrame) -> None:

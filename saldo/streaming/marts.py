@@ -10,10 +10,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from saldo import tables
+from saldo.functions.columns import is_one_of
 from saldo.functions.dates import month_of
 from saldo.functions.money import MONEY, money_sum
 from saldo.marts.fill import open_period, replace_balances
@@ -105,7 +105,7 @@ def _update_turnovers(
     if days:
         posted = (
             warehouse.read_partitions(journal, {day.replace(day=1) for day in days})
-            .where(F.col("on_date").isin(days))
+            .where(is_one_of("on_date", days))
             .groupBy(*tables.TURNOVERS.key)
             .agg(*(money_sum(name).alias(name) for name in AMOUNTS))
         )

@@ -34,6 +34,8 @@ NUMBERS = (
 )
 ACCOUNT_KEYS = (*range(-2, 38), 2**62)
 HOT_ACCOUNT = 1
+# Dates with a mistyped year.
+FAR_DAYS = (date(218, 1, 15), date(9999, 12, 30))
 
 ARROW_TYPES = {
     "date": pa.date32(),
@@ -98,11 +100,13 @@ def _detail_rows(dice: Random) -> dict[Table, list[tuple]]:
     mirrors = [(p[0] + timedelta(dice.randrange(10)), p[2], p[1], p[4], p[3]) for p in postings[:150]]
     chain = [(day(), 100 + n, 101 + n, 1.0, 1.0) for n in range(20)]
     copies = [(date(2018, 1, 15), 2, HOT_ACCOUNT, 3.5, 3.5)] * 600
+    strays = [(day(), 200, 200, None, None), *((far, HOT_ACCOUNT, 50, 1.0, 1.0) for far in FAR_DAYS)]
     month_ends = (date(2017, 11, 30), date(2017, 12, 31), date(2017, 12, 31), date(2018, 1, 31))
     codes = ("810", "643", "840", "036", "")
     return {
-        tables.POSTINGS: postings + mirrors + chain + copies + [(day(), 200, 200, None, None)],
-        tables.ACCOUNTS: [
+        tables.POSTINGS: postings + mirrors + chain + copies + strays,
+        tables.ACCOUNTS: [(*FAR_DAYS, 50, NUMBERS[0], "А", 1, "840")]
+        + [
             (*span(date(2050, 12, 31)), key, pick(NUMBERS), pick(SIDES), dice.randrange(6), pick(codes))
             for key in ACCOUNT_KEYS
             for _ in range(20 if key == HOT_ACCOUNT else pick([1, 1, 1, 2, 4, 9]))
@@ -110,7 +114,8 @@ def _detail_rows(dice: Random) -> dict[Table, list[tuple]]:
         tables.REPORTED_BALANCES: [
             (pick(month_ends), dice.randrange(44), pick([None, *range(6)]), pick(AMOUNTS))
             for _ in range(120)
-        ],
+        ]
+        + [(far, dice.randrange(44), 1, 1.0) for far in FAR_DAYS[:1] * 4],
         tables.RATES: [
             (*span(None), dice.randrange(1, 5), pick(RATES), pick(codes)) for _ in range(70)
         ],
@@ -148,7 +153,7 @@ def _file(
         if value is None or isinstance(value, float) and not abs(value) < INFINITY:
             return dice.choice(["", '""'])
         if isinstance(value, date):
-            parts = {"y": value.year, "m": value.month, "d": f"{value.day:02}"}
+            parts = {"y": f"{value.year:04}", "m": value.month, "d": f"{value.day:02}"}
             text = "".join(str(parts.get(mark, mark)) for mark in feed.date_layout)
         elif isinstance(value, int):
             text = dice.choice([f"{value}", f"{value:+}", f" {value}.0 ", f"{value}0e-1"])
