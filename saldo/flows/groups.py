@@ -1,79 +1,22 @@
-"""Groups of accounts that exchange money only among themselves.
-
-These are connected components, found by randomised contraction (Bögeholz, Brand and Todor,
-"In-database connected component analysis", ICDE 2020). Each account merges into the neighbour
-with the lowest hash. That shrinks any network by a constant share, so the number of passes is
-logarithmic even for long chains, and each pass is smaller than the one before.
-"""
+"""Groups of accounts that exchange money only among themselves."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saldo.operators.components import connected_components
 from saldo.operators.lookup import lookup_join
-from saldo.sources.scratch import Scratch, temporary_scratch
+from saldo.sources.scratch import Scratch
 
 
 def flow_groups(postings: DataFrame) -> DataFrame:
     """Each account on a posting, with its group's lowest account (`group_rk`) and `group_size`."""
     kept = Scratch(postings.sparkSession)
-    with temporary_scratch(postings.sparkSession) as scratch:
-        labels = kept.keep(_labels(postings, scratch))
+    labels, _ = connected_components(postings, "credit_account_rk", "debet_account_rk", kept)
     groups, group_count = kept.keep_and_count(
         labels.groupBy("target").agg(F.min("node").alias("group_rk"), F.count("*").alias("group_size"))
     )
     return lookup_join(labels, groups, "target", dimension_rows=group_count).select(
         F.col("node").alias("account_rk"), "group_rk", "group_size"
     )
-
-
-def _labels(postings: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each `node` with the `target` into which its whole group is finally merged."""
-    links = scratch.keep(_distinct_links(postings, "credit_account_rk", "debet_account_rk"))
-    passes = []
-    while True:
-        merges, node_count = scratch.keep_and_count(_merges(links, seed=len(passes)))
-        passes.append((merges, node_count))
-        merged = _follow(links, ["low", "high"], merges, node_count).where("low <> high")
-        links, link_count = scratch.keep_and_count(_distinct_links(merged, "low", "high"))
-        if not link_count:
-            break
-
-    labels, label_count = passes.pop()
-    for merges, node_count in reversed(passes):
-        labels, label_count = _follow(merges, ["target"], labels, label_count), node_count
-    return labels
-
-
-def _distinct_links(rows: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    return rows.select(
-        F.least(one_end, other_end).alias("low"), F.greatest(one_end, other_end).alias("high")
-    ).distinct()
-
-
-def _merges(links: DataFrame, seed: int) -> DataFrame:
-    """Each `node` with its `target`: itself or a neighbour, whichever has the lowest hash."""
-
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(str(seed)), node)
-
-    preferred = F.when(priority("low") < priority("high"), F.col("low")).otherwise(F.col("high"))
-    return (
-        links.select(F.explode(F.array("low", "high")).alias("node"), preferred.alias("preferred"))
-        .groupBy("node")
-        .agg(F.min_by("preferred", priority("preferred")).alias("target"))
-    )
-
-
-def _follow(rows: DataFrame, columns: list[str], merges: DataFrame, merge_count: int) -> DataFrame:
-    """Replace the nodes in `columns` by their targets, where `merges` has one."""
-    moved = rows
-    for column in columns:
-        moves = merges.select(F.col("node").alias(column), F.col("target").alias("moved_to"))
-        moved = (
-            lookup_join(moved, moves, column, dimension_rows=merge_count, unjoined=rows)
-            .withColumn(column, F.coalesce("moved_to", column))
-            .drop("moved_to")
-        )
-    return moved

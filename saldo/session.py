@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session; without `master`, the one given to spark-submit applies.
 
@@ -28,7 +29,23 @@ def build_session(
             "spark.sql.codegen.cache.maxEntries": "2000",
             # Decimal arithmetic costs much per byte, so even small shuffles are worth all cores.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-            **(settings or {}),
+            **(overrides or {}),
         }
     )
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

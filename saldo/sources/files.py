@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -52,3 +53,10 @@ def is_hidden(name: str) -> bool:
 def read_extract(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read `<folder>/<table>.parquet`, a file or a folder of files, with the declared schema."""
     return spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}.parquet").select(table.columns)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a small file, which must not exist yet."""
+    filesystem, hadoop_path = resolve(spark, path)
+    with closing(filesystem.create(hadoop_path, False)) as stream:
+        stream.write(content)

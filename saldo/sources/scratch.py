@@ -6,8 +6,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +18,8 @@ from saldo.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may do without one."""
@@ -40,16 +43,37 @@ def new_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/saldo-{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def released_scratch() -> Iterator[None]:
+    """Remove the intermediate tables and trial warehouses made in the block when it is left.
+
+    Lazy results read them, so they must be written or collected inside the block.
+    """
+    with ExitStack() as releases:
+        releases.callback(_releases.reset, _releases.set(releases))
+        yield
+
+
+def on_release(remove: Callable[[], None]) -> None:
+    """Call `remove` at the end of the innermost `released_scratch` block, if there is one."""
+    if (releases := _releases.get()) is not None:
+        releases.callback(remove)
+
+
 class Scratch:
     """A new folder of intermediate tables."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_path(spark, "scratch")
+        on_release(self.remove)
+
+    def new_path(self) -> str:
+        return f"{self._folder}/{uuid.uuid4().hex}"
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and cut their lineage."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = self.new_path()
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 

@@ -11,9 +11,10 @@ import pytest
 from saldo import tables
 from saldo.feeds import loads
 from saldo.feeds.formats import ACCOUNT_FEED, BALANCE_FEED, CURRENCY_FEED, FEEDS, POSTING_FEED
+from saldo.session import settings
 from saldo.sources.csv import FileRefused
 from tests.books import jan, write_delivery
-from tests.support import assert_rows, data_files, settings
+from tests.support import assert_rows, data_files
 
 POSTING_HEADER = "OPER_DATE;CREDIT_ACCOUNT_RK;DEBET_ACCOUNT_RK;CREDIT_AMOUNT;DEBET_AMOUNT\n"
 

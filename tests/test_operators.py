@@ -20,8 +20,9 @@ from saldo.operators.lookup import lookup_join, repeated_lookup
 from saldo.operators.rows import local_rows, repeat_rows
 from saldo.operators.running import BLOCK, Running, in_ordered_blocks, running_sums
 from saldo.operators.upsert import upsert
+from saldo.session import settings
 from tests.books import JANUARY, account, jan
-from tests.support import assert_rows, bag, plan_of, settings
+from tests.support import assert_rows, bag, plan_of
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

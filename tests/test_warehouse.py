@@ -13,10 +13,11 @@ from saldo import Warehouse, tables
 from saldo.marts import setup
 from saldo.operators.constraints import ConstraintError
 from saldo.operators.rows import local_rows
+from saldo.session import settings
 from saldo.sources.scratch import shared_folder, temporary_scratch
 from tests.books import account, jan, posting
 from tests.odd_books import write_extracts
-from tests.support import assert_rows, data_files, settings
+from tests.support import assert_rows, data_files
 
 TABLE = tables.POSTINGS
 
