@@ -84,11 +84,16 @@ def exact_product(amount: ColumnOrName, rate: ColumnOrName) -> Column:
     """Money times a rate, with all sixteen decimals.
 
     Spark would cut the plain product of two money values to seven decimals to stay within 38
-    digits. The whole and the fractional part of the rate are each narrow enough to lose nothing.
+    digits. The whole and the fractional part of a factor below 1e14 are each narrow enough to lose
+    nothing, and if neither factor is that small, the product is no money value either.
     """
+
+    def product(wide: Column, narrow: Column) -> Column:
+        whole = narrow.cast("bigint").cast("decimal(14,0)")
+        return to_money(wide * whole) + wide * (narrow - whole).cast("decimal(8,8)")
+
     amount, rate = as_column(amount), as_column(rate)
-    whole = rate.cast("bigint").cast("decimal(14,0)")
-    return to_money(amount * whole) + amount * (rate - whole).cast("decimal(8,8)")
+    return F.when(F.abs(rate) < 10**14, product(amount, rate)).otherwise(product(rate, amount))
 
 
 def in_rubles(amount: ColumnOrName, rate: ColumnOrName = "rate") -> Column:

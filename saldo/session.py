@@ -49,3 +49,9 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def require_ansi(spark: SparkSession) -> None:
+    """Refuse a session in which an overflowing amount would become null and then count as 0."""
+    if spark.conf.get("spark.sql.ansi.enabled").lower() != "true":
+        raise RuntimeError("the ledger needs spark.sql.ansi.enabled=true to detect overflowing amounts")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import closing
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo.schema import Table
+from saldo.session import require_ansi
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -28,6 +30,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(hadoop_path).toString()
 
 
+def changed_since(spark: SparkSession, path: str, moment: datetime) -> bool:
+    """Whether something is at the path that was modified after a moment in UTC."""
+    filesystem, hadoop_path = resolve(spark, path)
+    milliseconds = 1000 * moment.replace(tzinfo=UTC).timestamp()
+    return exists(spark, path) and filesystem.getFileStatus(hadoop_path).getModificationTime() > milliseconds
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     filesystem, hadoop_path = resolve(spark, path)
     filesystem.mkdirs(hadoop_path)
@@ -52,6 +61,7 @@ def is_hidden(name: str) -> bool:
 
 def read_extract(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read `<folder>/<table>.parquet`, a file or a folder of files, with the declared schema."""
+    require_ansi(spark)
     return spark.read.schema(table.ddl).parquet(f"{folder}/{table.name}.parquet").select(table.columns)
 
 

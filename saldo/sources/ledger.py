@@ -14,6 +14,7 @@ from saldo.functions.money import to_money
 from saldo.operators.history import History
 from saldo.period import Period
 from saldo.schema import Table
+from saldo.session import require_ansi
 from saldo.sources.files import read_extract
 from saldo.sources.warehouse import Warehouse
 
@@ -27,7 +28,12 @@ class Ledger:
     """
 
     def __init__(self, read: Callable[[Table], DataFrame]):
-        self.read = read
+        self._read = read
+
+    def read(self, table: Table) -> DataFrame:
+        rows = self._read(table)
+        require_ansi(rows.sparkSession)
+        return rows
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, folder: str) -> Ledger:
