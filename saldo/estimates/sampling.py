@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saldo.functions.money import in_rubles, to_money
 from saldo.operators.rows import repeat_rows
-from saldo.plans.legs import DEBIT, legs_in_rubles
+from saldo.plans.rates import with_rate
 from saldo.sources.ledger import Ledger
 
 
@@ -16,26 +18,27 @@ def audit_sample(ledger: Ledger, seed: int, certain_from_rub: int = 1_000_000) -
     A leg of `certain_from_rub` or more is always drawn. `weight` is the inverse of the chance, so
     weighted sums over the sample estimate sums over all legs without bias.
 
-    The draw hashes the seed, the leg and its number among equal legs. Unlike a random column, it
-    gives the same sample however the input is partitioned and however often a task is retried.
+    The draw hashes the seed, the posting and its place in its file. Unlike a random column, it gives
+    the same sample however the input is partitioned and however often a task is retried.
     """
-    legs = legs_in_rubles(ledger, sides=[DEBIT]).selectExpr(
-        "oper_date",
-        "account_rk AS debet_account_rk",
-        "other_account_rk AS credit_account_rk",
-        "amount_rub",
-    )
+    postings, lookup = _told_apart(ledger.postings), {"prefix": "debet_", "period": ledger.posting_period}
+    counted = ledger.accounts.attach(postings, "oper_date", ["currency_rk"], how="inner", **lookup)
+    amount_rub = in_rubles(to_money("debet_amount"), "debet_rate")
     size = F.abs("amount_rub").cast("double") / certain_from_rub
     chance = F.when(size > 1, 1.0).otherwise(size)
-
-    def is_drawn(copy_no: Column) -> Column:
-        bits = F.xxhash64(F.lit(seed), *legs.columns, copy_no.cast("bigint"))
-        return F.shiftrightunsigned(bits, 11) / 2**53 < chance
-
-    may_be_drawn = F.when(F.col("count") > 1, chance > 0).otherwise(is_drawn(F.lit(1)))
-    candidates = legs.groupBy(*legs.columns).count().where(may_be_drawn)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *postings.columns), 11) / 2**53
     return (
-        repeat_rows(candidates, "count")
-        .where(is_drawn(F.col("copy_no")))
-        .select(*legs.columns, (1 / chance).alias("weight"))
+        with_rate(counted, ledger.rates, "oper_date", **lookup)
+        .withColumn("amount_rub", amount_rub)
+        .where(draw < chance)
+        .select("oper_date", "debet_account_rk", "credit_account_rk", "amount_rub")
+        .withColumn("weight", 1 / chance)
     )
+
+
+def _told_apart(postings: DataFrame) -> DataFrame:
+    """Add a `place` that differs between equal postings. Only those not read from Parquet are grouped."""
+    try:
+        return postings.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    except AnalysisException:
+        return repeat_rows(postings.groupBy(*postings.columns).count(), "count", "place")

@@ -133,6 +133,8 @@ class History:
         """
         spans = self.timeline(columns, period)
         span_bound = self.span_bound
+        if period is not None and span_bound > broadcast_limit(facts.sparkSession):
+            span_bound = spans.count()
         in_force = F.col(day).between(F.col("valid_from"), F.col("valid_to"))
 
         slots = min(self.day_slots, broadcast_limit(facts.sparkSession) // max(span_bound, 1))
