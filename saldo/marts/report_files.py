@@ -21,14 +21,17 @@ def export_report(warehouse: Warehouse, folder: str, table: Table = tables.FORM1
     )
 
 
-def import_report(warehouse: Warehouse, path: str, table: Table = tables.FORM101) -> int:
+def import_report(
+    warehouse: Warehouse, path: str, table: Table = tables.FORM101, multiline: bool = False
+) -> int:
     """Replace a report table with a file's rows and return their number, or raise `FileRefused`.
 
-    An empty field is null, while a measure that the header omits is 0.
+    An empty field is null, while a measure that the header omits is 0. To restore an export whose
+    text may hold line breaks, pass `multiline`.
     """
 
     def replace() -> int:
-        layout = CsvFormat(table, separator=",", short_lines=False)
+        layout = CsvFormat(table, separator=",", short_lines=False, multiline=multiline)
         with accepted_file(warehouse.spark, path, layout) as file:
             warehouse.overwrite(table, file.as_rows_of(table))
             return file.line_count

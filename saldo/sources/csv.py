@@ -2,7 +2,7 @@
 
 Spark's CSV reader repairs broken quoting and replaces unreadable bytes without a trace. A ledger
 must refuse such a file and say which line is at fault, so lines are read as they are and checked
-by column expressions. A record never spans lines, which keeps large files splittable.
+by column expressions. A feed's records never span lines, which keeps large files splittable.
 """
 
 from __future__ import annotations
@@ -41,6 +41,7 @@ class CsvFormat:
 
     `clipped` columns are cut to their length instead of being refused, and are never null.
     With `short_lines`, fields missing at the end of a line are null; otherwise the line is bad.
+    With `multiline`, a quoted field may hold line breaks, and a task reads a whole part at once.
     """
 
     table: Table
@@ -49,6 +50,7 @@ class CsvFormat:
     date_layout: str = text.ISO_DATE
     clipped: tuple[str, ...] = ()
     short_lines: bool = True
+    multiline: bool = False
 
     @built_once
     def bind_header(self, column: str) -> Column:
@@ -209,7 +211,7 @@ def accepted_file(spark: SparkSession, path: str, layout: CsvFormat) -> Iterator
     """
     if not files.exists(spark, path):
         raise FileRefused(path, "there is no such file")
-    lines = _read_lines(spark, path)
+    lines = _read_lines(spark, path, layout.multiline)
     first = lines.where("_split = 0").select("line", layout.bind_header("line").alias("header")).first()
     if first is None or first.header.fault:
         raise FileRefused(path, first.header.fault if first else "there is no header")
@@ -234,22 +236,28 @@ def accepted_file(spark: SparkSession, path: str, layout: CsvFormat) -> Iterator
         )
         if found["bad"]:
             raise FileRefused(path, f"{found['bad']} bad lines: {', '.join(sorted(found['faults']))}")
-        if found["headers"] != len(lines.inputFiles()):
+        parts = len(lines.inputFiles())
+        tops = staged.groupBy("_part").agg(F.min_by(is_header, F.struct(*FILE_ORDER)).alias("is_headed"))
+        if found["headers"] != parts or (parts > 1 and tops.where("is_headed").count() != parts):
             raise FileRefused(path, "the header must stand once at the top of each part")
         named = [name for name, place in zip(layout.table.columns, places) if place >= 0]
         rows = staged.where(~is_header).selectExpr(*named, *FILE_ORDER)
         yield AcceptedFile(rows, named, found["records"], found["partitions"])
 
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+def _read_lines(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    lines = spark.read.text(path, wholetext=multiline, lineSep="\n").select(
+        "value", "_metadata.file_name", "_metadata.file_block_start"
+    )
+    if multiline:
+        # A part with unreadable bytes stays in one piece, since matching would replace them.
+        records = F.regexp_extract_all("value", F.lit(r'(?:[^"\n]++|"[^"]*+"?+)++'), 0)
+        readable = F.when(F.is_valid_utf8("value"), records).otherwise(F.array("value"))
+        lines = lines.withColumn("value", F.explode(readable))
     raw = F.col("value").cast("binary")
     line = F.when(F.endswith(raw, F.lit(b"\r")), F.substring(raw, 1, F.length(raw) - 1))
-    order = (
-        F.col("_metadata.file_name"),
-        F.col("_metadata.file_block_start"),
-        F.monotonically_increasing_id(),
-    )
-    return spark.read.text(path, lineSep="\n").select(
+    order = (F.col("file_name"), F.col("file_block_start"), F.monotonically_increasing_id())
+    return lines.select(
         line.otherwise(raw).alias("line"), *(c.alias(name) for c, name in zip(order, FILE_ORDER))
     )
 
