@@ -13,6 +13,7 @@ from saldo import tables
 from saldo.catalog import ready_made_queries
 from saldo.feeds import loads
 from saldo.feeds.formats import FEEDS
+from saldo.functions.text import UTF_8
 from saldo.marts import closing, fill, report_files, setup
 from saldo.operators.constraints import ConstraintError
 from saldo.period import Period
@@ -20,6 +21,7 @@ from saldo.schema import Table
 from saldo.session import build_session
 from saldo.sources.csv import FileRefused
 from saldo.sources.ledger import Ledger
+from saldo.sources.scratch import released_scratch
 from saldo.sources.warehouse import Warehouse
 from saldo.streaming.batches import drain, watch_folder
 from saldo.streaming.marts import balance_mart_job, ledger_turnover_job, turnover_mart_job
@@ -27,6 +29,7 @@ from saldo.streaming.marts import balance_mart_job, ledger_turnover_job, turnove
 logger = logging.getLogger("saldo")
 
 FEEDS_BY_NAME = {feed.table.name: feed for feed in FEEDS}
+ENCODINGS = (UTF_8, "cp1251", "cp1252", "cp866", "koi8-r", "latin-1")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -39,8 +42,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     exit_code = 0
     try:
-        options.run(options)
-    except* (FileRefused, ConstraintError, FileExistsError) as refused:
+        with released_scratch():
+            options.run(options)
+    except* (FileRefused, ConstraintError, fill.NotComputed, FileExistsError) as refused:
         for refusal in refused.exceptions:
             logger.error("%s", refusal)
         exit_code = 1
@@ -65,7 +69,9 @@ def _load(options: argparse.Namespace) -> None:
 
 def _load_feed(options: argparse.Namespace) -> None:
     """load one file"""
-    lines = loads.load_feed(_warehouse(options), FEEDS_BY_NAME[options.feed], options.file)
+    feed = FEEDS_BY_NAME[options.feed]
+    layout = replace(feed, encoding=options.encoding or feed.encoding)
+    lines = loads.load_feed(_warehouse(options), layout, options.file)
     logger.info("loaded %d lines", lines)
 
 
@@ -92,18 +98,28 @@ def _form101(options: argparse.Namespace) -> None:
 
 def _close(options: argparse.Namespace) -> None:
     """fill all three marts for a month"""
-    closing.close_month(*_books(options), options.month)
+    closing.close_month(*_books(options), options.month, first=options.first_month)
 
 
 def _close_from_feeds(options: argparse.Namespace) -> None:
     """load every acceptable file of the deliveries, close a month and export Form 101"""
     refusals = closing.close_month_from_feeds(
-        _warehouse(options), options.deliveries, options.month, options.to
+        _warehouse(options), options.deliveries, options.month, options.to, first=options.first_month
     )
     if refusals:
         raise ExceptionGroup("the month was closed without some files", refusals)
 
 
+def _restate(options: argparse.Namespace) -> None:
+    """reopen a closed month with corrected deliveries and list the figures to refile"""
+    figures, refusals = closing.restate_from_feeds(
+        _warehouse(options), options.deliveries, options.month, first=options.first_month
+    )
+    figures.write.parquet(options.to)
+    if refusals:
+        raise ExceptionGroup("some files or reports were left out of the restatement", refusals)
+
+
 def _export(options: argparse.Namespace) -> None:
     """export a Form 101 table as CSV"""
     rows = report_files.export_report(_warehouse(options), options.folder, options.table)
@@ -121,7 +137,7 @@ def _stream(options: argparse.Namespace) -> None:
     ledger, warehouse = _books(options)
     postings = watch_folder(warehouse.spark, options.inbox, tables.POSTINGS)
     if options.balances:
-        job = balance_mart_job(postings, ledger, warehouse, options.balances)
+        job = balance_mart_job(postings, ledger, warehouse, options.balances, first=options.first_month)
     elif options.by_ledger_account:
         job = ledger_turnover_job(postings, ledger, warehouse)
     else:
@@ -198,6 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     load_feed = job("load-feed", _load_feed)
     load_feed.add_argument("feed", choices=FEEDS_BY_NAME)
     load_feed.add_argument("file")
+    load_feed.add_argument("--encoding", choices=ENCODINGS, help="if it is not the feed's usual one")
 
     job("opening", _opening).add_argument("day", type=day)
     turnovers, balances = job("turnovers", _turnovers), job("balances", _balances)
@@ -208,10 +225,12 @@ def _parser() -> argparse.ArgumentParser:
     job("form101", _form101).add_argument("report_dates", type=day, nargs="+")
 
     close, from_feeds = job("close", _close), job("close-from-feeds", _close_from_feeds)
-    for closer in (close, from_feeds):
+    restate = job("restate", _restate)
+    for closer in (close, from_feeds, restate):
         closer.add_argument("month", type=_month, help="as yyyy-mm")
-    from_feeds.add_argument("deliveries", nargs="+", help="delivery folders, oldest first")
-    from_feeds.add_argument("--to", required=True, help="the folder to export to")
+    for loader in (from_feeds, restate):
+        loader.add_argument("deliveries", nargs="+", help="delivery folders, oldest first")
+        loader.add_argument("--to", required=True, help="the folder to export to")
 
     exporter, importer = job("export", _export), job("import", _import)
     exporter.add_argument("folder")
@@ -226,6 +245,9 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--balances", type=_month, metavar="MONTH", help="keep a month's balances too")
     target.add_argument("--by-ledger-account", action="store_true", help="keep monthly totals instead")
 
+    for opener in (close, from_feeds, restate, stream):
+        opener.add_argument("--first-month", action="store_true", help="open with the reported balances")
+
     query = command("query", _query)
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("extracts")

@@ -87,26 +87,33 @@ def unposted_changes(ledger: Ledger, period: Period) -> DataFrame:
     """The balances that leave their line of the report overnight, with no posting to show for it.
 
     `on_date` is the first day without the balance. It is 'dropped' if the account is closed or has
-    an unknown side on that day, and 'reclassified' if it stands under another line.
+    an unknown side on that day, and 'reclassified' if it stands under another line. An opening balance
+    of an account that was not open on the eve had no line; if it is lost, the cause is 'not_open'.
     """
     in_order = Window.partitionBy("account_rk").orderBy("from_date")
     line = F.struct("ledger_account", "char_type")
     carries_on = F.lead("from_date").over(in_order) == F.date_add("to_date", 1)
     next_line = F.when(carries_on, F.lead(F.when(is_known_side("char_type"), line)).over(in_order))
-    change = F.when(F.isnull("next_line"), "dropped").when(
-        F.isnotnull("char_type") & (F.col("next_line") != line), "reclassified"
+    lines_of_eve = ledger.accounts.in_force_on(period.eve).select("account_rk", line.alias("line_of_eve"))
+    own_line = F.when(F.col("to_date") == period.eve, F.col("line_of_eve")).otherwise(line)
+    change = F.when(F.isnull("next_line"), F.nvl2("line", F.lit("dropped"), F.lit("not_open"))).when(
+        F.col("next_line") != F.col("line"), "reclassified"
     )
     return (
         balance_runs(ledger, period, ["ledger_account"])
         .withColumn("next_line", next_line)
         .where((F.col("to_date") < period.last) & (F.col("balance_out_rub") != 0))
+        .join(lines_of_eve, "account_rk", "left")
+        .withColumn("line", own_line)
         .select(
             F.date_add("to_date", 1).alias("on_date"),
             "account_rk",
             change.alias("change"),
             "balance_out_rub",
-            F.col("ledger_account").alias("old_ledger_account"),
+            F.col("line.ledger_account").alias("old_ledger_account"),
             F.col("next_line.ledger_account").alias("new_ledger_account"),
+            F.col("line.char_type").alias("old_side"),
+            F.col("next_line.char_type").alias("new_side"),
         )
         .where(F.isnotnull("change"))
     )
@@ -114,7 +121,7 @@ def unposted_changes(ledger: Ledger, period: Period) -> DataFrame:
 
 def continuity_breaks(ledger: Ledger, months: Period) -> DataFrame:
     """The lines of Form 101 that open a month with another total than closed the month before."""
-    periods = sorted({Period.of_month(day) for day in months.days})
+    periods = months.months
     # Each line is evidence on two month starts: its own, and the one that follows it.
     month_starts = """stack(2, from_date, NULL, balance_in_total, to_date + 1, balance_out_total, NULL)
         AS (month, closed_with, opened_with)"""

@@ -72,7 +72,7 @@ def unposted_balance_changes(spark: SparkSession, folder: str, period: Period =
     return balances.unposted_changes(Ledger.from_extracts(spark, folder), period)
 
 
-def accounting_equation(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
+def accounting_equation(spark: SparkSession, folder: str, period: Period = QUARTER) -> DataFrame:
     """Assets against liabilities for each day, to see on which day the books drift apart."""
     return balances.accounting_equation(Ledger.from_extracts(spark, folder), period)
 

@@ -18,6 +18,7 @@ from saldo.concurrency import side_by_side
 from saldo.feeds.formats import FEEDS, POSTING_FEED, feed_path
 from saldo.operators.rows import latest_per_key, local_rows
 from saldo.schema import Field, Partition, Table
+from saldo.sources import files
 from saldo.sources.csv import FILE_ORDER, CsvFormat, FileRefused, accepted_file
 from saldo.sources.logs import LOAD_FAILED, LOAD_STARTED, LOAD_SUCCEEDED, LoadLog, next_log_id
 from saldo.sources.warehouse import Warehouse
@@ -45,6 +46,11 @@ def task_name(table: Table) -> str:
     return f"load_{str(table).upper()}"
 
 
+def delivery_log(warehouse: Warehouse, folder: str) -> LoadLog:
+    """The entries of one delivery, which carry its folder in their job name."""
+    return LoadLog(warehouse, f"{LOAD_JOB} {files.qualified(warehouse.spark, folder)}")
+
+
 def load_feed(warehouse: Warehouse, feed: CsvFormat, path: str, log: LoadLog | None = None) -> int:
     """Load one file and return its number of lines, or raise `FileRefused`.
 
@@ -57,7 +63,7 @@ def load_feed(warehouse: Warehouse, feed: CsvFormat, path: str, log: LoadLog | N
         with accepted_file(warehouse.spark, path, feed) as file:
             if table.key:
                 winners = latest_per_key(file.rows, table.key, FILE_ORDER)
-                warehouse.upsert(table, winners.drop(*FILE_ORDER), file.partitions)
+                warehouse.upsert(table, winners.drop(*FILE_ORDER), file.partitions, file.line_count)
             else:
                 warehouse.overwrite(table, file.as_rows_of(table))
             return file.line_count
@@ -100,6 +106,7 @@ def load_delivery(
     feeds: Sequence[CsvFormat] = FEEDS,
 ) -> DeliveryOutcome:
     """Load the `<table>.csv` files of a folder in order; a refused or missing one ends the run."""
+    log = log or delivery_log(warehouse, folder)
     for done, feed in enumerate(feeds):
         try:
             load_feed(warehouse, feed, feed_path(folder, feed), log)
@@ -108,25 +115,24 @@ def load_delivery(
     return DeliveryOutcome(tuple(feeds))
 
 
-def resume_delivery(warehouse: Warehouse, folder: str, log: LoadLog | None = None) -> DeliveryOutcome:
-    """Finish the job's last run, going only by the stored log, without reloading finished feeds."""
-    log = log or LoadLog(warehouse, LOAD_JOB)
-    return load_delivery(warehouse, folder, log, unfinished_feeds(log))
+def resume_delivery(warehouse: Warehouse, folder: str) -> DeliveryOutcome:
+    """Finish a delivery's last run, going by its own log entries, without reloading finished feeds."""
+    return load_delivery(warehouse, folder, feeds=unfinished_feeds(warehouse, folder))
 
 
-def unfinished_feeds(log: LoadLog) -> Sequence[CsvFormat]:
-    """The feeds that the job's last run did not finish.
+def unfinished_feeds(warehouse: Warehouse, folder: str) -> Sequence[CsvFormat]:
+    """The feeds that a delivery's last run did not finish.
 
-    A success counts only if it was logged after that of the feed before. An older one belongs to
-    an earlier run, which got further.
+    A success counts only if it was logged after that of the feed before; an older one belongs to an
+    earlier run, which got further. Nor does it count for a file that has been delivered anew since.
     """
-    tasks = [task_name(feed.table) for feed in FEEDS]
-    entries = log.entries().where(F.col("task_id").isin(tasks))
+    entries = delivery_log(warehouse, folder).entries()
     last_entry = {row.task_id: row for row in latest_per_key(entries, ["task_id"], ["log_id"]).collect()}
     previous_id = float("-inf")
-    for done, task in enumerate(tasks):
-        entry = last_entry.get(task)
-        if entry is None or entry.status != LOAD_SUCCEEDED or entry.log_id < previous_id:
+    for done, feed in enumerate(FEEDS):
+        entry = last_entry.get(task_name(feed.table))
+        succeeded = entry is not None and entry.status == LOAD_SUCCEEDED and entry.log_id > previous_id
+        if not succeeded or files.changed_since(warehouse.spark, feed_path(folder, feed), entry.start_time):
             return FEEDS[done:]
         previous_id = entry.log_id
     return ()
@@ -171,8 +177,8 @@ def load_deliveries(warehouse: Warehouse, folders: Mapping[int, str]) -> DataFra
     )
 
 
-def load_progress(warehouse: Warehouse, log: LoadLog | None = None) -> DataFrame:
-    """Per feed: the job's logged starts, successes and failures, and its table's row count."""
+def load_progress(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Per feed: a delivery's logged starts, successes and failures, and its table's row count."""
     sizes = local_rows(
         warehouse.spark,
         [(table.name, task_name(table), size) for table, size in table_sizes(warehouse).items()],
@@ -180,7 +186,7 @@ def load_progress(warehouse: Warehouse, log: LoadLog | None = None) -> DataFrame
     )
     tallies = {"starts": LOAD_STARTED, "successes": LOAD_SUCCEEDED, "failures": LOAD_FAILED}
     logged = (
-        (log or LoadLog(warehouse, LOAD_JOB))
+        delivery_log(warehouse, folder)
         .entries()
         .groupBy("task_id")
         .agg(*(F.count_if(F.col("status") == word).alias(name) for name, word in tallies.items()))

@@ -11,13 +11,16 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saldo import tables
 from saldo.functions.accounts import ASSET, signed_movement
 from saldo.functions.dates import day_count
 from saldo.functions.money import or_zero
 from saldo.operators.rows import local_rows
 from saldo.period import Period
 from saldo.plans.balances import covers
+from saldo.sources.ledger import Ledger
 from saldo.sources.scratch import temporary_scratch
+from saldo.sources.warehouse import Warehouse
 
 FEATURES = (
     "size",
@@ -35,6 +38,16 @@ FEATURES = (
 )
 
 
+def stored_days(ledger: Ledger, warehouse: Warehouse, period: Period) -> DataFrame:
+    """The stored balances of a period as runs of one day, each with its turnover and its side."""
+    marts = tables.BALANCES, tables.TURNOVERS
+    balances, turnovers = (warehouse.read(mart).where(period.contains("on_date")) for mart in marts)
+    days = balances.join(turnovers, list(tables.BALANCES.key), "left")
+    return ledger.accounts.attach(days, "on_date", ["char_type"], period=period, skewed=False).withColumns(
+        {"from_date": F.col("on_date"), "to_date": F.col("on_date")}
+    )
+
+
 def candidates(runs: DataFrame, month: Period) -> DataFrame:
     """The accounts at or above zero on the month's last day, from the balance mart's runs.
 

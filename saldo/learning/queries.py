@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldo.defaults import QUARTER
 from saldo.learning import forecast, overdrafts, segments, unusual
+from saldo.marts.fill import fill_account_marts
 from saldo.period import Period
-from saldo.plans.balances import unconverted_balance_runs
 from saldo.sources.ledger import Ledger
 from saldo.sources.scratch import materialize, new_path
 from saldo.sources.warehouse import Warehouse
@@ -29,7 +29,9 @@ def learn_overdraft_risk(spark: SparkSession, folder: str, quarter: Period = QUA
     """Train on the quarter's first month end, then score the second for overdrafts in the third."""
     first_month = Period.of_month(quarter.first)
     second_month = Period.of_month(first_month.day_after)
-    runs = materialize(unconverted_balance_runs(Ledger.from_extracts(spark, folder), quarter))
+    ledger, warehouse = Ledger.from_extracts(spark, folder), Warehouse.scratch(spark)
+    fill_account_marts(ledger, warehouse, quarter, first=True)
+    runs = overdrafts.stored_days(ledger, warehouse, quarter)
     model_path = new_path(spark, "overdraft-model")
     overdrafts.train(overdrafts.candidates(runs, first_month), model_path)
     return overdrafts.score(overdrafts.candidates(runs, second_month), model_path)

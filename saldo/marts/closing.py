@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -9,13 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo import tables
+from saldo.feeds.formats import FEEDS
 from saldo.feeds.loads import load_accepted
-from saldo.marts.fill import fill_account_marts, fill_balances, fill_form101
+from saldo.functions.money import WIDE_MONEY, or_zero
+from saldo.marts.fill import (
+    fill_account_marts,
+    fill_balances,
+    fill_form101,
+    fill_opening_balances,
+    fill_turnovers,
+    require_days,
+)
 from saldo.marts.report_files import export_report
 from saldo.marts.setup import create_tables
+from saldo.operators.constraints import ConstraintError
 from saldo.operators.rows import local_rows, union_all
 from saldo.period import ONE_DAY, Period
-from saldo.sources.csv import FileRefused
+from saldo.sources.csv import CsvFormat, FileRefused
 from saldo.sources.ledger import Ledger
 from saldo.sources.logs import (
     BALANCE_PROCESS,
@@ -25,31 +36,106 @@ from saldo.sources.logs import (
     TURNOVER_PROCESS,
     logged_day,
 )
+from saldo.sources.scratch import materialize
 from saldo.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
-def close_month(ledger: Ledger, warehouse: Warehouse, month: Period) -> None:
-    """Fill all three marts for a month, carrying on from the month before if that was closed."""
+def close_month(ledger: Ledger, warehouse: Warehouse, month: Period, *, first: bool = False) -> None:
+    """Fill all three marts for a month, carrying on from the stored balances of the month before.
+
+    If those were never computed, it raises `NotComputed` and changes nothing. The `first` month of
+    the books opens with the reported balances instead.
+    """
     if Period.reported_on(month.day_after) != month:
         raise ValueError(f"{month.first} to {month.last} is not a reporting month")
-    fill_account_marts(ledger, warehouse, month)
+    fill_account_marts(ledger, warehouse, month, first=first)
     fill_form101(ledger, warehouse, [month.day_after])
 
 
+def close_months(
+    ledger: Ledger, warehouse: Warehouse, months: Sequence[Period], *, first: bool = False
+) -> None:
+    """Close the months in turn. A refused report is logged, and its balances still carry forward."""
+    for number, month in enumerate(months):
+        try:
+            close_month(ledger, warehouse, month, first=first and number == 0)
+        except ConstraintError as refusal:
+            logger.warning("the report from %s is not stored: %s", month.first, refusal)
+
+
 def close_month_from_feeds(
     warehouse: Warehouse,
     delivery_folders: Sequence[str],
     month: Period,
     report_folder: str,
+    *,
+    first: bool = False,
 ) -> list[FileRefused]:
     """Load the deliveries, close the month and export Form 101. Returns the refused files."""
     create_tables(warehouse)
     refusals = load_accepted(warehouse, delivery_folders)
-    close_month(Ledger.from_warehouse(warehouse), warehouse, month)
+    close_month(Ledger.from_warehouse(warehouse), warehouse, month, first=first)
     export_report(warehouse, report_folder)
     return refusals
 
 
+def restate_from_feeds(
+    warehouse: Warehouse,
+    delivery_folders: Sequence[str],
+    month: Period,
+    *,
+    first: bool = False,
+    feeds: Sequence[CsvFormat] = FEEDS,
+) -> tuple[DataFrame, list[FileRefused | ConstraintError]]:
+    """Reopen a closed month with corrected deliveries and carry the change through all later ones.
+
+    Later turnovers stay, since a posting refresh may have dropped their postings. Returns the
+    `figures_to_refile`, and the refused files and reports, whose old rows stay too.
+    """
+    require_days(warehouse, tables.BALANCES, [month.eve, *month.days])
+    closed = [month]
+    while warehouse.has_partition(tables.BALANCES, (Period.of_month(closed[-1].day_after).last,)):
+        closed.append(Period.of_month(closed[-1].day_after))
+    last_day = closed[-1].last
+    while warehouse.has_partition(tables.BALANCES, (last_day + ONE_DAY,)):
+        last_day += ONE_DAY
+
+    filed = materialize(warehouse.read(tables.FORM101))
+    refusals: list[FileRefused | ConstraintError] = [*load_accepted(warehouse, delivery_folders, feeds)]
+    ledger = Ledger.from_warehouse(warehouse)
+    if first:
+        fill_opening_balances(ledger, warehouse, month.eve)
+    fill_turnovers(ledger, warehouse, month.days)
+    fill_balances(ledger, warehouse, Period(month.first, last_day))
+    for each in closed:
+        try:
+            fill_form101(ledger, warehouse, [each.day_after])
+        except ConstraintError as refusal:
+            refusals.append(refusal)
+    return figures_to_refile(filed, warehouse.read(tables.FORM101)), refusals
+
+
+def figures_to_refile(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each measure of Form 101 whose value or chapter differs; both are null where a line is missing."""
+    line = ["from_date", "to_date", "ledger_account", "characteristic"]
+
+    def figures(report: DataFrame, side: str) -> DataFrame:
+        measures = report.unpivot([*line, "chapter"], tables.FORM101_MEASURES, "measure", f"{side}_value")
+        figure = F.struct(*line, "measure").alias("figure")
+        return measures.select(figure, F.col("chapter").alias(f"{side}_chapter"), f"{side}_value")
+
+    return (
+        figures(old, "old")
+        .join(figures(new, "new"), "figure", "full")
+        .where("NOT (old_chapter <=> new_chapter AND old_value <=> new_value)")
+        .select("figure.*", "old_chapter", "new_chapter", "old_value", "new_value")
+        .withColumn("difference", (or_zero("new_value") - or_zero("old_value")).cast(WIDE_MONEY))
+        .drop("to_date")
+    )
+
+
 def close_status(warehouse: Warehouse, month: Period) -> DataFrame:
     """Per process and day of a close: its logged starts and ends, and the rows in its mart."""
     step = ["process_name", "on_date"]

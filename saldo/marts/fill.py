@@ -1,12 +1,12 @@
 """Filling the turnover, balance and report marts.
 
 Each job is one Spark plan over all its days and replaces exactly those days, so a rerun adds no
-rows. A later job reads what the earlier ones stored.
+rows. A later job reads what the earlier ones stored, and refuses to run on days they never computed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -18,7 +18,7 @@ from saldo import tables
 from saldo.concurrency import side_by_side
 from saldo.functions.columns import is_one_of
 from saldo.operators.constraints import enforce
-from saldo.period import ONE_DAY, Period
+from saldo.period import Period
 from saldo.plans import balances, form101, turnovers
 from saldo.schema import Field, Table, by_day
 from saldo.sources.ledger import Ledger
@@ -41,6 +41,17 @@ VERSION_OVERLAPS = Table(
 )
 
 
+class NotComputed(Exception):
+    """A job needs days of a mart that were never computed. It has stored and logged nothing."""
+
+
+def require_days(warehouse: Warehouse, mart: Table, days: Iterable[date]) -> None:
+    """Raise `NotComputed` unless the mart has all the days. A computed day may well be empty."""
+    missing = [day for day in days if not warehouse.has_partition(mart, (day,))]
+    if missing:
+        raise NotComputed(f"{mart} was never computed for {len(missing)} day(s), first {min(missing)}")
+
+
 def fill_opening_balances(ledger: Ledger, warehouse: Warehouse, day: date) -> None:
     """Start the balance mart with the balances that the source system reported for `day`."""
     warehouse.replace_days(tables.BALANCES, balances.opening_balances(ledger, day), [day])
@@ -67,13 +78,14 @@ def fill_balances(ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
     Later days are not touched; to correct them too, extend the period. Where an account has
     several valid versions the latest one applies, and the case is reported in VERSION_OVERLAPS.
     """
+    require_days(warehouse, tables.BALANCES, [period.eve])
+    require_days(warehouse, tables.TURNOVERS, period.days)
     with logged_step(warehouse, BALANCE_PROCESS, period.days):
-        steps = (replace_balances, _report_version_overlaps)
+        steps = (_replace_balances, _report_version_overlaps)
         side_by_side(warehouse.spark, [partial(step, ledger, warehouse, period) for step in steps])
 
 
-def replace_balances(ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
-    """The write of `fill_balances` on its own, for callers that repeat it too often to log it."""
+def _replace_balances(ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
     opening = warehouse.read(tables.BALANCES).where(F.col("on_date") == period.eve)
     moved = warehouse.read(tables.TURNOVERS).where(period.contains("on_date"))
     runs = balances.roll_forward(ledger.accounts, opening, moved, period)
@@ -93,6 +105,9 @@ def fill_form101(ledger: Ledger, warehouse: Warehouse, report_dates: Sequence[da
     not fit raises `ConstraintError`, and nothing is stored.
     """
     periods = [Period.reported_on(day) for day in report_dates]
+    for period in periods:
+        require_days(warehouse, tables.BALANCES, [period.eve, *period.days])
+        require_days(warehouse, tables.TURNOVERS, period.days)
     with (
         logged_step(warehouse, FORM101_PROCESS, report_dates),
         temporary_scratch(warehouse.spark) as scratch,
@@ -102,26 +117,17 @@ def fill_form101(ledger: Ledger, warehouse: Warehouse, report_dates: Sequence[da
         warehouse.replace_periods(tables.FORM101, rows, periods)
 
 
-def open_period(ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
-    """Give a period its opening balances.
+def fill_account_marts(ledger: Ledger, warehouse: Warehouse, period: Period, *, first: bool = False) -> None:
+    """Fill a period's turnovers and balances, carrying on from the stored balances of its eve.
 
-    If the mart has been rolled forward to the eve, they are there already. Otherwise the period is
-    the first, and opens with the reported balances.
+    Only the `first` period of the books opens with the reported balances instead.
     """
-    lead_up = (period.eve - ONE_DAY, period.eve)
-    if not all(warehouse.has_partition(tables.BALANCES, (day,)) for day in lead_up):
-        fill_opening_balances(ledger, warehouse, period.eve)
-
-
-def fill_account_marts(ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
-    """Open a period and fill its turnovers and balances."""
-    side_by_side(
-        warehouse.spark,
-        [
-            partial(open_period, ledger, warehouse, period),
-            partial(fill_turnovers, ledger, warehouse, period.days),
-        ],
-    )
+    steps = [partial(fill_turnovers, ledger, warehouse, period.days)]
+    if first:
+        steps.append(partial(fill_opening_balances, ledger, warehouse, period.eve))
+    else:
+        require_days(warehouse, tables.BALANCES, [period.eve])
+    side_by_side(warehouse.spark, steps)
     fill_balances(ledger, warehouse, period)
 
 

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from saldo import tables
 from saldo.concurrency import side_by_side
+from saldo.functions.dates import each_day
 from saldo.functions.money import WIDE_MONEY, or_zero
 from saldo.operators.constraints import enforce
 from saldo.operators.rows import union_all
 from saldo.period import Period
 from saldo.plans import legacy
+from saldo.plans.balances import daily_balances, roll_forward
 from saldo.plans.form101 import LINE, figure_totals
 from saldo.schema import Field
 from saldo.sources.ledger import Ledger
-from saldo.sources.logs import FORM101_PROCESS, TURNOVER_PROCESS, logged_step
+from saldo.sources.logs import BALANCE_PROCESS, FORM101_PROCESS, TURNOVER_PROCESS, logged_step
 from saldo.sources.scratch import temporary_scratch
 from saldo.sources.warehouse import Warehouse
 
@@ -61,6 +63,30 @@ def fill_legacy_turnovers(ledger: Ledger, warehouse: Warehouse, period: Period)
         )
 
 
+def fill_legacy_balances(ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
+    """Store the legacy opening and turnovers of a period, and roll its daily balances from them."""
+    warehouse.replace_days(LEGACY_BALANCES, legacy.reported_opening(ledger, period.eve), [period.eve])
+    fill_legacy_turnovers(ledger, warehouse, period)
+    with logged_step(warehouse, f"legacy_{BALANCE_PROCESS}", period.days):
+        opening = warehouse.read_partitions(LEGACY_BALANCES, [period.eve])
+        moved = warehouse.read_partitions(LEGACY_TURNOVERS, period.days)
+        runs = roll_forward(ledger.accounts, opening, moved, period)
+        warehouse.replace_days(LEGACY_BALANCES, daily_balances(runs, period), period.days)
+
+
+def with_key_clashes(balances: DataFrame, ledger: Ledger, period: Period) -> DataFrame:
+    """Add `key_clash`: several versions are valid, so the legacy job would break the mart's key."""
+    days = each_day(F.greatest("from_date", F.lit(period.first)), F.least("to_date", F.lit(period.last)))
+    clashes = (
+        ledger.accounts.faults()
+        .where(F.col("fault") == "overlap")
+        .where((F.col("from_date") <= period.last) & (F.col("to_date") >= period.first))
+        .select(days.alias("on_date"), "account_rk", F.lit(True).alias("key_clash"))
+        .distinct()
+    )
+    return balances.join(clashes, list(LEGACY_BALANCES.key), "left").fillna({"key_clash": False})
+
+
 def fill_legacy_form101(ledger: Ledger, warehouse: Warehouse, report_date: date) -> None:
     """Store the legacy Form 101 of a report date, computed from the detail tables."""
     period = Period.reported_on(report_date)

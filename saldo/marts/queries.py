@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo import tables
-from saldo.defaults import MONTH, REPORT_DATES
+from saldo.defaults import MONTH, QUARTER, REPORT_DATES
 from saldo.feeds.formats import ACCOUNT_FEED, POSTING_FEED, RATE_FEED
 from saldo.feeds.landing import Landing
 from saldo.marts import closing, corrections, fill, parity, report_files, setup
@@ -68,7 +68,7 @@ def account_balance_day(spark: SparkSession, folder: str, day: date = MONTH.firs
 def balance_backfill(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
     """The closing balance of every open account on every day of a period."""
     ledger, warehouse = _trial(spark, folder)
-    fill.fill_account_marts(ledger, warehouse, period)
+    fill.fill_account_marts(ledger, warehouse, period, first=True)
     return warehouse.read(tables.BALANCES).where(period.contains("on_date"))
 
 
@@ -83,7 +83,7 @@ def form101_several_periods(
     """Form 101 for several report dates from one set of marts. Their periods may overlap."""
     ledger, warehouse = _trial(spark, folder)
     periods = [Period.reported_on(day) for day in report_dates]
-    fill.fill_account_marts(ledger, warehouse, Period.covering(periods))
+    fill.fill_account_marts(ledger, warehouse, Period.covering(periods), first=True)
     try:
         fill.fill_form101(ledger, warehouse, report_dates)
     except ConstraintError as refusal:
@@ -97,13 +97,17 @@ def month_close(spark: SparkSession, folder: str, month: Period = MONTH) -> Data
     ledger, warehouse = _trial(spark, folder)
     setup.take_over(warehouse, folder, [tables.PROCESS_LOG])
     for _ in range(2):
-        try:
-            closing.close_month(ledger, warehouse, month)
-        except ConstraintError as refusal:
-            logger.warning("%s", refusal)
+        closing.close_months(ledger, warehouse, [month], first=True)
     return closing.close_status(warehouse, month)
 
 
+def month_close_carried_forward(spark: SparkSession, folder: str, period: Period = QUARTER) -> DataFrame:
+    """Close month after month on the stored marts, then the second again, which changes nothing."""
+    ledger, warehouse = _trial(spark, folder)
+    closing.close_months(ledger, warehouse, period.months + period.months[1:2], first=True)
+    return warehouse.read(tables.FORM101)
+
+
 def export_form101_csv(spark: SparkSession, folder: str, month: Period = MONTH) -> DataFrame:
     """Store and export a month's Form 101, and show the text that the recipient would get."""
     ledger, warehouse = _trial(spark, folder)
@@ -134,7 +138,7 @@ def late_posting_restatement(spark: SparkSession, folder: str, period: Period =
     """The daily balances that late, cancelled and corrected postings change, before and after."""
     old, new = _before_and_after(spark, folder, POSTING_FEED)
     warehouse = Warehouse.scratch(spark)
-    fill.fill_account_marts(old, warehouse, period)
+    fill.fill_account_marts(old, warehouse, period, first=True)
     return corrections.restate_balances(old, new, warehouse, period)
 
 
@@ -165,6 +169,13 @@ def turnover_as_written(spark: SparkSession, folder: str, period: Period = MONTH
     return warehouse.read(parity.LEGACY_TURNOVERS)
 
 
+def balance_as_written(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
+    """Daily balances by the legacy rules, to check a migration against the old mart day by day."""
+    ledger, warehouse = _trial(spark, folder)
+    parity.fill_legacy_balances(ledger, warehouse, period)
+    return parity.with_key_clashes(warehouse.read(parity.LEGACY_BALANCES), ledger, period)
+
+
 def form101_as_written(
     spark: SparkSession, folder: str, report_date: date = MONTH.day_after
 ) -> DataFrame:

@@ -42,14 +42,13 @@ def take_over(warehouse: Warehouse, folder: str, taken: Sequence[Table] = EXTRAC
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
-    """The ledger's tables as they are stored: layer, name, columns and row count."""
+    """The ledger's tables as the catalog shows them: layer, name, columns and row count."""
 
     def describe(table: Table) -> DataFrame:
-        stored = warehouse.read(table)
-        return stored.select(
+        return warehouse.read(table).select(
             F.lit(table.layer).alias("layer"),
             F.lit(table.name).alias("table_name"),
-            F.lit(",".join(stored.columns)).alias("column_names"),
+            F.lit(",".join(warehouse.spark.table(warehouse.name(table)).columns)).alias("column_names"),
             F.count("*").alias("row_count"),
         )
 

@@ -24,6 +24,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
+def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
+    return F.broadcast(rows) if row_count <= broadcast_limit(rows.sparkSession) else rows
+
+
 def find_hot_keys(facts: DataFrame, key: str) -> DataFrame | None:
     """The keys that would fill a quarter of a shuffle partition, and into how many parts to cut each.
 

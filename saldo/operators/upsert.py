@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from saldo.operators.lookup import broadcast_if_small, broadcast_limit
 from saldo.operators.rows import union_all
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], incoming_rows: int | None = None
+) -> DataFrame:
     """Insert new keys and overwrite known ones. `incoming` has one row per key.
 
     A column that `incoming` lacks keeps its stored value. One that it has is overwritten, even
-    with null.
+    with null. If `incoming_rows`, an upper bound, allows a broadcast of the keys, the stored rows of
+    all other keys are passed on without being shuffled.
     """
+    if incoming_rows is not None and incoming_rows <= broadcast_limit(stored.sparkSession):
+        keys = F.broadcast(incoming.select(*key))
+        resent, others = (stored.join(keys, list(key), how) for how in ("semi", "anti"))
+        return others.unionByName(upsert(resent, incoming, key)).select(*stored.columns)
     sent = [name for name in incoming.columns if name not in key]
     changes = incoming.select(*key, F.struct(F.lit(True), *sent).alias("_new"))
     new = F.col("_new")
@@ -26,6 +34,15 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFr
     )
 
 
+def merge_keys(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`merge` the incoming rows with the stored rows of their keys, and pass all other rows on."""
+    keys = broadcast_if_small(incoming.select(*key), incoming.count())
+    resent, others = (stored.join(keys, list(key), how) for how in ("semi", "anti"))
+    return others.unionByName(merge(union_all([resent, incoming])))
+
+
 def successive_upserts(
     stored: DataFrame,
     incoming: DataFrame,

@@ -69,6 +69,11 @@ class Period:
     def days(self) -> list[date]:
         return [self.first + n * ONE_DAY for n in range((self.last - self.first).days + 1)]
 
+    @property
+    def months(self) -> list[Period]:
+        """The calendar months that the period touches."""
+        return sorted({Period.of_month(day) for day in self.days})
+
     def contains(self, column: str) -> Column:
         """A predicate on a date column that reaches the scan and prunes its partitions."""
         return F.col(column).between(literal(self.first), literal(self.last))

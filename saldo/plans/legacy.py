@@ -14,6 +14,7 @@ which gives the same sums without producing the rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,8 +22,7 @@ from pyspark.sql import functions as F
 
 from saldo import tables
 from saldo.functions.accounts import leading_character
-from saldo.functions.columns import any_of
-from saldo.functions.dates import each_day
+from saldo.functions.columns import any_of, literal
 from saldo.functions.money import (
     WHOLE_NUMBERS,
     WIDE_MONEY,
@@ -59,6 +59,11 @@ def opening_balances(ledger: Ledger, day: date) -> DataFrame:
     return _converted(stamped, ledger, day).withColumn("key_clash", key_clash)
 
 
+def reported_opening(ledger: Ledger, day: date) -> DataFrame:
+    """The `opening_balances` that really are of `day`, which never clash."""
+    return _converted(reported_on(ledger, day), ledger, day)
+
+
 def with_accounts_by_key(postings: DataFrame, accounts: History) -> DataFrame:
     """Look up both legs' accounts by key alone, ignoring validity.
 
@@ -89,13 +94,11 @@ def with_accounts_by_key(postings: DataFrame, accounts: History) -> DataFrame:
     )
 
 
-def one_rate_per_day(rates: History, period: Period) -> DataFrame:
-    """Per `on_date`, one of the valid rates: the latest-starting, then of the lowest currency."""
-    days = each_day(
-        F.greatest(rates.start, F.lit(period.first)), F.least(rates.end, F.lit(period.last))
-    )
-    candidates = rates.overlapping(period).select(
-        "*", days.alias("on_date"), F.bitwise_not("currency_rk").alias("_preference")
+def one_rate_per_day(rates: History, days: Sequence[date]) -> DataFrame:
+    """Per `on_date` among the days, one valid rate: the latest-starting, then of the lowest currency."""
+    valid_days = F.filter(F.array(*map(literal, days)).cast("array<date>"), lambda d: rates.overlaps(d, d))
+    candidates = rates.versions.select(
+        "*", F.explode(valid_days).alias("on_date"), F.bitwise_not("currency_rk").alias("_preference")
     )
     return latest_per_key(candidates, ["on_date"], [rates.start, "_preference"]).drop("_preference")
 
@@ -132,7 +135,7 @@ def turnovers(looked_up: DataFrame, rates: History, period: Period) -> DataFrame
         unconverted = F.col(f"{leg}amount") - converted
         return to_money(exact_product(converted, applied_rate()) + unconverted)
 
-    day_rates = one_rate_per_day(rates, period).select("on_date", "quoted_rate")
+    day_rates = one_rate_per_day(rates, period.days).select("on_date", "quoted_rate")
     return (
         lookup_join(sums, day_rates, "on_date", dimension_rows=len(period.days))
         .withColumns({f"{leg}amount_rub": ruble_sum(leg) for leg in LEG_PREFIXES})
@@ -145,7 +148,7 @@ def report(ledger: Ledger, period: Period) -> DataFrame:
     postings = ledger.postings.where(period.contains("oper_date"))
     looked_up = with_accounts_by_key(postings, ledger.accounts)
     legacy_turnovers = materialize(turnovers(looked_up, ledger.rates, period))
-    opening = _converted(reported_on(ledger, period.eve), ledger, period.eve)
+    opening = reported_opening(ledger, period.eve)
     closing = (
         roll_forward(ledger.accounts, opening, legacy_turnovers, period)
         .where(covers(period.last))
@@ -175,22 +178,20 @@ def report(ledger: Ledger, period: Period) -> DataFrame:
 
     digit = leading_character("ledger_account").alias("digit")
     chart_rows = ledger.chart.versions.groupBy(digit, "chapter").count()
-    # These two widths are the largest whose product keeps all eight decimals.
-    chart_repeats = F.coalesce("count", F.lit(1)).cast("decimal(6,0)")
+    chart_repeats = F.coalesce("count", F.lit(1))
+
+    def repeated(name: str) -> Column:
+        # Only a sum keeps all 38 digits, so the whole part and the fraction multiply in a row each.
+        whole = F.when(F.col(name) < 0, F.ceil(name)).otherwise(F.floor(name))
+        products = [(part * chart_repeats).cast(WIDE_MONEY) for part in (whole, F.col(name) % 1)]
+        return F.sum(F.array(*products)[F.col("part")]).alias(name)
+
     return (
-        lines.select("*", digit)
+        lines.select("*", digit, F.explode(F.lit([0, 1])).alias("part"))
         .join(chart_rows, "digit", "left")
-        .select(
-            F.lit(period.first).alias("from_date"),
-            F.lit(period.last).alias("to_date"),
-            "chapter",
-            "ledger_account",
-            "characteristic",
-            *(
-                (F.col(name).cast("decimal(31,8)") * chart_repeats).cast(WIDE_MONEY).alias(name)
-                for name in tables.FORM101_MEASURES
-            ),
-        )
+        .groupBy("chapter", "ledger_account", "characteristic")
+        .agg(*map(repeated, tables.FORM101_MEASURES))
+        .select(F.lit(period.first).alias("from_date"), F.lit(period.last).alias("to_date"), "*")
     )
 
 

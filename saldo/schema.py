@@ -30,7 +30,7 @@ class Table:
     """A table of a layer. Parquet enforces no constraint, so jobs check them before writing.
 
     In a `scattered` table, a task has only a few rows for each partition. They are regrouped before
-    they are written, to get few and large files. `sorted_by` lets a filter skip most of each file.
+    they are written, to get few and large files.
     """
 
     layer: str
@@ -39,7 +39,6 @@ class Table:
     key: tuple[str, ...] = ()
     partitions: tuple[Partition, ...] = ()
     scattered: bool = False
-    sorted_by: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not (self.layer.isidentifier() and self.name.isidentifier()):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import threading
 from collections.abc import Collection, Iterable
 from datetime import date
@@ -16,8 +17,9 @@ from saldo.operators.rows import distinct_values
 from saldo.operators.upsert import upsert
 from saldo.period import Period
 from saldo.schema import Table
+from saldo.session import require_ansi
 from saldo.sources import files
-from saldo.sources.scratch import new_path
+from saldo.sources.scratch import Scratch, on_release, temporary_scratch
 
 _ALL_PARTITIONS = "WITH (partitionOverwriteMode = 'static')"
 _TOUCHED_PARTITIONS = "WITH (partitionOverwriteMode = 'dynamic')"
@@ -33,10 +35,12 @@ class Warehouse:
 
     SQL sees them as `<prefix><layer>.<table>`. The default prefix is derived from the location,
     so that several warehouses can share a catalog; pass `prefix=""` for plain `ds`, `dm` and
-    `logs`. A table takes one writer at a time.
+    `logs`. For a partitioned table that name is a view, which shows the declared columns in their
+    order. A table takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, location: str, prefix: str | None = None):
+        require_ansi(spark)
         self.spark = spark
         self.location = files.qualified(spark, location)
         digest = hashlib.sha256(self.location.encode()).hexdigest()[:12]
@@ -47,11 +51,17 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the cluster's shared folder, for trial runs."""
-        return cls(spark, new_path(spark, "warehouse"))
+        warehouse = cls(spark, Scratch(spark).new_path())
+        on_release(warehouse._unregister)
+        return warehouse
 
     def name(self, table: Table) -> str:
         return f"{self.prefix}{table}"
 
+    def stored_name(self, table: Table) -> str:
+        """The name to insert into. Spark puts partition columns last there, hidden ones included."""
+        return self.name(table) + ("_stored" if table.partitions else "")
+
     def path(self, table: Table) -> str:
         return f"{self.location}/{table.layer}/{table.name}"
 
@@ -62,8 +72,8 @@ class Warehouse:
                 self._register(table)
                 self._entries_seen[table] = 0
         # Without a shared metastore, only the folder tells of partitions that another process added.
-        if table.partitions and self._folder_changed(table):
-            self.spark.catalog.recoverPartitions(self.name(table))
+        if self._folder_changed(table):
+            self.spark.catalog.recoverPartitions(self.stored_name(table))
 
     def was_written(self, table: Table) -> bool:
         """Whether a write to the table has ever completed, even one that left it empty."""
@@ -71,7 +81,8 @@ class Warehouse:
         return any(name == "_SUCCESS" or not files.is_hidden(name) for name in names)
 
     def has_partition(self, table: Table, values: tuple) -> bool:
-        return self._file_in(table, values) is not None
+        """Whether a partition was ever written or replaced, even with no rows."""
+        return files.exists(self.spark, self._folder_of(table, values))
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, with the columns in their declared order."""
@@ -87,8 +98,16 @@ class Warehouse:
         self._insert("INTO", table, self._arranged(table, rows))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Replace all rows. `rows` must not be read from the table itself."""
-        self._insert("OVERWRITE", table, self._arranged(table, rows), _ALL_PARTITIONS)
+        """Replace all rows. The old ones stay until all new ones have been computed and written."""
+        if table.partitions:
+            self.create(table)
+            listed = self.spark.sql(f"SHOW PARTITIONS {self.stored_name(table)}").collect()
+            self._swap(table, rows, [tuple(re.findall("=([^/]*)", folder)) for (folder,) in listed])
+            if not self.was_written(table):
+                files.write_bytes(self.spark, f"{self.path(table)}/_SUCCESS", b"")
+        else:
+            with temporary_scratch(self.spark) as scratch:
+                self._insert("OVERWRITE", table, scratch.keep(self._arranged(table, rows)), _ALL_PARTITIONS)
 
     def overwrite_touched(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions into which `rows` fall.
@@ -98,22 +117,22 @@ class Warehouse:
         """
         self._insert("OVERWRITE", table, self._arranged(table, rows), _TOUCHED_PARTITIONS)
 
-    def upsert(self, table: Table, incoming: DataFrame, touched: Collection | None = None) -> None:
+    def upsert(
+        self, table: Table, incoming: DataFrame, touched: Collection | None = None, at_most: int | None = None
+    ) -> None:
         """Insert or overwrite one row per key, rewriting only the partitions concerned.
 
-        A caller that already knows the `touched_partitions` saves a pass over the rows.
+        A caller that knows the `touched_partitions` and `at_most` how many rows come saves two passes.
         """
         stored = self.read_partitions(table, touched or touched_partitions(table, incoming))
-        self.overwrite_touched(table, upsert(stored, incoming, table.key))
+        self.overwrite_touched(table, upsert(stored, incoming, table.key, at_most or incoming.count()))
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[tuple]) -> None:
-        """Make `rows` the content of the given partitions; one that gets no row is cleared."""
-        old_files = {values: self._file_in(table, values) for values in partitions}
-        self.overwrite_touched(table, rows)
-        for values, old_file in old_files.items():
-            # Every write names its files anew, so an old one survives only where no row was written.
-            if old_file and files.exists(self.spark, old_file):
-                self._clear(table, values)
+        """Make `rows` the content of the given partitions. One that gets no row stays as an empty folder."""
+        self._swap(table, rows, partitions)
+        for values in partitions:
+            files.make_folder(self.spark, self._folder_of(table, values))
+        self._folder_changed(table)
 
     def replace_days(self, table: Table, rows: DataFrame, days: Iterable[date]) -> None:
         self.replace(table, rows, [(day,) for day in days])
@@ -140,12 +159,24 @@ class Warehouse:
         partition_names = ", ".join(partition.name for partition in table.partitions)
         partitioning = f"PARTITIONED BY ({partition_names})" if table.partitions else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({', '.join(columns)}) "
+            f"CREATE TABLE IF NOT EXISTS {self.stored_name(table)} ({', '.join(columns)}) "
             f"USING parquet {partitioning} LOCATION :folder",
             {"folder": self.path(table)},
         )
+        if table.partitions:
+            self.spark.sql(
+                f"CREATE VIEW IF NOT EXISTS {self.name(table)} "
+                f"AS SELECT {', '.join(table.columns)} FROM {self.stored_name(table)}"
+            )
+
+    def _unregister(self) -> None:
+        for layer in {table.layer for table in self._entries_seen}:
+            self.spark.sql(f"DROP DATABASE IF EXISTS {self.prefix}{layer} CASCADE")
 
     def _folder_changed(self, table: Table) -> bool:
+        """Whether partitions came or went since the last look. A log's many files are never listed."""
+        if not table.partitions:
+            return False
         before = self._entries_seen[table]
         self._entries_seen[table] = files.count_entries(self.spark, self.path(table))
         return self._entries_seen[table] != before
@@ -153,29 +184,38 @@ class Warehouse:
     def _scan(self, table: Table) -> DataFrame:
         self.create(table)
         # Another session, such as a stream's, may have written since the files were listed.
-        self.spark.catalog.refreshTable(self.name(table))
-        return self.spark.table(self.name(table))
+        self.spark.catalog.refreshTable(self.stored_name(table))
+        return self.spark.table(self.stored_name(table))
 
     @staticmethod
     def _arranged(table: Table, rows: DataFrame) -> DataFrame:
         hidden = [f"{p.expression} AS {p.name}" for p in table.partitions if p.expression]
         rows = rows.selectExpr(*table.columns, *hidden)
         names = [partition.name for partition in table.partitions]
-        if table.scattered:
-            # Unlike a repartition, this splits a partition that is too large for one task.
-            rows = rows.hint("rebalance", *names)
-        return rows.sortWithinPartitions(*names, *table.sorted_by) if table.sorted_by else rows
+        # Unlike a repartition, a rebalance splits a partition that is too large for one task.
+        return rows.hint("rebalance", *names) if table.scattered else rows
 
     def _insert(self, mode: str, table: Table, rows: DataFrame, scope: str = "") -> None:
         self.create(table)
-        statement = f"INSERT {mode} {self.name(table)} {scope} BY NAME SELECT * FROM {{rows}}"
-        rows.sparkSession.catalog.refreshTable(self.name(table))
+        statement = f"INSERT {mode} {self.stored_name(table)} {scope} BY NAME SELECT * FROM {{rows}}"
+        rows.sparkSession.catalog.refreshTable(self.stored_name(table))
         rows.sparkSession.sql(statement, rows=rows)
-        self._entries_seen[table] = files.count_entries(self.spark, self.path(table))
+        self._folder_changed(table)
+
+    def _folder_of(self, table: Table, values: tuple) -> str:
+        return "/".join([self.path(table), *(f"{p.name}={v}" for p, v in zip(table.partitions, values))])
+
+    def _swap(self, table: Table, rows: DataFrame, partitions: Collection[tuple]) -> None:
+        old_files = {values: self._file_in(table, values) for values in partitions}
+        self.overwrite_touched(table, rows)
+        for values, old_file in old_files.items():
+            # Every write names its files anew, so an old one survives only where no row was written.
+            if old_file and files.exists(self.spark, old_file):
+                self._clear(table, values)
 
     def _file_in(self, table: Table, values: tuple) -> str | None:
         """Any one data file of a partition."""
-        folder = "/".join([self.path(table), *(f"{p.name}={v}" for p, v in zip(table.partitions, values))])
+        folder = self._folder_of(table, values)
         names = files.names_at(self.spark, folder)
         return next((f"{folder}/{name}" for name in names if not files.is_hidden(name)), None)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from saldo import tables
-from saldo.operators.rows import union_all
+from saldo.operators.upsert import merge_keys
 from saldo.schema import Field, Partition, Table
 from saldo.sources.logs import LOAD_FAILED, LOAD_STARTED, LOAD_SUCCEEDED, RUN, run_seconds
 from saldo.sources.warehouse import Warehouse, touched_partitions
@@ -53,14 +53,15 @@ def load_alert_job(
     )
     state = F.when(F.isnull("end_time"), "unfinished").when(run_seconds() > slow_after_seconds, "slow")
 
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*RUN).agg(
+            F.min("end_time").alias("end_time"), F.bool_or("has_started").alias("has_started")
+        )
+
     def handle(batch: DataFrame, _batch_id: int) -> None:
         months = touched_partitions(KNOWN_LOADS, batch)
-        merged = (
-            union_all([warehouse.read_partitions(KNOWN_LOADS, months), batch])
-            .groupBy(*RUN)
-            .agg(F.min("end_time").alias("end_time"), F.bool_or("has_started").alias("has_started"))
-        )
-        warehouse.overwrite_touched(KNOWN_LOADS, merged)
+        known = warehouse.read_partitions(KNOWN_LOADS, months)
+        warehouse.overwrite_touched(KNOWN_LOADS, merge_keys(known, batch, RUN, merge))
         alerts = (
             warehouse.read_partitions(KNOWN_LOADS, months)
             .withColumn("state", state)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from saldo.schema import Field, Partition, Table
+from saldo.sources import files
+from saldo.sources.scratch import released_scratch
 from saldo.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -30,7 +33,46 @@ def for_each_batch(
 ) -> DataStreamWriter:
     """A job whose progress is saved beside the tables it writes, where a restart finds it."""
     checkpoint = f"{warehouse.location}/checkpoints/{job}"
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    if files.exists(warehouse.spark, warehouse.path(_journal(job, ()))):
+        if not files.exists(warehouse.spark, checkpoint):
+            raise RuntimeError(f"{job} has lost its checkpoint and would count its input a second time")
+
+    def handle_and_release(batch: DataFrame, batch_id: int) -> None:
+        with released_scratch():
+            handle(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(handle_and_release).option("checkpointLocation", checkpoint)
+
+
+class Changes(NamedTuple):
+    """The rows that a batch gave a table, their number, and the partitions that they may lie in."""
+
+    rows: DataFrame
+    count: int
+    partitions: Sequence
+
+
+def apply_once(
+    warehouse: Warehouse, job: str, batch_id: int, table: Table, rows: DataFrame, partitions: Sequence
+) -> Changes:
+    """Upsert rows that were computed from the table itself, so that a replayed batch adds nothing.
+
+    They first replace the job's journal, which holds one batch only. A batch that finds itself there
+    applies those rows again instead of computing new ones from a table it may already have changed.
+    """
+    journal = _journal(job, table.fields)
+    if warehouse.read(journal).where(F.col("batch_id") == batch_id).isEmpty():
+        warehouse.replace(journal, rows.withColumn("batch_id", F.lit(batch_id)), [(job,)])
+    recorded = warehouse.read(journal).drop("batch_id")
+    if count := recorded.count():
+        warehouse.upsert(table, recorded, partitions, count)
+    return Changes(recorded, count, partitions)
+
+
+def _journal(job: str, fields: Iterable[Field]) -> Table:
+    # Its one partition lets Spark swap the whole content in at once.
+    partition = Partition("job", "string", f"'{job}'")
+    return Table("journal", f"{job}_last", (*fields, Field("batch_id", "bigint")), partitions=(partition,))
 
 
 def drain(job: DataStreamWriter) -> None:
@@ -38,20 +80,10 @@ def drain(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
-def batch_table(layer: str, name: str, fields: Iterable[Field], day: str | None = None) -> Table:
-    """A table to which each batch adds its own partitions.
-
-    With a `day` column, it is also divided by month and sorted by day, so that looking up a few
-    days does not get slower as the stream gets older.
-    """
-    months = (Partition("of_month", "date", f"trunc({day}, 'month')"),) if day else ()
-    return Table(
-        layer,
-        name,
-        (*fields, Field("batch_id", "bigint", required=True)),
-        partitions=(*months, Partition("batch_id", "bigint")),
-        sorted_by=(day,) if day else (),
-    )
+def batch_table(layer: str, name: str, fields: Iterable[Field]) -> Table:
+    """A table to which each batch adds its own partition."""
+    batch_id = Field("batch_id", "bigint", required=True)
+    return Table(layer, name, (*fields, batch_id), partitions=(Partition("batch_id", "bigint"),))
 
 
 def add_batch(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int) -> None:

@@ -21,6 +21,7 @@ from saldo.feeds.inspection import QUARANTINE
 from saldo.feeds.landing import FEED_LINES, Landing
 from saldo.functions.money import money_sum, to_money
 from saldo.operators.rows import latest_per_key, union_all
+from saldo.operators.upsert import merge_keys
 from saldo.plans.legs import AMOUNTS
 from saldo.schema import Field, Table
 from saldo.sources.csv import CsvFormat
@@ -55,8 +56,8 @@ def account_upsert_job(
     def keep(good_lines: DataFrame, _batch_id: int) -> None:
         incoming = good_lines.select(*LIVE_ACCOUNTS.columns)
         current = warehouse.read_partitions(LIVE_ACCOUNTS, touched_partitions(LIVE_ACCOUNTS, incoming))
-        winners = latest_per_key(union_all([current, incoming]), LIVE_ACCOUNTS.key, origin)
-        warehouse.overwrite_touched(LIVE_ACCOUNTS, winners)
+        latest = partial(latest_per_key, key=LIVE_ACCOUNTS.key, order=origin)
+        warehouse.overwrite_touched(LIVE_ACCOUNTS, merge_keys(current, incoming, LIVE_ACCOUNTS.key, latest))
 
     return _line_job(lines, landing, warehouse, ACCOUNT_FEED, keep)
 

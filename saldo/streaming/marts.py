@@ -1,31 +1,36 @@
 """Marts that follow a stream of postings. Accounts, rates and opening balances are fixed.
 
-Each batch is reduced to exact, unconverted sums, which go into a journal. The days that the batch
-touches are then rebuilt from the journal, so an amount is rounded once however it was split. A
-stream must therefore carry all postings of its days: it does not add to days filled by a batch job.
+A batch is added to what the marts already hold, whether a stream or a close put it there. So the
+stream must carry only postings that are not in them yet. Sums in account currency are exact, and
+ruble turnovers are converted from the new sums, so an amount is rounded once however it was split.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from saldo import tables
-from saldo.functions.columns import is_one_of
 from saldo.functions.dates import month_of
 from saldo.functions.money import MONEY, money_sum
-from saldo.marts.fill import open_period, replace_balances
-from saldo.operators.rows import distinct_values
+from saldo.marts import fill
+from saldo.operators.lookup import broadcast_if_small
+from saldo.operators.rows import distinct_values, union_all
 from saldo.period import Period
+from saldo.plans.balances import daily_balances, roll_forward
 from saldo.plans.form101 import latest_in_each, split_by_currency
 from saldo.plans.legs import AMOUNTS, CREDIT, DEBIT, legs_in_rubles, on_side
 from saldo.plans.turnovers import posted_amounts, turnovers_of
 from saldo.schema import Field, Table, by_day
 from saldo.sources.ledger import Ledger
+from saldo.sources.logs import BALANCE_PROCESS, TURNOVER_PROCESS, logged_step
+from saldo.sources.scratch import Scratch
 from saldo.sources.warehouse import Warehouse
-from saldo.streaming.batches import add_batch, batch_table, for_each_batch
+from saldo.streaming.batches import Changes, apply_once, for_each_batch
 
 LEDGER_TURNOVERS = Table(
     "dm",
@@ -39,36 +44,42 @@ LEDGER_TURNOVERS = Table(
     key=("month", "ledger_account", "characteristic"),
     partitions=by_day("month"),
 )
-LEDGER_TURNOVER_JOURNAL = batch_table("journal", "ledger_turnovers", LEDGER_TURNOVERS.fields, "month")
-
 
 def turnover_mart_job(postings: DataFrame, ledger: Ledger, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the turnover mart current. A back-dated posting corrects the day it belongs to."""
+    """Keep the turnover mart current. A back-dated posting corrects the day it belongs to.
+
+    The process log shows the days that change, so their balances count as stale.
+    """
     job = "turnover_mart"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _update_turnovers(job, batch, batch_id, ledger, warehouse)
+        _add_turnovers(job, batch, batch_id, ledger, warehouse)
 
     return for_each_batch(postings, warehouse, job, handle)
 
 
 def balance_mart_job(
-    postings: DataFrame, ledger: Ledger, warehouse: Warehouse, period: Period
+    postings: DataFrame, ledger: Ledger, warehouse: Warehouse, period: Period, *, first: bool = False
 ) -> DataStreamWriter:
     """Keep a period's turnovers and balances current; run it instead of `turnover_mart_job`.
 
-    Balances are rolled forward again from the earliest day that a batch touches.
+    The period carries on from the stored balances, unless it is the `first` of the books. The first
+    batch fills it for all accounts. Later ones roll only their own, from their earliest day.
     """
     job = f"balance_mart_{period.first:%Y%m%d}_{period.last:%Y%m%d}"
+    if not first:
+        fill.require_days(warehouse, tables.BALANCES, [period.eve])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        in_period = batch.where(period.contains("oper_date"))
-        stale_days = _update_turnovers(job, in_period, batch_id, ledger, warehouse)
+        changes = _add_turnovers(job, batch.where(period.contains("oper_date")), batch_id, ledger, warehouse)
         if batch_id == 0:
-            open_period(ledger, warehouse, period)
-            stale_days = period.days
-        if stale_days:
-            replace_balances(ledger, warehouse, Period(min(stale_days), period.last))
+            quiet = [day for day in period.days if not warehouse.has_partition(tables.TURNOVERS, (day,))]
+            warehouse.replace_days(tables.TURNOVERS, warehouse.read(tables.TURNOVERS).limit(0), quiet)
+            if first:
+                fill.fill_opening_balances(ledger, warehouse, period.eve)
+            fill.fill_balances(ledger, warehouse, period)
+        elif changes:
+            _roll_accounts(changes, ledger, warehouse, Period(changes.partitions[0], period.last))
 
     return for_each_batch(postings, warehouse, job, handle)
 
@@ -77,41 +88,52 @@ def ledger_turnover_job(
     postings: DataFrame, ledger: Ledger, warehouse: Warehouse
 ) -> DataStreamWriter:
     """Publish the turnover columns of Form 101, month to date, in LEDGER_TURNOVERS."""
+    job, table = "ledger_turnovers", LEDGER_TURNOVERS
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        months = distinct_values(batch, month_of("oper_date"))
-        if not months:
-            return
-        added = _ledger_turnovers(ledger.with_table(tables.POSTINGS, batch), months)
-        add_batch(warehouse, LEDGER_TURNOVER_JOURNAL, added, batch_id)
-        totals = (
-            warehouse.read_partitions(LEDGER_TURNOVER_JOURNAL, months)
-            .groupBy(*LEDGER_TURNOVERS.key)
-            .agg(*(money_sum(name).alias(name) for name in LEDGER_TURNOVERS.value_columns))
-        )
-        warehouse.overwrite_touched(LEDGER_TURNOVERS, totals)
+        if months := distinct_values(batch, month_of("oper_date")):
+            added = _ledger_turnovers(ledger.with_table(tables.POSTINGS, batch), months)
+            totals = _with_stored(added, warehouse.read_partitions(table, months), table, table.value_columns)
+            apply_once(warehouse, job, batch_id, table, totals, months)
 
-    return for_each_batch(postings, warehouse, "ledger_turnovers", handle)
+    return for_each_batch(postings, warehouse, job, handle)
 
 
-def _update_turnovers(
+def _add_turnovers(
     job: str, postings: DataFrame, batch_id: int, ledger: Ledger, warehouse: Warehouse
-) -> list[date]:
-    """Add a batch to the job's journal and to the turnover mart; return the days it touches."""
-    fields = map(tables.TURNOVERS.field, (*tables.TURNOVERS.key, *AMOUNTS))
-    journal = batch_table("journal", job, fields, "on_date")
-    add_batch(warehouse, journal, posted_amounts(postings), batch_id)
-    days = distinct_values(postings, "oper_date")
-    if days:
-        posted = (
-            warehouse.read_partitions(journal, {day.replace(day=1) for day in days})
-            .where(is_one_of("on_date", days))
-            .groupBy(*tables.TURNOVERS.key)
-            .agg(*(money_sum(name).alias(name) for name in AMOUNTS))
-        )
+) -> Changes | None:
+    mart, days = tables.TURNOVERS, distinct_values(postings, "oper_date")
+    if not days:
+        return None
+    with logged_step(warehouse, TURNOVER_PROCESS, days):
+        posted = _with_stored(posted_amounts(postings), warehouse.read_partitions(mart, days), mart, AMOUNTS)
         rows = turnovers_of(posted, ledger, Period.spanning(days))
-        warehouse.overwrite_touched(tables.TURNOVERS, rows)
-    return days
+        return apply_once(warehouse, job, batch_id, mart, rows, days)
+
+
+def _with_stored(added: DataFrame, stored: DataFrame, table: Table, amounts: Sequence[str]) -> DataFrame:
+    """For the keys of a batch's sums, those sums plus the stored ones."""
+    added, count = Scratch(added.sparkSession).keep_and_count(added)
+    known = stored.join(broadcast_if_small(added.select(*table.key), count), list(table.key), "semi")
+    return union_all([added, known]).groupBy(*table.key).agg(*(money_sum(n).alias(n) for n in amounts))
+
+
+def _roll_accounts(changes: Changes, ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
+    """Recompute the balances of the accounts whose turnovers changed; all others are only copied."""
+    touched = broadcast_if_small(changes.rows.select("account_rk").distinct(), changes.count)
+
+    def of_touched(rows: DataFrame) -> DataFrame:
+        return rows.join(touched, "account_rk", "semi")
+
+    with logged_step(warehouse, BALANCE_PROCESS, period.days):
+        runs = roll_forward(
+            replace(ledger.accounts, versions=of_touched(ledger.accounts.versions)),
+            of_touched(warehouse.read_partitions(tables.BALANCES, [period.eve])),
+            of_touched(warehouse.read_partitions(tables.TURNOVERS, period.days)),
+            period,
+        )
+        others = warehouse.read_partitions(tables.BALANCES, period.days).join(touched, "account_rk", "anti")
+        warehouse.overwrite_touched(tables.BALANCES, others.unionByName(daily_balances(runs, period)))
 
 
 def _ledger_turnovers(ledger: Ledger, months: list[date]) -> DataFrame:

@@ -1,6 +1,6 @@
 """The worksheets, ready to run on a folder of Parquet extracts.
 
-Each shows one step that the loads and marts take internally, with the code that they use for it.
+Each shows one step that the loads and marts take internally, as a table of its own.
 """
 
 from __future__ import annotations
@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo import tables
-from saldo.defaults import MONTH
+from saldo.defaults import MONTH, QUARTER
 from saldo.feeds.formats import BALANCE_FEED, CURRENCY_FEED, FEEDS, POSTING_FEED
 from saldo.feeds.landing import Landing
 from saldo.functions.accounts import leading_character, signed_movement
 from saldo.functions.dates import each_day, month_of
 from saldo.functions.money import in_rubles, money_sum, to_money
 from saldo.functions.text import clip
+from saldo.marts.fill import fill_account_marts
 from saldo.marts.setup import EXTRACTED_TABLES
 from saldo.operators.constraints import count_violations
 from saldo.operators.lookup import lookup_join
-from saldo.operators.rows import latest_per_key, union_all
+from saldo.operators.rows import distinct_values, latest_per_key, union_all
 from saldo.period import Period
 from saldo.plans import balances, legacy, turnovers
 from saldo.plans.form101 import split_by_currency
@@ -32,6 +33,7 @@ from saldo.schema import Table
 from saldo.sources.csv import as_text
 from saldo.sources.files import read_extract
 from saldo.sources.ledger import Ledger
+from saldo.sources.warehouse import Warehouse
 
 
 # The stored tables
@@ -163,13 +165,14 @@ def dated_control_totals(spark: SparkSession, folder: str) -> DataFrame:
     return day_control_totals(spark, folder).withColumn("taken_at", F.localtimestamp())
 
 
-def legacy_day_rates(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
+def legacy_day_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The single rate at which the legacy rules convert each day's postings, and whose rate it is."""
     ledger = Ledger.from_extracts(spark, folder)
-    days = period_journal(spark, folder, period).groupBy(F.col("oper_date").alias("on_date"))
+    days = distinct_values(ledger.postings, "oper_date")
     return (
-        days.agg(F.count("*").alias("postings"))
-        .join(legacy.one_rate_per_day(ledger.rates, period), "on_date", "left")
+        ledger.postings.groupBy(F.col("oper_date").alias("on_date"))
+        .agg(F.count("*").alias("postings"))
+        .join(legacy.one_rate_per_day(ledger.rates, days), "on_date", "left")
         .select("on_date", "postings", "currency_rk", applied_rate().alias("rate"))
     )
 
@@ -325,11 +328,15 @@ def currency_net_flows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def accounts_with_previous_balance(spark: SparkSession, folder: str, day: date = MONTH.first) -> DataFrame:
-    """The accounts open on a day with the balances reported for the day before, null if none was."""
-    ledger = Ledger.from_extracts(spark, folder)
-    previous = balances.opening_balances(ledger, Period.of_day(day).eve).drop("on_date")
-    return _sides(ledger, Period.of_day(day)).join(previous, "account_rk", "left")
+def accounts_with_previous_balance(spark: SparkSession, folder: str, period: Period = QUARTER) -> DataFrame:
+    """Each day's open accounts with their balance in the mart for the day before, null if none."""
+    ledger, warehouse = Ledger.from_extracts(spark, folder), Warehouse.scratch(spark)
+    fill_account_marts(ledger, warehouse, period, first=True)
+    previous = warehouse.read(tables.BALANCES).withColumn("on_date", F.date_add("on_date", 1))
+    open_days = ledger.accounts.timeline(["char_type"], period).select(
+        each_day("valid_from", "valid_to").alias("on_date"), "account_rk", "char_type"
+    )
+    return open_days.join(previous, list(tables.BALANCES.key), "left")
 
 
 def accounts_with_day_turnover(spark: SparkSession, folder: str, day: date = MONTH.last) -> DataFrame:
@@ -353,7 +360,7 @@ def daily_movements(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def balances_after_turnover(spark: SparkSession, folder: str, period: Period = MONTH) -> DataFrame:
+def balances_after_turnover(spark: SparkSession, folder: str, period: Period = QUARTER) -> DataFrame:
     """Each account's running balance at the end of every day on which it had a turnover."""
     runs = balances.balance_runs(Ledger.from_extracts(spark, folder), period)
     moved = runs.where("turnover_days = 1").withColumnRenamed("from_date", "on_date")

@@ -1,5 +1,5 @@
--- uses: account_days, opening_balance
-SELECT account_rk, char_type, balance_out, balance_out_rub
+-- uses: account_days, quarter_balances
+SELECT a.on_date, a.account_rk, char_type, balance_out, balance_out_rub
 FROM account_days a
-LEFT JOIN opening_balance USING (account_rk)
-WHERE a.on_date = DATE '2018-01-01'
+LEFT JOIN quarter_balances b ON b.account_rk = a.account_rk AND b.on_date + 1 = a.on_date
+WHERE a.on_date BETWEEN DATE '2018-01-01' AND DATE '2018-03-31'

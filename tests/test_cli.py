@@ -10,7 +10,7 @@ from tests.support import assert_rows, sample_folder
 def test_two_months_from_feeds_to_report_file_and_back(spark, warehouse, tmp_path):
     delivery, outbox = write_delivery(tmp_path / "delivery"), str(tmp_path / "outbox")
     for command, *arguments in (
-        ["close-from-feeds", "2018-01", delivery, "--to", outbox],
+        ["close-from-feeds", "2018-01", delivery, "--to", outbox, "--first-month"],
         ["close", "2018-02"],
         ["export", outbox],
         ["import", f"{outbox}/dm_f101_round_f.csv", "--table", "filed"],
@@ -31,15 +31,18 @@ def test_two_months_from_feeds_to_report_file_and_back(spark, warehouse, tmp_pat
 def test_single_steps_and_exit_codes(warehouse, tmp_path):
     incomplete = write_delivery(tmp_path / "delivery", without=POSTING_FEED)
     assert main(["load", warehouse.location, incomplete]) == 1
+    assert main(["close", warehouse.location, "2018-01"]) == 1
+    accounts = tmp_path / "delivery" / "md_account_d.csv"
+    accounts.write_bytes(accounts.read_bytes().decode().encode("cp1251"))
     for command, *arguments in (
         ["create"],
-        ["load-feed", "md_account_d", f"{incomplete}/md_account_d.csv"],
+        ["load-feed", "md_account_d", f"{incomplete}/md_account_d.csv", "--encoding", "cp1251"],
         ["opening", "2017-12-31"],
-        ["turnovers", "2018-01-01"],
+        ["turnovers", "2018-01-01", "2018-01-02"],
         ["balances", "2018-01-01", "2018-01-02", "--resume"],
     ):
         assert main([command, warehouse.location, *arguments]) == 0
-    assert warehouse.read(tables.BALANCES).count() == 6
+    assert warehouse.read(tables.BALANCES).where("balance_out IS NOT NULL").count() == 6
 
 
 def test_stream_takes_in_what_has_arrived(spark, warehouse, tmp_path):

@@ -35,7 +35,7 @@ def line(chapter: str | None, ledger_account: str, side: str, *figures: tuple) -
 
 def test_close_gives_the_hand_computed_marts_and_can_be_rerun(spark, warehouse):
     for _ in range(2):
-        closing.close_month(small_bank(spark), warehouse, JANUARY)
+        closing.close_month(small_bank(spark), warehouse, JANUARY, first=True)
     assert_rows(
         warehouse.read(tables.TURNOVERS),
         [
@@ -135,17 +135,17 @@ def test_backfill_equals_successive_single_days(spark, warehouse):
 def test_long_chapter_refuses_the_report_and_leaves_its_step_open(spark, warehouse):
     ledger = small_bank(spark, chart=[chart_line(20202, chapter="АБ")])
     with pytest.raises(ConstraintError, match="chapter"):
-        fill.fill_form101(ledger, warehouse, [JANUARY.day_after])
+        closing.close_month(ledger, warehouse, JANUARY, first=True)
     assert fill.form101_rows(ledger, warehouse, [JANUARY]).count() == 3
     assert warehouse.read(tables.FORM101).isEmpty()
     entries = warehouse.read(tables.PROCESS_LOG).select("process_name", "status")
-    assert_rows(entries, [(FORM101_PROCESS, "START")])
+    assert_rows(entries.where(F.col("process_name") == FORM101_PROCESS), [(FORM101_PROCESS, "START")])
 
 
 def test_restatement_rewrites_nothing_before_the_first_change(spark, warehouse):
     days = Period(jan(1), jan(12))
     old, new = small_bank(spark), small_bank(spark, postings=SMALL_BANK["postings"][:-1])
-    fill.fill_account_marts(old, warehouse, days)
+    fill.fill_account_marts(old, warehouse, days, first=True)
 
     def earlier_files() -> list[set]:
         return [data_files(warehouse, t, "on_date=2018-01-10") for t in (tables.TURNOVERS, tables.BALANCES)]

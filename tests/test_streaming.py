@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,12 +13,15 @@ import pytest
 from saldo import Period, tables
 from saldo.feeds.formats import ACCOUNT_FEED, POSTING_FEED
 from saldo.feeds.landing import FEED_FILES, FEED_LINES, Landing
+from saldo.marts import closing, fill
 from saldo.operators.rows import local_rows
+from saldo.plans.balances import balance_runs, daily_balances
+from saldo.plans.turnovers import daily_turnovers
 from saldo.schema import Table
 from saldo.streaming import alerts, feeds, marts
-from saldo.streaming.batches import add_batch, batch_table, drain, watch_folder
-from tests.books import DOLLAR, LONG_AGO, account, jan, posting, small_bank
-from tests.support import assert_rows
+from saldo.streaming.batches import add_batch, apply_once, batch_table, drain, watch_folder
+from tests.books import DOLLAR, JANUARY, LONG_AGO, SMALL_BANK, account, jan, posting, small_bank
+from tests.support import assert_rows, bag, data_files
 
 
 @pytest.fixture
@@ -67,7 +71,8 @@ def test_lost_checkpoint_stops_the_job_instead_of_counting_twice(spark, warehous
 def test_late_posting_corrects_its_day_and_all_later_ones(spark, warehouse, stream):
     days = Period(jan(1), jan(4))
     ledger = small_bank(spark)
-    deliver = stream(tables.POSTINGS, lambda rows: marts.balance_mart_job(rows, ledger, warehouse, days))
+    job = partial(marts.balance_mart_job, ledger=ledger, warehouse=warehouse, period=days, first=True)
+    deliver = stream(tables.POSTINGS, job)
 
     def deposit() -> list:
         stored = warehouse.read(tables.BALANCES).where(days.contains("on_date")).where("account_rk = 2")
@@ -81,6 +86,36 @@ def test_late_posting_corrects_its_day_and_all_later_ones(spark, warehouse, stre
     assert deposit() == [500, 501, 501, 511]
 
 
+def test_streaming_into_a_closed_month_adds_to_it(spark, warehouse, stream):
+    ledger = small_bank(spark)
+    late = [posting(jan(10), debit=1, credit=2), posting(jan(30), debit=9, credit=3)]
+    fill.fill_account_marts(ledger, warehouse, JANUARY, first=True)
+    deliver = stream(tables.POSTINGS, lambda rows: marts.balance_mart_job(rows, ledger, warehouse, JANUARY))
+    deliver(late[:1], crash=True)
+    earlier = data_files(warehouse, tables.BALANCES, "on_date=2018-01-29")
+    deliver(late[1:], crash=True)
+
+    everything = small_bank(spark, postings=SMALL_BANK["postings"] + late)
+    balances = warehouse.read(tables.BALANCES).where(JANUARY.contains("on_date"))
+    assert bag(warehouse.read(tables.TURNOVERS)) == bag(daily_turnovers(everything))
+    assert bag(balances) == bag(daily_balances(balance_runs(everything, JANUARY), JANUARY))
+    assert bag(balances).keys() >= {(jan(31), 1, 1196, 1196), (jan(31), 3, 13, 680)}
+    assert data_files(warehouse, tables.BALANCES, "on_date=2018-01-29") == earlier
+
+    rewritten = closing.close_status(warehouse, JANUARY).where("process_name LIKE '%turnover%' AND ends > 1")
+    assert_rows(rewritten.select("on_date"), [(jan(10),), (jan(30),)])
+    assert len(list(Path(warehouse.location.removeprefix("file:")).glob("journal/*/*=*"))) == 1
+
+
+def test_a_stream_needs_an_opening_and_its_checkpoint(spark, warehouse, tmp_path):
+    ledger, postings = small_bank(spark), watch_folder(spark, str(tmp_path), tables.POSTINGS)
+    with pytest.raises(fill.NotComputed):
+        marts.balance_mart_job(postings, ledger, warehouse, JANUARY)
+    apply_once(warehouse, "turnover_mart", 0, tables.TURNOVERS, daily_turnovers(ledger), JANUARY.days)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        marts.turnover_mart_job(postings, ledger, warehouse)
+
+
 def test_ledger_turnovers_grow_with_each_batch(spark, warehouse, stream):
     ledger = small_bank(spark)
     deliver = stream(tables.POSTINGS, lambda rows: marts.ledger_turnover_job(rows, ledger, warehouse))

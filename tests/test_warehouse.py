@@ -113,7 +113,7 @@ def test_a_prefix_cannot_serve_two_locations(spark, tmp_path):
 def test_report_measures_default_to_zero(spark, warehouse):
     setup.create_tables(warehouse)
     spark.sql(
-        f"INSERT INTO {warehouse.name(tables.FORM101)} (from_date, to_date, characteristic) "
+        f"INSERT INTO {warehouse.stored_name(tables.FORM101)} (from_date, to_date, characteristic) "
         "VALUES (DATE '2018-01-01', DATE '2018-01-31', 'А')"
     )
     assert_rows(warehouse.read(tables.FORM101), [(jan(1), jan(31), None, None, "А", *[0] * 12)])
