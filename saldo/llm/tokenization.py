@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-import os
+import codecs
+import string
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -23,8 +26,18 @@ _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _SLICE_BYTES = 1 << 22
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED = 500_000, 32
 
-# The bytes with which a white-space character can begin in UTF-8.
-_MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# The kinds of bytes that decide where a text may be cut. Any byte with which a white-space character
+# can begin in UTF-8 is blank.
+_OTHER, _LETTER, _STOP, _GAP, _BLANK = range(5)
+_KINDS = np.full(256, _OTHER, np.uint8)
+_KINDS[list(string.ascii_letters.encode())] = _LETTER
+_KINDS[list(b".,;:!?")] = _STOP
+_KINDS[[*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = _BLANK
+_KINDS[list(b" \n")] = _GAP
+
+# Byte-level vocabularies spell the bytes that Latin-1 cannot print with the code points from 256 up.
+_STAND_INS = dict(zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], count(256)))
+_SPELLINGS = "".join(chr(_STAND_INS.get(byte, byte)) for byte in range(256))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, *, piece_tokens: int, end_id: int) -> DataFrame:
@@ -58,8 +71,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, piece_tokens: int, end
 class _Encoder:
     """A tokenizer that works out each different word once.
 
-    Byte-level BPE never merges across a space that is followed by something visible, so texts may be
-    cut there. Any other kind of tokenizer gets whole texts.
+    Byte-level BPE always starts afresh at a gap that is followed by something visible, and at a stop
+    that follows a letter, so texts may be cut there. Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -73,7 +86,9 @@ class _Encoder:
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
+            and all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
         )
+        self._merge = self._tokenizer.model.tokenize
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,32 +96,33 @@ class _Encoder:
         data, offsets = arrays.utf8(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_words:
-            is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BE_BLANK.take(data[1:])
+            kinds = _KINDS.take(data)
+            is_cut[:-2] = (kinds[:-1] == _GAP) & (kinds[1:] < _GAP)
+            is_cut[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _STOP)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = _cut(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(words.dictionary.to_pylist()), pa.large_binary())
+        recall, spellings = self._remembered.get, words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array([recall(word) or self._work_out(word) for word in spellings], pa.large_binary())
         content, bounds = arrays.utf8(encoded.take(words.indices))
         return content.view(ID), bounds[np.searchsorted(cuts, offsets[1:])] // ID.itemsize
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._remembered.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), 1000):
-            places = missing[first : first + 1000]
-            texts = [words[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, found in zip(places, encodings):
-                encoded[place] = ids = np.array(found.ids, ID).tobytes()
-                if len(self._remembered) < _REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED:
-                    self._remembered[words[place]] = ids
-        return encoded
+    def _work_out(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if self._by_words and text.removeprefix(" ").isalpha():
+            # A run of letters is not split any further, so it goes straight to the merges.
+            ids = [token.id for token in self._merge(codecs.charmap_decode(word, "strict", _SPELLINGS)[0])]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self._remembered) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
+            self._remembered[word] = packed
+        return packed
 
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
-    # Spark gives each task one core, so the tokenizer must not start threads of its own.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    """One for each worker process, so that its tasks share what it remembers."""
     return _Encoder(definition)
 
 
