@@ -7,13 +7,14 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from saldo.session import settings
 from saldo.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -106,6 +107,11 @@ def temporary_scratch(spark: SparkSession) -> Iterator[Scratch]:
         scratch.remove()
 
 
+def dropping_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """For steps that each store their result: their shuffle files go at once instead of piling up."""
+    return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Keep rows that a lazy result will read later. Like a checkpoint, they outlive the call."""
     return Scratch(rows.sparkSession).keep(rows)
