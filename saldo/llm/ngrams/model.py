@@ -27,16 +27,12 @@ from saldo.llm.ngrams.messages import by_receiver, pack, pack_sorted, unpack, un
 from saldo.llm.ngrams.sharding import Sharding
 from saldo.llm.ngrams.vocabulary import Frequencies, SplitTexts
 from saldo.llm.tasks import each_row, map_batches, map_cogroups
-from saldo.session import settings
 from saldo.sources import files
-from saldo.sources.scratch import Scratch, materialize, temporary_scratch
+from saldo.sources.scratch import Scratch, dropping_shuffles, materialize, temporary_scratch
 
 _MESSAGES = "shard bigint, block bigint, content binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
-# Each step stores its result, so its shuffle files can go at once instead of piling up.
-_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -66,7 +62,7 @@ class NgramModel:
             raise ValueError("the order must be at least 2")
         spark = docs.sparkSession
         folder = files.qualified(spark, folder or Scratch(spark).new_path())
-        with settings(spark, _DROP_SHUFFLES):
+        with dropping_shuffles(spark):
             with temporary_scratch(spark) as scratch:
                 texts = SplitTexts.of(docs, is_training, scratch)
                 vocabulary, frequencies = texts.vocabulary(scratch)
@@ -92,7 +88,7 @@ class NgramModel:
         the end token. Repeated rows and null ids all stay, no rows give no rows, and other columns
         are ignored.
         """
-        with settings(self.spark, _DROP_SHUFFLES), temporary_scratch(self.spark) as scratch:
+        with dropping_shuffles(self.spark), temporary_scratch(self.spark) as scratch:
             texts = SplitTexts.of(docs, F.lit(False), scratch)
             return self._score_blocks(_encoded(texts, self.folder, self.sharding.frequencies))
 
