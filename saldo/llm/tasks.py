@@ -47,9 +47,14 @@ def map_batches(
     """Stream each partition through `work`, which yields lists of columns in the order of `ddl`."""
     ship_library(rows.sparkSession)
     schema = arrow_schema(ddl)
-    return rows.mapInArrow(
-        lambda batches: (pa.record_batch(columns, schema=schema) for columns in work(batches)), ddl
-    )
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in work(batches):
+            yield pa.record_batch(columns, schema=schema)
+        # Workers outlive their tasks, and an idle one should not sit on freed memory.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(task, ddl)
 
 
 def map_cogroups(

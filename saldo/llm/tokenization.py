@@ -23,8 +23,8 @@ from saldo.llm.tasks import map_batches
 ID = np.dtype("<u4")
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_SLICE_BYTES = 1 << 22
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 500_000, 32
+_SLICE_BYTES = 1 << 20
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 250_000, 32
 
 # The kinds of bytes that decide where a text may be cut. Any byte with which a white-space character
 # can begin in UTF-8 is blank.
