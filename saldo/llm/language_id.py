@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from saldo.llm import arrays
 from saldo.llm.corpus import whole_text
-from saldo.llm.tasks import each_row, map_batches, ship_library
+from saldo.llm.tasks import each_row, map_batches, prepare_workers
 from saldo.operators.lookup import lookup_join
 from saldo.sources.scratch import temporary_scratch
 
@@ -33,7 +33,7 @@ UNDETERMINED = "und"
 STRETCH_BYTES = 512
 
 _LETTER = r"\p{L}"
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 5 << 20
 _PADDING = 0
 
 # Every ASCII character but a letter reads as a space.
@@ -134,7 +134,7 @@ def identify_languages(docs: DataFrame, automata: dict[str, SuffixAutomaton]) ->
     Only the text counts. One that is null or has no letter is `und` with score 0, and so is any if no
     language was learned. A tie goes to the first language by name. Repeated rows and null ids all stay.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(dict(sorted(automata.items())))
 
     def identify(texts: pa.Array) -> pa.Array:

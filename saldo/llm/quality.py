@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from saldo.llm import arrays
 from saldo.llm.additive_model import AdditiveModel
 from saldo.llm.corpus import whole_text
-from saldo.llm.tasks import map_batches, ship_library
+from saldo.llm.tasks import map_batches, prepare_workers
 from saldo.operators.lookup import lookup_join
 
 THRESHOLD = 0.3
@@ -101,7 +101,7 @@ def _score(docs: DataFrame, model: AdditiveModel) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.probabilities(text_features(texts)))
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return F.arrow_udf(score, "double")(whole_text())
 
 

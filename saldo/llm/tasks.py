@@ -16,12 +16,21 @@ from pyspark.sql.types import StructType
 from saldo.sources import files
 from saldo.sources.scratch import new_path
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5_000_000
+
 _LIBRARY = Path(__file__).parent.parent
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and size Arrow batches for long texts unless the session has its own size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import the library even where it is not installed. One in an archive is there."""
     application = spark.sparkContext.applicationId
     with _shipping:
@@ -45,7 +54,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[list]], ddl: str
 ) -> DataFrame:
     """Stream each partition through `work`, which yields lists of columns in the order of `ddl`."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = arrow_schema(ddl)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,6 +62,7 @@ def map_batches(
             yield pa.record_batch(columns, schema=schema)
         # Workers outlive their tasks, and an idle one should not sit on freed memory.
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(task, ddl)
 
@@ -61,7 +71,7 @@ def map_cogroups(
     left: DataFrame, right: DataFrame, key: str, work: Callable[[pa.Table, pa.Table], list], ddl: str
 ) -> DataFrame:
     """Give `work` both sides' rows of each key, which must be of bounded size; it returns columns."""
-    ship_library(left.sparkSession)
+    prepare_workers(left.sparkSession)
     schema = arrow_schema(ddl)
     groups = left.groupBy(key).cogroup(right.groupBy(key))
     return groups.applyInArrow(lambda one, other: pa.table(work(one, other), schema=schema), ddl)

@@ -6,7 +6,6 @@ import codecs
 import string
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import count
 from pathlib import Path
 
@@ -53,7 +52,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, piece_tokens: int, end
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        encoder = _encoder(definition.value)
+        encoder = _Encoder(definition.value)
         for batch in batches:
             for part in arrays.slices(batch["text"], _SLICE_BYTES):
                 ids, ends = encoder.encode(batch["text"][part])
@@ -120,12 +119,6 @@ class _Encoder:
         return packed
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    """One for each worker process, so that its tasks share what it remembers."""
-    return _Encoder(definition)
-
-
 def _cut(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
