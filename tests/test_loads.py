@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -140,6 +141,6 @@ def test_resuming_ignores_the_successes_of_an_earlier_delivery(warehouse, tmp_pa
     assert loads.load_delivery(warehouse, write_delivery(tmp_path / "1")).loaded == FEEDS
     folder = write_delivery(tmp_path / "2", without=ACCOUNT_FEED)
     assert "no such file" in loads.load_delivery(warehouse, folder).refusal.reason
-    write_delivery(tmp_path / "2")
+    shutil.copy(tmp_path / "1" / "md_account_d.csv", folder)
     assert loads.resume_delivery(warehouse, folder).loaded == FEEDS[2:]
     assert loads.resume_delivery(warehouse, folder).loaded == ()
