@@ -2,7 +2,7 @@
 
 A version is *valid* from its start to its end, both included; a null end is open. Versions may
 overlap, since a load never closes one. Of a key's valid versions, the latest-starting one is
-*in force*. A key starts at most one version per day, so the calendar bounds every window here.
+*in force*. A key starts at most one version per day, so the calendar bounds every group here.
 """
 
 from __future__ import annotations
@@ -23,21 +23,45 @@ from saldo.period import Period
 
 FOREVER = date.max
 
-# Start with a version's own span, and let each older version that reaches further add the next.
-_SPANS_UNTIL_NEXT_START = """
+# For every power of two as `step`, largest first: the latest end of the `step` versions up to each one.
+_LATEST_ENDS = """
     aggregate(
-        reverse(_older),
-        array(struct(_start AS valid_from, least(_version._end, _until) AS valid_to, _version)),
-        (spans, older) -> IF(
-            least(older._end, _until) > spans[0].valid_to,
-            array_prepend(spans, struct(
-                spans[0].valid_to + 1 AS valid_from, least(older._end, _until) AS valid_to, older AS _version
-            )),
-            spans
-        )
+        array_repeat(2, length(bin(size(_versions))) - 1),
+        array(struct(1 AS step, _versions._end AS ends)),
+        (levels, factor) -> array_prepend(levels, struct(
+            factor * levels[0].step AS step,
+            transform(
+                levels[0].ends, (own, n) -> greatest(own, get(levels[0].ends, n - levels[0].step))
+            ) AS ends
+        ))
     )
 """
 
+# The days on which the version in force can change, with its place; a negative one means none.
+# One binary search finds the latest version that has started, and another skips those that have ended.
+_TURNING_POINTS = """
+    transform(
+        sort_array(array_union(_versions._start, transform(_versions._end, ending -> ending + 1))),
+        since -> struct(since AS since, aggregate(
+            _levels,
+            aggregate(
+                _levels, -1, (n, up) -> IF(get(_versions, n + up.step)._start <= since, n + up.step, n)
+            ),
+            (n, down) -> IF(get(down.ends, n) < since, n - down.step, n)
+        ) AS place)
+    )
+"""
+
+_CHANGES = "filter(_points, (point, n) -> NOT point.place <=> get(_points, n - 1).place)"
+
+_SPANS = """
+    transform(_changes, (point, n) -> struct(
+        point.since AS valid_from,
+        get(_changes, n + 1).since - 1 AS valid_to,
+        get(_versions, point.place) AS _version
+    ))
+"""
+
 
 @dataclass(frozen=True)
 class History:
@@ -87,27 +111,22 @@ class History:
     def timeline(self, columns: Sequence[str], period: Period | None = None) -> DataFrame:
         """Disjoint spans (`valid_from`, `valid_to`) per key, with the version in force.
 
-        The days from one start to the next belong to that version for as long as it lasts. What
-        remains of them goes to the older versions that are still valid, newest first. Only a
-        version that outlasts its successor can come back like that, so only those are carried.
+        When a version ends, the newest of the older ones that are still valid comes back. It is found
+        by binary search, so a key with n versions takes n log n steps however they are nested.
         """
         versions = self.versions if period is None else self.overlapping(period)
-        by_start = f"PARTITION BY {self.key} ORDER BY _start"
-        version = ", ".join([f"coalesce({self.end}, DATE '{FOREVER}') AS _end", *columns])
+        end = f"coalesce({self.end}, DATE '{FOREVER}')"
+        version = ", ".join([f"{self.start} AS _start", f"{end} AS _end", *columns])
+        # Each array is used twice by the next step, which keeps Spark from recomputing it per element.
         spans = (
-            versions.selectExpr(self.key, f"{self.start} AS _start", f"struct({version}) AS _version")
-            .where("_version._end >= _start")
-            .selectExpr(
-                "*",
-                f"lead(_start - 1) OVER ({by_start}) AS _until",
-                f"_version._end > lead(_version._end) OVER ({by_start}) AS _outlasts",
-            )
-            .selectExpr(
-                "*",
-                f"collect_list(IF(_outlasts, _version, NULL)) "
-                f"OVER ({by_start} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _older",
-            )
-            .selectExpr(self.key, f"inline({_SPANS_UNTIL_NEXT_START})")
+            versions.where(f"{end} >= {self.start}")
+            .groupBy(self.key)
+            .agg(F.expr(f"sort_array(collect_list(struct({version}))) AS _versions"))
+            .selectExpr("*", f"{_LATEST_ENDS} AS _levels")
+            .selectExpr("*", f"{_TURNING_POINTS} AS _points")
+            .selectExpr("*", f"{_CHANGES} AS _changes")
+            .selectExpr(self.key, f"inline({_SPANS})")
+            .where("_version IS NOT NULL")
         )
         bounds = ["valid_from", "valid_to"]
         if period is not None:

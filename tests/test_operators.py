@@ -61,6 +61,14 @@ def test_timeline_holds_the_version_in_force_on_each_day(spark):
     assert history.timeline([]).count() <= history.span_bound
 
 
+def test_timeline_unwinds_thousands_of_nested_versions(spark):
+    depth = 30_000
+    versions = [(1, jan(1) - timedelta(n), jan(1) + timedelta(n), str(n)) for n in range(depth)]
+    days = {n: jan(1) + timedelta(n) for n in range(1 - depth, depth)}
+    expected = [(1, day, day, str(abs(n))) for n, day in days.items()]
+    assert_rows(history_of(spark, versions).timeline(["name"]), expected)
+
+
 @pytest.mark.parametrize(("session", "day_slots"), [("spark", 1), ("spark", 7), ("shuffling_spark", 7)])
 def test_attach_neither_drops_nor_multiplies_facts(request, session, day_slots):
     spark, versions = request.getfixturevalue(session), tangled_versions()
