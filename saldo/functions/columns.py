@@ -25,8 +25,8 @@ def literal(value: date | int) -> Column:
     return F.expr(f"DATE '{value}'") if isinstance(value, date) else F.lit(value)
 
 
-def is_one_of(column: str, values: Iterable[date | int]) -> Column:
-    return F.col(column).isin([literal(value) for value in values])
+def is_one_of(column: ColumnOrName, values: Iterable[date | int]) -> Column:
+    return as_column(column).isin([literal(value) for value in values])
 
 
 def built_once(build: Callable[..., Built]) -> Callable[..., Built]:

@@ -34,6 +34,21 @@ def upsert(
     )
 
 
+def effective_rows(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], incoming_rows: int
+) -> DataFrame:
+    """The incoming rows that would change anything, and whether each `_overwrites` a stored row."""
+    sent = [name for name in incoming.columns if name not in key]
+    values = F.struct(F.lit(True), *sent)
+    keys = broadcast_if_small(incoming.select(*key), incoming_rows)
+    resent = stored.join(keys, list(key), "semi").select(*key, values.alias("_old"))
+    return (
+        incoming.join(resent, list(key), "left")
+        .where(~values.eqNullSafe(F.col("_old")))
+        .select(*incoming.columns, F.isnotnull("_old").alias("_overwrites"))
+    )
+
+
 def merge_keys(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], merge: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

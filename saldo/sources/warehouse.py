@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.functions.columns import is_one_of
-from saldo.operators.rows import distinct_values
-from saldo.operators.upsert import upsert
+from saldo.operators.rows import distinct_values, union_all
+from saldo.operators.upsert import effective_rows, upsert
 from saldo.period import Period
 from saldo.schema import Table
 from saldo.session import require_ansi
@@ -120,12 +120,22 @@ class Warehouse:
     def upsert(
         self, table: Table, incoming: DataFrame, touched: Collection | None = None, at_most: int | None = None
     ) -> None:
-        """Insert or overwrite one row per key, rewriting only the partitions concerned.
+        """Insert or overwrite one row per key, in a single write that is as small as the changes allow.
 
-        A caller that knows the `touched_partitions` and `at_most` how many rows come saves two passes.
+        Rows that are resent unchanged count for nothing. If the others all have new keys, they are
+        appended; otherwise only the partitions in which something changes are rewritten. A caller that
+        knows the `touched_partitions` and `at_most` how many rows come saves two passes.
         """
+        at_most, partition = at_most or incoming.count(), F.expr(table.leading_partition)
         stored = self.read_partitions(table, touched or touched_partitions(table, incoming))
-        self.overwrite_touched(table, upsert(stored, incoming, table.key, at_most or incoming.count()))
+        changes = effective_rows(stored, incoming, table.key, at_most)
+        overwrites = dict(changes.groupBy(partition).agg(F.bool_or("_overwrites")).collect())
+        if any(overwrites.values()):
+            stored = self.read_partitions(table, overwrites)
+            incoming = incoming.where(is_one_of(partition, overwrites))
+            self.overwrite_touched(table, upsert(stored, incoming, table.key, at_most))
+        else:
+            self.append(table, union_all([stored.limit(0), changes]))
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[tuple]) -> None:
         """Make `rows` the content of the given partitions. One that gets no row stays as an empty folder."""

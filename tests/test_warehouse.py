@@ -85,6 +85,20 @@ def test_upsert_rewrites_only_the_years_it_touches(spark, warehouse):
     assert data_files(warehouse, tables.ACCOUNTS, "start_year=2012") == untouched
 
 
+def test_upsert_skips_resent_rows_and_appends_new_keys(spark, warehouse):
+    def send(*rows: tuple) -> set[Path]:
+        warehouse.upsert(tables.ACCOUNTS, local_rows(spark, rows, tables.ACCOUNTS.ddl))
+        return data_files(warehouse, tables.ACCOUNTS)
+
+    old, recent, new = account(1, start=date(2012, 5, 1)), account(2, start=jan(1)), account(3, start=jan(1))
+    changed = account(2, start=jan(1), end=jan(9))
+    first = send(old, recent)
+    assert send(old, recent) == first
+    assert send(old, recent, new) > first
+    assert send(old, changed) & first == data_files(warehouse, tables.ACCOUNTS, "start_year=2012")
+    assert_rows(warehouse.read(tables.ACCOUNTS), [old, changed, new])
+
+
 def test_a_new_catalog_finds_the_stored_tables(spark, warehouse):
     warehouse.append(TABLE, frame(spark, on_days(1, 2)))
     warehouse.replace_days(TABLE, frame(spark, []), [jan(2)])
