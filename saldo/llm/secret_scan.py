@@ -24,6 +24,9 @@ from saldo.sources.scratch import Scratch, temporary_scratch
 
 REDACTED = "[REDACTED]"
 
+# A pending blob takes about 190 bytes in a hash table, so it counts this many times towards a broadcast.
+_PENDING_WEIGHT = 4
+
 _ENTRIES = (
     "blob binary, rule_versions array<string>, "
     "findings array<struct<rule_version: string, start: int, end: int>>"
@@ -141,16 +144,19 @@ class BlobLedger:
         texts = versions.select(source.alias("source"), whole_text().alias("text"))
         with temporary_scratch(self.spark) as scratch:
             pending, count = scratch.keep_and_count(pending)
-            if count:
+            if size := count * _PENDING_WEIGHT:
                 scanned = (
-                    lookup_join(texts, pending, "source", dimension_rows=count, how="inner", skewed=False)
+                    lookup_join(texts, pending, "source", dimension_rows=size, how="inner", skewed=False)
                     .select("source.blob", "text", unseen.alias("rule_versions"))
                     .withColumn("findings", F.concat(*map(_findings, self.rules)))
                 )
                 scanned.drop("text").distinct().write.mode("append").parquet(self.folder)
 
     def _with_spans(self, rows: DataFrame) -> DataFrame:
-        """Add the current rules' `spans` for each `blob`, or null. A much-copied blob is salted."""
+        """Add the current rules' `spans` for each `blob`, or null. A much-copied blob is salted.
+
+        One blob may hold any number of secrets, so the spans decide on a broadcast, not the blobs.
+        """
         versions = F.lit([rule.version for rule in self.rules])
         kinds = F.lit([rule.kind for rule in self.rules])
         rank = F.array_position(versions, F.col("rule_version")).cast("int")
@@ -159,8 +165,10 @@ class BlobLedger:
             lambda span: span.withField("kind", F.element_at(kinds, span["rank"])).dropFields("rank"),
         )
         findings = self.entries().select("blob", F.inline("findings")).where(rank > 0)
-        found, count = Scratch(self.spark).keep_and_count(findings.groupBy("blob").agg(spans.alias("spans")))
-        return lookup_join(rows, found, "blob", dimension_rows=count)
+        found, measured = Scratch(self.spark).keep_and_measure(
+            findings.groupBy("blob").agg(spans.alias("spans")), size=F.sum(F.size("spans"))
+        )
+        return lookup_join(rows, found, "blob", dimension_rows=measured["size"] or 0)
 
 
 def _blob() -> Column:

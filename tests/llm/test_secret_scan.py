@@ -5,8 +5,9 @@ import re
 from collections import Counter
 
 from saldo.llm.secret_scan import BASE_RULES, BlobLedger, Rule
+from saldo.session import settings
 from tests.llm.corpus import ODD_ROWS, documents
-from tests.support import assert_same, bag
+from tests.support import assert_same, bag, plan_of
 
 # Every credential here is made up for the test.
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "X" * 12
@@ -81,3 +82,10 @@ def test_redaction_removes_secrets_and_nothing_else(spark):
     redacted = BlobLedger.scratch(spark).redact(docs)
     assert redacted.dtypes == docs.dtypes
     assert_same(bag(redacted), bag(expected))
+
+
+def test_one_blob_with_very_many_secrets_is_not_broadcast(spark):
+    with settings(spark, {"spark.saldo.broadcastRows": "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = BlobLedger.scratch(spark).scan(documents(spark, [(1, f"{HEX} " * 11)]))
+        assert "ShuffledHashJoin" in plan_of(found)
+        assert [len(row.spans) for row in found.collect()] == [11]
