@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.money import or_zero
-from saldo.operators.lookup import lookup_join
+from saldo.operators.lookup import hot_key_sample, lookup_join
 from saldo.plans.legs import postings_in_rubles
 from saldo.sources.ledger import Ledger
 from saldo.sources.scratch import Scratch
@@ -62,7 +62,9 @@ def score_postings(ledger: Ledger) -> DataFrame:
         paired.groupBy("pair").agg((F.count("*") - 1).alias("repeats")).where("repeats > 0")
     )
     profiled = lookup_join(paired, accounts, "debet_account_rk", dimension_rows=account_count)
-    profiled = lookup_join(profiled, regular_pairs, "pair", dimension_rows=pair_count, unjoined=paired)
+    profiled = lookup_join(
+        profiled, regular_pairs, "pair", dimension_rows=pair_count, sample=hot_key_sample(paired)
+    )
 
     def blended(own_total: Column, own_count: str, bank_mean: Column | float) -> Column:
         return (own_total + PRIOR_POSTINGS * bank_mean) / (F.col(own_count) - 1 + PRIOR_POSTINGS)

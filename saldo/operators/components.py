@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldo.operators.lookup import lookup_join
+from saldo.operators.lookup import hot_key_sample, lookup_join
 from saldo.sources.scratch import Scratch, temporary_scratch
 
 
@@ -62,7 +62,7 @@ def _follow(rows: DataFrame, columns: list[str], merges: DataFrame, merge_count:
     for column in columns:
         moves = merges.select(F.col("node").alias(column), F.col("target").alias("moved_to"))
         moved = (
-            lookup_join(moved, moves, column, dimension_rows=merge_count, unjoined=rows)
+            lookup_join(moved, moves, column, dimension_rows=merge_count, sample=hot_key_sample(rows))
             .withColumn(column, F.coalesce("moved_to", column))
             .drop("moved_to")
         )

@@ -28,16 +28,20 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= broadcast_limit(rows.sparkSession) else rows
 
 
-def find_hot_keys(facts: DataFrame, key: str) -> DataFrame | None:
+def hot_key_sample(facts: DataFrame) -> DataFrame:
+    return facts.sample(HOT_KEY_SAMPLE, seed=0)
+
+
+def find_hot_keys(sample: DataFrame, key: str) -> DataFrame | None:
     """The keys that would fill a quarter of a shuffle partition, and into how many parts to cut each.
 
     There can be at most four such keys per shuffle partition, however large the facts are, so the
     answer is small enough to be fixed as literal rows; both sides of a join must see the same one.
-    It comes from a sample and steers only how the work is spread, never the result.
+    It comes from a `hot_key_sample` and steers only how the work is spread, never the result.
     """
-    spark = facts.sparkSession
+    spark = sample.sparkSession
     parts = 4 * shuffle_partitions(spark)
-    counts = facts.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
+    counts = sample.groupBy(key).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     hot = (
         counts.select(F.col(key).alias("_hot_key"), F.ceil(share * parts).alias("_parts"))
@@ -86,14 +90,14 @@ def lookup_join(
     condition: Column | None = None,
     how: str = "left",
     skewed: bool = True,
-    unjoined: DataFrame | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Join `dimension` to `facts` on the column `key` and an optional further `condition`.
 
     `dimension_rows` is a counted upper bound. A dimension within the broadcast limit is sent to
     the facts, which then stay where they are. A larger one is shuffled along with them, and hot
     keys are salted. Facts that hold only a few rows per key, such as daily totals, pass
-    `skewed=False` to skip the search for hot keys. In a chain of lookups, `unjoined` gives the
+    `skewed=False` to skip the search for hot keys. In a chain of lookups, pass a `sample` of the
     facts as they were at its start, so that the search does not run the earlier joins again.
     """
     dimension = dimension.withColumnRenamed(key, "_key")
@@ -105,7 +109,7 @@ def lookup_join(
     if dimension_rows <= broadcast_limit(spark):
         return facts.join(F.broadcast(dimension), matches, how).drop("_key")
 
-    if skewed and (hot_keys := find_hot_keys(unjoined or facts, key)) is not None:
+    if skewed and (hot_keys := find_hot_keys(sample or hot_key_sample(facts), key)) is not None:
         facts = salt_facts(facts, key, hot_keys)
         dimension = salt_dimension(dimension, "_key", hot_keys).withColumnRenamed("_salt", "_part")
         matches &= F.col("_salt") == F.col("_part")
@@ -125,7 +129,7 @@ def repeated_lookup(
     """
     spark = facts.sparkSession
     can_broadcast = dimension_rows <= broadcast_limit(spark)
-    hot_keys = None if can_broadcast else find_hot_keys(facts, key)
+    hot_keys = None if can_broadcast else find_hot_keys(hot_key_sample(facts), key)
     join_key = [key] if hot_keys is None else [key, "_salt"]
     if hot_keys is not None:
         facts = salt_facts(facts, key, hot_keys)

@@ -35,7 +35,7 @@ from saldo.functions.money import (
     to_money,
 )
 from saldo.operators.history import History
-from saldo.operators.lookup import lookup_join
+from saldo.operators.lookup import hot_key_sample, lookup_join
 from saldo.operators.rows import latest_per_key
 from saldo.period import Period
 from saldo.plans.balances import covers, reported_on, roll_forward
@@ -82,7 +82,11 @@ def with_accounts_by_key(postings: DataFrame, accounts: History) -> DataFrame:
     for prefix in LEG_PREFIXES:
         of_leg = by_key.toDF(*(prefix + name for name in by_key.columns))
         looked_up = lookup_join(
-            looked_up, of_leg, f"{prefix}account_rk", dimension_rows=accounts.size, unjoined=postings
+            looked_up,
+            of_leg,
+            f"{prefix}account_rk",
+            dimension_rows=accounts.size,
+            sample=hot_key_sample(postings),
         )
     ambiguous = F.greatest("credit_versions", "debet_versions", F.lit(1)) > 1
     is_open = (F.col("oper_date").between(F.col(f"{leg}start"), F.col(f"{leg}end")) for leg in LEG_PREFIXES)

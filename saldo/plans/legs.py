@@ -63,9 +63,10 @@ def legs_in_rubles(
 
     A leg counts if its account has a valid version on the posting day, whatever the other leg has.
     """
-    postings = ledger.postings
+    postings, sample = ledger.postings, None
     if period is None:
-        period = ledger.posting_period
+        period, drawn = ledger.posting_survey
+        sample = split_legs(drawn.withColumns(dict.fromkeys(AMOUNTS, F.lit(None))), sides)
     else:
         postings = postings.where(period.contains("oper_date"))
     legs = ledger.accounts.attach(
@@ -74,6 +75,7 @@ def legs_in_rubles(
         ["ledger_account", "currency_rk"],
         how="inner",
         period=period,
+        sample=sample,
     ).withColumn("amount", to_money("amount"))
     return with_rate(legs, ledger.rates, "oper_date", period=period).select(
         "oper_date",
@@ -90,10 +92,10 @@ def legs_in_rubles(
 
 def with_both_accounts(ledger: Ledger, columns: Sequence[str]) -> DataFrame:
     """Every posting with `columns` of both accounts' versions in force, under the LEG_PREFIXES."""
-    postings, period = ledger.postings, ledger.posting_period
+    postings, (period, sample) = ledger.postings, ledger.posting_survey
     for prefix in LEG_PREFIXES:
         postings = ledger.accounts.attach(
-            postings, "oper_date", columns, prefix=prefix, period=period, unjoined=ledger.postings
+            postings, "oper_date", columns, prefix=prefix, period=period, sample=sample
         )
     return postings
 
@@ -104,9 +106,10 @@ def postings_in_rubles(ledger: Ledger) -> DataFrame:
     The new columns start with `credit_` or `debet_`, and are null for a leg that does not count.
     """
     postings = with_exact_amounts(with_both_accounts(ledger, ["ledger_account", "currency_rk"]))
+    period, _ = ledger.posting_survey
     for prefix in LEG_PREFIXES:
         counts = F.isnotnull(f"{prefix}currency_rk")
-        postings = with_rate(postings, ledger.rates, "oper_date", prefix=prefix, period=ledger.posting_period)
+        postings = with_rate(postings, ledger.rates, "oper_date", prefix=prefix, period=period)
         postings = postings.withColumn(
             f"{prefix}rub", F.when(counts, in_rubles(f"{prefix}amount", f"{prefix}rate"))
         )

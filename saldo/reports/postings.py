@@ -15,7 +15,7 @@ from saldo.functions.money import (
     or_zero,
     to_money,
 )
-from saldo.operators.lookup import lookup_join
+from saldo.operators.lookup import hot_key_sample, lookup_join
 from saldo.operators.running import Running, in_ordered_blocks, running_sums
 from saldo.period import Period
 from saldo.plans.balances import balance_spans
@@ -56,7 +56,9 @@ def by_either_leg(ledger: Ledger) -> DataFrame:
     all_legs = split_legs(ledger.postings)
     matched = F.isnotnull("data_actual_date")
     return (
-        lookup_join(legs, versions, "account_rk", dimension_rows=accounts.size, unjoined=all_legs)
+        lookup_join(
+            legs, versions, "account_rk", dimension_rows=accounts.size, sample=hot_key_sample(all_legs)
+        )
         .where(matched | F.isnull("debit_is_known"))
         .select(
             *tables.POSTINGS.columns,

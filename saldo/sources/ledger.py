@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date, timedelta
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from saldo import tables
 from saldo.functions.accounts import is_ruble, ledger_account_of
 from saldo.functions.money import to_money
 from saldo.operators.history import History
+from saldo.operators.lookup import broadcast_limit, hot_key_sample
 from saldo.period import Period
 from saldo.schema import Table
 from saldo.session import require_ansi
 from saldo.sources.files import read_extract
+from saldo.sources.scratch import materialize
 from saldo.sources.warehouse import Warehouse
 
 RATE_DAY_SLOTS = 64
 
+_EPOCH = date(1970, 1, 1)
+
 
 class Ledger:
     """Postings, reported balances and the four histories, from wherever `read` finds a table.
@@ -59,6 +64,22 @@ class Ledger:
         first, last = self.postings.agg(F.min("oper_date"), F.max("oper_date")).first()
         return Period(first, last) if first else None
 
+    @cached_property
+    def posting_survey(self) -> tuple[Period | None, DataFrame]:
+        """The `posting_period`, and a `hot_key_sample` of the postings' dates and accounts.
+
+        Where the accounts are too many to broadcast, lookups need both, and one pass takes them.
+        """
+        keys = self.postings.select("oper_date", "credit_account_rk", "debet_account_rk")
+        if self.accounts.span_bound <= broadcast_limit(keys.sparkSession):
+            return self.posting_period, hot_key_sample(keys)
+        ends, day = Observation(), F.unix_date("oper_date")
+        observed = keys.observe(ends, F.min(day).alias("first"), F.max(day).alias("last"))
+        sample = materialize(hot_key_sample(observed))
+        if ends.get["first"] is None:
+            return None, sample
+        return Period(*(_EPOCH + timedelta(ends.get[end]) for end in ("first", "last"))), sample
+
     @cached_property
     def reported_balances(self) -> DataFrame:
         return self.read(tables.REPORTED_BALANCES)

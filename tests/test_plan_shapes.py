@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from saldo import Ledger, tables
 from saldo.catalog import queries_in
 from saldo.plans import balances, form101, turnovers
-from saldo.reports.turnovers import top_accounts
-from tests.books import JANUARY, small_bank
+from saldo.reports.turnovers import correspondence_matrix, top_accounts
+from saldo.session import settings
+from tests.books import JANUARY, SMALL_BANK, small_bank
 from tests.support import plan_of, sample_folder
 
 REPORTS = queries_in("saldo.reports.queries") | queries_in("saldo.controls.queries")
@@ -48,6 +50,20 @@ def test_ranking_keeps_only_the_leaders_of_each_task(ledger):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(top_accounts(ledger)))
 
 
+def test_shuffled_lookups_of_both_legs_read_the_postings_twice(spark):
+    bank, rows_read = small_bank(spark), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: rows_read.add(1) is None, "boolean").asNondeterministic()
+    bank = bank.with_table(tables.POSTINGS, bank.postings.where(counted()))
+    with settings(spark, {"spark.saldo.broadcastRows": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        one_rate = bank.read(tables.RATES).where("data_actual_end_date IS NULL")
+        assert len(correspondence_matrix(bank.with_table(tables.RATES, one_rate)).collect()) == 2
+    assert rows_read.value == 2 * len(SMALL_BANK["postings"])
+
+
+def test_shuffled_lookups_accept_a_ledger_without_postings(shuffling_spark):
+    assert correspondence_matrix(small_bank(shuffling_spark, postings=[])).collect() == []
+
+
 def test_report_reads_two_days_of_the_balance_mart(spark, warehouse):
     marts = [warehouse.read(table) for table in (tables.BALANCES, tables.TURNOVERS)]
     plan = plan_of(form101.report(small_bank(spark), form101.mart_entries(*marts, [JANUARY]), [JANUARY]))
