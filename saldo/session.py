@@ -27,6 +27,8 @@ def build_session(
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A close runs more distinct stages than the default cache of compiled code holds.
             "spark.sql.codegen.cache.maxEntries": "2000",
+            # Registering partitions would otherwise start a job for file counts that nothing reads.
+            "spark.sql.hive.gatherFastStats": "false",
             # Decimal arithmetic costs much per byte, so even small shuffles are worth all cores.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
             **(overrides or {}),

@@ -59,6 +59,17 @@ def is_hidden(name: str) -> bool:
     return name.startswith(("_", "."))
 
 
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder's data files and partitions into another folder of the same file system."""
+    filesystem, source_path = resolve(spark, source)
+    _, target_path = resolve(spark, target)
+    filesystem.mkdirs(target_path)
+    for path in (entry.getPath() for entry in filesystem.listStatus(source_path)):
+        name = path.getName()
+        if not is_hidden(name) and not filesystem.rename(path, target_path.suffix(f"/{name}")):
+            raise OSError(f"could not move {name} into {target}")
+
+
 def read_extract(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read `<folder>/<table>.parquet`, a file or a folder of files, with the declared schema."""
     require_ansi(spark)

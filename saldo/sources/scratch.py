@@ -39,9 +39,9 @@ def _single_machine_folder() -> str:
     return folder
 
 
-def new_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used."""
-    return f"{shared_folder(spark)}/saldo-{purpose}-{uuid.uuid4().hex}"
+def new_path(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A path that nothing has used, in `parent` or else in the shared folder."""
+    return f"{parent or shared_folder(spark)}/saldo-{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -64,9 +64,9 @@ def on_release(remove: Callable[[], None]) -> None:
 class Scratch:
     """A new folder of intermediate tables."""
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, parent: str | None = None):
         self._spark = spark
-        self._folder = new_path(spark, "scratch")
+        self._folder = new_path(spark, "scratch", parent)
         on_release(self.remove)
 
     def new_path(self) -> str:
@@ -98,9 +98,9 @@ class Scratch:
 
 
 @contextmanager
-def temporary_scratch(spark: SparkSession) -> Iterator[Scratch]:
+def temporary_scratch(spark: SparkSession, parent: str | None = None) -> Iterator[Scratch]:
     """Room for intermediate tables that nothing reads once the block is left."""
-    scratch = Scratch(spark)
+    scratch = Scratch(spark, parent)
     try:
         yield scratch
     finally:

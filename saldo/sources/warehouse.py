@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import hashlib
-import re
 import threading
 from collections.abc import Collection, Iterable
 from datetime import date
+from itertools import filterfalse
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from saldo.functions.columns import is_one_of
 from saldo.operators.rows import distinct_values, union_all
@@ -98,16 +99,25 @@ class Warehouse:
         self._insert("INTO", table, self._arranged(table, rows))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Replace all rows. The old ones stay until all new ones have been computed and written."""
-        if table.partitions:
-            self.create(table)
-            listed = self.spark.sql(f"SHOW PARTITIONS {self.stored_name(table)}").collect()
-            self._swap(table, rows, [tuple(re.findall("=([^/]*)", folder)) for (folder,) in listed])
-            if not self.was_written(table):
-                files.write_bytes(self.spark, f"{self.path(table)}/_SUCCESS", b"")
-        else:
-            with temporary_scratch(self.spark) as scratch:
-                self._insert("OVERWRITE", table, scratch.keep(self._arranged(table, rows)), _ALL_PARTITIONS)
+        """Replace all rows. The old ones stay until all new ones have been computed and written.
+
+        The new files are written once, beside the table, and moved in when it has been emptied. So
+        the number of jobs does not depend on how many partitions the table loses.
+        """
+        self.create(table)
+        typed = self._arranged(table, rows.to(StructType.fromDDL(table.ddl)))
+        with temporary_scratch(self.spark, f"{self.location}/{table.layer}") as scratch:
+            staged = scratch.new_path()
+            typed.write.partitionBy(*(partition.name for partition in table.partitions)).parquet(staged)
+            old_entries = set(filterfalse(files.is_hidden, files.names_at(self.spark, self.path(table))))
+            try:
+                self._insert("OVERWRITE", table, self._no_rows(typed.schema), _ALL_PARTITIONS)
+            finally:
+                # Spark empties a table before it starts the job, so the old rows may be gone even on failure.
+                if old_entries.isdisjoint(files.names_at(self.spark, self.path(table))):
+                    files.move_contents(self.spark, staged, self.path(table))
+                    self._entries_seen[table] = 0
+                    self._scan(table)
 
     def overwrite_touched(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions into which `rows` fall.
@@ -139,8 +149,12 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[tuple]) -> None:
         """Make `rows` the content of the given partitions. One that gets no row stays as an empty folder."""
-        self._swap(table, rows, partitions)
-        for values in partitions:
+        old_files = {values: self._file_in(table, values) for values in partitions}
+        self.overwrite_touched(table, rows)
+        for values, old_file in old_files.items():
+            # Every write names its files anew, so an old one survives only where no row was written.
+            if old_file and files.exists(self.spark, old_file):
+                self._clear(table, values)
             files.make_folder(self.spark, self._folder_of(table, values))
         self._folder_changed(table)
 
@@ -215,14 +229,6 @@ class Warehouse:
     def _folder_of(self, table: Table, values: tuple) -> str:
         return "/".join([self.path(table), *(f"{p.name}={v}" for p, v in zip(table.partitions, values))])
 
-    def _swap(self, table: Table, rows: DataFrame, partitions: Collection[tuple]) -> None:
-        old_files = {values: self._file_in(table, values) for values in partitions}
-        self.overwrite_touched(table, rows)
-        for values, old_file in old_files.items():
-            # Every write names its files anew, so an old one survives only where no row was written.
-            if old_file and files.exists(self.spark, old_file):
-                self._clear(table, values)
-
     def _file_in(self, table: Table, values: tuple) -> str | None:
         """Any one data file of a partition."""
         folder = self._folder_of(table, values)
@@ -232,7 +238,9 @@ class Warehouse:
     def _clear(self, table: Table, values: tuple) -> None:
         names = [partition.name for partition in table.partitions]
         which = ", ".join(f"{name} = '{value}'" for name, value in zip(names, values))
-        nothing = self.spark.range(0).selectExpr(
-            *(f"CAST(NULL AS {f.type}) AS {f.name}" for f in table.fields if f.name not in names)
-        )
+        nothing = self._no_rows(StructType.fromDDL(table.ddl)).drop(*names)
         self._insert("OVERWRITE", table, nothing, f"PARTITION ({which})")
+
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+        return self.spark.range(0).selectExpr(*nulls)

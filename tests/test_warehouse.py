@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -53,6 +54,49 @@ def test_overwrite_replaces_all_days(spark, warehouse):
     assert_rows(warehouse.read(TABLE), on_days(3))
 
 
+def test_overwrite_takes_as_many_jobs_however_many_days_it_drops(spark, warehouse):
+    def jobs_to_drop(days: int) -> int:
+        warehouse.overwrite(TABLE, frame(spark, on_days(*range(1, days + 1))))
+        group = f"dropping {days} days"
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            warehouse.overwrite(TABLE, frame(spark, on_days(31)))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert_rows(spark.table(warehouse.name(TABLE)), on_days(31))
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert 0 < jobs_to_drop(20) == jobs_to_drop(1)
+
+
+@pytest.mark.parametrize("table", [TABLE, replace(TABLE, partitions=())], ids=["by_day", "unpartitioned"])
+def test_overwrite_may_read_its_table_and_survives_a_failed_task(spark, warehouse, table):
+    warehouse.append(table, frame(spark, on_days(1, 2)))
+    with pytest.raises(PySparkException, match="broken on purpose"):
+        warehouse.overwrite(table, warehouse.read(table).where("raise_error('broken on purpose') IS NULL"))
+    assert_rows(warehouse.read(table), on_days(1, 2))
+    warehouse.overwrite(table, warehouse.read(table).where(F.col("oper_date") == jan(2)))
+    assert_rows(warehouse.read(table), on_days(2))
+    layer = Path(warehouse.path(table).removeprefix("file:")).parent
+    assert [folder.name for folder in layer.iterdir()] == [table.name]
+
+
+@pytest.mark.parametrize("emptied", [False, True])
+def test_a_failure_while_emptying_leaves_the_old_rows_or_the_new(spark, warehouse, monkeypatch, emptied):
+    warehouse.append(TABLE, frame(spark, on_days(1, 2)))
+    insert = warehouse._insert
+
+    def failing_insert(*arguments: object) -> None:
+        if emptied:
+            insert(*arguments)
+        raise RuntimeError("broken on purpose")
+
+    monkeypatch.setattr(warehouse, "_insert", failing_insert)
+    with pytest.raises(RuntimeError, match="broken on purpose"):
+        warehouse.overwrite(TABLE, frame(spark, on_days(2, 3)))
+    assert_rows(warehouse.read(TABLE), on_days(2, 3) if emptied else on_days(1, 2))
+
+
 def test_a_busy_day_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, warehouse):
     rows = spark.range(0, 40_000, numPartitions=8).selectExpr(
         "DATE '2018-01-01' + INT(id % 100 = 0)", "id", "-id", "DOUBLE(id)", "0D"
