@@ -9,29 +9,25 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.llm.corpus import whole_text
 from saldo.llm.tasks import each_row, map_batches
+from saldo.operators.lookup import lookup_join
+from saldo.sources.scratch import Scratch
 
 Turn = tuple[str, str]
 
-_PARTS = (
-    "conv_id bigint, section bigint, part int, formatted string, "
-    "loss_spans array<struct<start: bigint, end: bigint>>, escaped_turns int"
-)
-_DIGESTS = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
-    "formatted_chars bigint"
-)
+_PLACE = "conv_id bigint, section bigint, part int"
+_OUTPUT = "formatted string, loss_spans array<struct<start: bigint, end: bigint>>"
+_DIGEST = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 _BATCH_CHARS = 1 << 22
 
 
@@ -143,20 +139,21 @@ def format_conversations(
     """Render rows of `conv_id`, `turn`, `role` and `text`; other columns are ignored.
 
     Returns `formatted` texts with their `loss_spans`, the code points of the trained role's texts.
-    An ordinary conversation is one row. A huge one is spread over tasks in a `section` for every
-    `section_turns` turn numbers, and a new `part` begins once one holds `part_chars` characters.
-    Each row parses by itself, and no turn is ever cut.
+    An ordinary conversation is one row, which `is_whole`. A huge one is spread over tasks in a
+    `section` for every `section_turns` turn numbers, and a new `part` begins once one holds
+    `part_chars` characters. Each row parses by itself, and no turn is ever cut.
 
     A null role or text is empty, null turn numbers come last, and null ids are one conversation.
     Ties are ordered by role and text, and repeated rows all stay. No rows give no rows.
     """
 
-    def rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for section, rows in groupby(each_row(batches), key=lambda row: row[:2]):
-            for part, turns in enumerate(_filled((row[2:] for row in rows), part_chars)):
+    def rendered(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (conv_id, section, is_spread), members in groupby(rows, key=lambda row: row[:3]):
+            parts = _filled((row[3:] for row in members), part_chars)
+            for part, (turns, following) in enumerate(pairwise(chain(parts, [None]))):
                 formatted, parsed, escaped = template.format(turns)
                 spans = [(turn.start, turn.end) for turn in parsed if turn.role == template.trained_role]
-                yield *section, part, formatted, spans, escaped
+                yield conv_id, section, part, formatted, spans, escaped, not (is_spread or part or following)
 
     turns = conversations.select(
         "conv_id",
@@ -165,39 +162,69 @@ def format_conversations(
         whole_text().alias("text"),
         "turn",
     )
-    ordered = turns.repartition("conv_id", "section").sortWithinPartitions(
-        "conv_id", "section", "turn", "role", "text"
+    ordered = (
+        _with_spread_marked(turns)
+        .repartition("conv_id", "section")
+        .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
+        .select("conv_id", "section", "is_spread", "role", "text")
     )
-    return map_batches(ordered.drop("turn"), lambda batches: _as_columns(rendered(batches)), _PARTS)
+    return _map_rows(ordered, rendered, f"{_PLACE}, {_OUTPUT}, escaped_turns int, is_whole boolean")
 
 
 def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Per conversation, checksums of the turns and of the masked text as read from the output.
 
-    They let a consumer verify a training file against its source. SHA-256 is sequential, so the
-    parts of one conversation stream through one task, which holds one part at a time.
+    They let a consumer verify a training file against its source. A row that `is_whole` is read
+    where it lies. SHA-256 is sequential, so the parts of any other conversation are shuffled and
+    stream through one task, which holds one part at a time.
     """
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for conv_id, rows in groupby(each_row(batches), key=lambda row: row[0]):
-            turns, loss = hashlib.sha256(), hashlib.sha256()
-            turn_count = loss_chars = formatted_chars = 0
-            for _, formatted, spans in rows:
-                parsed = template.parse(formatted)
-                masked = "".join(template.unescape(formatted[s["start"] : s["end"]]) for s in spans)
-                turns.update("".join(f"{turn.role}\n{turn.text}\n" for turn in parsed).encode())
-                loss.update(masked.encode())
-                turn_count += len(parsed)
-                loss_chars += len(masked)
-                formatted_chars += len(formatted)
-            yield conv_id, turn_count, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
-
+    def digest_whole(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *place, formatted, spans, is_whole in rows:
+            if is_whole:
+                yield *place, None, None, *_digest([(formatted, spans)], template)
+            else:
+                yield *place, formatted, spans, None, None, None, None, None
+
+    def digest_rest(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (conv_id, is_digested), members in groupby(rows, key=lambda row: (row[0], row[1] is None)):
+            if is_digested:
+                yield from ((conv_id, *row[3:]) for row in members)
+            else:
+                yield conv_id, *_digest((row[1:3] for row in members), template)
+
+    outputs = parts.select("conv_id", "section", "part", "formatted", "loss_spans", "is_whole")
     ordered = (
-        parts.repartition("conv_id")
+        _map_rows(outputs, digest_whole, f"{_PLACE}, {_OUTPUT}, {_DIGEST}")
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-        .select("conv_id", "formatted", "loss_spans")
+        .drop("section", "part")
     )
-    return map_batches(ordered, lambda batches: _as_columns(digests(batches)), _DIGESTS)
+    return _map_rows(ordered, digest_rest, f"conv_id bigint, {_DIGEST}")
+
+
+def _with_spread_marked(turns: DataFrame) -> DataFrame:
+    """Add `is_spread`, true in conversations of several sections. Finding those reads no text."""
+    # Inside a struct, a null compares like any other value.
+    keyed, section = turns.withColumn("conversation", F.struct("conv_id")), F.struct("section")
+    extents = keyed.groupBy("conversation").agg((F.min(section) != F.max(section)).alias("is_spread"))
+    spread, count = Scratch(turns.sparkSession).keep_and_count(extents.where("is_spread"))
+    return lookup_join(keyed, spread, "conversation", dimension_rows=count).drop("conversation")
+
+
+def _digest(outputs: Iterable[tuple], template: ChatTemplate) -> tuple[int, str, int, str, int]:
+    """The counts and checksums of one conversation's formatted texts with their loss spans."""
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    turn_count = loss_chars = formatted_chars = 0
+    for formatted, spans in outputs:
+        parsed = template.parse(formatted)
+        masked = "".join(template.unescape(formatted[span["start"] : span["end"]]) for span in spans)
+        turns.update("".join(f"{turn.role}\n{turn.text}\n" for turn in parsed).encode())
+        loss.update(masked.encode())
+        turn_count += len(parsed)
+        loss_chars += len(masked)
+        formatted_chars += len(formatted)
+    return turn_count, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
 
 def _recovers(parsed: list[ParsedTurn] | None, turns: Sequence[Turn]) -> bool:
@@ -217,5 +244,8 @@ def _filled(rows: Iterable[tuple], chars: int) -> Iterator[list[tuple]]:
         yield held
 
 
-def _as_columns(rows: Iterable[tuple]) -> Iterator[list]:
-    return (list(zip(*batch)) for batch in _filled(rows, _BATCH_CHARS))
+def _map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], ddl: str) -> DataFrame:
+    def as_columns(results: Iterable[tuple]) -> Iterator[list]:
+        return (list(zip(*batch)) for batch in _filled(results, _BATCH_CHARS))
+
+    return map_batches(rows, lambda batches: as_columns(work(each_row(batches))), ddl)

@@ -75,5 +75,19 @@ def test_digests_are_those_of_the_source_however_it_is_split(spark):
         ]
 
 
+def test_a_row_is_whole_only_if_its_conversation_has_no_other(spark):
+    rows = [
+        *[(1, turn, "user", "short") for turn in (0, 1)],
+        *[(2, turn, "user", "two sections") for turn in (0, 16)],
+        *[(3, turn, "user", "two parts " * 10) for turn in (0, 1)],
+        (4, 40, "user", "one full part " * 10),
+        *[(None, turn, "user", "no id") for turn in (0, None)],
+    ]
+    parts = format_conversations(documents(spark, rows, TURNS), section_turns=16, part_chars=100)
+    assert sorted(part.conv_id for part in parts.collect() if part.is_whole) == [1, 4]
+    turn_counts = dict(conversation_digests(parts).select("conv_id", "n_turns").collect())
+    assert turn_counts == {1: 2, 2: 2, 3: 2, 4: 1, None: 2}
+
+
 def test_no_turns_give_no_rows(spark):
     assert conversation_digests(format_conversations(documents(spark, [], TURNS))).collect() == []
