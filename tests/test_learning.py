@@ -12,10 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from saldo import Ledger, Period
-from saldo.learning import forecast, queries, segments, unusual
+from saldo.learning import forecast, overdrafts, queries, segments, unusual
+from saldo.marts.fill import fill_account_marts
 from saldo.plain_sql import plain_sql
-from tests.books import account, jan, ledger_of, posting
-from tests.support import assert_matches_sql, bag, sample_folder
+from tests.books import JANUARY, RUBLE, account, jan, ledger_of, posting
+from tests.support import assert_matches_sql, assert_rows, bag, sample_folder
 
 MARCH = Period.of_month(date(2018, 3, 1))
 
@@ -65,6 +66,23 @@ def test_overdraft_risk_ranks_march_without_seeing_it(spark, folder, without_mar
     assert bag(blind.select("account_rk", "risk")) == bag(result.select("account_rk", "risk"))
 
 
+def test_overdraft_candidates_come_from_the_stored_marts(spark, warehouse):
+    accounts, period = [account(key) for key in (1, 2, 3, 4)], Period(jan(1), date(2018, 2, 3))
+    postings = [
+        posting(jan(31), debit=2, credit=4, amount=10),
+        posting(jan(31), debit=3, credit=4, amount=11),
+        posting(date(2018, 2, 1), debit=1, credit=4, amount=15),
+        posting(date(2018, 2, 2), debit=4, credit=1, amount=15),
+    ]
+    opening = [(JANUARY.eve, key, RUBLE, 10.0) for key in (1, 2, 3, 4)]
+    ledger = ledger_of(spark, accounts=accounts, postings=postings, balances=opening)
+    fill_account_marts(ledger, warehouse, period, first=True)
+
+    days = overdrafts.stored_days(ledger_of(spark, accounts=accounts), warehouse, period)
+    found = overdrafts.candidates(days, JANUARY).select("account_rk", "balance_out", "went_negative")
+    assert_rows(found, [(1, 10, True), (2, 0, False), (4, 31, False)])
+
+
 def test_forecast_beats_the_mean_without_seeing_march(spark, folder, without_march):
     result = queries.learn_turnover_forecast(spark, folder)
     assert_matches_sql(result.drop("forecast_rub"), plain_sql("forecast_actuals"), folder)
