@@ -3,7 +3,9 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
+from saldo.llm.queries import secret_findings
 from saldo.llm.secret_scan import BASE_RULES, BlobLedger, Rule
 from saldo.session import settings
 from tests.llm.corpus import ODD_ROWS, documents
@@ -48,6 +50,24 @@ def test_spans_equal_brute_force(shuffling_spark):
     )
 
 
+def test_counts_and_checksums_equal_brute_force(spark, tmp_path):
+    draw = random.Random(1)
+    fragments = [HEX, HEX.upper(), ACCESS, ACCESS[:15], "PASSWD: ", "to\u212aen=", "apikey'='", "abcdefg"]
+    fragments += [*" \t\0\u2028İ😀", *map("".join, OTHER_SECRETS.values())]
+    texts = [None, "", *("".join(draw.choices(fragments, k=10)) for _ in range(200))] * 2
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def expected(doc_id: int, spans: tuple) -> tuple:
+        kinds = Counter(kind for _, _, kind in spans)
+        listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
+        return doc_id, kinds["assign"], kinds["access"], kinds["hex"], sha256(listed.encode()).hexdigest()
+
+    assert_same(
+        bag(secret_findings(spark, str(tmp_path)).drop("spans")),
+        Counter(expected(doc_id, base_spans(text)) for doc_id, text in enumerate(texts)),
+    )
+
+
 def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     def scan(rows: list[tuple], rules: tuple) -> tuple[dict, Counter]:
         ledger = BlobLedger(spark, str(tmp_path), rules)
