@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -14,6 +15,12 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+ROWS_PER_TASK_SETTING = "spark.saldo.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 1_000_000
+
+# Fewer rows than this are not worth a task of their own, even on an idle core.
+_SMALLEST_TASK = 50_000
+
 
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run the jobs and return their results in order.
@@ -33,3 +40,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def task_count(spark: SparkSession) -> int:
     """Into how many tasks to cut work that Spark must not merge again: several for every core."""
     return max(4 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Into how many tasks to cut rows that are sorted or hashed, so that more rows mean more tasks.
+
+    Spark sizes tasks by compressed bytes, of which keys and decimals take many times as much in memory.
+    There are at least two, since Spark would keep all later steps in a single partition too.
+    """
+    needed = math.ceil(rows / rows_per_task(spark))
+    return max(2, needed, min(spark.sparkContext.defaultParallelism, rows // _SMALLEST_TASK))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo import tables
+from saldo.concurrency import tasks_for
 from saldo.functions.accounts import is_known_side, signed
 from saldo.functions.dates import each_day
 from saldo.functions.money import in_rubles, or_zero, to_money
@@ -32,6 +33,9 @@ from saldo.sources.ledger import Ledger
 # What can happen to an account, in the order in which it takes effect within a day.
 _OPENING, _NEW_SPAN, _TURNOVER = range(3)
 
+# So many rows of the daily mart take about as much memory as one event.
+_DAYS_PER_EVENT = 3
+
 
 def reported_on(ledger: Ledger, day: date) -> DataFrame:
     """The balances that the source system reported for a day, as decimals."""
@@ -66,6 +70,7 @@ def roll_forward(
     turnovers: DataFrame,
     period: Period,
     attributes: Sequence[str] = (),
+    turnover_bound: int = 0,
 ) -> DataFrame:
     """The balance runs of a period, from the balances of its eve and its daily turnovers.
 
@@ -73,10 +78,16 @@ def roll_forward(
     `attributes` of the version in force. If its first day has a turnover, `turnover_days` is 1 and
     the turnover's amounts come along. Each opening row is passed on as a run of the eve. The ruble
     columns are rolled only if `opening` has them.
+
+    The runs come partitioned by account, into more tasks the more account-days the period has, or the
+    more turnovers by the counted `turnover_bound`. Later steps per account stay within those tasks.
     """
     suffixes = [suffix for suffix in ("", "_rub") if f"balance_out{suffix}" in opening.columns]
     described_by = ["char_type", *attributes]
     events = _events(opening, balance_spans(accounts, period, attributes), turnovers, suffixes)
+    account_days = accounts.size * len(period.days)
+    load = accounts.span_bound + max(account_days // _DAYS_PER_EVENT, min(account_days, turnover_bound))
+    events = events.repartition(tasks_for(events.sparkSession, load), "account_rk")
 
     kind = F.col("kind")
     in_order = Window.orderBy("on_date", "kind")
@@ -137,13 +148,19 @@ def _events(opening: DataFrame, spans: DataFrame, turnovers: DataFrame, suffixes
 def balance_runs(ledger: Ledger, period: Period, attributes: Sequence[str] = ()) -> DataFrame:
     """The runs of a period straight from the detail tables, opened by the reported balances."""
     opening = opening_balances(ledger, period.eve)
-    return roll_forward(ledger.accounts, opening, daily_turnovers(ledger, period), period, attributes)
+    moved = daily_turnovers(ledger, period)
+    return roll_forward(ledger.accounts, opening, moved, period, attributes, _leg_count(ledger, period))
 
 
 def unconverted_balance_runs(ledger: Ledger, period: Period) -> DataFrame:
     """`balance_runs` in account currency only, which needs neither rates nor any join."""
     posted = posted_amounts(ledger.postings.where(period.contains("oper_date")))
-    return roll_forward(ledger.accounts, reported_on(ledger, period.eve), posted, period)
+    opening = reported_on(ledger, period.eve)
+    return roll_forward(ledger.accounts, opening, posted, period, turnover_bound=_leg_count(ledger, period))
+
+
+def _leg_count(ledger: Ledger, period: Period) -> int:
+    return 2 * ledger.postings.where(period.contains("oper_date")).count()
 
 
 def without_opening(runs: DataFrame, period: Period) -> DataFrame:
