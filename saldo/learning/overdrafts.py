@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo import tables
+from saldo.concurrency import tasks_for
 from saldo.functions.accounts import ASSET, signed_movement
 from saldo.functions.dates import day_count
 from saldo.functions.money import or_zero
-from saldo.operators.rows import local_rows
+from saldo.operators.rows import local_rows, union_all
 from saldo.period import Period
 from saldo.plans.balances import covers
 from saldo.sources.ledger import Ledger
@@ -39,10 +40,22 @@ FEATURES = (
 
 
 def stored_days(ledger: Ledger, warehouse: Warehouse, period: Period) -> DataFrame:
-    """The stored balances of a period as runs of one day, each with its turnover and its side."""
+    """The stored balances of a period as runs of one day, each with its turnover and its side.
+
+    Both marts are stacked and shuffled once, by account. A join would scatter an account's days, and
+    every task would then hold partial features of nearly all accounts.
+    """
     marts = tables.BALANCES, tables.TURNOVERS
     balances, turnovers = (warehouse.read(mart).where(period.contains("on_date")) for mart in marts)
-    days = balances.join(turnovers, list(tables.BALANCES.key), "left")
+    stacked = union_all([balances.withColumn("has_balance", F.lit(True)), turnovers])
+    values = stacked.drop(*tables.BALANCES.key).columns
+    days = (
+        stacked.repartition(tasks_for(warehouse.spark, stacked.count()), "account_rk")
+        .groupBy(*tables.BALANCES.key)
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in values))
+        .where("has_balance")
+        .drop("has_balance")
+    )
     return ledger.accounts.attach(days, "on_date", ["char_type"], period=period, skewed=False).withColumns(
         {"from_date": F.col("on_date"), "to_date": F.col("on_date")}
     )

@@ -88,7 +88,7 @@ def fill_balances(ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
 def _replace_balances(ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
     opening = warehouse.read(tables.BALANCES).where(F.col("on_date") == period.eve)
     moved = warehouse.read(tables.TURNOVERS).where(period.contains("on_date"))
-    runs = balances.roll_forward(ledger.accounts, opening, moved, period)
+    runs = balances.roll_forward(ledger.accounts, opening, moved, period, turnover_bound=moved.count())
     warehouse.replace_days(tables.BALANCES, balances.daily_balances(runs, period), period.days)
 
 

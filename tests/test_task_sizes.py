@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo import Ledger, Period
+from saldo import Ledger, Period, Warehouse
+from saldo.learning.overdrafts import stored_days
+from saldo.marts import fill
 from saldo.reports.balances import balance_intervals
 from tests.books import account, jan, ledger_of, posting
+from tests.support import assert_rows
 
 DAYS = Period(jan(1), jan(4))
 ACCOUNTS, ROWS_PER_TASK = 200, 100
@@ -34,6 +37,13 @@ def ledger(session) -> Ledger:
     )
 
 
+@pytest.fixture(scope="module")
+def filled(session, ledger, tmp_path_factory) -> Warehouse:
+    warehouse = Warehouse(session, str(tmp_path_factory.mktemp("marts")))
+    fill.fill_account_marts(ledger, warehouse, DAYS, first=True)
+    return warehouse
+
+
 def assert_spread(rows: DataFrame, total: int) -> None:
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == total
@@ -42,3 +52,10 @@ def assert_spread(rows: DataFrame, total: int) -> None:
 
 def test_balance_intervals_are_merged_in_small_tasks(ledger):
     assert_spread(balance_intervals(ledger, DAYS), 2 * ACCOUNTS)
+
+
+def test_stored_days_meet_their_turnovers_in_small_tasks(ledger, filled):
+    days = stored_days(ledger, filled, DAYS)
+    assert_spread(days, 3 * ACCOUNTS)
+    expected = [(jan(1), 0, None), (jan(2), 5, 5), (jan(3), 5, None)]
+    assert_rows(days.select("on_date", "balance_out", "credit_amount"), expected * ACCOUNTS)
