@@ -28,7 +28,8 @@ def flow_rank(postings: DataFrame, iterations: int = 20, damping: float = 0.85)
         even_share = 1 / max(account_count, 1)
         scores = accounts.withColumn("score", F.lit(even_share))
 
-        with repeated_lookup(links, "account_rk", dimension_rows=account_count) as along_links:
+        lookup = repeated_lookup(links, "account_rk", dimension_rows=account_count, lookups=iterations)
+        with lookup as along_links:
             for _ in range(iterations):
                 passed_on = along_links(
                     scores.selectExpr("account_rk", "score / out_weight AS per_posting")

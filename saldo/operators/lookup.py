@@ -18,6 +18,9 @@ HASHED_ROWS_PER_TASK = 1_000_000
 
 HOT_KEY_SAMPLE = 0.01
 
+# The joins to plan for when an iteration cannot tell beforehand how many it needs.
+USUAL_LOOKUPS = 20
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most rows that may be broadcast. Dimension rows are a few keys, dates and codes wide."""
@@ -120,15 +123,16 @@ def lookup_join(
 
 @contextmanager
 def repeated_lookup(
-    facts: DataFrame, key: str, *, dimension_rows: int
+    facts: DataFrame, key: str, *, dimension_rows: int, lookups: int = USUAL_LOOKUPS
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that inner-joins the same facts to one dimension after another, for iterations.
 
-    Only the dimension moves in each join. Unless it can be broadcast, the facts are salted,
-    partitioned and sorted once, and cached like that.
+    Only the dimension moves in each join. Every broadcast passes through the driver, so all the
+    expected `lookups` share one broadcast limit. Beyond it, the facts are salted, partitioned and
+    sorted once, and cached like that.
     """
     spark = facts.sparkSession
-    can_broadcast = dimension_rows <= broadcast_limit(spark)
+    can_broadcast = dimension_rows * lookups <= broadcast_limit(spark)
     hot_keys = None if can_broadcast else find_hot_keys(hot_key_sample(facts), key)
     join_key = [key] if hot_keys is None else [key, "_salt"]
     if hot_keys is not None:
@@ -140,7 +144,7 @@ def repeated_lookup(
     def join(dimension: DataFrame) -> DataFrame:
         if hot_keys is not None:
             dimension = salt_dimension(dimension, key, hot_keys)
-        return facts.join(F.broadcast(dimension) if can_broadcast else dimension, join_key)
+        return facts.join(F.broadcast(dimension) if can_broadcast else dimension.hint("merge"), join_key)
 
     try:
         yield join

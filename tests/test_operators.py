@@ -113,6 +113,14 @@ def test_repeated_lookup_spreads_a_hot_key_over_tasks(shuffling_spark):
             assert bag(join(dimension).select("key", "value")) == bag(facts.join(dimension, "key"))
 
 
+def test_repeated_lookups_share_one_broadcast_limit(spark):
+    dimension = spark.range(10).selectExpr("id AS key")
+    for limit, broadcasts in (("200", True), ("199", False)):
+        with settings(spark, {"spark.saldo.broadcastRows": limit}):
+            with repeated_lookup(skewed_facts(spark), "key", dimension_rows=10) as join:
+                assert ("SortMergeJoin" not in plan_of(join(dimension))) == broadcasts
+
+
 def test_running_sums_split_a_hot_group_of_equal_rows(spark):
     rows = spark.range(0, 9000, numPartitions=16).selectExpr(
         "IF(id % 3 > 0, 0, id % 50) AS team", "IF(id % 3 > 0, 5, id % 11) AS value"
