@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo import tables
-from saldo.concurrency import side_by_side
+from saldo.concurrency import side_by_side, tasks_for
 from saldo.functions.columns import is_one_of
 from saldo.operators.constraints import enforce
 from saldo.period import Period
@@ -95,7 +95,10 @@ def _replace_balances(ledger: Ledger, warehouse: Warehouse, period: Period) -> N
 def form101_rows(ledger: Ledger, warehouse: Warehouse, periods: Sequence[Period]) -> DataFrame:
     """Form 101 for the periods, computed from the stored turnovers and balances."""
     marts = warehouse.read(tables.BALANCES), warehouse.read(tables.TURNOVERS)
-    return form101.report(ledger, form101.mart_entries(*marts, periods), periods)
+    entries = form101.mart_entries(*marts, periods)
+    # The marts are stored by day, so a task that summed what it read would hold nearly all accounts.
+    entries = entries.repartition(tasks_for(warehouse.spark, entries.count()), "account_rk")
+    return form101.report(ledger, entries, periods)
 
 
 def fill_form101(ledger: Ledger, warehouse: Warehouse, report_dates: Sequence[date]) -> None:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saldo import Ledger, Period, Warehouse
+from saldo import Ledger, Period, Warehouse, tables
 from saldo.learning.overdrafts import stored_days
 from saldo.marts import fill
 from saldo.reports.balances import balance_intervals
 from tests.books import account, jan, ledger_of, posting
-from tests.support import assert_rows
+from tests.support import assert_rows, data_files, plan_of
 
 DAYS = Period(jan(1), jan(4))
 ACCOUNTS, ROWS_PER_TASK = 200, 100
@@ -59,3 +62,12 @@ def test_stored_days_meet_their_turnovers_in_small_tasks(ledger, filled):
     assert_spread(days, 3 * ACCOUNTS)
     expected = [(jan(1), 0, None), (jan(2), 5, 5), (jan(3), 5, None)]
     assert_rows(days.select("on_date", "balance_out", "credit_amount"), expected * ACCOUNTS)
+
+
+def test_the_marts_of_a_report_are_written_and_summed_in_small_tasks(ledger, filled):
+    written = data_files(filled, tables.BALANCES, f"on_date={jan(2)}")
+    assert max(pq.read_metadata(file).num_rows for file in written) < ROWS_PER_TASK
+    report = fill.form101_rows(ledger, filled, [DAYS, Period(jan(1), jan(2))])
+    assert re.search(r"hashpartitioning\(account_rk#\d+L, 4\), REPARTITION_BY_NUM", plan_of(report))
+    expected = [(jan(2), 5 * ACCOUNTS, 5 * ACCOUNTS), (jan(4), 5 * ACCOUNTS, 0)]
+    assert_rows(report.select("to_date", "turn_cre_total", "balance_out_total"), expected)
