@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo import tables
+from saldo.concurrency import tasks_for
 from saldo.defaults import MONTH, QUARTER
 from saldo.feeds.formats import BALANCE_FEED, CURRENCY_FEED, FEEDS, POSTING_FEED
 from saldo.feeds.landing import Landing
@@ -336,7 +337,8 @@ def accounts_with_previous_balance(spark: SparkSession, folder: str, period: Per
     open_days = ledger.accounts.timeline(["char_type"], period).select(
         each_day("valid_from", "valid_to").alias("on_date"), "account_rk", "char_type"
     )
-    return open_days.join(previous, list(tables.BALANCES.key), "left")
+    key, tasks = list(tables.BALANCES.key), tasks_for(spark, previous.count())
+    return open_days.repartition(tasks, *key).join(previous.repartition(tasks, *key), key, "left")
 
 
 def accounts_with_day_turnover(spark: SparkSession, folder: str, day: date = MONTH.last) -> DataFrame:

@@ -13,6 +13,7 @@ from saldo import Ledger, Period, Warehouse, tables
 from saldo.learning.overdrafts import stored_days
 from saldo.marts import fill
 from saldo.reports.balances import balance_intervals
+from saldo.worksheets.queries import accounts_with_previous_balance
 from tests.books import account, jan, ledger_of, posting
 from tests.support import assert_rows, data_files, plan_of
 
@@ -71,3 +72,9 @@ def test_the_marts_of_a_report_are_written_and_summed_in_small_tasks(ledger, fil
     assert re.search(r"hashpartitioning\(account_rk#\d+L, 4\), REPARTITION_BY_NUM", plan_of(report))
     expected = [(jan(2), 5 * ACCOUNTS, 5 * ACCOUNTS), (jan(4), 5 * ACCOUNTS, 0)]
     assert_rows(report.select("to_date", "turn_cre_total", "balance_out_total"), expected)
+
+
+def test_previous_balances_are_joined_in_small_tasks(session, ledger, tmp_path):
+    for table in tables.DETAIL_TABLES:
+        ledger.read(table).write.parquet(str(tmp_path / f"{table.name}.parquet"))
+    assert_spread(accounts_with_previous_balance(session, str(tmp_path), DAYS), 3 * ACCOUNTS)
