@@ -18,6 +18,9 @@ HASHED_ROWS_PER_TASK = 1_000_000
 
 HOT_KEY_SAMPLE = 0.01
 
+# Up to this share of a table, picking out the rows that change costs less than one pass over all.
+SMALL_SHARE = 0.25
+
 # The joins to plan for when an iteration cannot tell beforehand how many it needs.
 USUAL_LOOKUPS = 20
 
@@ -31,6 +34,11 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= broadcast_limit(rows.sparkSession) else rows
 
 
+def is_small_share(spark: SparkSession, keys: int, total: int) -> bool:
+    """Whether so many keys can be broadcast, and would spare most of `total` rows a shuffle."""
+    return keys <= min(broadcast_limit(spark), SMALL_SHARE * total)
+
+
 def hot_key_sample(facts: DataFrame) -> DataFrame:
     return facts.sample(HOT_KEY_SAMPLE, seed=0)
 

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from saldo.concurrency import tasks_for
 from saldo.functions.columns import is_one_of
-from saldo.operators.rows import distinct_values, union_all
+from saldo.operators.lookup import is_small_share
+from saldo.operators.rows import distinct_values, latest_per_key, union_all
 from saldo.operators.upsert import effective_rows, upsert
 from saldo.period import Period
 from saldo.schema import Table
@@ -147,6 +149,22 @@ class Warehouse:
         else:
             self.append(table, union_all([stored.limit(0), changes]))
 
+    def put(self, table: Table, rows: DataFrame, touched: Collection, count: int) -> None:
+        """`upsert` for `count` rows that have all the table's columns and lie in the `touched` partitions.
+
+        Unless they are few, they are merged with those partitions in a single shuffle. It deals out
+        ranges of the key, so a key that begins with the partition column needs no regrouping after it.
+        """
+        stored = self.read_partitions(table, touched)
+        stored_count = stored.count()
+        if is_small_share(self.spark, count, stored_count):
+            self.upsert(table, rows, touched, count)
+            return
+        stacked = union_all([stored, rows.withColumn("_is_new", F.lit(True))])
+        ranges = stacked.repartitionByRange(tasks_for(self.spark, stored_count + count), *table.key)
+        merged = latest_per_key(ranges, table.key, ["_is_new"])
+        self._insert("OVERWRITE", table, self._arranged(table, merged, grouped=True), _TOUCHED_PARTITIONS)
+
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[tuple]) -> None:
         """Make `rows` the content of the given partitions. One that gets no row stays as an empty folder."""
         old_files = {values: self._file_in(table, values) for values in partitions}
@@ -212,12 +230,12 @@ class Warehouse:
         return self.spark.table(self.stored_name(table))
 
     @staticmethod
-    def _arranged(table: Table, rows: DataFrame) -> DataFrame:
+    def _arranged(table: Table, rows: DataFrame, grouped: bool = False) -> DataFrame:
         hidden = [f"{p.expression} AS {p.name}" for p in table.partitions if p.expression]
         rows = rows.selectExpr(*table.columns, *hidden)
         names = [partition.name for partition in table.partitions]
         # Unlike a repartition, a rebalance splits a partition that is too large for one task.
-        return rows.hint("rebalance", *names) if table.scattered else rows
+        return rows.hint("rebalance", *names) if table.scattered and not grouped else rows
 
     def _insert(self, mode: str, table: Table, rows: DataFrame, scope: str = "") -> None:
         self.create(table)

@@ -65,7 +65,7 @@ def apply_once(
         warehouse.replace(journal, rows.withColumn("batch_id", F.lit(batch_id)), [(job,)])
     recorded = warehouse.read(journal).drop("batch_id")
     if count := recorded.count():
-        warehouse.upsert(table, recorded, partitions, count)
+        warehouse.put(table, recorded, partitions, count)
     return Changes(recorded, count, partitions)
 
 

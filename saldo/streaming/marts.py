@@ -12,13 +12,14 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from saldo import tables
 from saldo.functions.dates import month_of
 from saldo.functions.money import MONEY, money_sum
 from saldo.marts import fill
-from saldo.operators.lookup import broadcast_if_small
+from saldo.operators.lookup import broadcast_if_small, is_small_share
 from saldo.operators.rows import distinct_values, union_all
 from saldo.period import Period
 from saldo.plans.balances import daily_balances, roll_forward
@@ -93,7 +94,9 @@ def ledger_turnover_job(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if months := distinct_values(batch, month_of("oper_date")):
             added = _ledger_turnovers(ledger.with_table(tables.POSTINGS, batch), months)
-            totals = _with_stored(added, warehouse.read_partitions(table, months), table, table.value_columns)
+            added, count = Scratch(added.sparkSession).keep_and_count(added)
+            stored = warehouse.read_partitions(table, months)
+            totals = _with_stored(added, count, stored, table, table.value_columns)
             apply_once(warehouse, job, batch_id, table, totals, months)
 
     return for_each_batch(postings, warehouse, job, handle)
@@ -102,20 +105,34 @@ def ledger_turnover_job(
 def _add_turnovers(
     job: str, postings: DataFrame, batch_id: int, ledger: Ledger, warehouse: Warehouse
 ) -> Changes | None:
-    mart, days = tables.TURNOVERS, distinct_values(postings, "oper_date")
+    per_day = dict(postings.groupBy("oper_date").count().collect())
+    mart, days, legs = tables.TURNOVERS, sorted(per_day), 2 * sum(per_day.values())
     if not days:
         return None
     with logged_step(warehouse, TURNOVER_PROCESS, days):
-        posted = _with_stored(posted_amounts(postings), warehouse.read_partitions(mart, days), mart, AMOUNTS)
+        stored = warehouse.read_partitions(mart, days)
+        posted = _with_stored(posted_amounts(postings), legs, stored, mart, AMOUNTS)
         rows = turnovers_of(posted, ledger, Period.spanning(days))
         return apply_once(warehouse, job, batch_id, mart, rows, days)
 
 
-def _with_stored(added: DataFrame, stored: DataFrame, table: Table, amounts: Sequence[str]) -> DataFrame:
-    """For the keys of a batch's sums, those sums plus the stored ones."""
-    added, count = Scratch(added.sparkSession).keep_and_count(added)
-    known = stored.join(broadcast_if_small(added.select(*table.key), count), list(table.key), "semi")
-    return union_all([added, known]).groupBy(*table.key).agg(*(money_sum(n).alias(n) for n in amounts))
+def _with_stored(
+    added: DataFrame, at_most: int, stored: DataFrame, table: Table, amounts: Sequence[str]
+) -> DataFrame:
+    """For the keys of a batch's sums, of which there are `at_most` so many, those plus the stored ones."""
+    added, stored_count = added.select(*table.key, *amounts), stored.count()
+    if not stored_count:
+        return added
+    if is_small_share(added.sparkSession, at_most, stored_count):
+        added = Scratch(added.sparkSession).keep(added)
+        stored = stored.join(F.broadcast(added.select(*table.key)), list(table.key), "semi")
+    return (
+        union_all([added.withColumn("in_batch", F.lit(True)), stored])
+        .groupBy(*table.key)
+        .agg(F.bool_or("in_batch").alias("in_batch"), *(money_sum(name).alias(name) for name in amounts))
+        .where("in_batch")
+        .drop("in_batch")
+    )
 
 
 def _roll_accounts(changes: Changes, ledger: Ledger, warehouse: Warehouse, period: Period) -> None:

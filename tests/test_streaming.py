@@ -8,6 +8,7 @@ from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from saldo import Period, tables
@@ -18,6 +19,7 @@ from saldo.operators.rows import local_rows
 from saldo.plans.balances import balance_runs, daily_balances
 from saldo.plans.turnovers import daily_turnovers
 from saldo.schema import Table
+from saldo.session import settings
 from saldo.streaming import alerts, feeds, marts
 from saldo.streaming.batches import add_batch, apply_once, batch_table, drain, watch_folder
 from tests.books import DOLLAR, JANUARY, LONG_AGO, SMALL_BANK, account, jan, posting, small_bank
@@ -60,6 +62,23 @@ def test_turnover_is_rounded_once_over_all_batches(spark, warehouse, stream):
     assert_rows(warehouse.read(tables.TURNOVERS), expected)
 
 
+def test_large_batches_are_merged_by_key_range_and_small_ones_appended(spark, warehouse, stream):
+    ledger = small_bank(spark, accounts=[account(key) for key in range(61)])
+    deliver = stream(tables.POSTINGS, lambda rows: marts.turnover_mart_job(rows, ledger, warehouse))
+    with settings(spark, {"spark.saldo.rowsPerTask": "30"}):
+        deliver([posting(jan(5), debit=99, credit=key) for key in range(40)])
+        deliver([posting(jan(5), debit=99, credit=key) for key in range(20, 60)])
+    merged = data_files(warehouse, tables.TURNOVERS)
+    ranges = sorted(sorted(pq.read_table(file)["account_rk"].to_pylist()) for file in merged)
+    assert (len(ranges), sum(ranges, [])) == (3, list(range(60)))
+
+    deliver([posting(jan(5), debit=99, credit=60)])
+    assert data_files(warehouse, tables.TURNOVERS) > merged
+    deliver([posting(jan(5), debit=99, credit=40)])
+    credited = warehouse.read(tables.TURNOVERS).select("account_rk", "credit_amount")
+    assert_rows(credited, [(key, 2 if 20 <= key <= 40 else 1) for key in range(61)])
+
+
 def test_lost_checkpoint_stops_the_job_instead_of_counting_twice(spark, warehouse):
     journal, rows = batch_table("journal", "postings", tables.POSTINGS.fields), small_bank(spark).postings
     for batch_id in (0, 0, 1):
