@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo import Ledger, Period, Warehouse, tables
+from saldo.controls.balances import unposted_changes
 from saldo.learning.overdrafts import stored_days
 from saldo.marts import fill
 from saldo.reports.balances import balance_intervals
@@ -78,3 +79,7 @@ def test_previous_balances_are_joined_in_small_tasks(session, ledger, tmp_path):
     for table in tables.DETAIL_TABLES:
         ledger.read(table).write.parquet(str(tmp_path / f"{table.name}.parquet"))
     assert_spread(accounts_with_previous_balance(session, str(tmp_path), DAYS), 3 * ACCOUNTS)
+
+
+def test_unposted_changes_are_found_in_small_tasks(ledger):
+    assert_spread(unposted_changes(ledger, DAYS), ACCOUNTS)
