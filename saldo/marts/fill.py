@@ -85,6 +85,12 @@ def fill_balances(ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
         side_by_side(warehouse.spark, [partial(step, ledger, warehouse, period) for step in steps])
 
 
+def refill_balances(ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
+    """`fill_balances` for days that it has filled before, whose overlaps are already reported."""
+    with logged_step(warehouse, BALANCE_PROCESS, period.days):
+        _replace_balances(ledger, warehouse, period)
+
+
 def _replace_balances(ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
     opening = warehouse.read(tables.BALANCES).where(F.col("on_date") == period.eve)
     moved = warehouse.read(tables.TURNOVERS).where(period.contains("on_date"))

@@ -19,7 +19,7 @@ from saldo import tables
 from saldo.functions.dates import month_of
 from saldo.functions.money import MONEY, money_sum
 from saldo.marts import fill
-from saldo.operators.lookup import broadcast_if_small, is_small_share
+from saldo.operators.lookup import is_small_share
 from saldo.operators.rows import distinct_values, union_all
 from saldo.period import Period
 from saldo.plans.balances import daily_balances, roll_forward
@@ -65,7 +65,8 @@ def balance_mart_job(
     """Keep a period's turnovers and balances current; run it instead of `turnover_mart_job`.
 
     The period carries on from the stored balances, unless it is the `first` of the books. The first
-    batch fills it for all accounts. Later ones roll only their own, from their earliest day.
+    batch fills it for all accounts. Later ones roll it from their earliest day, small ones only for
+    their own accounts.
     """
     job = f"balance_mart_{period.first:%Y%m%d}_{period.last:%Y%m%d}"
     if not first:
@@ -136,21 +137,33 @@ def _with_stored(
 
 
 def _roll_accounts(changes: Changes, ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
-    """Recompute the balances of the accounts whose turnovers changed; all others are only copied."""
-    touched = broadcast_if_small(changes.rows.select("account_rk").distinct(), changes.count)
+    """Recompute the balances of the accounts whose turnovers changed.
+
+    If they are many, all accounts are rolled: that shuffles their turnovers, whereas picking out the
+    others would shuffle the far larger daily balances.
+    """
+    touched, count = Scratch(warehouse.spark).keep_and_count(changes.rows.select("account_rk").distinct())
+    if is_small_share(warehouse.spark, count, ledger.accounts.size):
+        with logged_step(warehouse, BALANCE_PROCESS, period.days):
+            _roll_only(F.broadcast(touched), ledger, warehouse, period)
+    else:
+        fill.refill_balances(ledger, warehouse, period)
+
+
+def _roll_only(touched: DataFrame, ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
+    """Recompute the balances of a few accounts; all others are only copied."""
 
     def of_touched(rows: DataFrame) -> DataFrame:
         return rows.join(touched, "account_rk", "semi")
 
-    with logged_step(warehouse, BALANCE_PROCESS, period.days):
-        runs = roll_forward(
-            replace(ledger.accounts, versions=of_touched(ledger.accounts.versions)),
-            of_touched(warehouse.read_partitions(tables.BALANCES, [period.eve])),
-            of_touched(warehouse.read_partitions(tables.TURNOVERS, period.days)),
-            period,
-        )
-        others = warehouse.read_partitions(tables.BALANCES, period.days).join(touched, "account_rk", "anti")
-        warehouse.overwrite_touched(tables.BALANCES, others.unionByName(daily_balances(runs, period)))
+    runs = roll_forward(
+        replace(ledger.accounts, versions=of_touched(ledger.accounts.versions)),
+        of_touched(warehouse.read_partitions(tables.BALANCES, [period.eve])),
+        of_touched(warehouse.read_partitions(tables.TURNOVERS, period.days)),
+        period,
+    )
+    others = warehouse.read_partitions(tables.BALANCES, period.days).join(touched, "account_rk", "anti")
+    warehouse.overwrite_touched(tables.BALANCES, others.unionByName(daily_balances(runs, period)))
 
 
 def _ledger_turnovers(ledger: Ledger, months: list[date]) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock, call
 
 import pyarrow.parquet as pq
 import pytest
@@ -126,6 +127,23 @@ def test_streaming_into_a_closed_month_adds_to_it(spark, warehouse, stream):
     assert len(list(Path(warehouse.location.removeprefix("file:")).glob("journal/*/*=*"))) == 1
 
 
+@pytest.mark.parametrize("touched", [1, 10])
+def test_only_a_small_batch_reads_the_daily_balances_back(spark, warehouse, stream, monkeypatch, touched):
+    days, accounts = Period(jan(1), jan(3)), [account(key) for key in range(12)]
+    early = [posting(jan(day), debit=99, credit=key) for key in range(12) for day in (1, 3)]
+    late = [posting(jan(2), debit=99, credit=key) for key in range(touched)]
+    ledger = small_bank(spark, accounts=accounts, postings=early + late)
+    job = partial(marts.balance_mart_job, ledger=ledger, warehouse=warehouse, period=days, first=True)
+    deliver = stream(tables.POSTINGS, job)
+    deliver(early)
+    monkeypatch.setattr(warehouse, "read_partitions", reads := Mock(wraps=warehouse.read_partitions))
+    deliver(late)
+
+    assert (call(tables.BALANCES, [jan(2), jan(3)]) in reads.call_args_list) == (touched == 1)
+    balances = warehouse.read(tables.BALANCES).where(days.contains("on_date"))
+    assert bag(balances) == bag(daily_balances(balance_runs(ledger, days), days))
+
+
 def test_a_stream_needs_an_opening_and_its_checkpoint(spark, warehouse, tmp_path):
     ledger, postings = small_bank(spark), watch_folder(spark, str(tmp_path), tables.POSTINGS)
     with pytest.raises(fill.NotComputed):
