@@ -13,7 +13,7 @@ from saldo import Ledger, Period, Warehouse, tables
 from saldo.controls.balances import unposted_changes
 from saldo.learning.overdrafts import stored_days
 from saldo.marts import fill
-from saldo.reports.balances import balance_intervals
+from saldo.reports.balances import average_daily_balances, balance_intervals
 from saldo.worksheets.queries import accounts_with_previous_balance
 from tests.books import account, jan, ledger_of, posting
 from tests.support import assert_rows, data_files, plan_of
@@ -83,3 +83,7 @@ def test_previous_balances_are_joined_in_small_tasks(session, ledger, tmp_path):
 
 def test_unposted_changes_are_found_in_small_tasks(ledger):
     assert_spread(unposted_changes(ledger, DAYS), ACCOUNTS)
+
+
+def test_average_balances_are_taken_in_small_tasks(ledger):
+    assert_spread(average_daily_balances(ledger, DAYS), ACCOUNTS)
