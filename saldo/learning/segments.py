@@ -8,6 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saldo.concurrency import rows_per_task, tasks_for
 from saldo.functions.money import money_sum
 from saldo.operators.rows import local_rows
 from saldo.plans.legs import CREDIT, DEBIT, legs_in_rubles, on_side
@@ -34,10 +35,16 @@ SEGMENT_MODEL = Table(
 def account_usage(ledger: Ledger) -> DataFrame:
     """Per account: its legs and absolute ruble amounts on each side, and its counterparties."""
     sides = {"credit": on_side(CREDIT), "debet": on_side(DEBIT)}
+    legs = legs_in_rubles(ledger).select("account_rk", "other_account_rk", "side", "amount_rub")
+    spark, leg_count = legs.sparkSession, len(sides) * ledger.postings.count()
+    if leg_count > rows_per_task(spark):
+        # Most pairs are rare, so a task holds a sum for nearly each of its legs. The number of the
+        # input partition keeps a very frequent pair spread out.
+        legs = legs.withColumn("part", F.spark_partition_id())
+        legs = legs.repartition(tasks_for(spark, leg_count), "account_rk", "other_account_rk", "part")
     # Grouping by pair first counts the counterparties without gathering those of a busy account.
     return (
-        legs_in_rubles(ledger)
-        .groupBy("account_rk", "other_account_rk")
+        legs.groupBy("account_rk", "other_account_rk")
         .agg(
             *(F.count_if(where).alias(f"{side}_legs") for side, where in sides.items()),
             *(money_sum(F.abs("amount_rub"), where).alias(f"{side}_rub") for side, where in sides.items()),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from saldo import Ledger, Period, Warehouse, tables
 from saldo.controls.balances import unposted_changes
 from saldo.learning.overdrafts import stored_days
+from saldo.learning.segments import account_usage
 from saldo.marts import fill
 from saldo.reports.balances import average_daily_balances, balance_intervals
 from saldo.worksheets.queries import accounts_with_previous_balance
@@ -87,3 +88,10 @@ def test_unposted_changes_are_found_in_small_tasks(ledger):
 
 def test_average_balances_are_taken_in_small_tasks(ledger):
     assert_spread(average_daily_balances(ledger, DAYS), ACCOUNTS)
+
+
+def test_legs_are_dealt_into_small_tasks_before_they_are_summed_by_pair(ledger):
+    usage = account_usage(ledger)
+    below_first_sum = plan_of(usage).rsplit("partial_sum", 1)[1]
+    assert re.search(r"hashpartitioning\(account_rk.*, 4\), REPARTITION_BY_NUM", below_first_sum)
+    assert_rows(usage, [(key, 1, 0, 5, 0, 1) for key in range(ACCOUNTS)])
