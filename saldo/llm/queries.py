@@ -11,7 +11,7 @@ from saldo.llm.language_id import fit_languages, identify_languages
 from saldo.llm.licenses import scan_licenses
 from saldo.llm.ngrams.model import NgramModel
 from saldo.llm.quality import score_quality
-from saldo.llm.secret_scan import BASE_RULES, BlobLedger
+from saldo.llm.secret_scan import BASE_RULES, REPORT_RULES, BlobLedger
 from saldo.llm.simhash import near_duplicate_groups
 from saldo.llm.stages import CLASSIFIER_HOLDOUT, pack_sequences, quality_model, read_documents, read_table
 
@@ -83,7 +83,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(spelled, ",")
 
-    findings = BlobLedger.scratch(spark).scan(read_documents(spark, folder))
+    findings = BlobLedger.scratch(spark, REPORT_RULES).scan(read_documents(spark, folder))
     return findings.select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),

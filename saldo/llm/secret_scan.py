@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +38,8 @@ class Rule:
     """A kind of secret, found as the leftmost matches of a Java `pattern` that do not overlap.
 
     The secret is the match's `group`, which must end where the match ends. One shorter than
-    `min_length` is dropped. Texts without the `keyword` are not searched.
+    `min_length` is dropped. Texts without the `keyword` are not searched. A span covers the secret
+    alone, or with `whole_match` also what leads up to it.
     """
 
     kind: str
@@ -46,6 +47,7 @@ class Rule:
     group: int = 0
     min_length: int = 1
     keyword: str = ""
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
@@ -79,6 +81,9 @@ RULES = (
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}", keyword="xox"),
 )
 
+# A report shows an assignment from its name on, whereas redaction must leave the name standing.
+REPORT_RULES = tuple(replace(rule, whole_match=rule.kind == "assign") for rule in RULES)
+
 
 class BlobLedger:
     """The scans made so far, kept as Parquet in a folder that only ever gains files.
@@ -94,9 +99,9 @@ class BlobLedger:
         files.make_folder(spark, folder)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> BlobLedger:
+    def scratch(cls, spark: SparkSession, rules: Sequence[Rule] = RULES) -> BlobLedger:
         """A new, empty ledger in the cluster's shared folder, for a scan that will not be repeated."""
-        return cls(spark, Scratch(spark).new_path())
+        return cls(spark, Scratch(spark).new_path(), rules)
 
     def entries(self) -> DataFrame:
         return self.spark.read.schema(_ENTRIES).parquet(self.folder)
@@ -178,22 +183,21 @@ def _blob() -> Column:
 def _findings(rule: Rule) -> Column:
     """What a rule finds in `text` if it is due. Spark tells no positions, so lengths are summed."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
-    steps = F.zip_with(
-        F.split(text, rule.pattern),
-        F.regexp_extract_all(text, pattern, 0),
-        lambda gap, match: F.length(gap) + F.length(match),
-    )
+    matches, secrets = (F.regexp_extract_all(text, pattern, group) for group in (0, rule.group))
+    gaps = F.split(text, rule.pattern)
+    steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
     found = F.zip_with(
         _running(steps, lambda total, earlier: total + F.coalesce(earlier, F.lit(0))),
-        F.regexp_extract_all(text, pattern, rule.group),
-        lambda end, secret: F.struct(
+        matches if rule.whole_match else secrets,
+        lambda end, covered: F.struct(
             F.lit(rule.version).alias("rule_version"),
-            (end - F.length(secret)).alias("start"),
+            (end - F.length(covered)).alias("start"),
             end.alias("end"),
         ),
     )
     applies = F.array_contains("rule_versions", rule.version) & text.contains(rule.keyword)
-    long_enough = F.filter(found, lambda span: span["end"] - span["start"] >= rule.min_length)
+    kept = F.zip_with(found, secrets, lambda span, secret: F.when(F.length(secret) >= rule.min_length, span))
+    long_enough = F.filter(kept, lambda span: span.isNotNull())
     return F.when(applies & text.rlike(rule.pattern), long_enough).otherwise(F.array())
 
 

@@ -9,7 +9,7 @@ from saldo.llm.queries import secret_findings
 from saldo.llm.secret_scan import BASE_RULES, BlobLedger, Rule
 from saldo.session import settings
 from tests.llm.corpus import ODD_ROWS, documents
-from tests.support import assert_same, bag, plan_of
+from tests.support import assert_rows, assert_same, bag, plan_of
 
 # Every credential here is made up for the test.
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "X" * 12
@@ -24,12 +24,12 @@ OTHER_SECRETS = {
 HISTORY = "file string, commit int, text string"
 
 
-def base_spans(text: str | None) -> tuple:
+def base_spans(text: str | None, whole_match: bool = False) -> tuple:
     """Brute force: match without lengths, then drop what is too short."""
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 8), ("access", "(AKIA[A-Z0-9]+)", 16), ("hex", "([0-9a-f]+)", 32)]
     spans = [
-        (*match.span(1), kind)
+        (*match.span(0 if whole_match else 1), kind)
         for kind, pattern, shortest in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -64,10 +64,17 @@ def test_counts_and_checksums_equal_brute_force(spark, tmp_path):
 
     assert_same(
         bag(secret_findings(spark, str(tmp_path)).drop("spans")),
-        Counter(expected(doc_id, base_spans(text)) for doc_id, text in enumerate(texts)),
+        Counter(expected(doc_id, base_spans(text, whole_match=True)) for doc_id, text in enumerate(texts)),
     )
 
 
+def test_an_assignment_is_reported_from_its_name_on_and_judged_by_its_value(spark, tmp_path):
+    texts = [f'😀 Token = "{HEX}"', "password = 1234567", "secret:token:12345678 passwd=12345678"]
+    documents(spark, list(enumerate(texts, 1))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_findings(spark, str(tmp_path)).select("doc_id", "n_assign", "spans")
+    assert_rows(found, [(1, 1, "assign:2:43,hex:11:43"), (2, 0, ""), (3, 1, "assign:22:37")])
+
+
 def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     def scan(rows: list[tuple], rules: tuple) -> tuple[dict, Counter]:
         ledger = BlobLedger(spark, str(tmp_path), rules)
