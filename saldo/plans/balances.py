@@ -27,7 +27,7 @@ from saldo.operators.rows import union_all
 from saldo.period import Period
 from saldo.plans.legs import AMOUNTS
 from saldo.plans.rates import with_rate
-from saldo.plans.turnovers import daily_turnovers, posted_amounts
+from saldo.plans.turnovers import count_legs, posted_amounts, turnovers_of
 from saldo.sources.ledger import Ledger
 
 # What can happen to an account, in the order in which it takes effect within a day.
@@ -148,19 +148,23 @@ def _events(opening: DataFrame, spans: DataFrame, turnovers: DataFrame, suffixes
 def balance_runs(ledger: Ledger, period: Period, attributes: Sequence[str] = ()) -> DataFrame:
     """The runs of a period straight from the detail tables, opened by the reported balances."""
     opening = opening_balances(ledger, period.eve)
-    moved = daily_turnovers(ledger, period)
-    return roll_forward(ledger.accounts, opening, moved, period, attributes, _leg_count(ledger, period))
+    posted, legs = _posted_in(ledger, period)
+    moved = turnovers_of(posted, ledger, period)
+    return roll_forward(ledger.accounts, opening, moved, period, attributes, legs)
 
 
 def unconverted_balance_runs(ledger: Ledger, period: Period) -> DataFrame:
     """`balance_runs` in account currency only, which needs neither rates nor any join."""
-    posted = posted_amounts(ledger.postings.where(period.contains("oper_date")))
+    posted, legs = _posted_in(ledger, period)
     opening = reported_on(ledger, period.eve)
-    return roll_forward(ledger.accounts, opening, posted, period, turnover_bound=_leg_count(ledger, period))
+    return roll_forward(ledger.accounts, opening, posted, period, turnover_bound=legs)
 
 
-def _leg_count(ledger: Ledger, period: Period) -> int:
-    return 2 * ledger.postings.where(period.contains("oper_date")).count()
+def _posted_in(ledger: Ledger, period: Period) -> tuple[DataFrame, int]:
+    """The period's posted amounts, and the number of legs behind them."""
+    postings = ledger.postings.where(period.contains("oper_date"))
+    legs = count_legs(postings)
+    return posted_amounts(postings, legs), legs
 
 
 def without_opening(runs: DataFrame, period: Period) -> DataFrame:

@@ -1,7 +1,7 @@
 """Daily credit and debit turnover per account.
 
-Legs are summed per account and day before anything is joined. The partial sums absorb a hot
-account on the map side, and every later step sees at most one row per account and day. Since one
+Legs are summed per account and day before anything is joined. A hot account's days are summed in
+different tasks, and every later step sees at most one row per account and day. Since one
 rate applies to such a row, converting its sum equals summing the converted legs and rounding once.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo import tables
+from saldo.concurrency import rows_per_task, tasks_for
 from saldo.functions.money import as_whole_numbers, in_rubles, whole_number_sum
 from saldo.period import Period
 from saldo.plans.legs import AMOUNTS, CREDIT, DEBIT, on_side, split_legs
@@ -18,11 +19,26 @@ from saldo.plans.rates import with_rate
 from saldo.sources.ledger import Ledger
 
 
-def posted_amounts(postings: DataFrame) -> DataFrame:
+def count_legs(postings: DataFrame) -> int:
+    return 2 * postings.count()
+
+
+def posted_amounts(postings: DataFrame, leg_count: int | None = None) -> DataFrame:
+    """The `summed_legs` of any number of postings. A caller that knows their `leg_count` saves a pass.
+
+    A task holds all its sums in memory, so legs beyond one task's worth are first dealt into more tasks.
+    """
+    spark, legs = postings.sparkSession, split_legs(postings)
+    leg_count = count_legs(postings) if leg_count is None else leg_count
+    if leg_count > rows_per_task(spark):
+        legs = legs.repartition(tasks_for(spark, leg_count), "oper_date", "account_rk")
+    return summed_legs(legs)
+
+
+def summed_legs(legs: DataFrame) -> DataFrame:
     """Per `on_date` and account, open or not: its `legs` and both sums in account currency."""
     return (
-        split_legs(postings)
-        .withColumn("amount", as_whole_numbers("amount"))
+        legs.withColumn("amount", as_whole_numbers("amount"))
         .groupBy(F.col("oper_date").alias("on_date"), "account_rk")
         .agg(
             F.count("*").alias("legs"),

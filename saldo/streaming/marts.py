@@ -24,8 +24,8 @@ from saldo.operators.rows import distinct_values, union_all
 from saldo.period import Period
 from saldo.plans.balances import daily_balances, roll_forward
 from saldo.plans.form101 import latest_in_each, split_by_currency
-from saldo.plans.legs import AMOUNTS, CREDIT, DEBIT, legs_in_rubles, on_side
-from saldo.plans.turnovers import posted_amounts, turnovers_of
+from saldo.plans.legs import AMOUNTS, CREDIT, DEBIT, legs_in_rubles, on_side, split_legs
+from saldo.plans.turnovers import summed_legs, turnovers_of
 from saldo.schema import Field, Table, by_day
 from saldo.sources.ledger import Ledger
 from saldo.sources.logs import BALANCE_PROCESS, TURNOVER_PROCESS, logged_step
@@ -112,7 +112,8 @@ def _add_turnovers(
         return None
     with logged_step(warehouse, TURNOVER_PROCESS, days):
         stored = warehouse.read_partitions(mart, days)
-        posted = _with_stored(posted_amounts(postings), legs, stored, mart, AMOUNTS)
+        # The source limits a batch, so its legs are summed where they are read, which shuffles less.
+        posted = _with_stored(summed_legs(split_legs(postings)), legs, stored, mart, AMOUNTS)
         rows = turnovers_of(posted, ledger, Period.spanning(days))
         return apply_once(warehouse, job, batch_id, mart, rows, days)
 

@@ -14,6 +14,7 @@ from saldo.controls.balances import unposted_changes
 from saldo.learning.overdrafts import stored_days
 from saldo.learning.segments import account_usage
 from saldo.marts import fill
+from saldo.plans.turnovers import posted_amounts
 from saldo.reports.balances import average_daily_balances, balance_intervals
 from saldo.worksheets.queries import accounts_with_previous_balance
 from tests.books import account, jan, ledger_of, posting
@@ -86,6 +87,14 @@ def test_unposted_changes_are_found_in_small_tasks(ledger):
     assert_spread(unposted_changes(ledger, DAYS), ACCOUNTS)
 
 
+def test_legs_are_summed_per_day_in_small_tasks_after_one_shuffle(ledger):
+    posted = posted_amounts(ledger.postings)
+    assert plan_of(posted).count("Exchange") == 1
+    assert_spread(posted, ACCOUNTS + 1)
+    credited = [(jan(2), key, 1, 5, 0) for key in range(ACCOUNTS)]
+    assert_rows(posted, [(jan(2), -1, ACCOUNTS, 0, 5 * ACCOUNTS), *credited])
+
+
 def test_average_balances_are_taken_in_small_tasks(ledger):
     assert_spread(average_daily_balances(ledger, DAYS), ACCOUNTS)
 
