@@ -27,7 +27,7 @@ from saldo.operators.rows import union_all
 from saldo.period import Period
 from saldo.plans.legs import AMOUNTS
 from saldo.plans.rates import with_rate
-from saldo.plans.turnovers import count_legs, posted_amounts, turnovers_of
+from saldo.plans.turnovers import count_legs, posted_amounts
 from saldo.sources.ledger import Ledger
 
 # What can happen to an account, in the order in which it takes effect within a day.
@@ -71,20 +71,23 @@ def roll_forward(
     period: Period,
     attributes: Sequence[str] = (),
     turnover_bound: int = 0,
+    rates: History | None = None,
 ) -> DataFrame:
     """The balance runs of a period, from the balances of its eve and its daily turnovers.
 
     A run has `account_rk`, `from_date`, `to_date`, the balances, and the `char_type` and
     `attributes` of the version in force. If its first day has a turnover, `turnover_days` is 1 and
     the turnover's amounts come along. Each opening row is passed on as a run of the eve. The ruble
-    columns are rolled only if `opening` has them.
+    columns are rolled only if `opening` has them. Turnovers that lack them need `rates`, and are
+    converted once they have met their account's version, which spares a join with all accounts.
 
     The runs come partitioned by account, into more tasks the more account-days the period has, or the
     more turnovers by the counted `turnover_bound`. Later steps per account stay within those tasks.
     """
     suffixes = [suffix for suffix in ("", "_rub") if f"balance_out{suffix}" in opening.columns]
     described_by = ["char_type", *attributes]
-    events = _events(opening, balance_spans(accounts, period, attributes), turnovers, suffixes)
+    needed = attributes if rates is None or "currency_rk" in attributes else [*attributes, "currency_rk"]
+    events = _events(opening, balance_spans(accounts, period, needed), turnovers, suffixes)
     account_days = accounts.size * len(period.days)
     load = accounts.span_bound + max(account_days // _DAYS_PER_EVENT, min(account_days, turnover_bound))
     events = events.repartition(tasks_for(events.sparkSession, load), "account_rk")
@@ -98,6 +101,8 @@ def roll_forward(
         .where((kind == _OPENING) | (F.col("on_date") <= F.col("span.valid_to")))
         .withColumn("since", F.coalesce("span.since", F.lit(period.first)))
     )
+    if rates is not None:
+        placed = _converted(placed, rates, period)
 
     def balance(suffix: str) -> Column:
         amount = F.col(f"amount{suffix}")
@@ -133,8 +138,9 @@ def _events(opening: DataFrame, spans: DataFrame, turnovers: DataFrame, suffixes
         return or_zero(f"debet_amount{suffix}") - or_zero(f"credit_amount{suffix}")
 
     brought_in = [F.col(f"balance_out{suffix}").alias(f"amount{suffix}") for suffix in suffixes]
-    net_debits = [net_debit(suffix).alias(f"amount{suffix}") for suffix in suffixes]
-    turnover = F.struct(*(name + suffix for suffix in suffixes for name in AMOUNTS))
+    given = [suffix for suffix in suffixes if f"debet_amount{suffix}" in turnovers.columns]
+    net_debits = [net_debit(suffix).alias(f"amount{suffix}") for suffix in given]
+    turnover = F.struct(*(name + suffix for suffix in given for name in AMOUNTS))
     span = F.struct(*spans.drop("account_rk", "valid_from").columns)
     return union_all(
         [
@@ -145,12 +151,24 @@ def _events(opening: DataFrame, spans: DataFrame, turnovers: DataFrame, suffixes
     )
 
 
+def _converted(events: DataFrame, rates: History, period: Period) -> DataFrame:
+    """Add the ruble amounts of each turnover, at the day's rate of its span's currency."""
+    rubles = [in_rubles(f"turnover.{name}").alias(f"{name}_rub") for name in AMOUNTS]
+    net_debit = or_zero("turnover.debet_amount_rub") - or_zero("turnover.credit_amount_rub")
+    in_currency = events.withColumn("currency_rk", F.col("span.currency_rk"))
+    return (
+        with_rate(in_currency, rates, "on_date", period=period)
+        .withColumn("turnover", F.struct("turnover.*", *rubles))
+        .withColumn("amount_rub", F.when(F.col("kind") == _OPENING, F.col("amount_rub")).otherwise(net_debit))
+    )
+
+
 def balance_runs(ledger: Ledger, period: Period, attributes: Sequence[str] = ()) -> DataFrame:
     """The runs of a period straight from the detail tables, opened by the reported balances."""
     opening = opening_balances(ledger, period.eve)
     posted, legs = _posted_in(ledger, period)
-    moved = turnovers_of(posted, ledger, period)
-    return roll_forward(ledger.accounts, opening, moved, period, attributes, legs)
+    moved = posted.where(F.isnotnull("account_rk"))
+    return roll_forward(ledger.accounts, opening, moved, period, attributes, legs, ledger.rates)
 
 
 def unconverted_balance_runs(ledger: Ledger, period: Period) -> DataFrame:

@@ -17,7 +17,7 @@ from saldo.marts import fill
 from saldo.plans.turnovers import posted_amounts
 from saldo.reports.balances import average_daily_balances, balance_intervals
 from saldo.worksheets.queries import accounts_with_previous_balance
-from tests.books import account, jan, ledger_of, posting
+from tests.books import DOLLAR, account, jan, ledger_of, posting
 from tests.support import assert_rows, data_files, plan_of
 
 DAYS = Period(jan(1), jan(4))
@@ -99,6 +99,19 @@ def test_average_balances_are_taken_in_small_tasks(ledger):
     assert_spread(average_daily_balances(ledger, DAYS), ACCOUNTS)
 
 
+def test_average_balances_convert_turnovers_without_a_join_with_all_accounts(session):
+    """The account holds dollars on the first two days, rubles on the third, and is then closed."""
+    ledger = ledger_of(
+        session,
+        accounts=[account(1, currency=DOLLAR, end=jan(2)), account(1, start=jan(3), end=jan(3))],
+        postings=[posting(day, debit=-1, credit=1, amount=3) for day in DAYS.days],
+        rates=[(jan(1), jan(1), DOLLAR, 50.0, "840"), (jan(2), None, DOLLAR, 60.0, "840")],
+    )
+    averages = average_daily_balances(ledger, DAYS)
+    assert not re.search(r"Join \[account_rk", plan_of(averages))
+    assert_rows(averages, [(jan(1), 1, 3, 271.0, 150, 333, jan(3))])
+
+
 def test_legs_are_dealt_into_small_tasks_before_they_are_summed_by_pair(ledger):
     usage = account_usage(ledger)
     below_first_sum = plan_of(usage).rsplit("partial_sum", 1)[1]
