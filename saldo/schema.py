@@ -53,6 +53,11 @@ class Table:
         """The columns outside the key."""
         return [name for name in self.columns if name not in self.key]
 
+    @property
+    def key_in_partition(self) -> list[str]:
+        """The columns that tell the rows of one partition apart."""
+        return [name for name in self.key if all(name != partition.name for partition in self.partitions)]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)

@@ -200,9 +200,12 @@ class Warehouse:
         columns += [f"{part.name} {part.type}" for part in table.partitions if part.expression]
         partition_names = ", ".join(partition.name for partition in table.partitions)
         partitioning = f"PARTITIONED BY ({partition_names})" if table.partitions else ""
+        # Parquet would start a dictionary in every file, only to drop it if no value ever repeats.
+        key = table.key_in_partition
+        options = f"OPTIONS ('parquet.enable.dictionary#{key[0]}' = 'false')" if len(key) == 1 else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.stored_name(table)} ({', '.join(columns)}) "
-            f"USING parquet {partitioning} LOCATION :folder",
+            f"USING parquet {options} {partitioning} LOCATION :folder",
             {"folder": self.path(table)},
         )
         if table.partitions:

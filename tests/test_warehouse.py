@@ -14,6 +14,7 @@ from saldo import Warehouse, tables
 from saldo.marts import setup
 from saldo.operators.constraints import ConstraintError
 from saldo.operators.rows import local_rows
+from saldo.schema import Table
 from saldo.session import settings
 from saldo.sources.scratch import shared_folder, temporary_scratch
 from tests.books import account, jan, posting
@@ -209,3 +210,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_only_a_column_that_cannot_repeat_in_a_file_is_written_without_a_dictionary(spark, warehouse):
+    def definition(table: Table) -> str:
+        warehouse.create(table)
+        return spark.sql(f"SHOW CREATE TABLE {warehouse.stored_name(table)}").first()[0]
+
+    for mart in (tables.BALANCES, tables.TURNOVERS):
+        assert "'parquet.enable.dictionary#account_rk' = 'false'" in definition(mart)
+    for detail in (tables.POSTINGS, tables.ACCOUNTS):
+        assert "parquet.enable.dictionary" not in definition(detail)
