@@ -14,6 +14,7 @@ from saldo.feeds.formats import FEEDS
 from saldo.feeds.loads import load_accepted
 from saldo.functions.money import WIDE_MONEY, or_zero
 from saldo.marts.fill import (
+    count_turnovers,
     fill_account_marts,
     fill_balances,
     fill_form101,
@@ -50,8 +51,8 @@ def close_month(ledger: Ledger, warehouse: Warehouse, month: Period, *, first: b
     """
     if Period.reported_on(month.day_after) != month:
         raise ValueError(f"{month.first} to {month.last} is not a reporting month")
-    fill_account_marts(ledger, warehouse, month, first=first)
-    fill_form101(ledger, warehouse, [month.day_after])
+    turnover_bound = fill_account_marts(ledger, warehouse, month, first=first)
+    fill_form101(ledger, warehouse, [month.day_after], turnover_bound)
 
 
 def close_months(
@@ -107,11 +108,12 @@ def restate_from_feeds(
     ledger = Ledger.from_warehouse(warehouse)
     if first:
         fill_opening_balances(ledger, warehouse, month.eve)
-    fill_turnovers(ledger, warehouse, month.days)
-    fill_balances(ledger, warehouse, Period(month.first, last_day))
-    for each in closed:
+    later = Period(month.day_after, last_day).months if last_day > month.last else []
+    turnover_bounds = [fill_turnovers(ledger, warehouse, month.days), *count_turnovers(warehouse, later)]
+    fill_balances(ledger, warehouse, Period(month.first, last_day), sum(turnover_bounds))
+    for each, turnover_bound in zip(closed, turnover_bounds):
         try:
-            fill_form101(ledger, warehouse, [each.day_after])
+            fill_form101(ledger, warehouse, [each.day_after], turnover_bound)
         except ConstraintError as refusal:
             refusals.append(refusal)
     return figures_to_refile(filed, warehouse.read(tables.FORM101)), refusals

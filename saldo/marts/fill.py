@@ -2,6 +2,9 @@
 
 Each job is one Spark plan over all its days and replaces exactly those days, so a rerun adds no
 rows. A later job reads what the earlier ones stored, and refuses to run on days they never computed.
+
+Later jobs size their tasks by the turnovers they read. Given a `turnover_bound`, the most rows that
+these can be, they save the pass that counts them. The bound has no effect on any result.
 """
 
 from __future__ import annotations
@@ -57,22 +60,39 @@ def fill_opening_balances(ledger: Ledger, warehouse: Warehouse, day: date) -> No
     warehouse.replace_days(tables.BALANCES, balances.opening_balances(ledger, day), [day])
 
 
-def fill_turnovers(ledger: Ledger, warehouse: Warehouse, days: Sequence[date]) -> None:
-    """Recompute the given days of the turnover mart. A day without counted legs is cleared."""
+def fill_turnovers(ledger: Ledger, warehouse: Warehouse, days: Sequence[date]) -> int:
+    """Recompute the given days of the turnover mart and return their `turnover_bound`.
+
+    A day without counted legs is cleared.
+    """
     if not days:
-        return
+        return 0
     with logged_step(warehouse, TURNOVER_PROCESS, days):
-        replace_turnovers(ledger, warehouse, days)
+        return replace_turnovers(ledger, warehouse, days)
 
 
-def replace_turnovers(ledger: Ledger, warehouse: Warehouse, days: Sequence[date]) -> None:
+def replace_turnovers(ledger: Ledger, warehouse: Warehouse, days: Sequence[date]) -> int:
     """The write of `fill_turnovers` on its own, without a log entry."""
-    posted = turnovers.posted_amounts(ledger.postings.where(is_one_of("oper_date", days)))
-    rows = turnovers.turnovers_of(posted, ledger, Period.spanning(days))
+    postings = ledger.postings.where(is_one_of("oper_date", days))
+    legs = turnovers.count_legs(postings)
+    rows = turnovers.turnovers_of(turnovers.posted_amounts(postings, legs), ledger, Period.spanning(days))
     warehouse.replace_days(tables.TURNOVERS, rows, days)
+    # Every turnover has a leg of its own, and an account has at most one turnover a day.
+    return min(legs, ledger.accounts.size * len(days))
 
 
-def fill_balances(ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
+def count_turnovers(warehouse: Warehouse, periods: Sequence[Period]) -> list[int]:
+    """The number of stored turnovers in each period, from one pass over them."""
+    if not periods:
+        return []
+    stored = warehouse.read(tables.TURNOVERS).where(Period.covering(periods).contains("on_date"))
+    per_day = dict(stored.groupBy("on_date").count().collect())
+    return [sum(per_day.get(day, 0) for day in period.days) for period in periods]
+
+
+def fill_balances(
+    ledger: Ledger, warehouse: Warehouse, period: Period, turnover_bound: int | None = None
+) -> None:
     """Roll the stored balances of the period's eve forward through its stored turnovers.
 
     Later days are not touched; to correct them too, extend the period. Where an account has
@@ -81,8 +101,11 @@ def fill_balances(ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
     require_days(warehouse, tables.BALANCES, [period.eve])
     require_days(warehouse, tables.TURNOVERS, period.days)
     with logged_step(warehouse, BALANCE_PROCESS, period.days):
-        steps = (_replace_balances, _report_version_overlaps)
-        side_by_side(warehouse.spark, [partial(step, ledger, warehouse, period) for step in steps])
+        steps = [
+            partial(_replace_balances, ledger, warehouse, period, turnover_bound),
+            partial(_report_version_overlaps, ledger, warehouse, period),
+        ]
+        side_by_side(warehouse.spark, steps)
 
 
 def refill_balances(ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
@@ -91,23 +114,35 @@ def refill_balances(ledger: Ledger, warehouse: Warehouse, period: Period) -> Non
         _replace_balances(ledger, warehouse, period)
 
 
-def _replace_balances(ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
+def _replace_balances(
+    ledger: Ledger, warehouse: Warehouse, period: Period, turnover_bound: int | None = None
+) -> None:
     opening = warehouse.read(tables.BALANCES).where(F.col("on_date") == period.eve)
     moved = warehouse.read(tables.TURNOVERS).where(period.contains("on_date"))
-    runs = balances.roll_forward(ledger.accounts, opening, moved, period, turnover_bound=moved.count())
+    turnover_bound = moved.count() if turnover_bound is None else turnover_bound
+    runs = balances.roll_forward(ledger.accounts, opening, moved, period, turnover_bound=turnover_bound)
     warehouse.replace_days(tables.BALANCES, balances.daily_balances(runs, period), period.days)
 
 
-def form101_rows(ledger: Ledger, warehouse: Warehouse, periods: Sequence[Period]) -> DataFrame:
+def form101_rows(
+    ledger: Ledger, warehouse: Warehouse, periods: Sequence[Period], turnover_bound: int | None = None
+) -> DataFrame:
     """Form 101 for the periods, computed from the stored turnovers and balances."""
     marts = warehouse.read(tables.BALANCES), warehouse.read(tables.TURNOVERS)
     entries = form101.mart_entries(*marts, periods)
+    if turnover_bound is None:
+        load = entries.count()
+    else:
+        # Besides its turnovers, an account brings an opening and a closing balance to each period.
+        load = turnover_bound + 2 * len(periods) * ledger.accounts.size
     # The marts are stored by day, so a task that summed what it read would hold nearly all accounts.
-    entries = entries.repartition(tasks_for(warehouse.spark, entries.count()), "account_rk")
+    entries = entries.repartition(tasks_for(warehouse.spark, load), "account_rk")
     return form101.report(ledger, entries, periods)
 
 
-def fill_form101(ledger: Ledger, warehouse: Warehouse, report_dates: Sequence[date]) -> None:
+def fill_form101(
+    ledger: Ledger, warehouse: Warehouse, report_dates: Sequence[date], turnover_bound: int | None = None
+) -> None:
     """Build Form 101 from the stored marts and replace the period of each report date.
 
     The chapter is the one column that is narrower in the report than at its source. One that does
@@ -121,23 +156,25 @@ def fill_form101(ledger: Ledger, warehouse: Warehouse, report_dates: Sequence[da
         logged_step(warehouse, FORM101_PROCESS, report_dates),
         temporary_scratch(warehouse.spark) as scratch,
     ):
-        rows = scratch.keep(form101_rows(ledger, warehouse, periods))
+        rows = scratch.keep(form101_rows(ledger, warehouse, periods, turnover_bound))
         enforce(rows, replace(tables.FORM101, fields=(tables.FORM101.field("chapter"),)))
         warehouse.replace_periods(tables.FORM101, rows, periods)
 
 
-def fill_account_marts(ledger: Ledger, warehouse: Warehouse, period: Period, *, first: bool = False) -> None:
+def fill_account_marts(ledger: Ledger, warehouse: Warehouse, period: Period, *, first: bool = False) -> int:
     """Fill a period's turnovers and balances, carrying on from the stored balances of its eve.
 
-    Only the `first` period of the books opens with the reported balances instead.
+    Only the `first` period of the books opens with the reported balances instead. Returns the
+    period's `turnover_bound`.
     """
     steps = [partial(fill_turnovers, ledger, warehouse, period.days)]
     if first:
         steps.append(partial(fill_opening_balances, ledger, warehouse, period.eve))
     else:
         require_days(warehouse, tables.BALANCES, [period.eve])
-    side_by_side(warehouse.spark, steps)
-    fill_balances(ledger, warehouse, period)
+    turnover_bound, *_ = side_by_side(warehouse.spark, steps)
+    fill_balances(ledger, warehouse, period, turnover_bound)
+    return turnover_bound
 
 
 def _report_version_overlaps(ledger: Ledger, warehouse: Warehouse, period: Period) -> None:
