Look up many blocks' n-grams in one walk of a trie (language_model_scores)

Symptom: Scoring 0.51 GB of text took 1,033 CPU seconds a GB: 890 in Python, 135 in the JVM and 8 in GC.
Evidence: The trie lookups were the largest stage, at 219 task seconds. Each of 44,034 small questions was walked alone, and every n-gram bisected its Elias-Fano bucket by itself, although blocks ask for much the same contexts.
Fix: A shard gathers about 100,000 asked n-grams and walks the different ones together, reading each context and each selected bucket once. The tries stay encoded and memory-mapped, and scores are unchanged.
Effect: at 0.6 GB of input CPU 965 -> 738 s, shuffle 2.27 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 2.58 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 19212 -> 7794 s, shuffle 25.34 -> 25.34 GB, spill 0.00 -> 0.00 GB, read 25.24 -> 25.24 GB, longest task 135 -> 64 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 393 -> 371 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -1,4 +1,4 @@
-"""The Elias-Fano code of an ascending sequence, searched for many values at once without decoding."""
+"""The Elias-Fano code of an ascending sequence, searched for many values at once while it stays encoded."""
 
 from __future__ import annotations
 
@@ -38,21 +38,19 @@ class EliasFano:
         return (_select(*self._ones, places) - places - 1) << self.low_bits | self._low(places)
 
     def successors(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of the first number that is at least each value, and whether it is that value."""
+        """The place of the first number that is at least each value, and whether it is that value.
+
+        A value's high bits select its bucket. Only those buckets are read, each of them once.
+        """
         high = np.minimum(values >> self.low_bits, self._zeros[1][-1] - 2)
-        low = values & ((1 << self.low_bits) - 1)
-        first, end = (_select(*self._zeros, bucket) - bucket for bucket in (high, high + 1))
-        is_equal = np.zeros(len(values), bool)
-        open_ = np.flatnonzero(first < end)
-        while len(open_):
-            lower, upper = first[open_], end[open_]
-            middle = (lower + upper) >> 1
-            excess = self._low(middle) - low[open_]
-            is_equal[open_[excess == 0]] = True
-            first[open_] = lower = np.where(excess < 0, middle + 1, lower)
-            end[open_] = upper = np.where(excess < 0, upper, middle)
-            open_ = open_[lower < upper]
-        return first, is_equal
+        buckets, own = np.unique_inverse(high)
+        first, end = (_select(*self._zeros, bucket) - bucket for bucket in (buckets, buckets + 1))
+        sizes = end - first
+        skipped = end - np.cumsum(sizes)
+        places = np.arange(sizes.sum()) + np.repeat(skipped, sizes)
+        members = np.repeat(buckets << self.low_bits, sizes) | self._low(places)
+        found = np.searchsorted(members, values)
+        return found + skipped[own], np.append(members, -1)[found] == values
 
     def _low(self, places: np.ndarray) -> np.ndarray:
         from_each_byte = np.ndarray(len(self.lows) - 7, "<i8", self.lows, strides=(1,))

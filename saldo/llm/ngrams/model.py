@@ -33,6 +33,9 @@ from saldo.sources.scratch import Scratch, dropping_shuffles, materialize, tempo
 _MESSAGES = "shard bigint, block bigint, content binary"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
+# So many n-grams are looked up together, however many a shard is asked for.
+_PATHS_PER_WALK = 100_000
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -125,9 +128,7 @@ class NgramModel:
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             for shard, rows in groupby(each_row(batches), key=lambda row: row[0]):
-                levels = trie.load(_shard_path(folder, shard))
-                for _, block, content in rows:
-                    yield [[shard], [block], [pack(trie.walk(levels, unpack_sorted(content)))]]
+                yield from _answers(shard, trie.load(_shard_path(folder, shard)), rows)
 
         # Any task can map any shard, so Spark may split the questions to one that is much in demand.
         questions = map_batches(blocks.drop("doc_ids"), ask, _MESSAGES).hint("rebalance", "shard")
@@ -194,6 +195,29 @@ def _shard_levels(shard: int, counted: Iterator[np.ndarray], sharding: Sharding)
     return trie.build(paths, counts, sharding.corpus_counts)
 
 
+def _answers(shard: int, levels: list[trie.Level], questions: Iterator[tuple]) -> Iterator[list]:
+    """Answer many blocks in one walk, since they ask for much the same contexts and n-grams."""
+    for blocks, asked in _gathered(questions):
+        paths, places = trie.distinct_paths(np.hstack(asked))
+        codes = trie.walk(levels, paths).take(places, axis=1)
+        ends = np.cumsum([part.shape[1] for part in asked])
+        yield [[shard] * len(blocks), blocks, [pack(part) for part in np.hsplit(codes, ends[:-1])]]
+
+
+def _gathered(questions: Iterator[tuple]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """The asking blocks and their paths, in lots of about `_PATHS_PER_WALK` paths."""
+    blocks, asked, size = [], [], 0
+    for _, block, content in questions:
+        blocks.append(block)
+        asked.append(arrays.narrowed(unpack_sorted(content)))
+        size += asked[-1].shape[1]
+        if size >= _PATHS_PER_WALK:
+            yield blocks, asked
+            blocks, asked, size = [], [], 0
+    if blocks:
+        yield blocks, asked
+
+
 def _scores(block: pa.Table, answers: pa.Table, sharding: Sharding) -> list:
     """Interpolate the answers, which are in the order in which the block would ask again."""
     _, doc_ids, documents, tokens = next(each_row(block.to_batches()))

@@ -101,10 +101,12 @@ def walk(levels: list[Level], paths: np.ndarray) -> np.ndarray:
     for depth, (level, row) in enumerate(zip(levels, paths)):
         is_new |= arrays.run_starts(row)
         asked = np.flatnonzero(is_new & (nodes >= 0))
-        first, end = level.pointers.at(nodes[asked]), level.pointers.at(nodes[asked] + 1)
-        places, is_equal = level.words.successors(level.words.at(first) + row[asked] + 1)
+        opens_context = arrays.run_starts(nodes[asked])
+        parents, own = nodes[asked[opens_context]], np.cumsum(opens_context) - 1
+        first, end = level.pointers.at(parents), level.pointers.at(parents + 1)
+        places, is_equal = level.words.successors(level.words.at(first)[own] + row[asked] + 1)
         found = np.full(size, -1)
-        found[asked] = np.where(is_equal & (places <= end), places - 1, -1)
+        found[asked] = np.where(is_equal & (places <= end[own]), places - 1, -1)
         contexts, nodes = nodes, found[is_new][np.cumsum(is_new) - 1]
         if depth:
             codes.append(np.where(contexts >= 0, level.backoffs[contexts], CERTAIN))

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from collections import Counter
 from math import log10
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from saldo.llm.ngrams import trie
 from saldo.llm.ngrams.elias_fano import EliasFano
-from saldo.llm.ngrams.messages import pack, unpack
-from saldo.llm.ngrams.model import NgramModel
+from saldo.llm.ngrams.messages import pack, pack_sorted, unpack
+from saldo.llm.ngrams.model import NgramModel, _answers
 from saldo.llm.ngrams.sharding import Sharding
 from saldo.llm.ngrams.vocabulary import Frequencies
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -104,6 +105,30 @@ def test_a_crowded_prefix_is_spread_over_shards():
     assert np.bincount(sharding.shard_of(paths)).max() < 1200
 
 
+@pytest.mark.parametrize(("blocks", "walks"), [(0, 0), (1, 1), (8, 2), (9, 3)])
+def test_a_shard_answers_several_blocks_in_each_bounded_walk(monkeypatch, blocks, walks):
+    """The blocks repeat each other's questions, and ask for words and contexts that were never seen."""
+    monkeypatch.setattr("saldo.llm.ngrams.model._PATHS_PER_WALK", 200)
+    random, every_path = np.random.default_rng(0), np.indices((6, 6, 6)).reshape(3, -1)
+    known, places = trie.distinct_paths(random.integers(0, 5, (3, 60)))
+    levels = trie.build(known, np.bincount(places), lambda _, counts: counts)
+    asked = [every_path[:, np.sort(random.permutation(6**3)[:50])] for _ in range(blocks)]
+    expected = [(7, block, pack(trie.walk(levels, paths))) for block, paths in enumerate(asked)]
+
+    questions = ((7, block, pack_sorted(paths)) for block, paths in enumerate(asked))
+    with patch.object(trie, "walk", wraps=trie.walk) as walk:
+        assert [row for columns in _answers(7, levels, questions) for row in zip(*columns)] == expected
+    assert walk.call_count == walks
+    assert all(call.args[1].shape[1] < 200 for call in walk.call_args_list)
+
+
+def test_elias_fano_reads_only_the_asked_buckets_and_each_once():
+    sequence = EliasFano.of(np.append(np.arange(1000), np.arange(1000) + 10**9))
+    with patch.object(EliasFano, "_low", autospec=True, side_effect=EliasFano._low) as low:
+        assert sequence.successors(np.array([999, 3, 3, 1000]))[0].tolist() == [999, 3, 3, 1000]
+    assert [len(call.args[1]) for call in low.call_args_list] == [1000]
+
+
 @pytest.mark.parametrize(("order", "shard_tokens"), [(2, 10**6), (3, 3000), (4, 2000)])
 def test_scores_equal_brute_force_for_any_sharding(spark, order, shard_tokens):
     model, scores = NgramModel.train(
