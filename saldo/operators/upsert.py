@@ -18,8 +18,12 @@ def upsert(
 
     A column that `incoming` lacks keeps its stored value. One that it has is overwritten, even
     with null. If `incoming_rows`, an upper bound, allows a broadcast of the keys, the stored rows of
-    all other keys are passed on without being shuffled.
+    all other keys are passed on without being shuffled. Counted rows that have all columns, such as
+    `effective_rows`, just take the place of the stored rows of their keys, which are then read once.
     """
+    if incoming_rows is not None and set(incoming.columns) == set(stored.columns):
+        keys = broadcast_if_small(incoming.select(*key), incoming_rows)
+        return stored.join(keys, list(key), "anti").unionByName(incoming).select(*stored.columns)
     if incoming_rows is not None and incoming_rows <= broadcast_limit(stored.sparkSession):
         keys = F.broadcast(incoming.select(*key))
         resent, others = (stored.join(keys, list(key), how) for how in ("semi", "anti"))
@@ -37,15 +41,19 @@ def upsert(
 def effective_rows(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], incoming_rows: int
 ) -> DataFrame:
-    """The incoming rows that would change anything, and whether each `_overwrites` a stored row."""
+    """What an upsert leaves of each key that it changes, and whether that `_overwrites` a stored row."""
     sent = [name for name in incoming.columns if name not in key]
+    omitted = [name for name in stored.columns if name not in incoming.columns]
     values = F.struct(F.lit(True), *sent)
     keys = broadcast_if_small(incoming.select(*key), incoming_rows)
-    resent = stored.join(keys, list(key), "semi").select(*key, values.alias("_old"))
+    resent = stored.join(keys, list(key), "semi").select(*key, *omitted, values.alias("_old"))
+    # A key that is stored twice is replaced as a whole, even if one of its rows is already right.
+    is_changed = F.bool_or(~values.eqNullSafe(F.col("_old"))).over(Window.partitionBy(*key))
     return (
         incoming.join(resent, list(key), "left")
-        .where(~values.eqNullSafe(F.col("_old")))
-        .select(*incoming.columns, F.isnotnull("_old").alias("_overwrites"))
+        .withColumn("_is_changed", is_changed)
+        .where("_is_changed")
+        .select(*stored.columns, F.isnotnull("_old").alias("_overwrites"))
     )
 
 

@@ -140,14 +140,19 @@ class Warehouse:
         """
         at_most, partition = at_most or incoming.count(), F.expr(table.leading_partition)
         stored = self.read_partitions(table, touched or touched_partitions(table, incoming))
-        changes = effective_rows(stored, incoming, table.key, at_most)
-        overwrites = dict(changes.groupBy(partition).agg(F.bool_or("_overwrites")).collect())
-        if any(overwrites.values()):
-            stored = self.read_partitions(table, overwrites)
-            incoming = incoming.where(is_one_of(partition, overwrites))
-            self.overwrite_touched(table, upsert(stored, incoming, table.key, at_most))
-        else:
-            self.append(table, union_all([stored.limit(0), changes]))
+        with temporary_scratch(self.spark) as scratch:
+            changes, found = scratch.keep_and_measure(
+                effective_rows(stored, incoming, table.key, at_most),
+                size=F.count("*"),
+                overwrites=F.count_if("_overwrites"),
+                partitions=F.collect_set(partition),
+            )
+            if found["overwrites"]:
+                stored = self.read_partitions(table, found["partitions"])
+                changes = changes.where(is_one_of(partition, found["partitions"])).drop("_overwrites")
+                self.overwrite_touched(table, upsert(stored, changes, table.key, found["size"]))
+            else:
+                self.append(table, changes)
 
     def put(self, table: Table, rows: DataFrame, touched: Collection, count: int) -> None:
         """`upsert` for `count` rows that have all the table's columns and lie in the `touched` partitions.
