@@ -24,6 +24,7 @@ from saldo.marts.fill import (
 )
 from saldo.marts.report_files import export_report
 from saldo.marts.setup import create_tables
+from saldo.marts.shared import SharedLedger
 from saldo.operators.constraints import ConstraintError
 from saldo.operators.rows import local_rows, union_all
 from saldo.period import ONE_DAY, Period
@@ -37,7 +38,7 @@ from saldo.sources.logs import (
     TURNOVER_PROCESS,
     logged_day,
 )
-from saldo.sources.scratch import materialize
+from saldo.sources.scratch import materialize, temporary_scratch
 from saldo.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -59,11 +60,14 @@ def close_months(
     ledger: Ledger, warehouse: Warehouse, months: Sequence[Period], *, first: bool = False
 ) -> None:
     """Close the months in turn. A refused report is logged, and its balances still carry forward."""
-    for number, month in enumerate(months):
-        try:
-            close_month(ledger, warehouse, month, first=first and number == 0)
-        except ConstraintError as refusal:
-            logger.warning("the report from %s is not stored: %s", month.first, refusal)
+    with temporary_scratch(warehouse.spark) as scratch:
+        if len(months) > 1:
+            ledger = SharedLedger(ledger, months, scratch)
+        for number, month in enumerate(months):
+            try:
+                close_month(ledger, warehouse, month, first=first and number == 0)
+            except ConstraintError as refusal:
+                logger.warning("the report from %s is not stored: %s", month.first, refusal)
 
 
 def close_month_from_feeds(

@@ -73,9 +73,10 @@ def fill_turnovers(ledger: Ledger, warehouse: Warehouse, days: Sequence[date]) -
 
 def replace_turnovers(ledger: Ledger, warehouse: Warehouse, days: Sequence[date]) -> int:
     """The write of `fill_turnovers` on its own, without a log entry."""
-    postings = ledger.postings.where(is_one_of("oper_date", days))
-    legs = turnovers.count_legs(postings)
-    rows = turnovers.turnovers_of(turnovers.posted_amounts(postings, legs), ledger, Period.spanning(days))
+    on_days = is_one_of("oper_date", days)
+    legs = turnovers.count_legs(ledger.posting_days.where(on_days), "postings")
+    posted = turnovers.posted_amounts(ledger.postings.where(on_days), legs)
+    rows = turnovers.turnovers_of(posted, ledger, Period.spanning(days))
     warehouse.replace_days(tables.TURNOVERS, rows, days)
     # Every turnover has a leg of its own, and an account has at most one turnover a day.
     return min(legs, ledger.accounts.size * len(days))

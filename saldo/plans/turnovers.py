@@ -19,8 +19,10 @@ from saldo.plans.rates import with_rate
 from saldo.sources.ledger import Ledger
 
 
-def count_legs(postings: DataFrame) -> int:
-    return 2 * postings.count()
+def count_legs(postings: DataFrame, copies: str | None = None) -> int:
+    """Two for each row, or for each of the `copies` that a row stands for."""
+    count = postings.count() if copies is None else postings.agg(F.sum(copies)).first()[0]
+    return 2 * (count or 0)
 
 
 def posted_amounts(postings: DataFrame, leg_count: int | None = None) -> DataFrame:

@@ -58,6 +58,11 @@ class Ledger:
     def postings(self) -> DataFrame:
         return self.read(tables.POSTINGS)
 
+    @cached_property
+    def posting_days(self) -> DataFrame:
+        """Rows whose `postings` add up to the number of postings on each `oper_date`."""
+        return self.postings.select("oper_date", F.lit(1).alias("postings"))
+
     @cached_property
     def posting_period(self) -> Period | None:
         """The days that the postings span. Lookups per posting skip all history outside it."""

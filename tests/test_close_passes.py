@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,6 +12,9 @@ from pyspark.sql import DataFrame
 from saldo import Ledger, Period, Warehouse, tables
 from saldo.feeds import loads
 from saldo.marts import closing, fill
+from saldo.marts.shared import SharedLedger
+from saldo.operators.history import History
+from saldo.sources.scratch import temporary_scratch
 from tests.books import (
     DOLLAR,
     JANUARY,
@@ -83,6 +87,29 @@ def test_the_turnover_bound_gives_a_report_no_larger_tasks_than_a_count(spark, t
     assert [re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1] for plan in plans] == ["4", "6"]
 
 
+def test_months_closed_in_turn_share_their_timelines_faults_and_posting_counts(spark, warehouse, passes):
+    with (
+        patch.object(History, "timeline", autospec=True, side_effect=History.timeline) as timeline,
+        patch.object(History, "faults", autospec=True, side_effect=History.faults) as faults,
+    ):
+        closing.close_months(small_bank(spark), warehouse, [JANUARY, FEBRUARY], first=True)
+    assert sum(call.args[0].key == "account_rk" for call in timeline.call_args_list) == 2
+    assert faults.call_count == 1
+    passes_over_details = [plan for plan in passes if "LocalRelation" in plan]
+    assert len(passes_over_details) == 2, "only the sizes of the accounts and of the rates"
+    cash = warehouse.read(tables.FORM101).where("ledger_account = '20202'")
+    assert_rows(cash.select("balance_in_total", "balance_out_total"), [(1000, 1195), (1195, 1195)])
+
+
+@pytest.mark.parametrize("accounts", [ODD_BOOKS["accounts"], []])
+def test_a_shared_timeline_equals_that_of_each_period(spark, accounts):
+    ledger = small_bank(spark, accounts=accounts)
+    with temporary_scratch(spark) as scratch:
+        shared = SharedLedger(ledger, [JANUARY, FEBRUARY], scratch)
+        for period in (JANUARY, FEBRUARY, Period.of_day(jan(20)), MARCH, None):
+            assert_same(*(bag(each.accounts.timeline(["char_type"], period)) for each in (shared, ledger)))
+
+
 def test_a_close_of_odd_books_stores_what_its_single_steps_store(spark, warehouse, tmp_path):
     ledger, stepwise = small_bank(spark, **ODD_BOOKS), Warehouse(spark, str(tmp_path / "stepwise"))
     closing.close_months(ledger, warehouse, [JANUARY, FEBRUARY], first=True)
